@@ -1,0 +1,58 @@
+"""Listing and small files on any storage that Spark can reach, through Hadoop's FileSystem."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches this path alone. Spark's readers take every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme or host."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().getPath()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, less the hidden ones that Spark's readers also skip."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    names = (entry.getPath().getName() for entry in filesystem.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, location = _locate(spark, source)
+    if not filesystem.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that did not exist before, and have it removed when the application ends."""
+    filesystem, location = _locate(spark, path)
+    if filesystem.exists(location) or not filesystem.mkdirs(location):
+        raise OSError(f"could not create the new folder {path}")
+    filesystem.deleteOnExit(location)

@@ -1,0 +1,32 @@
+"""Intermediate data in the cluster's shared folder, where it survives the loss of executors."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from millrace.sources import filesystem
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The application's folder under ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="millrace-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty shared folder that lasts as long as the application."""
+    folder = f"{_shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    filesystem.make_temporary_folder(spark, folder)
+    return folder
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute the rows now, save them in the shared folder and cut their lineage."""
+    _shared_folder(frame.sparkSession)
+    return frame.checkpoint()

@@ -1,0 +1,73 @@
+"""Where jobs keep their results: a folder with one Parquet table in each subfolder."""
+
+import hashlib
+import json
+import logging
+import re
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from millrace.sources import filesystem
+from millrace.sources.scratch import scratch_folder
+from millrace.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+
+class Warehouse:
+    """Named tables and reports under one folder.
+
+    Without a ``root`` they go to a new scratch folder and last as long as the application.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = root or scratch_folder(spark)
+
+    def path(self, name: str) -> str:
+        if not re.fullmatch(r"\w[\w-]*", name):
+            raise ValueError(f"{name!r} is not a valid table name")
+        return f"{self.root}/{name}"
+
+    def has(self, name: str) -> bool:
+        """Whether the table was written to its end."""
+        return filesystem.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return the stored table."""
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        return self.read(name, rows.schema).select(*rows.columns)
+
+    def declare(self, name: str, schema: str) -> None:
+        """Start the table anew, with a schema and no rows."""
+        self.replace(name, small_table(self.spark, [], schema))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Insert rows into an existing table. As in SQL, columns match by position, not by name."""
+        view = f"{name}_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}".replace("-", "_")
+        self.read(name).createOrReplaceTempView(view)
+        try:
+            rows.write.insertInto(view)
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+    def publish(self, name: str, database: str) -> None:
+        """List a stored table in the session's catalog, so that SQL can query ``database.name``."""
+        table = f"{database}.{name}"
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+        if self.spark.catalog.tableExists(table):
+            self.spark.catalog.refreshTable(table)
+        else:
+            self.spark.catalog.createTable(table, self.path(name), "parquet")
+
+    def report(self, name: str, figures: Mapping) -> None:
+        """Log a few figures about a run, and save them beside its tables as ``<name>.json``."""
+        text = json.dumps(figures)
+        log.info("%s: %s", name, text)
+        filesystem.write_text(self.spark, f"{self.path(name)}.json", text + "\n")
