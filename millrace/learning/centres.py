@@ -24,7 +24,7 @@ def fit_kmeans(train: DataFrame, k: int = 20, max_iterations: int = 20, seed: in
     centres = []
     if not train.isEmpty():
         vectors = spread(train.select("features")).select(array_to_vector("features").alias("features"))
-        model = KMeans(k=k, maxIter=max_iterations, seed=seed, solver="block").fit(vectors)
+        model = KMeans(k=k, maxIter=max_iterations, seed=seed).fit(vectors)
         centres = [centre.tolist() for centre in model.clusterCenters()]
     return small_table(train.sparkSession, enumerate(centres), CENTRES)
 

@@ -54,15 +54,15 @@ def _longer_matches(matches: DataFrame, baskets: DataFrame) -> DataFrame:
     where the pattern without its last set ends.
     """
     last_set = "element_at(pattern, -1)"
-    new_set = "if(position > ends_at, pattern || array(array(item)), NULL), ends_at"
+    new_set = "if(position > ends_at, pattern || array(array(item)), NULL) AS longer, ends_at AS after"
     joins_last = f"item > array_max({last_set}) AND size(array_except({last_set}, items)) = 0"
     grown = f"slice(pattern, 1, size(pattern) - 1) || array({last_set} || array(item))"
-    grown_set = f"if({joins_last}, {grown}, NULL), opens_after"
+    grown_set = f"if({joins_last}, {grown}, NULL) AS longer, opens_after AS after"
     return (
         many_to_many_join(matches, baskets, "owner", "pattern", "position", slice_rows=2000)
         .where("position >= ends_at")
         .withColumn("item", F.explode("items"))
-        .selectExpr("owner", "position", f"stack(2, {new_set}, {grown_set}) AS (longer, after)")
+        .selectExpr("owner", "position", f"inline(array(struct({new_set}), struct({grown_set})))")
         .where(F.isnotnull("longer"))
         .groupBy("owner", F.col("longer").alias("pattern"))
         .agg(F.min("after").alias("opens_after"), F.min("position").alias("ends_at"))

@@ -1,16 +1,20 @@
 """Building small tables, and comparing results with DuckDB."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.plans.examples_sql import FINITE_POINTS
 from millrace.sources.tables import SCHEMAS
 
 
@@ -33,6 +37,13 @@ def lines_of(files: Mapping[str, Sequence[str]]) -> list[tuple[str, int, str]]:
     return [(path, n, line) for path, lines in files.items() for n, line in enumerate(lines, 1)][::-1]
 
 
+def write_text_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
@@ -78,3 +89,17 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan as it ran, after adaptive execution has had its say."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def read_report(folder: Path, name: str) -> dict:
+    return json.loads((folder / f"{name}.json").read_text())
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def finite_examples(data_dir: str, condition: str = "true") -> tuple[pd.DataFrame, np.ndarray]:
+    """The points with finite features that meet an SQL condition, by id, and their feature matrix."""
+    points = run_sql(f"FROM ({FINITE_POINTS}) WHERE {condition} ORDER BY point_id", data_dir).to_pandas()
+    return points, np.stack(points.features)
