@@ -11,6 +11,7 @@ from millrace.functions.numeric import dot
 from millrace.learning.metrics import root_mean_square
 from millrace.linalg.batches import as_matrix
 from millrace.linalg.top_products import BLOCK_VALUES, top_dot_products
+from millrace.operators.caching import materialized
 from millrace.operators.joins import lookup_join
 from millrace.operators.partitioning import spread
 from millrace.sources.tables import small_table
@@ -21,12 +22,11 @@ _MAX_DISTANCES = 1 << 20
 
 def fit_kmeans(train: DataFrame, k: int = 20, max_iterations: int = 20, seed: int = 5) -> DataFrame:
     """Up to ``k`` Euclidean centres, as ``(cluster_no, centre)``; none without rows."""
-    centres = []
-    if not train.isEmpty():
-        vectors = spread(train.select("features")).select(array_to_vector("features").alias("features"))
-        model = KMeans(k=k, maxIter=max_iterations, seed=seed).fit(vectors)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-    return small_table(train.sparkSession, enumerate(centres), CENTRES)
+    vectors = spread(train.select("features")).select(array_to_vector("features").alias("features"))
+    with materialized(vectors) as kept:
+        learner = KMeans(k=k, maxIter=max_iterations, seed=seed)
+        centres = learner.fit(vectors).clusterCenters() if kept.n_rows else []
+    return small_table(train.sparkSession, enumerate(centre.tolist() for centre in centres), CENTRES)
 
 
 def _nearest_of_few(points: DataFrame, centres: pa.Table) -> DataFrame:

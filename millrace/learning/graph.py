@@ -1,28 +1,84 @@
-"""Clustering the vertices of a weighted similarity graph."""
+"""Power iteration clustering of a weighted similarity graph (Lin and Cohen, ICML 2010).
 
-from pyspark.ml.clustering import PowerIterationClustering
-from pyspark.sql import DataFrame
+Each vertex starts with random values and repeatedly takes the weighted mean of its neighbours'.
+The values even out inside a community long before they do between communities, and k-means then
+groups the vertices by them. MLlib iterates a single value, so unrelated communities land on the
+same spot of a line; several values per vertex keep them apart at no extra passes.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.draws import Draws
 from millrace.functions.numeric import is_finite
+from millrace.learning.centres import fit_kmeans, with_nearest_centre
+from millrace.operators.caching import materialized
+from millrace.operators.joins import measured_lookup_join
+from millrace.operators.partitioning import full_width
+from millrace.options import require_positive
 from millrace.sources.scratch import checkpoint
 from millrace.sources.tables import small_table
 
+SLICE_LINKS = 200_000
+_VALUES = [f"value_{number}" for number in range(6)]
+_STEPS_PER_CHECKPOINT = 5
+
 
-def undirected_edges(edges: DataFrame) -> DataFrame:
-    """One edge per pair of different vertices, with the sum of its finite positive weights."""
+def _links(edges: DataFrame) -> DataFrame:
+    """Both directions of each edge that joins two vertices with a finite positive weight."""
     weight = F.col("weight")
-    return (
-        edges.where((F.col("src") != F.col("dst")) & (weight > 0) & is_finite(weight))
-        .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .agg(F.sum(weight).alias("weight"))
-    )
+    usable = edges.where((F.col("src") != F.col("dst")) & (weight > 0) & is_finite(weight))
+    return usable.selectExpr("stack(2, src, dst, dst, src) AS (vertex_id, receiver)", "weight")
+
+
+def _smoothed_values(links: DataFrame, iterations: int, seed: int, slice_links: int) -> DataFrame:
+    """The links are partitioned and sorted once, and only vertex values move in an iteration.
+
+    The links of a hub are cut into slices, each of which gets its own copy of the hub's values.
+    """
+    n_slices = F.ceil(F.count("*") / slice_links).alias("n_slices")
+    starts = {name: F.expr(Draws(seed).uniform(name, "vertex_id")) for name in _VALUES}
+    vertices = checkpoint(links.groupBy("vertex_id").agg(n_slices).withColumns(starts))
+
+    hubs, key = vertices.where("n_slices > 1").select("vertex_id", "n_slices"), ["vertex_id"]
+    if not hubs.isEmpty():
+        key.append("slice")
+        links = measured_lookup_join(links, hubs, ["vertex_id"], "left").selectExpr(
+            *links.columns, "pmod(xxhash64(monotonically_increasing_id()), nvl(n_slices, 1)) AS slice"
+        )
+
+    senders = ["vertex_id", "explode(sequence(0, n_slices - 1)) AS slice", *_VALUES]
+    receiver = F.col("receiver").alias("vertex_id")
+    means = [F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in _VALUES]
+    arranged = links.repartition(full_width(links.sparkSession), *key).sortWithinPartitions(*key)
+    with materialized(arranged):
+        for step in range(1, iterations + 1):
+            messages = arranged.join(vertices.selectExpr(*senders).hint("merge"), key)
+            vertices = messages.groupBy(receiver).agg(n_slices, *means)
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+                vertices = checkpoint(vertices)
+    return vertices
+
+
+def _direction_from(middle: list[float]) -> Column:
+    """The unit vector to a vertex's values, which does not depend on how far they have converged."""
+    offsets = [F.col(name) - value for name, value in zip(_VALUES, middle)]
+    length = F.greatest(F.sqrt(sum(offset * offset for offset in offsets)), F.lit(1e-300))
+    return F.array(*(offset / length for offset in offsets))
+
 
+def power_iteration_clusters(
+    edges: DataFrame, k: int = 40, iterations: int = 20, seed: int = 5, slice_links: int = SLICE_LINKS
+) -> DataFrame:
+    """``(vertex_id, cluster_no)`` for both ends of every usable ``(src, dst, weight)``.
 
-def power_iteration_clusters(edges: DataFrame, k: int = 40, max_iterations: int = 20) -> DataFrame:
-    """``(vertex_id, cluster_no)`` for both ends of every usable ``(src, dst, weight)``."""
-    graph = checkpoint(undirected_edges(edges))
-    if graph.isEmpty():
+    Direction does not matter, and the weights of repeated pairs add up.
+    """
+    require_positive(k=k, iterations=iterations)
+    vertices = _smoothed_values(_links(edges), iterations, seed, slice_links)
+    middle = list(vertices.agg(*(F.percentile_approx(name, 0.5, 1000) for name in _VALUES)).first())
+    if middle[0] is None:
         return small_table(edges.sparkSession, [], "vertex_id bigint, cluster_no int")
-    clustering = PowerIterationClustering(k=k, maxIter=max_iterations, weightCol="weight")
-    return clustering.assignClusters(graph).toDF("vertex_id", "cluster_no")
+    points = vertices.select("vertex_id", _direction_from(middle).alias("features"))
+    centres = fit_kmeans(points, k, seed=seed)
+    return with_nearest_centre(points, "vertex_id", centres).select("vertex_id", "cluster_no")

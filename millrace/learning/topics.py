@@ -1,15 +1,13 @@
-"""Topic models by latent Dirichlet allocation."""
+"""Topic models of texts: from words to model terms, and from term counts back to word weights."""
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.learning.tagging import sparse_vector
+from millrace.learning import lda
 from millrace.learning.vocabulary import MAX_TERMS, Vocabulary, build_vocabulary
 from millrace.linalg.batches import as_lists
 from millrace.operators.joins import measured_lookup_join
@@ -17,9 +15,6 @@ from millrace.operators.partitioning import full_width
 from millrace.options import require_choice
 from millrace.sources.scratch import checkpoint
 
-OPTIMIZERS = ("em", "online")
-_MIN_BATCH_DOCUMENTS = 128
-
 
 class Topics(NamedTuple):
     """Tables of ``(topic_no, word, weight)`` and ``(doc_id, mixture)``."""
@@ -28,45 +23,31 @@ class Topics(NamedTuple):
     document_mixtures: DataFrame
 
 
-def fit_term_topics(
-    documents: DataFrame, optimizer: str, k: int = 20, iterations: int = 20, seed: int = 5
-) -> LDAModel:
-    """Fit to a vector column ``counts``: 'em' on all of it each time, 'online' on mini-batches."""
-    require_choice("optimizer", optimizer, OPTIMIZERS)
-    learner = LDA(featuresCol="counts", k=k, maxIter=iterations, optimizer=optimizer, seed=seed)
-    if optimizer == "online":
-        # The batches add up to at least one corpus. MLlib's default offset suits thousands of
-        # updates, and would leave the topics close to their random start after a few dozen.
-        share = max(1 / iterations, _MIN_BATCH_DOCUMENTS / documents.count())
-        learner.setSubsamplingRate(min(share, 1.0)).setLearningOffset(1.0)
-    return learner.fit(documents)
-
-
-def _term_vectors(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _documents(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Words are counted before a document is gathered, so its row has at most one entry per term."""
     occurrences = texts.select("doc_id", F.explode("words").alias("word"))
-    entries = (
+    return (
         measured_lookup_join(occurrences, vocabulary.words.select("word", "term"), ["word"])
         .groupBy("doc_id", "term")
         .count()
         .repartition(full_width(texts.sparkSession), "doc_id")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("term", "count"))).alias("entries"))
+        .selectExpr("doc_id", "entries.term AS terms", "entries.count AS term_counts")
     )
-    counts = sparse_vector(vocabulary.n_terms, F.col("entries.term"), F.col("entries.count"))
-    return entries.select("doc_id", counts.alias("counts")).sortWithinPartitions("doc_id")
 
 
-def _word_weights(model: LDAModel, vocabulary: Vocabulary) -> DataFrame:
-    """Words that share a term divide its weight by their counts."""
-    matrix = model.topicsMatrix().toArray()
-    terms = {"term": np.arange(len(matrix), dtype=np.int32), "weights": as_lists(matrix / matrix.sum(0))}
-    words = vocabulary.words
-    totals = words.groupBy("term").agg(F.sum("occurrences").alias("total"))
+def _word_weights(topics: np.ndarray, vocabulary: Vocabulary) -> DataFrame:
+    """Words that share a term divide its weight by their counts. All terms have about as many."""
+    terms = {
+        "term": np.arange(vocabulary.n_terms, dtype=np.int32),
+        "weights": as_lists(topics.T / topics.sum(axis=1)),
+    }
+    share = F.col("occurrences") / F.sum("occurrences").over(Window.partitionBy("term"))
     return (
-        words.join(totals, "term")
-        .join(words.sparkSession.createDataFrame(pa.table(terms)), "term")
-        .selectExpr("word", "occurrences / total AS share", "posexplode(weights) AS (topic_no, weight)")
+        vocabulary.words.withColumn("share", share)
+        .join(vocabulary.words.sparkSession.createDataFrame(pa.table(terms)), "term")
+        .select("word", "share", F.posexplode("weights").alias("topic_no", "weight"))
         .selectExpr("topic_no", "word", "weight * share AS weight")
     )
 
@@ -80,11 +61,10 @@ def fit_topics(
     max_terms: int = MAX_TERMS,
 ) -> Topics | None:
     """Learn topics from rows of ``(doc_id, words)``, any number per document. None without words."""
-    require_choice("optimizer", optimizer, OPTIMIZERS)
-    vocabulary = build_vocabulary(texts, max_terms=max_terms)
+    require_choice("optimizer", optimizer, lda.OPTIMIZERS)
+    vocabulary = build_vocabulary(texts, max_terms=min(max_terms, lda.MAX_TOPIC_VALUES // k))
     if not vocabulary.n_words:
         return None
-    documents = checkpoint(_term_vectors(texts, vocabulary))
-    model = fit_term_topics(documents, optimizer, k, iterations, seed)
-    mixture = vector_to_array(model.getTopicDistributionCol()).alias("mixture")
-    return Topics(_word_weights(model, vocabulary), model.transform(documents).select("doc_id", mixture))
+    documents = checkpoint(_documents(texts, vocabulary))
+    topics = lda.fit_term_topics(documents, vocabulary.n_terms, optimizer, k, iterations, seed)
+    return Topics(_word_weights(topics, vocabulary), lda.document_mixtures(documents, topics))

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.learning.tagging import require_class_count, tag_label
-from millrace.operators.caching import materialized
-from millrace.operators.partitioning import spread
 from millrace.options import require_choice, require_positive
 
 # Each ensemble's regressor, which splits by variance, and its classifier.
@@ -60,13 +58,16 @@ class TreeLearner:
         )
 
     def fit(self, train: DataFrame, label: str) -> Model | None:
-        """A model whose ``transform`` adds a ``prediction``, or None without rows."""
-        examples = tag_label(spread(train.select("inputs", label)), label, self.n_classes)
-        with materialized(examples) as kept:
-            if not kept.n_rows:
-                return None
-            if kept.n_rows < self.max_bins:
-                # MLlib refuses fewer rows than codes. Repeating every row alike changes no split.
-                copies = F.array_repeat(F.lit(0), math.ceil(self.max_bins / kept.n_rows))
-                examples = examples.withColumn("copy", F.explode(copies))
-            return self._estimator(label).fit(examples)
+        """A model whose ``transform`` adds a ``prediction``, or None without rows.
+
+        MLlib reads ``train`` several times before it keeps a binned copy, so it is worth caching.
+        """
+        examples = tag_label(train.select("inputs", label), label, self.n_classes)
+        n_rows = examples.count()
+        if not n_rows:
+            return None
+        if n_rows < self.max_bins:
+            # MLlib refuses fewer rows than codes. Repeating every row alike changes no split.
+            copies = F.array_repeat(F.lit(0), math.ceil(self.max_bins / n_rows))
+            examples = examples.withColumn("copy", F.explode(copies))
+        return self._estimator(label).fit(examples)

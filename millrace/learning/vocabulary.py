@@ -21,7 +21,7 @@ class Vocabulary(NamedTuple):
 def build_vocabulary(texts: DataFrame, min_count: int = 1, max_terms: int = MAX_TERMS) -> Vocabulary:
     """Count the entries of the array column ``words``, and give each word a model term.
 
-    MLlib's text models hold a row of numbers per term in one process. Up to ``max_terms`` words,
+    A text model holds a row of numbers per term, and goes to every task. Up to ``max_terms`` words,
     each has a term of its own. Beyond that the commonest keep half the terms and the rarer ones
     share the other half, so the model stays bounded and no word is dropped.
     """

@@ -1,4 +1,4 @@
-"""Writing log series into one folder per run, host and job."""
+"""Writing log series per run, host and job."""
 
 from collections.abc import Sequence
 
@@ -7,26 +7,43 @@ from pyspark.sql import functions as F
 
 from millrace.operators.partitioning import full_width
 
-_ROWS_PER_FILE = 1_000_000
+_ROWS_PER_FILE = 200_000
 # Escaping can triple a name, and most file systems allow 255 bytes.
 _MAX_LABEL_BYTES = 80
 
+# More series than this get a folder each only if they average this many rows.
+MAX_SMALL_FOLDERS = 100
+MIN_FOLDER_ROWS = 10_000
+
 
 def _folder_label(name: str) -> Column:
     """The name itself, or for a garbled one that is too long for a folder, its digest."""
     return F.when(F.octet_length(name) <= _MAX_LABEL_BYTES, F.col(name)).otherwise(F.sha1(name))
 
 
-def series_writer(series: DataFrame, keys: Sequence[str], position: str = "tick") -> DataFrameWriter:
-    """A writer that replaces its target with one folder of ordered files per series.
+def _suits_folders(series: DataFrame, keys: Sequence[str]) -> bool:
+    n_series, mean_rows = series.groupBy(*keys).count().agg(F.count("*"), F.avg("count")).first()
+    return 0 < n_series and (n_series <= MAX_SMALL_FOLDERS or mean_rows >= MIN_FOLDER_ROWS)
+
+
+def series_writer(
+    series: DataFrame, keys: Sequence[str], position: str = "tick", folders: bool | None = None
+) -> DataFrameWriter:
+    """A writer that replaces its target, keeping the rows of each series together and in order.
 
-    A series is one file unless it is very long; then several tasks each write a stretch of it.
+    With ``folders``, each series gets a partition folder of its own. Without, series follow one
+    another in shared files, where Parquet's statistics find them. Spark reads both as the same
+    table. By default there are folders unless that would make a great many tiny files. Several
+    tasks share the writing of a very long series.
     """
+    if folders is None:
+        folders = _suits_folders(series, keys)
+    partitions = keys if folders else ()
     stretch = F.expr(f"{position} div {_ROWS_PER_FILE}")
     return (
-        series.withColumns({key: _folder_label(key) for key in keys})
+        series.withColumns({key: _folder_label(key) for key in partitions})
         .repartition(full_width(series.sparkSession), *keys, stretch)
         .sortWithinPartitions(*keys, position)
         .write.mode("overwrite")
-        .partitionBy(*keys)
+        .partitionBy(*partitions)
     )

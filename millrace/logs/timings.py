@@ -7,6 +7,7 @@ from millrace.functions.parsing import PLAIN_NUMBER, extract_number
 from millrace.logs.files import ClusterLogs, run_id
 from millrace.operators.joins import lookup_join
 from millrace.operators.ordering import first_per_group
+from millrace.operators.projection import computed_once
 from millrace.stats.summaries import distribution
 
 WARM_UP_BATCHES = 10
@@ -23,11 +24,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def batch_latency_summary(logs: ClusterLogs, warm_up: int = WARM_UP_BATCHES) -> DataFrame:
     """The distribution of each run's batch processing times, after its first ``warm_up`` batches."""
-    batches = (
-        logs.run_files("batches.txt")
-        .select(run_id(), "line_no", extract_number(F.col("line"), _BATCH_TIME).alias("seconds"))
-        .dropna(subset="seconds")
-    )
+    lines = computed_once(logs.run_files("batches.txt"), seconds=extract_number(F.col("line"), _BATCH_TIME))
+    batches = lines.select(run_id(), "line_no", "seconds").dropna(subset="seconds")
     first_counted = (
         first_per_group(batches, ["run_id"], ["line_no"], warm_up + 1, "batch_no")
         .where(F.col("batch_no") > warm_up)
@@ -90,11 +88,10 @@ def trial_metrics(logs: ClusterLogs) -> DataFrame:
     A trial that is a bare number is the metric 'time'. Of repeated member names the last counts.
     """
     line, trial = F.col("line"), F.col("trial")
+    lines = logs.run_files("trials.txt").where(line.rlike(_RECORD_PREFIX + r"\s*\{"))
     records = (
-        logs.run_files("trials.txt")
-        .where(line.rlike(_RECORD_PREFIX + r"\s*\{"))
-        .withColumn("record", _result_record(F.regexp_replace(line, _RECORD_PREFIX, "")))
-        .select(run_id(), "line_no", F.inline(F.array("record")))
+        computed_once(lines, record=_result_record(F.regexp_replace(line, _RECORD_PREFIX, "")))
+        .select(run_id(), "line_no", "record.*")
         .where(F.col("stestName").startswith("s"))
     )
     as_object = F.when(trial.startswith("{"), F.from_json(trial, "map<string, string>"))

@@ -1,16 +1,28 @@
 """Sets of items that often occur together. Baskets hold an array ``items``."""
 
 import math
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import combinations, groupby, islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.linalg.batches import reduce_batches
+from millrace.operators.caching import materialized
 from millrace.operators.partitioning import spread
+from millrace.operators.projection import computed_once
 from millrace.options import require_fraction
 from millrace.sources.tables import small_table
 
+# The candidates of one size go to every task, and a count for each comes back.
+MAX_CANDIDATES = 1_000_000
+_CANDIDATES_AT_ONCE = 512
+
 
 def item_set(codes: Column) -> Column:
     """The distinct non-null codes in ascending order. A null list is an empty set."""
@@ -36,12 +48,65 @@ def basket_profile(baskets: DataFrame) -> DataFrame:
     ).withColumn("mean_size", F.try_divide("n_items", "n_baskets"))
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
-    """``(items, n_baskets)`` for every set in at least this share of the non-empty baskets."""
-    filled = baskets.select("items").where(F.size("items") > 0)
-    n_baskets = filled.count()
-    needed = min_count(min_support, n_baskets)
-    if not n_baskets:
-        return small_table(baskets.sparkSession, [], f"{filled.schema.toDDL()}, n_baskets bigint")
-    model = FPGrowth(itemsCol="items", minSupport=exact_support(needed, n_baskets)).fit(spread(filled))
+def _larger_candidates(frequent: Sequence[tuple]) -> Iterator[tuple]:
+    """From the sorted frequent sets of one size, those one larger whose subsets are all frequent."""
+    known = set(frequent)
+    for prefix, siblings in groupby(frequent, key=lambda items: items[:-1]):
+        for ending in combinations([items[-1] for items in siblings], 2):
+            if known.issuperset(combinations(prefix + ending, len(prefix) + 1)):
+                yield prefix + ending
+
+
+def _count_candidates(baskets: DataFrame, candidates: Sequence[tuple]) -> list[int]:
+    """Each batch becomes one bitmap of baskets per item; a set's count is the size of their overlap."""
+    items, members = np.unique(candidates, return_inverse=True)
+    shared = baskets.sparkSession.sparkContext.broadcast((items, members.astype(np.int32)))
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        wanted, sets = shared.value
+        bought = batch["items"].flatten()
+        item_no = pc.index_in(bought, pa.array(wanted).cast(bought.type)).fill_null(len(wanted))
+        holds = np.zeros((len(wanted) + 1, math.ceil(batch.num_rows / 64) * 64), bool)
+        holds[item_no.to_numpy(), batch["items"].value_parent_indices().to_numpy()] = True
+        bitmaps = np.packbits(holds, axis=1).view(np.uint64)
+        parts = np.array_split(sets, math.ceil(len(sets) / _CANDIDATES_AT_ONCE))
+        overlaps = (np.bitwise_and.reduce(bitmaps[part.T]) for part in parts)
+        return np.concatenate([np.bitwise_count(overlap).sum(axis=1) for overlap in overlaps])
+
+    counts = reduce_batches(baskets, of_batch, np.add)
+    shared.unpersist()
+    return counts.tolist()
+
+
+def _mine_by_counting(baskets: DataFrame, needed: int, max_candidates: int) -> dict[tuple, int] | None:
+    """Apriori with one pass per set size. None if that takes more than ``max_candidates``."""
+    items = baskets.select(F.explode("items")).groupBy("col").count().where(F.col("count") >= needed)
+    level = {(item,): count for item, count in items.take(max_candidates + 1)}
+    found = dict(level)
+    while candidates := list(islice(_larger_candidates(sorted(level)), max_candidates + 1)):
+        if len(found) + len(candidates) > max_candidates:
+            return None
+        counted = zip(candidates, _count_candidates(baskets, candidates))
+        level = {candidate: count for candidate, count in counted if count >= needed}
+        found |= level
+    return found
+
+
+def frequent_itemsets(
+    baskets: DataFrame, min_support: float, max_candidates: int = MAX_CANDIDATES
+) -> DataFrame:
+    """``(items, n_baskets)`` for every set in at least this share of the non-empty baskets.
+
+    The number of candidate sets depends on the support and not on the number of baskets. While it
+    is small, the tasks count them in place and no basket is shuffled. Beyond ``max_candidates``,
+    MLlib's FP-growth, which needs no candidates but is far slower per basket, finds the same sets.
+    """
+    require_fraction(min_support=min_support)
+    filled = computed_once(baskets, basket=F.col("items")).select(F.col("basket").alias("items"))
+    with materialized(filled.where(F.size("items") > 0)) as kept:
+        needed = min_count(min_support, kept.n_rows)
+        found = _mine_by_counting(kept.rows, needed, max_candidates)
+    if found is not None:
+        return small_table(baskets.sparkSession, found.items(), f"{filled.schema.toDDL()}, n_baskets bigint")
+    model = FPGrowth(itemsCol="items", minSupport=exact_support(needed, kept.n_rows)).fit(spread(kept.rows))
     return model.freqItemsets.select(F.sort_array("items"), "freq").toDF("items", "n_baskets")

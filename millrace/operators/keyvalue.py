@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.parsing import to_int
 from millrace.operators.joins import measured_lookup_join
 from millrace.operators.ordering import with_position
+from millrace.operators.projection import computed_once
 
 MAX_GROUP_VALUES = 1_000_000
 # 2^15 sketch registers give a standard error of 0.6%.
@@ -20,9 +21,8 @@ _SKETCH_BITS = 15
 
 def integer_pairs(pairs: DataFrame) -> DataFrame:
     """The text pairs whose key and value are both 32-bit integers, as integers."""
-    return pairs.select(
-        to_int(F.col("rec_key")).alias("int_key"), to_int(F.col("rec_value")).alias("int_value")
-    ).dropna()
+    parsed = computed_once(pairs, int_key=to_int(F.col("rec_key")), int_value=to_int(F.col("rec_value")))
+    return parsed.select("int_key", "int_value").dropna()
 
 
 def sum_by_key(pairs: DataFrame, key: str, value: Column) -> DataFrame:
@@ -46,7 +46,7 @@ def fold_by_key(
     job, since a group is never cut short.
     """
     # The struct lets a null key find its own count in the join.
-    values = pairs.select(F.struct(key).alias("group"), value.alias("value")).dropna(subset="value")
+    values = computed_once(pairs, _value=value).select(F.struct(key), "_value").toDF("group", "value").dropna()
     hot_keys = (
         values.groupBy("group")
         .agg(F.ceil(F.count("*") / max_group_values).alias("n_slices"))

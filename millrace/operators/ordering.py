@@ -113,11 +113,6 @@ def with_running_total(rows: DataFrame, order: Sequence[str], amount: str, name:
     return ranged.withColumn(name, total).drop("_range")
 
 
-def top_k(rows: DataFrame, by: str, k: int, tiebreak: str) -> DataFrame:
-    """The ``k`` rows with the highest value: NaN first, null last, ties to the smaller tiebreak."""
-    return rows.orderBy(F.desc_nulls_last(by), F.asc_nulls_last(tiebreak)).limit(k)
-
-
 def first_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], k: int, name: str
 ) -> DataFrame:

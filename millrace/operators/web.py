@@ -1,12 +1,14 @@
 """Scans, aggregations and joins over the page table ``rankings`` and the visit table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from millrace.functions.parsing import to_date
 from millrace.operators.joins import lookup_join, measured_lookup_join
-from millrace.operators.ordering import top_k
+from millrace.operators.ordering import first_per_group
 
 
 def pages_above_rank(rankings: DataFrame, min_rank: int) -> DataFrame:
@@ -22,41 +24,57 @@ def revenue_by_prefix(
     return visits.groupBy(prefix).agg(F.sum(revenue).alias("total_revenue"))
 
 
+def _in_range(start: str, end: str, inclusive: bool) -> Column:
+    day = F.col("visit_date")
+    return day.between(start, end) if inclusive else (day > start) & (day < end)
+
+
 def visits_between(visits: DataFrame, start: str, end: str, inclusive: bool = False) -> DataFrame:
     """The visits of a period, given by two ISO dates.
 
     By default both ends are left out and dates compare as text, malformed ones too. The inclusive
     form takes both end days, and real calendar dates only. Either range reaches the file scan.
     """
-    day = F.col("visit_date")
-    if not inclusive:
-        return visits.where((day > start) & (day < end))
-    in_range = visits.where(day.between(start, end))
-    if isinstance(visits.schema["visit_date"].dataType, DateType):
+    in_range = visits.where(_in_range(start, end, inclusive))
+    if not inclusive or isinstance(visits.schema["visit_date"].dataType, DateType):
         return in_range
-    return in_range.where(to_date(day).isNotNull())
+    return in_range.where(to_date(F.col("visit_date")).isNotNull())
 
 
-def top_revenue_visitors(rankings: DataFrame, visits: DataFrame, k: int = 1) -> DataFrame:
-    """The ``k`` visitors with the most revenue on ranked pages, and the mean rank of those pages.
+def top_revenue_visitors(
+    rankings: DataFrame,
+    visits: DataFrame,
+    periods: Mapping[str, tuple[str, str]],
+    inclusive: bool = False,
+    k: int = 1,
+) -> DataFrame:
+    """Per named ``period``, the ``k`` visitors with the most revenue on ranked pages, and their mean rank.
 
-    A visit counts once for each listing of its page. The listings are summed up per page before
-    the join, so a page that is both listed and visited very often never multiplies rows.
+    NaN revenue ranks highest and null lowest, and ties go to the smaller address. A visit counts
+    once for each listing of its page. The listings are summed up per page before the join, so a
+    page that is both listed and visited very often never multiplies rows. All periods share one
+    scan and one join.
     """
     pages = rankings.groupBy(F.col("page_url").alias("dest_url")).agg(
         F.count("*").alias("n_listings"),
         F.count("page_rank").cast("double").alias("n_ranks"),
         F.sum("page_rank").cast("double").alias("rank_sum"),
     )
+    starts, ends = zip(*periods.values())
+    counted = visits_between(visits, min(starts), max(ends), inclusive)
+    names = (F.when(_in_range(*period, inclusive), name) for name, period in periods.items())
     visitors = (
-        lookup_join(visits.select("source_ip", "dest_url", "ad_revenue"), pages, ["dest_url"])
-        .groupBy("source_ip")
+        lookup_join(counted, pages, ["dest_url"])
+        .withColumn("period", F.explode(F.array(*names)))
+        .where(F.isnotnull("period"))
+        .groupBy("period", "source_ip")
         .agg(
             F.sum(F.col("ad_revenue") * F.col("n_listings")).alias("total_revenue"),
             F.try_divide(F.sum("rank_sum"), F.sum("n_ranks")).alias("avg_page_rank"),
         )
     )
-    return top_k(visitors, "total_revenue", k, tiebreak="source_ip")
+    best_first = [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("source_ip")]
+    return first_per_group(visitors, ["period"], best_first, k, "place").drop("place")
 
 
 def visits_to_pages(visits: DataFrame, pages: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from millrace.learning.bayes import fit_naive_bayes
 from millrace.learning.descent import fit_by_descent
 from millrace.learning.labels import train_fold
 from millrace.learning.linear import PENALTIES, LinearModel
+from millrace.operators.caching import materialized
+from millrace.operators.partitioning import spread
 from millrace.plans.examples import (
     LABEL_CLASSES,
     N_FEATURES,
@@ -51,9 +53,12 @@ def _report_and_list(
 
 
 def _fit_each(
-    spark: SparkSession, fit: Callable[[Penalty], LinearModel | None], penalties: Sequence[Penalty]
+    fit: Callable[..., LinearModel | None], examples: DataFrame, label: str, penalties: Sequence[Penalty]
 ) -> dict[Penalty, LinearModel]:
-    fitted = concurrently(spark, (partial(fit, penalty) for penalty in penalties))
+    """Fit one model per penalty, side by side on one cached copy of the train fold."""
+    with materialized(spread(train_fold(examples).select(label, "features"))) as train:
+        fits = (partial(fit, train.rows, label, penalty) for penalty in penalties)
+        fitted = concurrently(examples.sparkSession, fits)
     return {penalty: model for penalty, model in zip(penalties, fitted) if model}
 
 
@@ -105,14 +110,9 @@ def linear_regression_elastic_net(
 ) -> DataFrame:
     """Fit linear regression with an elastic-net penalty: 'l1', 'l2', or the share of 'l1'."""
     examples = labeled_points(spark, data_dir, "response")
-    fit = partial(
-        linear.fit_linear_regression,
-        train_fold(examples),
-        "response",
-        strength=strength,
-        max_iterations=max_iterations,
-    )
-    models, warehouse = _fit_each(spark, fit, penalties), Warehouse(spark, output_dir)
+    fit = partial(linear.fit_linear_regression, strength=strength, max_iterations=max_iterations)
+    models = _fit_each(fit, examples, "response", penalties)
+    warehouse = Warehouse(spark, output_dir)
     return _report_and_list(warehouse, "linear_regression_elastic_net", examples, "response", models)
 
 
@@ -128,15 +128,10 @@ def logistic_regression_elastic_net(
     """Fit logistic regression with an elastic-net penalty: 'l1', 'l2', or the share of 'l1'."""
     examples = labeled_points(spark, data_dir, "binary_label")
     fit = partial(
-        linear.fit_logistic_regression,
-        train_fold(examples),
-        "binary_label",
-        strength=strength,
-        max_iterations=max_iterations,
-        intercept=intercept,
+        linear.fit_logistic_regression, strength=strength, max_iterations=max_iterations, intercept=intercept
     )
     job = "logistic_regression_elastic_net" if intercept else "logistic_regression_ridge"
-    models = _fit_each(spark, fit, penalties)
+    models = _fit_each(fit, examples, "binary_label", penalties)
     return _report_and_list(Warehouse(spark, output_dir), job, examples, "binary_label", models)
 
 

@@ -1,4 +1,7 @@
-"""Jobs that turn the raw logs of benchmark runs into series, timelines and summaries."""
+"""Jobs that turn the raw logs of benchmark runs into series, timelines and summaries.
+
+``folders`` chooses how a table of series is laid out; see ``millrace.logs.series``.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -22,15 +25,12 @@ def _logs(spark: SparkSession, data_dir: str) -> ClusterLogs:
 
 
 def _store(
-    warehouse: Warehouse,
-    name: str,
-    series: DataFrame,
-    keys: Sequence[str] = MONITOR_KEYS,
-    position: str = "tick",
+    warehouse: Warehouse, name: str, series: DataFrame, folders: bool | None, position: str = "tick"
 ) -> DataFrame:
-    """Write a folder per series. Later steps read a checkpoint instead of those many files."""
+    """Write a table of series. Later steps read a checkpoint instead of its many files."""
     series = checkpoint(series)
-    series_writer(series, keys, position).parquet(warehouse.path(name))
+    keys = [key for key in MONITOR_KEYS if key in series.columns]
+    series_writer(series, keys, position, folders).parquet(warehouse.path(name))
     return series
 
 
@@ -39,71 +39,71 @@ def tag_cluster_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.tag_monitor_lines(_logs(spark, data_dir))
 
 
-def task_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def task_intervals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: bool | None = None
+) -> DataFrame:
     """Extract the start and finish of every finished task, and write them per run and host."""
     intervals = tasks.task_intervals(_logs(spark, data_dir))
-    return _store(Warehouse(spark, output_dir), "task_intervals", intervals, _HOST_KEYS, "line_no")
+    return _store(Warehouse(spark, output_dir), "task_intervals", intervals, folders, position="line_no")
 
 
-def task_concurrency(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def task_concurrency(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: bool | None = None
+) -> DataFrame:
     """Count the tasks running on each host in every second, and write them per run and host."""
     series = tasks.task_concurrency(tasks.task_intervals(_logs(spark, data_dir)))
-    return _store(Warehouse(spark, output_dir), "task_concurrency", series, _HOST_KEYS)
+    return _store(Warehouse(spark, output_dir), "task_concurrency", series, folders)
 
 
 def disk_utilization(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    folders: bool | None = None,
     devices: Sequence[str] = monitors.DATA_DISKS,
 ) -> DataFrame:
     """Write the mean utilization of the data disks as a series per run, host and job."""
     series = monitors.disk_utilization(_logs(spark, data_dir), devices)
-    return _store(Warehouse(spark, output_dir), "disk_utilization", series)
+    return _store(Warehouse(spark, output_dir), "disk_utilization", series, folders)
 
 
-def jvm_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the executor's and data node's heap, processor and collection use as series."""
+def jvm_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: bool | None = None
+) -> DataFrame:
+    """Write the executor's and data node's heap, processor and collection use per run, host and job."""
     series = monitors.jvm_metrics(_logs(spark, data_dir))
-    return _store(Warehouse(spark, output_dir), "jvm_metrics", series)
+    return _store(Warehouse(spark, output_dir), "jvm_metrics", series, folders)
 
 
-def network_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the traffic that the executor and the data node sent and received as series."""
+def network_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: bool | None = None
+) -> DataFrame:
+    """Write the traffic of the executor and the data node as a series per run, host and job."""
     logs = _logs(spark, data_dir)
     series = monitors.network_metrics(logs, monitors.jvm_metrics(logs))
-    return _store(Warehouse(spark, output_dir), "network_metrics", series)
+    return _store(Warehouse(spark, output_dir), "network_metrics", series, folders)
 
 
 def store_timelines(warehouse: Warehouse, logs: ClusterLogs) -> DataFrame:
-    """Replace the four series tables, and the workers' timelines as comma-separated text."""
+    """Replace the four series tables, and the timelines as one text file per run, worker and job."""
+    store = partial(_store, warehouse, folders=False)
 
     def processes_and_network() -> tuple[DataFrame, DataFrame]:
-        jvm = checkpoint(monitors.jvm_metrics(logs))
-        return jvm, checkpoint(monitors.network_metrics(logs, jvm))
-
-    def timelines() -> DataFrame:
-        roles = files.host_roles(logs)
-        joined = checkpoint(monitors.resource_timeline(roles, disk, jvm, network, concurrency))
-        series_writer(joined, MONITOR_KEYS).csv(warehouse.path("timelines"), header=True)
-        return joined
+        processes = store("jvm_metrics", monitors.jvm_metrics(logs))
+        return processes, store("network_metrics", monitors.network_metrics(logs, processes))
 
     (jvm, network), disk, concurrency = concurrently(
         warehouse.spark,
         [
             processes_and_network,
-            lambda: checkpoint(monitors.disk_utilization(logs)),
-            lambda: checkpoint(tasks.task_concurrency(tasks.task_intervals(logs))),
+            lambda: store("disk_utilization", monitors.disk_utilization(logs)),
+            lambda: store("task_concurrency", tasks.task_concurrency(tasks.task_intervals(logs))),
         ],
     )
-    writers = {
-        "disk_utilization": series_writer(disk, MONITOR_KEYS),
-        "jvm_metrics": series_writer(jvm, MONITOR_KEYS),
-        "network_metrics": series_writer(network, MONITOR_KEYS),
-        "task_concurrency": series_writer(concurrency, _HOST_KEYS),
-    }
-    writes = [partial(writer.parquet, warehouse.path(name)) for name, writer in writers.items()]
-    return concurrently(warehouse.spark, [timelines, *writes])[0]
+    roles = files.host_roles(logs)
+    timelines = checkpoint(monitors.resource_timeline(roles, disk, jvm, network, concurrency))
+    series_writer(timelines, MONITOR_KEYS, folders=True).csv(warehouse.path("timelines"), header=True)
+    return timelines
 
 
 def resource_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ from millrace.learning.labels import train_fold
 from millrace.learning.sparse_forest import train_and_score
 from millrace.learning.tagging import check_against_tags, read_arities, tag_label, tagged_inputs
 from millrace.learning.trees import TreeLearner
+from millrace.operators.caching import cached
+from millrace.operators.partitioning import spread
 from millrace.plans.examples import (
     CATEGORY_ARITIES,
     LABEL_CLASSES,
@@ -47,15 +49,17 @@ def _grow_and_score(
 ) -> DataFrame:
     learner = TreeLearner(ensemble, LABEL_CLASSES[label], **settings)
     n_codes = len(CATEGORY_ARITIES)
-    examples = (
+    usable = (
         labeled_points(warehouse.spark, data_dir, label)
         .where((F.size("categories") == n_codes) & has_valid_codes(n_codes))
-        .select("point_id", "fold", label, tagged_inputs(F.expr(_INPUTS), _INPUT_ARITIES))
+        .select("point_id", "fold", label, "categories", "features")
     )
-    model = learner.fit(train_fold(examples), label)
-    scored = model.transform(examples) if model else unscored(examples, "prediction")
-    scored = scored.select("point_id", "fold", label, "prediction")
-    return store_predictions(warehouse, job, scored, label, learner.n_classes > 0)
+    inputs = tagged_inputs(F.expr(_INPUTS), _INPUT_ARITIES)
+    with cached(spread(usable).select("point_id", "fold", label, inputs)) as examples:
+        model = learner.fit(train_fold(examples), label)
+        scored = model.transform(examples) if model else unscored(examples, "prediction")
+        scored = scored.select("point_id", "fold", label, "prediction")
+        return store_predictions(warehouse, job, scored, label, learner.n_classes > 0)
 
 
 def decision_tree_classifier(

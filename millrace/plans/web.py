@@ -20,8 +20,11 @@ from millrace.sources.warehouse import Warehouse
 # The named variants of the scan, aggregation and join queries, and the name of the link query.
 RANK_THRESHOLDS = {"1a": 1000, "1b": 100, "1c": 10}
 PREFIX_LENGTHS = {"2a": 8, "2b": 10, "2c": 12}
-PERIOD_START = "1980-01-01"
-PERIOD_ENDS = {"3a": "1980-04-01", "3b": "1983-01-01", "3c": "2010-01-01"}
+PERIODS = {
+    "3a": ("1980-01-01", "1980-04-01"),
+    "3b": ("1980-01-01", "1983-01-01"),
+    "3c": ("1980-01-01", "2010-01-01"),
+}
 LINK_QUERY = "4"
 
 TOP_PAGE_RANK = 1000
@@ -116,16 +119,16 @@ def top_revenue_visitor(
     inclusive: bool = False,
 ) -> DataFrame:
     """Find who brought the most revenue from 1980 to April 1980 (3a), 1983 (3b) and 2010 (3c)."""
-    rankings = read_table(spark, data_dir, "rankings")
-    visits = read_table(spark, data_dir, "uservisits")
-
-    def top_visitor(variant: str) -> DataFrame:
-        period = web.visits_between(visits, PERIOD_START, PERIOD_ENDS[variant], inclusive)
-        return web.top_revenue_visitors(rankings, period)
-
-    chosen = chosen_variants(variants, PERIOD_ENDS)
-    suffix = "_inclusive" if inclusive else ""
-    return _labelled(_store_variants(Warehouse(spark, output_dir), chosen, top_visitor, suffix))
+    periods = {variant: PERIODS[variant] for variant in chosen_variants(variants, PERIODS)}
+    rankings, visits = (read_table(spark, data_dir, name) for name in ("rankings", "uservisits"))
+    winners = checkpoint(web.top_revenue_visitors(rankings, visits, periods, inclusive))
+    stored = _store_variants(
+        Warehouse(spark, output_dir),
+        list(periods),
+        lambda variant: winners.where(F.col("period") == variant).drop("period"),
+        suffix="_inclusive" if inclusive else "",
+    )
+    return _labelled(stored)
 
 
 def top_revenue_visitor_inclusive(

@@ -14,8 +14,7 @@ from millrace.operators.joins import union_all
 from millrace.options import require_choice
 from millrace.plans.web import (
     LINK_QUERY,
-    PERIOD_ENDS,
-    PERIOD_START,
+    PERIODS,
     PREFIX_LENGTHS,
     RANK_THRESHOLDS,
     chosen_variants,
@@ -37,7 +36,7 @@ class _Query(NamedTuple):
 QUERIES = {
     **dict.fromkeys(RANK_THRESHOLDS, _Query(("rankings",), "page_rank")),
     **dict.fromkeys(PREFIX_LENGTHS, _Query(("uservisits",), "total_revenue")),
-    **dict.fromkeys(PERIOD_ENDS, _Query(("rankings", "uservisits"), "total_revenue")),
+    **dict.fromkeys(PERIODS, _Query(("rankings", "uservisits"), "total_revenue")),
     LINK_QUERY: _Query(("crawl",), "total_count"),
 }
 
@@ -71,8 +70,8 @@ def _run_query(
     elif variant in PREFIX_LENGTHS:
         rows = web.revenue_by_prefix(tables["uservisits"], PREFIX_LENGTHS[variant])
     else:
-        period = web.visits_between(tables["uservisits"], PERIOD_START, PERIOD_ENDS[variant])
-        rows = web.top_revenue_visitors(tables["rankings"], period)
+        period = {variant: PERIODS[variant]}
+        rows = web.top_revenue_visitors(tables["rankings"], tables["uservisits"], period).drop("period")
     return warehouse.replace(f"result_{variant}{suffix}", rows)
 
 

@@ -35,6 +35,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = _locate(spark, source)
     if not filesystem.rename(location, _locate(spark, target)[1]):

@@ -10,16 +10,18 @@ from millrace.options import require_choice
 from millrace.sources import filesystem
 from millrace.sources.scratch import checkpoint
 
+_TASK_BYTES = 64 << 20
 
-def _scan_text(spark: SparkSession, patterns: list[str]) -> DataFrame:
-    return spark.read.text(patterns, recursiveFileLookup=True).select(
+
+def _scan_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.text(list(map(filesystem.escape_glob, paths)), recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
 
 
-def _scan_sequence(spark: SparkSession, patterns: list[str]) -> DataFrame:
+def _scan_sequence(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Spark has no DataFrame source for sequence files, so this wraps the Hadoop input format.
 
     Reading each ``Text`` value as a bean keeps the records in the JVM. Keys are ignored.
@@ -27,8 +29,8 @@ def _scan_sequence(spark: SparkSession, patterns: list[str]) -> DataFrame:
     hadoop = spark._jvm.org.apache.hadoop
     job = hadoop.mapred.JobConf(spark._jsc.hadoopConfiguration())
     job.setBoolean("mapreduce.input.fileinputformat.input.dir.recursive", True)
-    for pattern in patterns:
-        hadoop.mapred.FileInputFormat.addInputPath(job, hadoop.fs.Path(pattern))
+    for path in paths:
+        hadoop.mapred.FileInputFormat.addInputPath(job, hadoop.fs.Path(filesystem.escape_glob(path)))
     class_named = spark._jvm.java.lang.Class.forName
     text = class_named("org.apache.hadoop.io.Text")
     records = spark._jsc.hadoopRDD(
@@ -38,11 +40,14 @@ def _scan_sequence(spark: SparkSession, patterns: list[str]) -> DataFrame:
         text,
         1,
     )
-    return DataFrame(spark._jsparkSession.createDataFrame(records.values(), text), spark).select(
+    lines = DataFrame(spark._jsparkSession.createDataFrame(records.values(), text), spark).select(
         F.replace(F.input_file_name(), F.lit("%"), F.lit("%25")).alias("uri"),
         F.input_file_block_start().alias("split_start"),
         F.expr("string(substring(bytes, 1, length))").alias("line"),
     )
+    # Hadoop gives even a tiny file a task of its own; pack them as Spark's own readers do.
+    n_bytes = sum(filesystem.total_bytes(spark, path) for path in paths)
+    return lines.coalesce(max(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES))
 
 
 # The compression is recognized from a text file's extension or a sequence file's header.
@@ -71,8 +76,7 @@ def read_lines(
     splits gives the position in the file without sorting any lines.
     """
     require_choice("source format", source_format, FORMATS)
-    paths = [f"{root}/{path}" for path in only] or [root]
-    scan = FORMATS[source_format](spark, [filesystem.escape_glob(path) for path in paths])
+    scan = FORMATS[source_format](spark, [f"{root}/{path}" for path in only] or [root])
     # A second scan might cut the files elsewhere, so both uses read one saved numbering.
     lines = checkpoint(scan.withColumn("scan_id", F.monotonically_increasing_id()))
 

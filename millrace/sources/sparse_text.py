@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numeric import is_finite_vector
 from millrace.functions.parsing import DECIMAL, matches, to_double
+from millrace.operators.partitioning import spread
+from millrace.operators.projection import computed_once
 from millrace.sources.lines import in_folder, top_folder
 from millrace.sources.scratch import checkpoint
 
@@ -32,7 +34,7 @@ def labeled_lines(lines: DataFrame) -> DataFrame:
     """The lines under ``train/`` and ``test/``, with their ``fold`` and ``label_value`` or null."""
     label = to_double(F.substring_index(F.ltrim("line"), " ", 1))
     in_folds = lines.where(in_folder("train") | in_folder("test"))
-    return in_folds.withColumns({"fold": top_folder(), "label_value": label})
+    return computed_once(in_folds, fold=top_folder(), label_value=label)
 
 
 def parse_sparse_examples(lines: DataFrame) -> SparseExamples:
@@ -48,7 +50,7 @@ def parse_sparse_examples(lines: DataFrame) -> SparseExamples:
         ascending & is_finite_vector(values, F.size(indices)), F.array_max(indices)
     )
     parsed = checkpoint(
-        labeled_lines(lines)
+        spread(labeled_lines(lines))
         .withColumn("line", well_formed)
         .withColumn("indices", F.regexp_extract_all(line, F.lit(" ([0-9]+):")).cast("array<int>"))
         .withColumn("values", F.regexp_extract_all(line, F.lit(":([^ ]+)")).cast("array<double>"))

@@ -1,31 +1,36 @@
 """Running and sliding-window aggregations. Each takes a streaming or a batch DataFrame."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.parsing import to_int, to_long, words
+from millrace.operators.projection import computed_once
+
+_WINDOWS_PER_BLOCK = 10
+_MICROS = 1_000_000
 
 
 @dataclass(frozen=True)
 class SlidingWindows:
-    """Windows of one ``length`` that start every ``slide``, by the timestamp column ``time``.
+    """Windows of ``length`` seconds that start every ``slide`` seconds, by the timestamp column ``time``.
 
     Without a ``lateness`` a record counts however late it comes, so all windows stay in the
     stream's state. With one, windows that much behind the newest record are closed and leave it.
     """
 
     time: str = "arrived_at"
-    length: str = "10 seconds"
-    slide: str = "2 seconds"
+    length: float = 10
+    slide: float = 2
     lateness: str | None = None
 
     def aggregate_by_key(self, records: DataFrame, **aggregates: Column) -> DataFrame:
         if self.lateness:
             records = records.withWatermark(self.time, self.lateness)
+        window = F.window(self.time, f"{self.length:f} seconds", f"{self.slide:f} seconds")
         return (
-            records.groupBy(F.window(self.time, self.length, self.slide), "rec_key")
+            records.groupBy(window, "rec_key")
             .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
             .select(
                 F.col("window.start").alias("window_start"),
@@ -42,7 +47,7 @@ def running_sum_by_key(records: DataFrame) -> DataFrame:
     The state is a wide decimal, so a sum that overflows and comes back does not depend on order.
     """
     return (
-        records.select("rec_key", to_long(F.col("rec_value")).alias("value"))
+        computed_once(records, value=to_long(F.col("rec_value")))
         .dropna(subset="value")
         .groupBy("rec_key")
         .agg(F.sum(F.col("value").cast("decimal(28, 0)")).try_cast("bigint").alias("total"))
@@ -51,17 +56,39 @@ def running_sum_by_key(records: DataFrame) -> DataFrame:
 
 def window_sum_by_key(records: DataFrame, windows: SlidingWindows) -> DataFrame:
     """The number and the sum of the 32-bit integer values of each key in each window."""
-    values = records.withColumn("value", to_int(F.col("rec_value"))).dropna(subset="value")
+    values = computed_once(records, value=to_int(F.col("rec_value"))).dropna(subset="value")
     return windows.aggregate_by_key(values, n_values=F.count("*"), total=F.sum("value"))
 
 
 def window_group_by_key(records: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """The non-null values of each key in each window, ordered by time and then ``record_id``."""
-    gathered = F.collect_list(F.struct(windows.time, "record_id", "rec_value"))
-    return windows.aggregate_by_key(
-        records.dropna(subset="rec_value"),
-        n_values=F.size(gathered).cast("bigint"),
-        rec_values=F.sort_array(gathered)["rec_value"],
+    """The non-null values of each key in each window, ordered by time and then ``record_id``.
+
+    Grouping by window would shuffle and store each value once for every window that holds it.
+    The state holds blocks of consecutive windows instead, and the windows are cut from their block.
+    """
+    stride = _WINDOWS_PER_BLOCK * windows.slide
+    entry = F.struct(F.unix_micros(windows.time).alias("micros"), "record_id", "rec_value")
+    blocks = replace(windows, length=stride - windows.slide + windows.length, slide=stride).aggregate_by_key(
+        records.dropna(subset="rec_value"), entries=F.sort_array(F.collect_list(entry))
+    )
+    length, slide = (round(seconds * _MICROS) for seconds in (windows.length, windows.slide))
+
+    def window_at(start: Column) -> Column:
+        inside = F.filter("entries", lambda held: (held.micros >= start) & (held.micros < start + length))
+        return F.struct(start.alias("start"), inside["rec_value"].alias("rec_values"))
+
+    first = F.unix_micros("window_start")
+    starts = F.sequence(first, first + (_WINDOWS_PER_BLOCK - 1) * slide, F.lit(slide))
+    return (
+        blocks.select("rec_key", F.inline(F.transform(starts, window_at)))
+        .where(F.size("rec_values") > 0)
+        .selectExpr(
+            "timestamp_micros(start) AS window_start",
+            f"timestamp_micros(start + {length}) AS window_end",
+            "rec_key",
+            "bigint(size(rec_values)) AS n_values",
+            "rec_values",
+        )
     )
 
 

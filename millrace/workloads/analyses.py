@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.generators import lists, matrices, points
-from millrace.learning import embeddings, graph, mixture, topics
-from millrace.learning.tagging import sparse_vector
+from millrace.learning import embeddings, graph, lda, mixture
 from millrace.linalg import decomposition, products
 from millrace.mining import itemsets, sequences
 from millrace.stats import chi_square, correlation, summaries
@@ -144,12 +143,12 @@ class TopicModel(TimedWorkload):
 
     def generate(self, spark: SparkSession, seed: int) -> DataFrame:
         sizes = (self.num_documents, self.num_vocab, self.document_length)
-        counts = sparse_vector(self.num_vocab, F.col("terms"), F.col("term_counts"))
-        return lists.term_counts(spark, *sizes, seed, self.num_partitions).select(counts.alias("counts"))
+        documents = lists.term_counts(spark, *sizes, seed, self.num_partitions)
+        return documents.withColumnRenamed("doc_no", "doc_id")
 
     def compute(self, data: DataFrame) -> object:
         settings = (self.num_topics, self.num_iterations, self.random_seed)
-        return topics.fit_term_topics(data, self.optimizer, *settings)
+        return lda.fit_term_topics(data, self.num_vocab, self.optimizer, *settings)
 
 
 @dataclass(frozen=True)

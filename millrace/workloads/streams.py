@@ -80,8 +80,7 @@ class WindowGroup(PairStreamWorkload):
     @property
     def windows(self) -> operators.SlidingWindows:
         """Generated records are never late, so a window can leave the state as soon as it ends."""
-        length, slide = f"{self.window_seconds} seconds", f"{self.batch_seconds} seconds"
-        return operators.SlidingWindows(length=length, slide=slide, lateness="0 seconds")
+        return operators.SlidingWindows("arrived_at", self.window_seconds, self.batch_seconds, "0 seconds")
 
     def aggregate(self, records: DataFrame) -> DataFrame:
         return operators.window_group_by_key(records, self.windows)

@@ -6,10 +6,11 @@ import pytest
 
 from millrace.learning.centres import CENTRES, cluster_cost, with_nearest_centre
 from millrace.learning.embeddings import word_vectors
+from millrace.learning.graph import power_iteration_clusters
 from millrace.learning.topics import fit_topics
 from millrace.plans import clustering
 from millrace.plans.examples import finite_points
-from millrace.sources.tables import small_table
+from millrace.sources.tables import SCHEMAS, small_table
 from tests.support import finite_examples, read_report, table_rows, write_tables
 
 TOPIC_JOBS = {"em": clustering.topic_model_em, "online": clustering.topic_model_online}
@@ -136,6 +137,13 @@ def test_graph_clusters_follow_communities(spark, sample_dir):
     assert shares[ends[0] == ends[1]].sum() - degrees @ degrees >= 0.3
 
 
+def test_hubs_are_sliced_without_changing_the_clusters(spark):
+    cliques = [(a, b, 1.0) for a in range(16) for b in range(a) if a // 8 == b // 8]
+    edges = small_table(spark, [*cliques, (0, 8, 0.01)], SCHEMAS["similarity_edges"])
+    clusters = dict(power_iteration_clusters(edges, k=2, iterations=6, slice_links=3).collect())
+    assert [clusters[vertex] == clusters[0] for vertex in range(16)] == [True] * 8 + [False] * 8
+
+
 def test_graph_clusters_use_only_positive_edges_between_two_vertices(spark, odd_dir):
     clusters = dict(clustering.power_iteration_clusters(spark, odd_dir).collect())
     assert set(clusters) == {1, 2, -1, 2**40}

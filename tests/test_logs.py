@@ -1,5 +1,6 @@
 import pytest
 
+from millrace.logs import series
 from millrace.operators import ordering
 from millrace.plans import logs, logs_sql
 from millrace.sources.tables import small_table
@@ -41,7 +42,16 @@ def test_timelines_from_files_replace_earlier_output(spark, odd_dir, tmp_path):
     (written,) = output.glob("timelines/*/*/*/*.csv")
     assert written.parent == output / "timelines/run_id=r1/host=w1/job=3a"
     assert written.read_text().splitlines()[1] == "0,50.0,1.5,85.5,1.0,,,,1.5,2.0,1.0,1.0,2"
-    assert (output / "network_metrics/run_id=r2/host=w1/job=3a").is_dir()
+    assert spark.read.parquet(str(output / "network_metrics")).count() == 6
+
+
+@pytest.mark.parametrize(("max_folders", "n_folders"), [(3, 3), (2, 0)])
+def test_many_short_series_share_files(spark, odd_dir, tmp_path, monkeypatch, max_folders, n_folders):
+    monkeypatch.setattr(series, "MAX_SMALL_FOLDERS", max_folders)
+    result = logs.disk_utilization(spark, odd_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("disk_utilization/run_id=*/host=*/job=*"))) == n_folders
+    stored = spark.read.parquet(str(tmp_path / "disk_utilization")).select(result.columns)
+    assert_matches_sql(stored, logs_sql.DISK_UTILIZATION, odd_dir)
 
 
 def test_concurrency_covers_long_idle_stretches(spark, tmp_path):
@@ -51,8 +61,8 @@ def test_concurrency_covers_long_idle_stretches(spark, tmp_path):
         finished("2024-01-01 20:00:02", 1000, "w1"),
     ]
     data_dir = write_tables(tmp_path, cluster_logs=lines_of({"r/spark.log": log}))
-    series = logs.task_concurrency(spark, data_dir).select("tick", "running_tasks")
-    assert_rows(series, enumerate([1, 1, 2, 1, *[0] * 35_995, 1, 0]))
+    counts = logs.task_concurrency(spark, data_dir).select("tick", "running_tasks")
+    assert_rows(counts, enumerate([1, 1, 2, 1, *[0] * 35_995, 1, 0]))
 
 
 def test_last_of_repeated_json_members_counts(spark, tmp_path):

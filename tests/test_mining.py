@@ -45,9 +45,11 @@ def test_job_matches_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
 
 
-def test_support_exactly_at_the_threshold_is_enough(spark):
+@pytest.mark.parametrize("max_candidates", [100, 4])
+def test_support_exactly_at_the_threshold_is_enough_for_both_miners(spark, max_candidates):
     baskets = small_table(spark, [([1, 2],)] * 7 + [([3],)] * 6 + [([4],)] * 687, "items array<int>")
-    assert_rows(itemsets.frequent_itemsets(baskets, 0.01), [([1], 7), ([2], 7), ([1, 2], 7), ([4], 687)])
+    found = itemsets.frequent_itemsets(baskets, 0.01, max_candidates)
+    assert_rows(found, [([1], 7), ([2], 7), ([1, 2], 7), ([4], 687)])
 
 
 def test_frequent_sequences_equal_brute_force(spark, data_dir):
