@@ -24,7 +24,8 @@ def fit_kmeans(train: DataFrame, k: int = 20, max_iterations: int = 20, seed: in
     """Up to ``k`` Euclidean centres, as ``(cluster_no, centre)``; none without rows."""
     vectors = spread(train.select("features")).select(array_to_vector("features").alias("features"))
     with materialized(vectors) as kept:
-        learner = KMeans(k=k, maxIter=max_iterations, seed=seed)
+        # The block solver fails if there are fewer distinct points than centres.
+        learner = KMeans(k=k, maxIter=max_iterations, seed=seed, solver="row")
         centres = learner.fit(vectors).clusterCenters() if kept.n_rows else []
     return small_table(train.sparkSession, enumerate(centre.tolist() for centre in centres), CENTRES)
 

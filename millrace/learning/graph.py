@@ -14,12 +14,12 @@ from millrace.functions.numeric import is_finite
 from millrace.learning.centres import fit_kmeans, with_nearest_centre
 from millrace.operators.caching import materialized
 from millrace.operators.joins import measured_lookup_join
-from millrace.operators.partitioning import full_width
+from millrace.operators.partitioning import full_width, salt
 from millrace.options import require_positive
 from millrace.sources.scratch import checkpoint
 from millrace.sources.tables import small_table
 
-SLICE_LINKS = 200_000
+SLICE_LINKS = 50_000
 _VALUES = [f"value_{number}" for number in range(6)]
 _STEPS_PER_CHECKPOINT = 5
 
@@ -43,9 +43,8 @@ def _smoothed_values(links: DataFrame, iterations: int, seed: int, slice_links:
     hubs, key = vertices.where("n_slices > 1").select("vertex_id", "n_slices"), ["vertex_id"]
     if not hubs.isEmpty():
         key.append("slice")
-        links = measured_lookup_join(links, hubs, ["vertex_id"], "left").selectExpr(
-            *links.columns, "pmod(xxhash64(monotonically_increasing_id()), nvl(n_slices, 1)) AS slice"
-        )
+        own_slice = F.pmod(salt("receiver"), F.coalesce("n_slices", F.lit(1))).alias("slice")
+        links = measured_lookup_join(links, hubs, ["vertex_id"], "left").select(*links.columns, own_slice)
 
     senders = ["vertex_id", "explode(sequence(0, n_slices - 1)) AS slice", *_VALUES]
     receiver = F.col("receiver").alias("vertex_id")

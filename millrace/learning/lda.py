@@ -6,6 +6,7 @@ MLlib's full-corpus optimizer instead shuffles a vector per document and term in
 and takes several times as long.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,7 +59,7 @@ def _expected_counts(documents: DataFrame, topics: np.ndarray) -> np.ndarray | N
     shared = documents.sparkSession.sparkContext.broadcast(_term_weights(topics))
 
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        totals = np.zeros_like(shared.value)
+        totals = np.zeros(shared.value.shape)
         for _, terms, shares in _infer(batch, shared.value):
             for total, share in zip(totals, shares):
                 np.add.at(total, terms, share)
@@ -81,15 +82,16 @@ def fit_term_topics(
     require_positive(k=k, iterations=iterations)
     if k * n_terms > MAX_TOPIC_VALUES:
         raise ValueError(f"topics times terms must not exceed {MAX_TOPIC_VALUES}")
-    share = 1.0
-    if optimizer == "online":
-        share = min(1.0, max(1 / iterations, _MIN_BATCH_DOCUMENTS / documents.count()))
+    n_documents, n_entries = documents.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    share = 1.0 if optimizer == "em" else min(1.0, max(1 / iterations, _MIN_BATCH_DOCUMENTS / n_documents))
+    # Every task returns counts for all terms, which only pays if it has more entries than that.
+    max_tasks = math.ceil(share * n_entries / max(n_terms, _ENTRIES_PER_PIECE))
 
     draws = Draws(seed).child("topics")
     topics = draws.once("start").gamma(100, 0.01, (k, n_terms))
     for iteration in range(iterations):
         batch = documents.where(f"{draws.uniform(f'batch {iteration}', 'doc_id')} < {share}")
-        counts = _expected_counts(batch if share < 1 else documents, topics)
+        counts = _expected_counts(batch.coalesce(max_tasks), topics)
         if counts is not None:
             pace = (iteration + 2) ** -0.51 if optimizer == "online" else 1.0
             topics += pace * (counts / share + 1 / k - topics)

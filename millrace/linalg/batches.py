@@ -49,7 +49,7 @@ def reduce_batches(
     per_task = rows.mapInArrow(summarize_task, "summary binary")
     n_tasks = per_task.rdd.getNumPartitions()
     if n_tasks <= FAN_IN:
-        summaries = [pickle.loads(row.summary) for row in per_task.collect()]
+        summaries = [pickle.loads(summary.as_buffer()) for summary in per_task.toArrow()["summary"]]
         return reduce(merge, summaries) if summaries else None
 
     def merge_present(left: T | None, right: T | None) -> T | None:

@@ -113,7 +113,7 @@ def top_dot_products(
         return _one_row_per_match(_search_first_block(queries, candidates, [], k))
 
     measured = candidates.withColumn("length", F.sqrt(dot("vector", "vector", width)))
-    ranked = with_position(measured, [F.desc("length")], "rank").withColumn(
+    ranked = with_position(measured, [F.desc("length"), "id"], "rank").withColumn(
         "block", F.expr(f"rank div {block_rows}")
     )
     block_heads = ranked.where(f"block > 0 AND rank = block * {block_rows}").select("length")

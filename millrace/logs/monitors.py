@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.parsing import PLAIN_NUMBER, extract_number, matches
 from millrace.logs.files import MONITOR_KEYS, ClusterLogs, monitor_keys
-from millrace.operators.joins import lookup_join
-from millrace.operators.ordering import latest_value
+from millrace.operators.joins import lookup_join, measured_lookup_join
 
 DATA_DISKS = ("xvdb", "xvdc")
 
@@ -69,12 +68,8 @@ def disk_utilization(logs: ClusterLogs, devices: Sequence[str] = DATA_DISKS) ->
     )
 
 
-def jvm_metrics(logs: ClusterLogs) -> DataFrame:
-    """The pid, heap, processor and garbage collection use of the executor and the data node.
-
-    Blank lines separate the samples. A process's last well-formed line in a sample counts, and
-    samples without any are skipped.
-    """
+def _process_readings(logs: ClusterLogs) -> DataFrame:
+    """The well-formed lines on either process, and the blank lines, whose ``reading`` is null."""
     line = F.col("line")
     is_executor = line.contains(EXECUTOR_MARK)
     describes_process = (is_executor | line.contains(DATANODE_MARK)) & line.rlike(_PROCESS_LINE)
@@ -83,41 +78,52 @@ def jvm_metrics(logs: ClusterLogs) -> DataFrame:
         "double(btrim(tokens[2], 'm')) AS heap, double(btrim(tokens[6], '%')) AS cpu, "
         "double(btrim(tokens[7], '%')) AS gc) END"
     )
-    readings = (
+    return (
         logs.monitor("jvmtop")
         .where(describes_process | _is_blank())
         .withColumn("tokens", _tokens())
         .select("file_path", "line_no", is_executor.alias("is_executor"), reading.alias("reading"))
     )
-    in_blocks = logs.order.running(readings, sums={"block": F.isnull("reading").cast("int")})
 
-    def last_reading(column: str) -> Column:
-        process, field = column.split("_")
-        own_lines = f"CASE WHEN is_executor = {process == 'executor'} THEN line_no END"
-        return F.expr(f"max_by(reading.{field}, {own_lines})").alias(column)
 
+def _last_reading(column: str) -> Column:
+    """Aggregate: a column such as 'executor_heap', from the last line on that process."""
+    process, field = column.split("_")
+    own_lines = f"CASE WHEN reading IS NOT NULL AND is_executor = {process == 'executor'} THEN line_no END"
+    return F.expr(f"max_by(reading.{field}, {own_lines})").alias(column)
+
+
+def jvm_metrics(logs: ClusterLogs) -> DataFrame:
+    """The pid, heap, processor and garbage collection use of the executor and the data node.
+
+    Blank lines separate the samples. A process's last well-formed line in a sample counts, and
+    samples without any are skipped.
+    """
+    readings = _process_readings(logs)
+    in_blocks = logs.order.running(readings, sums={"block": F.isnull("reading").cast("int")})
     columns = ["executor_pid", "datanode_pid", *JVM_MEASURES]
     samples = (
         in_blocks.where(F.isnotnull("reading"))
         .groupBy("file_path", "block")
-        .agg(F.min("line_no").alias("line_no"), *map(last_reading, columns))
+        .agg(F.min("line_no").alias("line_no"), *map(_last_reading, columns))
     )
     numbered = logs.order.running(samples, sums={"sample": F.lit(1)})
     return numbered.select(*monitor_keys(), (F.col("sample") - 1).alias("tick"), *columns)
 
 
-def network_metrics(logs: ClusterLogs, jvm: DataFrame) -> DataFrame:
+def network_metrics(logs: ClusterLogs) -> DataFrame:
     """The traffic of the executor and the data node, in each sample that a blank line closes.
 
-    The processes are known by their last pids in ``jvm``, the result of ``jvm_metrics``; a log for
-    which either is unknown has no rows. A pid matches only as a whole, between two slashes.
+    The processes are known by their last pids in the process log of the same run, host and job; a
+    log for which either is unknown has no rows. A pid matches only as a whole, between two slashes.
     """
     pids = (
-        jvm.groupBy(*MONITOR_KEYS)
-        .agg(*(latest_value(f"{name}_pid", "tick").alias(f"{name}_pid") for name in _PROCESSES))
+        _process_readings(logs)
+        .groupBy("file_path")
+        .agg(*(_last_reading(f"{name}_pid") for name in _PROCESSES))
         .dropna()
         .select(
-            F.format_string("%s/%s/net-query-%s.log", *MONITOR_KEYS).alias("file_path"),
+            F.format_string("%s/%s/net-query-%s.log", *monitor_keys()).alias("file_path"),
             *(F.format_string("/%d/", f"{name}_pid").alias(f"{name}_mark") for name in _PROCESSES),
         )
     )
@@ -133,7 +139,7 @@ def network_metrics(logs: ClusterLogs, jvm: DataFrame) -> DataFrame:
         for name, text in (("sent", sent), ("received", received))
     }
     traffic = (
-        lookup_join(logs.monitor("net"), pids, ["file_path"])
+        measured_lookup_join(logs.monitor("net"), pids, ["file_path"])
         .withColumn("tokens", _tokens())
         .withColumn("owner", F.when(has_numbers, owner))
         .withColumns({"closes": (F.size("tokens") == 0).cast("int"), **amounts})

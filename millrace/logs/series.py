@@ -1,19 +1,31 @@
 """Writing log series per run, host and job."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from millrace.logs.files import MONITOR_KEYS, ClusterLogs
 from millrace.operators.partitioning import full_width
+from millrace.sources.scratch import checkpoint
+from millrace.sources.warehouse import Warehouse
+
+# The series of more logs than this get a folder each only if the logs are long on average.
+MAX_SHORT_LOGS = 500
+LONG_LOG_LINES = 100_000
 
-_ROWS_PER_FILE = 200_000
+_ROWS_PER_FILE = 100_000
 # Escaping can triple a name, and most file systems allow 255 bytes.
 _MAX_LABEL_BYTES = 80
 
-# More series than this get a folder each only if they average this many rows.
-MAX_SMALL_FOLDERS = 100
-MIN_FOLDER_ROWS = 10_000
+
+def suits_folders(logs: ClusterLogs) -> bool:
+    """Whether a folder per series would avoid making a great many tiny files."""
+    n_logs, n_lines = logs.lines.agg(F.count_if(F.col("line_no") == 1), F.count("*")).first()
+    return n_logs <= MAX_SHORT_LOGS or n_lines >= n_logs * LONG_LOG_LINES
+
+
+def _keys_and_position(series: DataFrame) -> tuple[list[str], str]:
+    keys = [key for key in MONITOR_KEYS if key in series.columns]
+    return keys, "tick" if "tick" in series.columns else "line_no"
 
 
 def _folder_label(name: str) -> Column:
@@ -21,29 +33,31 @@ def _folder_label(name: str) -> Column:
     return F.when(F.octet_length(name) <= _MAX_LABEL_BYTES, F.col(name)).otherwise(F.sha1(name))
 
 
-def _suits_folders(series: DataFrame, keys: Sequence[str]) -> bool:
-    n_series, mean_rows = series.groupBy(*keys).count().agg(F.count("*"), F.avg("count")).first()
-    return 0 < n_series and (n_series <= MAX_SMALL_FOLDERS or mean_rows >= MIN_FOLDER_ROWS)
-
+def folder_writer(series: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its target with one partition folder per series.
 
-def series_writer(
-    series: DataFrame, keys: Sequence[str], position: str = "tick", folders: bool | None = None
-) -> DataFrameWriter:
-    """A writer that replaces its target, keeping the rows of each series together and in order.
-
-    With ``folders``, each series gets a partition folder of its own. Without, series follow one
-    another in shared files, where Parquet's statistics find them. Spark reads both as the same
-    table. By default there are folders unless that would make a great many tiny files. Several
-    tasks share the writing of a very long series.
+    A series is one ordered file unless it is very long; then several tasks each write a stretch.
     """
-    if folders is None:
-        folders = _suits_folders(series, keys)
-    partitions = keys if folders else ()
+    keys, position = _keys_and_position(series)
     stretch = F.expr(f"{position} div {_ROWS_PER_FILE}")
     return (
-        series.withColumns({key: _folder_label(key) for key in partitions})
+        series.withColumns({key: _folder_label(key) for key in keys})
         .repartition(full_width(series.sparkSession), *keys, stretch)
         .sortWithinPartitions(*keys, position)
         .write.mode("overwrite")
-        .partitionBy(*partitions)
+        .partitionBy(*keys)
     )
+
+
+def store_series(warehouse: Warehouse, name: str, series: DataFrame, folders: bool) -> DataFrame:
+    """Replace a table of series, and return its rows without computing them again.
+
+    With ``folders`` each series has a folder of its own. Without, series follow one another in
+    shared files, where Parquet's statistics find them. Spark reads both as the same table.
+    """
+    if not folders:
+        keys, position = _keys_and_position(series)
+        return warehouse.replace(name, series.sortWithinPartitions(*keys, position))
+    series = checkpoint(series)
+    folder_writer(series).parquet(warehouse.path(name))
+    return series

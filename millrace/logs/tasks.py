@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.parsing import ISO_DATE
 from millrace.logs.files import ClusterLogs, run_id
 from millrace.operators.joins import lookup_join
+from millrace.operators.partitioning import full_width
 
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _ATTEMPT = r"[0-9]{1,9}(?:\.[0-9]+)?"
@@ -82,7 +83,12 @@ def task_concurrency(intervals: DataFrame) -> DataFrame:
             "until": F.coalesce(F.lead("since").over(in_time) - 1, "since"),
         }
     )
-    # A long idle stretch is expanded in pieces, so that no row holds a huge array.
+    # A few stretches can stand for very many seconds, so they are shared out in bounded pieces.
     piece = f"explode(sequence(since, until, {_TICKS_PER_PIECE})) AS piece"
     tick = f"explode(sequence(piece, least(until, piece + {_TICKS_PER_PIECE - 1}))) AS tick"
-    return stretches.selectExpr("*", piece).selectExpr("run_id", "host", tick, "running_tasks")
+    period = F.expr(f"piece div {_TICKS_PER_PIECE}")
+    return (
+        stretches.selectExpr("*", piece)
+        .repartition(full_width(intervals.sparkSession), "run_id", "host", period)
+        .selectExpr("run_id", "host", tick, "running_tasks")
+    )

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.mining.itemsets import exact_support, min_count
-from millrace.operators.joins import lookup_join, many_to_many_join, union_all
+from millrace.operators.joins import lookup_join, many_to_many_join, measured_lookup_join, union_all
 from millrace.operators.ordering import with_position
 from millrace.operators.partitioning import full_width
 from millrace.options import require_positive
 from millrace.sources.scratch import checkpoint
 
-MAX_SEQUENCE_ITEMS = 100_000
+MAX_SEQUENCE_ITEMS = 50_000
 MAX_LOCAL_ITEMS = 32_000_000
+# A threshold lowered by more than this share would let too many patterns through.
+_MAX_THRESHOLD_CUT = 0.2
 
 
 def sequence_profile(baskets: DataFrame) -> DataFrame:
@@ -38,9 +40,9 @@ def sequence_profile(baskets: DataFrame) -> DataFrame:
 def _mine_gathered(baskets: DataFrame, order: Sequence[str], miner: PrefixSpan) -> DataFrame:
     filled = F.when(F.size("items") > 0, F.struct(*order, "items"))
     sequences = (
-        baskets.groupBy("owner")
+        baskets.repartition(full_width(baskets.sparkSession), "owner")
+        .groupBy("owner")
         .agg(F.sort_array(F.collect_list(filled))["items"].alias("sequence"))
-        .repartition(full_width(baskets.sparkSession), "owner")
     )
     found = miner.findFrequentSequentialPatterns(sequences)
     sorted_sets = F.transform("sequence", lambda items: F.sort_array(items))
@@ -50,52 +52,67 @@ def _mine_gathered(baskets: DataFrame, order: Sequence[str], miner: PrefixSpan)
 def _longer_matches(matches: DataFrame, baskets: DataFrame) -> DataFrame:
     """Extend each owner's patterns by one item, in a new set or in the last one.
 
-    A match holds the earliest basket ``ends_at`` where the pattern can end, and ``opens_after``,
-    where the pattern without its last set ends.
+    A match is an owner, a pattern, and the position ``ends_at`` of the earliest basket that can end
+    it. The large join carries only a match's number, and patterns are rebuilt after aggregating.
     """
-    last_set = "element_at(pattern, -1)"
-    new_set = "if(position > ends_at, pattern || array(array(item)), NULL) AS longer, ends_at AS after"
-    joins_last = f"item > array_max({last_set}) AND size(array_except({last_set}, items)) = 0"
-    grown = f"slice(pattern, 1, size(pattern) - 1) || array({last_set} || array(item))"
-    grown_set = f"if({joins_last}, {grown}, NULL) AS longer, opens_after AS after"
-    return (
-        many_to_many_join(matches, baskets, "owner", "pattern", "position", slice_rows=2000)
+    matches = checkpoint(matches.withColumn("match_no", F.monotonically_increasing_id()))
+    probes = matches.selectExpr("match_no", "owner", "ends_at", "element_at(pattern, -1) AS last_set")
+    holds_last_set = "size(array_except(last_set, items)) = 0"
+    earliest = (
+        many_to_many_join(probes, baskets, "owner", "match_no", "position", slice_rows=5000)
         .where("position >= ends_at")
+        .selectExpr("*", f"if({holds_last_set}, array_max(last_set), NULL) AS grows_above")
         .withColumn("item", F.explode("items"))
-        .selectExpr("owner", "position", f"inline(array(struct({new_set}), struct({grown_set})))")
-        .where(F.isnotnull("longer"))
-        .groupBy("owner", F.col("longer").alias("pattern"))
-        .agg(F.min("after").alias("opens_after"), F.min("position").alias("ends_at"))
+        .groupBy("match_no", "item")
+        .agg(
+            F.expr("min(position) FILTER (WHERE position > ends_at) AS as_new_set"),
+            F.expr("min(position) FILTER (WHERE item > grows_above) AS in_last_set"),
+        )
+    )
+    appended = "pattern || array(array(item))"
+    grown = "slice(pattern, 1, size(pattern) - 1) || array(element_at(pattern, -1) || array(item))"
+    return (
+        matches.join(earliest, "match_no")
+        .selectExpr("owner", f"inline(arrays_zip(array({appended}, {grown}), array(as_new_set, in_last_set)))")
+        .toDF("owner", "pattern", "ends_at")
+        .where(F.isnotnull("ends_at"))
     )
 
 
-def _mine_by_joins(baskets: DataFrame, order: Sequence[str], needed: int, max_items: int) -> DataFrame:
-    """Grow the patterns one item at a time with joins, never gathering a sequence."""
+def _mine_by_joins(
+    baskets: DataFrame, order: Sequence[str], needed: int, max_items: int, elsewhere: DataFrame | None
+) -> DataFrame:
+    """Grow the patterns one item at a time with joins, never gathering a sequence.
 
-    def frequent(matches: DataFrame) -> DataFrame:
-        counted = matches.groupBy("pattern").agg(F.count("*").alias("n_sequences"))
-        return checkpoint(counted.where(F.col("n_sequences") >= needed))
+    ``elsewhere`` holds the patterns' counts in other sequences, which add to those found here.
+    """
+
+    def frequent(matches: DataFrame, n_items: int) -> DataFrame:
+        counts = matches.select("pattern", F.lit(1).alias("n_sequences"))
+        if elsewhere is not None:
+            counts = counts.union(elsewhere.where(F.size(F.flatten("pattern")) == n_items))
+        totals = counts.groupBy("pattern").agg(F.sum("n_sequences").alias("n_sequences"))
+        return checkpoint(totals.where(F.col("n_sequences") >= needed))
 
-    purchases = (
-        with_position(baskets, order, "position")
-        .select("owner", "position", F.explode("items").alias("item"))
-        .withColumn("pattern", F.array(F.array("item")))
+    purchases = with_position(baskets.select("owner", *order, "items"), order, "position").select(
+        "owner", "position", F.explode("items").alias("item")
     )
     matches = checkpoint(
-        purchases.groupBy("owner", "pattern").agg(
-            F.lit(-1).cast("bigint").alias("opens_after"), F.min("position").alias("ends_at")
-        )
+        purchases.groupBy("owner", "item")
+        .agg(F.min("position").alias("ends_at"))
+        .selectExpr("owner", "array(array(item)) AS pattern", "ends_at")
     )
-    levels = [frequent(matches)]
-    frequent_items_only = checkpoint(
-        lookup_join(purchases, levels[0], ["pattern"], "left_semi")
+    levels = [frequent(matches, 1)]
+    frequent_items = levels[0].selectExpr("pattern[0][0] AS item")
+    trimmed_baskets = checkpoint(
+        measured_lookup_join(purchases, frequent_items, ["item"], "left_semi")
         .groupBy("owner", "position")
         .agg(F.collect_list("item").alias("items"))
     )
     while len(levels) < max_items and not levels[-1].isEmpty():
         promising = lookup_join(matches, levels[-1], ["pattern"], "left_semi")
-        matches = checkpoint(_longer_matches(promising, frequent_items_only))
-        levels.append(frequent(matches))
+        matches = checkpoint(_longer_matches(promising, trimmed_baskets))
+        levels.append(frequent(matches, len(levels) + 1))
     return union_all(levels)
 
 
@@ -110,18 +127,24 @@ def frequent_sequences(
     """``(pattern, n_sequences)`` for each pattern of up to ``max_items`` in this share of sequences.
 
     MLlib's PrefixSpan needs each sequence in one row, and finishes a prefix in one task once its
-    suffixes hold no more than ``max_local_items``. If any sequence is longer than
-    ``max_sequence_items``, the same patterns are found by joins instead.
+    suffixes hold no more than ``max_local_items``. Sequences longer than ``max_sequence_items`` are
+    searched by joins instead. The others are then mined with the threshold lowered by the number of
+    long ones, which misses no pattern, and the two counts are added.
     """
     require_positive(max_items=max_items)
-    lengths = baskets.groupBy("owner").agg(F.sum(F.size("items")).alias("n_items"))
-    n_sequences, longest = lengths.agg(F.count("*"), F.max("n_items")).first()
+    lengths = baskets.groupBy("owner").agg((F.sum(F.size("items")) > max_sequence_items).alias("is_long"))
+    n_sequences, n_long = lengths.agg(F.count("*"), F.count_if("is_long")).first()
     needed = min_count(min_support, n_sequences)
-    if not n_sequences or longest > max_sequence_items:
-        return _mine_by_joins(baskets, order, needed, max_items)
+    if not n_sequences or n_long > needed * _MAX_THRESHOLD_CUT:
+        return _mine_by_joins(baskets, order, needed, max_items, None)
+
     miner = PrefixSpan(
-        minSupport=exact_support(needed, n_sequences),
+        minSupport=exact_support(needed - n_long, n_sequences - n_long),
         maxPatternLength=max_items,
         maxLocalProjDBSize=max_local_items,
     )
-    return _mine_gathered(baskets, order, miner)
+    if not n_long:
+        return _mine_gathered(baskets, order, miner)
+    marked = measured_lookup_join(baskets, lengths.where("is_long"), ["owner"], "left")
+    in_short = checkpoint(_mine_gathered(marked.where(F.isnull("is_long")), order, miner))
+    return _mine_by_joins(marked.where("is_long"), order, needed, max_items, in_short)

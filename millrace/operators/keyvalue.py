@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from millrace.functions.parsing import to_int
 from millrace.operators.joins import measured_lookup_join
 from millrace.operators.ordering import with_position
+from millrace.operators.partitioning import salt
 from millrace.operators.projection import computed_once
 
-MAX_GROUP_VALUES = 1_000_000
+# The most values that one task gathers for a key, if the fold can be merged and if it cannot.
+MAX_SLICE_VALUES = 50_000
+MAX_GROUP_VALUES = 20_000_000
 # 2^15 sketch registers give a standard error of 0.6%.
 _SKETCH_BITS = 15
 
@@ -36,7 +39,7 @@ def fold_by_key(
     value: Column,
     fold: Callable[[Column], Column],
     merge: Callable[[Column], Column] | None = None,
-    max_group_values: int = MAX_GROUP_VALUES,
+    max_group_values: int | None = None,
 ) -> DataFrame:
     """Gather the non-null values of each key and fold them, into ``n_values`` and ``folded``.
 
@@ -45,6 +48,7 @@ def fold_by_key(
     folded, and ``merge`` gets the array of those results. Without a ``merge`` such a key fails the
     job, since a group is never cut short.
     """
+    max_group_values = max_group_values or (MAX_SLICE_VALUES if merge else MAX_GROUP_VALUES)
     # The struct lets a null key find its own count in the join.
     values = computed_once(pairs, _value=value).select(F.struct(key), "_value").toDF("group", "value").dropna()
     hot_keys = (
@@ -55,10 +59,10 @@ def fold_by_key(
     if merge is None and not hot_keys.isEmpty():
         raise ValueError(f"a key has over {max_group_values} values; give a merge or a higher limit")
 
-    dealt = values.withColumn("card", F.xxhash64(F.monotonically_increasing_id()))
+    salted = values.withColumn("salt", salt("value"))
     slices = (
-        measured_lookup_join(dealt, hot_keys, ["group"], "left")
-        .select(f"group.{key}", F.pmod("card", "n_slices").alias("slice"), "value")
+        measured_lookup_join(salted, hot_keys, ["group"], "left")
+        .select(f"group.{key}", F.pmod("salt", "n_slices").alias("slice"), "value")
         .repartition(key, "slice")
         .groupBy(key, "slice")
         .agg(F.count("*").alias("n_values"), fold(F.collect_list("value")).alias("folded"))

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import array_sql
+from millrace.operators.partitioning import salt
 from millrace.sources.scratch import checkpoint
 
-CHUNK_LINES = 200_000
+CHUNK_LINES = 25_000
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class LineOrder:
         lines = lines.withColumn("chunk", F.expr(f"line_no div {self.chunk_lines}"))
         chunks = lines.groupBy("file_path", "chunk").agg(
             *(F.sum(name).alias(name) for name in sums),
-            *(latest_value(name, "line_no").alias(name) for name in latest),
+            *(F.max_by(name, F.when(F.isnotnull(name), F.col("line_no"))).alias(name) for name in latest),
         )
         # Each chunk opens with one extra row, without a line number, that stands for all before it.
         openings = chunks.withColumns(over(up_to(-1, "chunk", "file_path")))
@@ -72,11 +73,6 @@ class LineOrder:
         )
 
 
-def latest_value(value: str, position: str) -> Column:
-    """Aggregate: the non-null value at the highest position."""
-    return F.max_by(value, F.when(F.col(value).isNotNull(), F.col(position)))
-
-
 def _total_of_earlier_ranges(ranged: DataFrame, amount: Column) -> Column:
     """Collects one number per partition."""
     totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
@@ -86,7 +82,7 @@ def _total_of_earlier_ranges(ranged: DataFrame, amount: Column) -> Column:
 
 def sort_globally(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Sort across all partitions, dividing a run of equal keys or equal rows among several."""
-    tagged = rows.withColumn("_tiebreak", F.xxhash64(F.monotonically_increasing_id()))
+    tagged = rows.withColumn("_tiebreak", salt(*rows.columns))
     return tagged.orderBy(*order, "_tiebreak").drop("_tiebreak")
 
 
@@ -106,7 +102,7 @@ def with_position(
 
 
 def with_running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the sum of an integer column up to and including each row, in one global order."""
+    """Add the sum of an integer column up to and including each row, in an order without ties."""
     ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = _total_of_earlier_ranges(ranged, F.col(amount)) + F.sum(amount).over(so_far)

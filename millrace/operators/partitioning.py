@@ -1,6 +1,7 @@
-"""Choosing task counts where the work is heavier than the size of its input suggests."""
+"""Dividing work among tasks where Spark's own choice would leave it in too few."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def full_width(spark: SparkSession) -> int:
@@ -9,6 +10,15 @@ def full_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, configured)
 
 
+def salt(*columns: str) -> Column:
+    """A number that scatters the rows of a hot key, even if they are equal in all ``columns``.
+
+    Only equal rows of one input partition stay together. Unlike a random number or a row counter,
+    it does not depend on row order, so a task that is run again sends each row the same way.
+    """
+    return F.xxhash64(F.spark_partition_id(), *columns)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of only a few files among all cores.
 

@@ -10,6 +10,7 @@ from millrace.learning.centres import fit_kmeans, with_nearest_centre
 from millrace.learning.labels import train_fold
 from millrace.learning.mixture import fit_gaussian_mixture
 from millrace.learning.topics import fit_topics
+from millrace.operators.partitioning import spread
 from millrace.plans.examples import finite_points
 from millrace.sources.tables import read_table, small_table
 from millrace.sources.warehouse import Warehouse
@@ -43,7 +44,7 @@ def gaussian_mixture(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "corpus_lines").withColumn("words", words(F.col("line")))
+    return spread(read_table(spark, data_dir, "corpus_lines")).withColumn("words", words(F.col("line")))
 
 
 def _topic_model(warehouse: Warehouse, data_dir: str, optimizer: str, k: int) -> DataFrame:

@@ -1,37 +1,39 @@
 """Jobs that turn the raw logs of benchmark runs into series, timelines and summaries.
 
-``folders`` chooses how a table of series is laid out; see ``millrace.logs.series``.
+``folders`` says whether each series is written to a folder of its own. By default it is, unless that
+would make a great many tiny files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.logs import files, monitors, tasks, timings
-from millrace.logs.files import MONITOR_KEYS, ClusterLogs
-from millrace.logs.series import series_writer
+from millrace.logs.files import ClusterLogs
+from millrace.logs.series import folder_writer, store_series, suits_folders
 from millrace.session import concurrently
 from millrace.sources.lines import read_lines
 from millrace.sources.scratch import checkpoint
 from millrace.sources.tables import read_table
 from millrace.sources.warehouse import Warehouse
 
-_HOST_KEYS = ("run_id", "host")
+SeriesBuilder = Callable[[ClusterLogs], DataFrame]
 
 
 def _logs(spark: SparkSession, data_dir: str) -> ClusterLogs:
     return ClusterLogs(read_table(spark, data_dir, "cluster_logs"))
 
 
-def _store(
-    warehouse: Warehouse, name: str, series: DataFrame, folders: bool | None, position: str = "tick"
+def _concurrency(logs: ClusterLogs) -> DataFrame:
+    return tasks.task_concurrency(tasks.task_intervals(logs))
+
+
+def _series_job(
+    warehouse: Warehouse, data_dir: str, name: str, build: SeriesBuilder, folders: bool | None
 ) -> DataFrame:
-    """Write a table of series. Later steps read a checkpoint instead of its many files."""
-    series = checkpoint(series)
-    keys = [key for key in MONITOR_KEYS if key in series.columns]
-    series_writer(series, keys, position, folders).parquet(warehouse.path(name))
-    return series
+    logs = _logs(warehouse.spark, data_dir)
+    return store_series(warehouse, name, build(logs), suits_folders(logs) if folders is None else folders)
 
 
 def tag_cluster_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +45,15 @@ def task_intervals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: bool | None = None
 ) -> DataFrame:
     """Extract the start and finish of every finished task, and write them per run and host."""
-    intervals = tasks.task_intervals(_logs(spark, data_dir))
-    return _store(Warehouse(spark, output_dir), "task_intervals", intervals, folders, position="line_no")
+    warehouse = Warehouse(spark, output_dir)
+    return _series_job(warehouse, data_dir, "task_intervals", tasks.task_intervals, folders)
 
 
 def task_concurrency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: bool | None = None
 ) -> DataFrame:
     """Count the tasks running on each host in every second, and write them per run and host."""
-    series = tasks.task_concurrency(tasks.task_intervals(_logs(spark, data_dir)))
-    return _store(Warehouse(spark, output_dir), "task_concurrency", series, folders)
+    return _series_job(Warehouse(spark, output_dir), data_dir, "task_concurrency", _concurrency, folders)
 
 
 def disk_utilization(
@@ -63,46 +64,40 @@ def disk_utilization(
     devices: Sequence[str] = monitors.DATA_DISKS,
 ) -> DataFrame:
     """Write the mean utilization of the data disks as a series per run, host and job."""
-    series = monitors.disk_utilization(_logs(spark, data_dir), devices)
-    return _store(Warehouse(spark, output_dir), "disk_utilization", series, folders)
+    build = partial(monitors.disk_utilization, devices=devices)
+    return _series_job(Warehouse(spark, output_dir), data_dir, "disk_utilization", build, folders)
 
 
 def jvm_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: bool | None = None
 ) -> DataFrame:
     """Write the executor's and data node's heap, processor and collection use per run, host and job."""
-    series = monitors.jvm_metrics(_logs(spark, data_dir))
-    return _store(Warehouse(spark, output_dir), "jvm_metrics", series, folders)
+    return _series_job(Warehouse(spark, output_dir), data_dir, "jvm_metrics", monitors.jvm_metrics, folders)
 
 
 def network_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: bool | None = None
 ) -> DataFrame:
     """Write the traffic of the executor and the data node as a series per run, host and job."""
-    logs = _logs(spark, data_dir)
-    series = monitors.network_metrics(logs, monitors.jvm_metrics(logs))
-    return _store(Warehouse(spark, output_dir), "network_metrics", series, folders)
+    warehouse = Warehouse(spark, output_dir)
+    return _series_job(warehouse, data_dir, "network_metrics", monitors.network_metrics, folders)
 
 
 def store_timelines(warehouse: Warehouse, logs: ClusterLogs) -> DataFrame:
     """Replace the four series tables, and the timelines as one text file per run, worker and job."""
-    store = partial(_store, warehouse, folders=False)
-
-    def processes_and_network() -> tuple[DataFrame, DataFrame]:
-        processes = store("jvm_metrics", monitors.jvm_metrics(logs))
-        return processes, store("network_metrics", monitors.network_metrics(logs, processes))
-
-    (jvm, network), disk, concurrency = concurrently(
-        warehouse.spark,
-        [
-            processes_and_network,
-            lambda: store("disk_utilization", monitors.disk_utilization(logs)),
-            lambda: store("task_concurrency", tasks.task_concurrency(tasks.task_intervals(logs))),
-        ],
-    )
-    roles = files.host_roles(logs)
-    timelines = checkpoint(monitors.resource_timeline(roles, disk, jvm, network, concurrency))
-    series_writer(timelines, MONITOR_KEYS, folders=True).csv(warehouse.path("timelines"), header=True)
+    builders = {
+        "disk_utilization": monitors.disk_utilization,
+        "jvm_metrics": monitors.jvm_metrics,
+        "network_metrics": monitors.network_metrics,
+        "task_concurrency": _concurrency,
+    }
+
+    def store(name: str) -> DataFrame:
+        return store_series(warehouse, name, builders[name](logs), folders=False)
+
+    stored = concurrently(warehouse.spark, (partial(store, name) for name in builders))
+    timelines = checkpoint(monitors.resource_timeline(files.host_roles(logs), *stored))
+    folder_writer(timelines).csv(warehouse.path("timelines"), header=True)
     return timelines
 
 

@@ -73,7 +73,7 @@ def test_mixture_fits_far_better_than_one_gaussian(spark, sample_dir):
 
 
 def test_copies_of_two_points_break_neither_mixture_nor_kmeans(spark, tmp_path):
-    rows = [{"point_id": n, "fold": "train", "features": [float(n % 2)] * 16} for n in range(30)]
+    rows = [{"point_id": n, "fold": "train", "features": [1.0 + n % 2] * 16} for n in range(30)]
     data_dir = write_tables(tmp_path, points=rows)
     fitted_mixture(spark, data_dir)
     assert clustering.kmeans_clusters(spark, data_dir).where("centre_distance < 1e-9").count() == 30

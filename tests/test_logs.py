@@ -45,9 +45,9 @@ def test_timelines_from_files_replace_earlier_output(spark, odd_dir, tmp_path):
     assert spark.read.parquet(str(output / "network_metrics")).count() == 6
 
 
-@pytest.mark.parametrize(("max_folders", "n_folders"), [(3, 3), (2, 0)])
-def test_many_short_series_share_files(spark, odd_dir, tmp_path, monkeypatch, max_folders, n_folders):
-    monkeypatch.setattr(series, "MAX_SMALL_FOLDERS", max_folders)
+@pytest.mark.parametrize(("max_logs", "n_folders"), [(100, 3), (2, 0)])
+def test_many_short_series_share_files(spark, odd_dir, tmp_path, monkeypatch, max_logs, n_folders):
+    monkeypatch.setattr(series, "MAX_SHORT_LOGS", max_logs)
     result = logs.disk_utilization(spark, odd_dir, str(tmp_path))
     assert len(list(tmp_path.glob("disk_utilization/run_id=*/host=*/job=*"))) == n_folders
     stored = spark.read.parquet(str(tmp_path / "disk_utilization")).select(result.columns)

@@ -60,9 +60,11 @@ def test_frequent_sequences_equal_brute_force(spark, data_dir):
     assert_rows(mining.frequent_sequences(spark, data_dir), expected)
 
 
-def test_overlong_sequences_are_mined_by_joins_with_the_same_result(spark, sample_dir):
+@pytest.mark.parametrize("max_sequence_items", [5, 65])
+def test_overlong_sequences_are_mined_by_joins_with_the_same_result(spark, sample_dir, max_sequence_items):
     all_sequences = shoppers_sequences(sample_dir)
+    assert any(sum(map(len, sequence)) > max_sequence_items for sequence in all_sequences)
     rows = [(owner, n, sorted(basket)) for owner, s in enumerate(all_sequences) for n, basket in enumerate(s)]
     baskets = small_table(spark, rows, "owner int, n int, items array<int>")
-    found = sequences.frequent_sequences(baskets, ["n"], 0.5, max_items=3, max_sequence_items=5)
+    found = sequences.frequent_sequences(baskets, ["n"], 0.5, 3, max_sequence_items=max_sequence_items)
     assert_rows(found, brute_force_patterns(all_sequences, max_items=3))
