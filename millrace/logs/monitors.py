@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.parsing import PLAIN_NUMBER, extract_number, matches
 from millrace.logs.files import MONITOR_KEYS, ClusterLogs, monitor_keys
 from millrace.operators.joins import lookup_join, measured_lookup_join
+from millrace.sources.scratch import checkpoint
 
 DATA_DISKS = ("xvdb", "xvdc")
 
@@ -107,6 +108,9 @@ def jvm_metrics(logs: ClusterLogs) -> DataFrame:
         .groupBy("file_path", "block")
         .agg(F.min("line_no").alias("line_no"), *map(_last_reading, columns))
     )
+    if logs.order.chunk_lines:
+        # A chunked pass reads its input twice, which would repeat the pass above.
+        samples = checkpoint(samples)
     numbered = logs.order.running(samples, sums={"sample": F.lit(1)})
     return numbered.select(*monitor_keys(), (F.col("sample") - 1).alias("tick"), *columns)
 

@@ -106,7 +106,8 @@ def with_running_total(rows: DataFrame, order: Sequence[str], amount: str, name:
     ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = _total_of_earlier_ranges(ranged, F.col(amount)) + F.sum(amount).over(so_far)
-    return ranged.withColumn(name, total).drop("_range")
+    one_range_per_task = ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
+    return one_range_per_task.withColumn(name, total).drop("_range")
 
 
 def first_per_group(

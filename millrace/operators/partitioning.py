@@ -1,13 +1,38 @@
 """Dividing work among tasks where Spark's own choice would leave it in too few."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def full_width(spark: SparkSession) -> int:
-    """A partition count that uses every core, and that adaptive execution will not coalesce."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, configured)
+    """The session's shuffle width, but at least one task per core.
+
+    On a single machine, a width that nobody has set means the cores and not Spark's default 200.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def shuffle_width(spark: SparkSession, tasks: int | None = None) -> Iterator[int]:
+    """Set the session's shuffle width for a block: as given, else as configured, else ``full_width``."""
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    width = int(tasks or configured or full_width(spark))
+    spark.conf.set(_SHUFFLE_PARTITIONS, width)
+    try:
+        yield width
+    finally:
+        if configured is None:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
 def salt(*columns: str) -> Column:
@@ -19,10 +44,14 @@ def salt(*columns: str) -> Column:
     return F.xxhash64(F.spark_partition_id(), *columns)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of only a few files among all cores.
+def spread(scan: DataFrame, *row_id: str) -> DataFrame:
+    """Share a scan of only a few files among all cores, ahead of work that is heavy per row.
 
-    An input that already has more splits than there are cores is not shuffled.
+    An input that already has more splits than there are cores is not shuffled. With a ``row_id``,
+    a row's task and place do not depend on the other rows, so neither do seeded draws per task.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    if scan.rdd.getNumPartitions() > cores:
+        return scan
+    shared = scan.repartition(cores, *row_id)
+    return shared.sortWithinPartitions(*row_id) if row_id else shared

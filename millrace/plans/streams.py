@@ -63,13 +63,21 @@ def stream_window_group(
     return UpsertTable(grouped, folder, _WINDOW_KEYS).catch_up()
 
 
+def stream_window_sum(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str | None = None
+) -> DataFrame:
+    """Sum each key's integer values, over ten-second windows of arrival time."""
+    sums = operators.window_sum_by_key(_records(spark, data_dir), SlidingWindows(lateness=lateness))
+    return UpsertTable(sums, Warehouse(spark, output_dir).path("window_sum"), _WINDOW_KEYS).catch_up()
+
+
 def stream_window_sum_event_time(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str | None = None
 ) -> DataFrame:
     """Keep sliding sums per key by the sender's time; late records correct earlier windows."""
     windows = SlidingWindows("event_time", lateness=lateness)
     sums = operators.window_sum_by_key(_records(spark, data_dir), windows)
-    folder = Warehouse(spark, output_dir).path("window_sum")
+    folder = Warehouse(spark, output_dir).path("window_sum_event_time")
     return UpsertTable(sums, folder, _WINDOW_KEYS).catch_up()
 
 

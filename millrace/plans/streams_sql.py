@@ -33,10 +33,13 @@ SELECT window_start, window_end, rec_key,
 FROM {_in_windows("arrived_at")} WHERE rec_value IS NOT NULL GROUP BY ALL
 """
 
-WINDOW_SUMS = f"""
+WINDOW_SUMS, WINDOW_SUMS_BY_EVENT_TIME = (
+    f"""
 SELECT window_start, window_end, rec_key, count(*) AS n_values, sum(int_value)::BIGINT AS total
-FROM {_in_windows("event_time")} WHERE int_value IS NOT NULL GROUP BY ALL
+FROM {_in_windows(time)} WHERE int_value IS NOT NULL GROUP BY ALL
 """
+    for time in ("arrived_at", "event_time")
+)
 
 BATCH_COUNTS = f"""
 SELECT *, (sum(key_rows) OVER (PARTITION BY batch_start))::BIGINT AS batch_rows

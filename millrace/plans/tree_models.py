@@ -18,7 +18,7 @@ from millrace.plans.examples import (
     store_predictions,
     unscored,
 )
-from millrace.sources.sparse_text import parse_sparse_examples
+from millrace.sources.sparse_text import SparseExamples, parse_sparse_examples, read_sparse_examples
 from millrace.sources.tables import read_table
 from millrace.sources.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ def _grow_and_score(
         .select("point_id", "fold", label, "categories", "features")
     )
     inputs = tagged_inputs(F.expr(_INPUTS), _INPUT_ARITIES)
-    with cached(spread(usable).select("point_id", "fold", label, inputs)) as examples:
+    with cached(spread(usable, "point_id").select("point_id", "fold", label, inputs)) as examples:
         model = learner.fit(train_fold(examples), label)
         scored = model.transform(examples) if model else unscored(examples, "prediction")
         scored = scored.select("point_id", "fold", label, "prediction")
@@ -118,16 +118,10 @@ def boosted_trees_regressor(
     return _grow_and_score(warehouse, data_dir, job, "response", "boosted", depth=depth)
 
 
-def forest_from_sparse_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_fraction: float = 0.2
+def _score_sparse_examples(
+    warehouse: Warehouse, job: str, examples: SparseExamples, learner: TreeLearner, test_fraction: float
 ) -> DataFrame:
-    """From sparse train and test files to predictions: infer the task, grow a forest and score.
-
-    Without test files, ``test_fraction`` of the train lines are held out.
-    """
-    warehouse, job = Warehouse(spark, output_dir), "forest_from_sparse_files"
-    examples = parse_sparse_examples(read_table(spark, data_dir, "import_lines"))
-    result = train_and_score(examples, TreeLearner("forest", n_classes=0), test_fraction)
+    result = train_and_score(examples, learner, test_fraction)
     scored, classes = result or (unscored(examples.rows, "prediction"), [])
     warehouse.report(
         f"{job}_input",
@@ -140,3 +134,31 @@ def forest_from_sparse_files(
     is_classification = F.lit(bool(classes)).alias("is_classification")
     scored = scored.select("file_path", "line_no", "fold", is_classification, "label_value", "prediction")
     return store_predictions(warehouse, job, scored, "label_value", bool(classes))
+
+
+def forest_from_sparse_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_fraction: float = 0.2
+) -> DataFrame:
+    """From the imported sparse train and test files to predictions: infer the task, grow a forest, score.
+
+    Without test files, ``test_fraction`` of the train lines are held out.
+    """
+    examples = parse_sparse_examples(read_table(spark, data_dir, "import_lines"))
+    warehouse, learner = Warehouse(spark, output_dir), TreeLearner("forest", n_classes=0)
+    return _score_sparse_examples(warehouse, "forest_from_sparse_files", examples, learner, test_fraction)
+
+
+def trees_from_libsvm(
+    spark: SparkSession,
+    train_dir: str,
+    output_dir: str | None = None,
+    test_dir: str | None = None,
+    test_fraction: float = 0.2,
+    ensemble: str = "forest",
+    n_trees: int = 10,
+    depth: int = 5,
+) -> DataFrame:
+    """Grow a tree, a forest or boosted trees on LibSVM files of your own, and score every line."""
+    learner = TreeLearner(ensemble, n_classes=0, depth=depth, n_trees=n_trees)
+    warehouse, examples = Warehouse(spark, output_dir), read_sparse_examples(spark, train_dir, test_dir)
+    return _score_sparse_examples(warehouse, "trees_from_libsvm", examples, learner, test_fraction)

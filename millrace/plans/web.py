@@ -111,6 +111,18 @@ def revenue_by_ip_prefix(
     return _labelled({finest: totals, **coarser})
 
 
+def visits_in_period(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "1980-01-01",
+    end: str = "2010-01-01",
+    inclusive: bool = True,
+) -> DataFrame:
+    """List the visitor, page, day and revenue of the visits between two dates."""
+    visits = read_table(spark, data_dir, "uservisits").select(*_VISIT_COLUMNS)
+    return web.visits_between(visits, start, end, inclusive)
+
+
 def top_revenue_visitor(
     spark: SparkSession,
     data_dir: str,
@@ -141,14 +153,18 @@ def top_revenue_visitor_inclusive(
     return top_revenue_visitor(spark, data_dir, output_dir, variants, inclusive=True)
 
 
-def page_link_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, credit_next_page: bool = False
-) -> DataFrame:
+def page_link_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the crawl into a stored link graph: how often each page links to each destination."""
-    counts = links.page_link_counts(read_table(spark, data_dir, "crawl"), credit_next_page)
+    counts = links.page_link_counts(read_table(spark, data_dir, "crawl"))
     return Warehouse(spark, output_dir).replace("page_link_counts", counts)
 
 
+def page_link_counts_shifted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the link graph with links credited to the next page, to compare with tables built that way."""
+    counts = links.page_link_counts(read_table(spark, data_dir, "crawl"), credit_next_page=True)
+    return Warehouse(spark, output_dir).replace("page_link_counts_shifted", counts)
+
+
 def store_link_tables(warehouse: Warehouse, crawl: DataFrame, suffix: str = "") -> DataFrame:
     """Replace the table of link counts per page, then that of their totals, which is returned."""
     counts = warehouse.replace(f"page_link_counts{suffix}", links.page_link_counts(crawl))

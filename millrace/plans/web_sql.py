@@ -64,18 +64,27 @@ TOP_VISITORS_BY_CALENDAR = _top_visitors(
 
 _LINKS = r"unnest(regexp_extract_all(line, 'https?://[^ \t\n\v\f\r]+'))"
 
-PAGE_LINK_COUNTS = f"""
-WITH carried AS (
-    SELECT line, last_value(
-        CASE WHEN line LIKE 'http%' AND len(split(line, ' ')) = 5 THEN split(line, ' ')[1] END
-        IGNORE NULLS) OVER (PARTITION BY file_path ORDER BY line_no) AS page
+
+def _link_counts(page: str) -> str:
+    return f"""
+WITH marked AS (
+    SELECT *, CASE WHEN line LIKE 'http%' AND len(split(line, ' ')) = 5 THEN split(line, ' ')[1] END AS header
     FROM crawl
+), carried AS (
+    SELECT line, last_value(header IGNORE NULLS) OVER in_file AS own_page,
+           lead(header IGNORE NULLS) OVER in_file AS next_page
+    FROM marked WINDOW in_file AS (PARTITION BY file_path ORDER BY line_no)
 )
 SELECT source_page, dest_page, count(*) AS link_count
-FROM (SELECT coalesce(page, 'NONE') AS source_page, {_LINKS} AS dest_page FROM carried)
+FROM (SELECT coalesce({page}, 'NONE') AS source_page, {_LINKS} AS dest_page FROM carried)
 GROUP BY ALL
 """
 
+
+PAGE_LINK_COUNTS = _link_counts("own_page")
+
+SHIFTED_LINK_COUNTS = _link_counts("next_page, own_page")
+
 INLINK_TOTALS = f"""
 SELECT dest_page, count(*) AS total_count FROM (SELECT {_LINKS} AS dest_page FROM crawl) GROUP BY ALL
 """
@@ -86,6 +95,12 @@ FROM (SELECT file_path, line_no, {_LINKS} AS dest_page FROM crawl)
 GROUP BY file_path, line_no, dest_page
 """
 
+VISITS_IN_PERIOD = """
+SELECT source_ip, dest_url, visit_date, ad_revenue FROM uservisits
+WHERE try_cast(visit_date AS DATE)::VARCHAR = visit_date
+  AND try_cast(visit_date AS DATE) BETWEEN DATE '1980-01-01' AND DATE '2010-01-01'
+"""
+
 VISITS_TO_TOP_PAGES = """
 SELECT source_ip, dest_url, visit_date, ad_revenue FROM uservisits
 WHERE dest_url IN (SELECT page_url FROM rankings WHERE page_rank > 1000)

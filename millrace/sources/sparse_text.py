@@ -6,14 +6,15 @@ Spark's own reader stops at the first bad line; this one counts bad lines and go
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import is_finite_vector
 from millrace.functions.parsing import DECIMAL, matches, to_double
+from millrace.operators.joins import union_all
 from millrace.operators.partitioning import spread
 from millrace.operators.projection import computed_once
-from millrace.sources.lines import in_folder, top_folder
+from millrace.sources.lines import in_folder, read_lines, top_folder
 from millrace.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -50,7 +51,7 @@ def parse_sparse_examples(lines: DataFrame) -> SparseExamples:
         ascending & is_finite_vector(values, F.size(indices)), F.array_max(indices)
     )
     parsed = checkpoint(
-        spread(labeled_lines(lines))
+        spread(labeled_lines(lines), "file_path", "line_no")
         .withColumn("line", well_formed)
         .withColumn("indices", F.regexp_extract_all(line, F.lit(" ([0-9]+):")).cast("array<int>"))
         .withColumn("values", F.regexp_extract_all(line, F.lit(":([^ ]+)")).cast("array<double>"))
@@ -65,3 +66,13 @@ def parse_sparse_examples(lines: DataFrame) -> SparseExamples:
     if n_rejected:
         log.warning("Rejected %d lines of sparse examples", n_rejected)
     return SparseExamples(parsed.where(is_good).drop("top_index"), width, n_rejected, n_test_lines > 0)
+
+
+def read_sparse_examples(spark: SparkSession, train_path: str, test_path: str | None = None) -> SparseExamples:
+    """``parse_sparse_examples`` for train and test files, or folders of them, that lie anywhere."""
+    folds = (
+        read_lines(spark, path).withColumn("file_path", F.concat(F.lit(f"{fold}/"), "file_path"))
+        for fold, path in (("train", train_path), ("test", test_path))
+        if path
+    )
+    return parse_sparse_examples(union_all(folds))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup_join
+from millrace.sources.scratch import checkpoint
 
 # Spark SQL has no gamma function, but it can call the one in the Commons Math that Spark ships.
 _UPPER_TAIL = (
@@ -52,7 +53,7 @@ def independence(
     The statistic equals ``n * (sum(observed^2 / (row total * column total)) - 1)``, to which empty
     cells add nothing, so the full grid of combinations is never built.
     """
-    cells = (
+    cells = checkpoint(
         rows.dropna(subset=[*by, first, second])
         .groupBy(*by, first, second)
         .agg((F.sum(weight) if weight else F.count("*")).alias("observed"))

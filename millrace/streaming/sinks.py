@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from millrace.operators.partitioning import shuffle_width
 from millrace.sources import filesystem
 from millrace.sources.tables import small_table
 
@@ -44,7 +45,9 @@ class StreamTable(ABC):
         """Start the stream, or resume it from its checkpoint. It runs until it is stopped."""
         writer = self._stream.writeStream.outputMode(self.output_mode).foreachBatch(self.write)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.option("checkpointLocation", self._checkpoint).start()
+        # A stream keeps one state store per shuffle partition, and adaptive execution cannot merge them.
+        with shuffle_width(self._spark):
+            return writer.option("checkpointLocation", self._checkpoint).start()
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the table."""

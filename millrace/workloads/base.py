@@ -44,20 +44,25 @@ def _converted(name: str, kind: type, value: object) -> object:
 
 @dataclass(frozen=True)
 class Workload(ABC):
-    """A workload's fields are its options. ``num_partitions`` 0 sizes the tasks by the input."""
+    """A workload's fields are its options.
+
+    ``num_partitions`` and ``reduce_tasks`` are the widths of the input and of the shuffles; 0 leaves
+    them to the input's size and to the session.
+    """
 
     num_trials: int = 10
     inter_trial_wait: float = 0.0
     random_seed: int = 5
     num_partitions: int = 0
+    reduce_tasks: int = 0
 
     # Whether each trial gets an input of its own, drawn with the next seed.
     fresh_input: ClassVar[bool] = True
 
     def __post_init__(self) -> None:
         counts = {name: value for name, value in vars(self).items() if name.startswith("num_")}
-        if min(counts.pop("num_partitions"), self.inter_trial_wait) < 0:
-            raise ValueError("num_partitions and inter_trial_wait must not be negative")
+        if min(counts.pop("num_partitions"), self.reduce_tasks, self.inter_trial_wait) < 0:
+            raise ValueError("num_partitions, reduce_tasks and inter_trial_wait must not be negative")
         require_positive(**counts)
 
     @classmethod

@@ -1,13 +1,13 @@
 """Running a workload by name, and recording its options and trials as JSON."""
 
 import json
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from millrace.options import require_choice, require_positive
+from millrace.operators.partitioning import shuffle_width
+from millrace.options import require_choice
 from millrace.workloads import analyses, keyvalue, models, streams
 from millrace.workloads.base import Workload
 
@@ -47,31 +47,15 @@ WORKLOADS: dict[str, type[Workload]] = {
     "block-matrix-mult": analyses.BlockProduct,
 }
 
-_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
-
-
-@contextmanager
-def _shuffle_width(spark: SparkSession, tasks: int) -> Iterator[None]:
-    require_positive(reduce_tasks=tasks)
-    before = spark.conf.get(_SHUFFLE_WIDTH)
-    spark.conf.set(_SHUFFLE_WIDTH, tasks)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_WIDTH, before)
-
 
 def run_workload(spark: SparkSession, name: str, options: Mapping[str, object] | None = None) -> str:
     """Validate the options, run all trials, and return one line of JSON.
 
-    Besides its own options, every workload takes ``reduce-tasks``, the width of its shuffles. Saved
-    after 'results: ' in a run's ``trials.txt``, the line is what ``trial_metrics`` reads.
+    Saved after 'results: ' in a run's ``trials.txt``, the line is what ``trial_metrics`` reads.
     """
     require_choice("workload", name, WORKLOADS)
-    options = {option.replace("-", "_"): value for option, value in (options or {}).items()}
-    reduce_tasks = int(options.pop("reduce_tasks", spark.conf.get(_SHUFFLE_WIDTH)))
-    workload = WORKLOADS[name].from_options(options)
-    with _shuffle_width(spark, reduce_tasks):
+    workload = WORKLOADS[name].from_options(options or {})
+    with shuffle_width(spark, workload.reduce_tasks) as reduce_tasks:
         results = workload.run(spark)
     used = {**asdict(workload), "reduce_tasks": reduce_tasks}
     return json.dumps(

@@ -57,6 +57,7 @@ CRAWL = {
         "httpd    ",
         "http://x.example/\N{LINE SEPARATOR}tail",
         "\\N",
+        "http://nul\0byte http://control\1\x1c\x85byte",
     ],
     "crawl/_two, [odd] %41+é": ["  no header, http://x.example/", "http://a.example/ 1 2 3 4", ""],
     "crawl/one/" + "long" * 80: ["http://b.example/ 1 2 3 4 5", "http://b.example/ 1 2 3 4\n"],

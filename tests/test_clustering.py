@@ -117,6 +117,11 @@ def test_words_that_share_lines_have_similar_vectors(spark, sample_dir):
     assert cosines[np.triu(together, 1)].mean() >= cosines[~together].mean() + 0.05
 
 
+def test_a_single_word_gets_a_vector(spark, tmp_path):
+    (row,) = clustering.word_vectors(spark, write_tables(tmp_path, corpus_lines=[(1, 1, "a a a a a b")])).collect()
+    assert (row.word, row.occurrences) == ("a", 5) and 0 < np.linalg.norm(row.embedding) < np.inf
+
+
 def test_vocabulary_beyond_the_model_size_loses_no_word(spark):
     rows = [(n, ["common", f"rare{n % 9}", "usual"]) for n in range(45)]
     texts = small_table(spark, rows, "doc_id bigint, words array<string>")

@@ -14,7 +14,8 @@ JOBS = {
     streams.stream_running_sum: streams_sql.RUNNING_SUMS,
     streams.stream_window_concat: streams_sql.WINDOW_JOINED_VALUES,
     streams.stream_window_group: streams_sql.WINDOW_VALUES,
-    streams.stream_window_sum_event_time: streams_sql.WINDOW_SUMS,
+    streams.stream_window_sum: streams_sql.WINDOW_SUMS,
+    streams.stream_window_sum_event_time: streams_sql.WINDOW_SUMS_BY_EVENT_TIME,
     streams.stream_batch_counts: streams_sql.BATCH_COUNTS,
 }
 

@@ -3,7 +3,7 @@ import pytest
 
 from millrace.learning.trees import TreeLearner
 from millrace.plans import tree_models
-from tests.support import lines_of, read_report, write_tables
+from tests.support import lines_of, read_report, rows_of, table_rows, write_tables, write_text_files
 
 # Each job's label, and the most of a constant guess's test error that it may keep.
 ERROR_LIMITS = {
@@ -45,6 +45,25 @@ def test_fewer_train_rows_than_codes_and_misfits_left_out(spark, odd_dir):
     assert scored.fold.value_counts().to_dict() == {"train": 18, "test": 6, "spare": 1}
 
 
+def test_test_labels_influence_no_prediction(spark, sample_dir, tmp_path):
+    points = table_rows(sample_dir, "points")[:400]
+    changed = [{**point, "response": 0.0} if point["fold"] == "test" else point for point in points]
+    before, after = (
+        rows_of(tree_models.forest_regressor(spark, write_tables(tmp_path, points=rows), depth=3).drop("response"))
+        for rows in (points, changed[::-1])
+    )
+    assert [row[:2] for row in before] == [row[:2] for row in after]
+    assert [row[2] for row in before] == pytest.approx([row[2] for row in after])
+
+
+def test_trees_from_files_that_lie_anywhere(spark, tmp_path):
+    write_text_files(tmp_path, {"learn/a": ["-1 1:1", "4 2:1"] * 20, "check.txt": ["4 2:1", "4 3:1"]})
+    scored = tree_models.trees_from_libsvm(
+        spark, str(tmp_path / "learn"), test_dir=str(tmp_path / "check.txt"), ensemble="tree"
+    )
+    assert rows_of(scored.where("fold = 'test'").select("line_no", "prediction")) == [(1, 4.0)]
+
+
 def test_sparse_regression_with_a_huge_index_and_no_test_files(spark, tmp_path):
     lines = [f"{n % 2 * 10}.5 3:1 {'999999999:1' * (n % 2)}" for n in range(200)] + ["0.5"]
     data_dir = write_tables(tmp_path, import_lines=lines_of({"train/a": lines}))

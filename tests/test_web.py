@@ -21,6 +21,8 @@ JOBS = {
     web.top_revenue_visitor: web_sql.TOP_VISITORS,
     web.top_revenue_visitor_inclusive: web_sql.TOP_VISITORS_BY_CALENDAR,
     web.page_link_counts: web_sql.PAGE_LINK_COUNTS,
+    web.page_link_counts_shifted: web_sql.SHIFTED_LINK_COUNTS,
+    web.visits_in_period: web_sql.VISITS_IN_PERIOD,
     web.inlink_totals: web_sql.INLINK_TOTALS,
     web.script_transform_links: web_sql.LINK_COUNTS_PER_LINE,
     web.append_query_results: web_sql.APPENDED_REVENUES,
