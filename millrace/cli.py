@@ -4,7 +4,6 @@ import argparse
 import inspect
 import json
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from importlib import import_module
@@ -21,14 +20,15 @@ Job = Callable[..., DataFrame]
 
 
 def _is_job(name: str, function: Callable) -> bool:
-    parameters = [*inspect.signature(function).parameters, "", ""]
-    return not name.startswith("_") and parameters[0] == "spark" and parameters[1].endswith("_dir")
+    match list(inspect.signature(function).parameters):
+        case ["spark", folder, *_]:
+            return folder.endswith("_dir") and not name.startswith("_")
+    return False
 
 
 def find_jobs() -> dict[str, Job]:
     """The public functions of the job modules that take a session and a folder."""
-    names = (module.name for module in pkgutil.iter_modules(plans.__path__))
-    modules = [import_module(f"{plans.__name__}.{name}") for name in names if name != "examples"]
+    modules = [import_module(f"{plans.__name__}.{name}") for name in plans.JOB_MODULES]
     return {
         name: function
         for module in modules

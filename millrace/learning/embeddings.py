@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from millrace.learning.vocabulary import MAX_TERMS, build_vocabulary
 from millrace.operators.joins import lookup_join
+from millrace.operators.partitioning import task_count
 from millrace.sources.scratch import checkpoint
 from millrace.sources.tables import small_table
 
-_WORDS_PER_TASK = 100_000_000
+_MIN_TASK_WORDS = 250_000
+_MAX_TASK_WORDS = 100_000_000
 # MLlib would cut longer sentences into pieces and lose the context across the cuts.
 _NO_LENGTH_LIMIT = 1 << 30
 
@@ -50,13 +52,14 @@ def word_vectors(
         sentences = checkpoint(_as_tokens(sentences, sentence_id, tokens))
 
     n_occurrences = tokens.agg(F.sum("occurrences")).first()[0]
+    by_size = task_count(sentences.sparkSession, n_occurrences, _MIN_TASK_WORDS, _MAX_TASK_WORDS)
     model = Word2Vec(
         inputCol="words",
         vectorSize=size,
         minCount=min_count,
         windowSize=window,
         maxIter=passes,
-        numPartitions=math.ceil(max(passes**1.5, n_occurrences / _WORDS_PER_TASK)),
+        numPartitions=max(math.ceil(passes**1.5), by_size),
         maxSentenceLength=_NO_LENGTH_LIMIT,
         seed=seed,
     ).fit(sentences)

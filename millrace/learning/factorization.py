@@ -1,6 +1,5 @@
 """Matrix factorization by alternating least squares, and recommendations from the factors."""
 
-import math
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
@@ -12,7 +11,7 @@ from millrace.learning.ratings import PAIR
 from millrace.linalg.top_products import top_dot_products
 from millrace.operators.joins import lookup_join
 from millrace.operators.ordering import with_position
-from millrace.operators.partitioning import spread
+from millrace.operators.partitioning import spread, task_count
 from millrace.options import require_choice
 from millrace.sources.tables import small_table
 
@@ -42,13 +41,6 @@ class Factors(NamedTuple):
         return best.toDF(per, "place", candidates.columns[0], "score")
 
 
-def _block_count(ratings: DataFrame, n_ratings: int) -> int:
-    """As many blocks as cores, unless that makes them very small or very large."""
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    at_least, at_most = (math.ceil(n_ratings / n) for n in (_MAX_BLOCK_RATINGS, _MIN_BLOCK_RATINGS))
-    return max(at_least, min(cores, at_most))
-
-
 def _solve(ratings: DataFrame, solver: ALS) -> list[DataFrame]:
     """The user and the product factors. MLlib takes 32-bit ids, so wider ones are renumbered."""
     n_ratings, *too_wide = ratings.agg(
@@ -65,7 +57,8 @@ def _solve(ratings: DataFrame, solver: ALS) -> list[DataFrame]:
     }
     for side, numbering in numberings.items():
         ratings = lookup_join(ratings, numbering, [side]).drop(side).withColumnRenamed("id", side)
-    model = solver.setNumBlocks(_block_count(ratings, n_ratings)).fit(ratings)
+    n_blocks = task_count(ratings.sparkSession, n_ratings, _MIN_BLOCK_RATINGS, _MAX_BLOCK_RATINGS)
+    model = solver.setNumBlocks(n_blocks).fit(ratings)
 
     def with_own_ids(side: str, factors: DataFrame) -> DataFrame:
         if side in numberings:

@@ -82,6 +82,10 @@ def _result_record(text: Column) -> Column:
     return F.get(F.get(whole, 0), 0)
 
 
+def _with_place(member: Column, place: Column) -> Column:
+    return F.struct(member.key.alias("key"), place.alias("place"), member.value.alias("value"))
+
+
 def trial_metrics(logs: ClusterLogs) -> DataFrame:
     """One row per number in the ``results`` of each JSON record in ``<run_id>/trials.txt``.
 
@@ -96,11 +100,11 @@ def trial_metrics(logs: ClusterLogs) -> DataFrame:
     )
     as_object = F.when(trial.startswith("{"), F.from_json(trial, "map<string, string>"))
     members = F.coalesce(as_object, F.create_map(F.lit("stime"), trial))
+    last_of_each_name = "filter(members, (member, i) -> NOT member.key <=> get(members, i + 1).key)"
     return (
         records.select("*", F.posexplode("sresults").alias("position", "trial"))
-        .withColumn("members", F.reverse(F.map_entries(members)))
-        .select("*", F.posexplode("members").alias("from_end", "member"))
-        .where("array_position(members.key, member.key) = from_end + 1")
+        .withColumn("members", F.array_sort(F.transform(F.map_entries(members), _with_place)))
+        .withColumn("member", F.explode_outer(F.expr(last_of_each_name)))
         .where(F.col("member.value").rlike(r"\A[-0-9]"))
         .selectExpr(
             "run_id",

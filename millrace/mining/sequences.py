@@ -71,9 +71,10 @@ def _longer_matches(matches: DataFrame, baskets: DataFrame) -> DataFrame:
     )
     appended = "pattern || array(array(item))"
     grown = "slice(pattern, 1, size(pattern) - 1) || array(element_at(pattern, -1) || array(item))"
+    both_ways = f"arrays_zip(array({appended}, {grown}), array(as_new_set, in_last_set))"
     return (
         matches.join(earliest, "match_no")
-        .selectExpr("owner", f"inline(arrays_zip(array({appended}, {grown}), array(as_new_set, in_last_set)))")
+        .selectExpr("owner", f"inline({both_ways})")
         .toDF("owner", "pattern", "ends_at")
         .where(F.isnotnull("ends_at"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 from millrace.operators.partitioning import full_width
 from millrace.sources.scratch import checkpoint
 
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 

@@ -50,7 +50,8 @@ def fold_by_key(
     """
     max_group_values = max_group_values or (MAX_SLICE_VALUES if merge else MAX_GROUP_VALUES)
     # The struct lets a null key find its own count in the join.
-    values = computed_once(pairs, _value=value).select(F.struct(key), "_value").toDF("group", "value").dropna()
+    keyed = computed_once(pairs, _value=value).select(F.struct(key), "_value")
+    values = keyed.toDF("group", "value").dropna()
     hot_keys = (
         values.groupBy("group")
         .agg(F.ceil(F.count("*") / max_group_values).alias("n_slices"))

@@ -1,5 +1,6 @@
 """Dividing work among tasks where Spark's own choice would leave it in too few."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -35,6 +36,12 @@ def shuffle_width(spark: SparkSession, tasks: int | None = None) -> Iterator[int
             spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
+def task_count(spark: SparkSession, n_items: int, min_task_items: int, max_task_items: int) -> int:
+    """As many tasks as cores, unless that would make them too small or too large."""
+    at_least, at_most = math.ceil(n_items / max_task_items), math.ceil(n_items / min_task_items)
+    return max(at_least, min(spark.sparkContext.defaultParallelism, at_most))
+
+
 def salt(*columns: str) -> Column:
     """A number that scatters the rows of a hot key, even if they are equal in all ``columns``.
 

@@ -5,3 +5,22 @@ that also store tables or reports take an ``output_dir``; without one they use a
 Where SQL can state a job's result, the ``*_sql`` module beside it does so for DuckDB, and the tests
 compare the two.
 """
+
+JOB_MODULES = (
+    "ingest",
+    "web",
+    "web_suite",
+    "keyvalue",
+    "streams",
+    "preparation",
+    "linear_models",
+    "tree_models",
+    "recommendation",
+    "clustering",
+    "mining",
+    "statistics",
+    "matrices",
+    "generation",
+    "logs",
+    "trials",
+)

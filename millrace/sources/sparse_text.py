@@ -68,7 +68,9 @@ def parse_sparse_examples(lines: DataFrame) -> SparseExamples:
     return SparseExamples(parsed.where(is_good).drop("top_index"), width, n_rejected, n_test_lines > 0)
 
 
-def read_sparse_examples(spark: SparkSession, train_path: str, test_path: str | None = None) -> SparseExamples:
+def read_sparse_examples(
+    spark: SparkSession, train_path: str, test_path: str | None = None
+) -> SparseExamples:
     """``parse_sparse_examples`` for train and test files, or folders of them, that lie anywhere."""
     folds = (
         read_lines(spark, path).withColumn("file_path", F.concat(F.lit(f"{fold}/"), "file_path"))

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from typing import Literal
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +56,15 @@ class PrincipalComponents(SingularValues):
 
 class FeatureIndependence(MatrixWorkload):
     def generate(self, spark: SparkSession, seed: int) -> DataFrame:
-        shape = (self.num_rows, self.num_cols, "categorical", 0.5)
-        return points.class_points(spark, *shape, seed=seed, partitions=self.num_partitions)
+        return points.class_points(
+            spark,
+            self.num_rows,
+            self.num_cols,
+            kind="categorical",
+            zero_share=0.5,
+            seed=seed,
+            partitions=self.num_partitions,
+        )
 
     def compute(self, data: DataFrame) -> DataFrame:
         return chi_square.feature_independence(data, "features", "binary_label")
@@ -91,9 +99,9 @@ class BlockProduct(TimedWorkload):
     block_size: int = 1024
 
     def generate(self, spark: SparkSession, seed: int) -> DataFrame:
-        left, right = (
-            matrices.block_matrix(spark, *shape, self.block_size, 2 * seed + side, self.num_partitions)
-            for side, shape in enumerate([(self.m, self.k), (self.k, self.n)])
+        left = matrices.block_matrix(spark, self.m, self.k, self.block_size, 2 * seed, self.num_partitions)
+        right = matrices.block_matrix(
+            spark, self.k, self.n, self.block_size, 2 * seed + 1, self.num_partitions
         )
         return left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
 
@@ -109,8 +117,9 @@ class Mixture(TimedWorkload):
     num_iterations: int = 20
 
     def generate(self, spark: SparkSession, seed: int) -> DataFrame:
-        sizes = (self.num_examples, self.num_features, self.num_centers)
-        return points.mixture_points(spark, *sizes, seed, self.num_partitions).points
+        return points.mixture_points(
+            spark, self.num_examples, self.num_features, self.num_centers, seed, self.num_partitions
+        ).points
 
     def compute(self, data: DataFrame) -> mixture.GaussianMixture | None:
         return mixture.fit_gaussian_mixture(
@@ -142,13 +151,14 @@ class TopicModel(TimedWorkload):
     optimizer: Literal["em", "online"] = "em"
 
     def generate(self, spark: SparkSession, seed: int) -> DataFrame:
-        sizes = (self.num_documents, self.num_vocab, self.document_length)
-        documents = lists.term_counts(spark, *sizes, seed, self.num_partitions)
-        return documents.withColumnRenamed("doc_no", "doc_id")
+        return lists.term_counts(
+            spark, self.num_documents, self.num_vocab, self.document_length, seed, self.num_partitions
+        ).withColumnRenamed("doc_no", "doc_id")
 
-    def compute(self, data: DataFrame) -> object:
-        settings = (self.num_topics, self.num_iterations, self.random_seed)
-        return lda.fit_term_topics(data, self.num_vocab, self.optimizer, *settings)
+    def compute(self, data: DataFrame) -> np.ndarray:
+        return lda.fit_term_topics(
+            data, self.num_vocab, self.optimizer, self.num_topics, self.num_iterations, self.random_seed
+        )
 
 
 @dataclass(frozen=True)
@@ -176,8 +186,9 @@ class Itemsets(TimedWorkload):
     min_support: float = 0.01
 
     def generate(self, spark: SparkSession, seed: int) -> DataFrame:
-        sizes = (self.num_baskets, self.num_items, self.avg_basket_size)
-        return lists.baskets(spark, *sizes, seed, self.num_partitions).toDF("row_id", "items")
+        return lists.baskets(
+            spark, self.num_baskets, self.num_items, self.avg_basket_size, seed, self.num_partitions
+        ).withColumnRenamed("item_codes", "items")
 
     def compute(self, data: DataFrame) -> DataFrame:
         return itemsets.frequent_itemsets(data, self.min_support)
@@ -194,11 +205,18 @@ class Sequences(TimedWorkload):
     max_local_proj_db_size: int = sequences.MAX_LOCAL_ITEMS
 
     def generate(self, spark: SparkSession, seed: int) -> DataFrame:
-        sizes = (self.num_sequences, self.num_items, self.avg_sequence_size, self.avg_itemset_size)
-        return lists.sequences(spark, *sizes, seed, self.num_partitions).select(
-            F.col("row_id").alias("owner"), F.posexplode("itemsets").alias("set_no", "items")
+        generated = lists.sequences(
+            spark,
+            self.num_sequences,
+            self.num_items,
+            mean_length=self.avg_sequence_size,
+            mean_set_size=self.avg_itemset_size,
+            seed=seed,
+            partitions=self.num_partitions,
         )
+        return generated.selectExpr("row_id AS owner", "posexplode(itemsets) AS (set_no, items)")
 
     def compute(self, data: DataFrame) -> DataFrame:
-        limits = (self.min_support, self.max_pattern_len, self.max_local_proj_db_size)
-        return sequences.frequent_sequences(data, ["set_no"], *limits)
+        return sequences.frequent_sequences(
+            data, ["set_no"], self.min_support, self.max_pattern_len, self.max_local_proj_db_size
+        )

@@ -82,13 +82,21 @@ class LinearWorkload(ExampleWorkload):
             raise ValueError("gradient descent does not offer the elastic-net penalty")
 
     @property
-    def solver_settings(self) -> tuple:
-        penalty = self.elastic_net_param if self.reg_type == "elastic-net" else self.reg_type
-        return penalty, self.reg_param, self.num_iterations
+    def penalty(self) -> str | float:
+        return self.elastic_net_param if self.reg_type == "elastic-net" else self.reg_type
 
     def descend(self, train: DataFrame, label: str, loss: str) -> linear.LinearModel:
-        settings = (self.reg_param, self.step_size, self.num_iterations, loss == "squared")
-        return fit_by_descent(train, label, loss, [self.reg_type], *settings)[self.reg_type]
+        models = fit_by_descent(
+            train,
+            label,
+            loss,
+            penalties=[self.penalty],
+            strength=self.reg_param,
+            step_size=self.step_size,
+            steps=self.num_iterations,
+            intercept=loss == "squared",
+        )
+        return models[self.penalty]
 
 
 @dataclass(frozen=True)
@@ -105,7 +113,9 @@ class Regression(LinearWorkload):
         if self.optimizer == "sgd":
             model = self.descend(train, "response", "squared")
         else:
-            model = linear.fit_linear_regression(train, "response", *self.solver_settings)
+            model = linear.fit_linear_regression(
+                train, "response", self.penalty, self.reg_param, self.num_iterations
+            )
         return lambda examples: examples.agg(_error(model.margin(), "response"))
 
 
@@ -130,7 +140,12 @@ class Classification(LinearWorkload):
             model = self.descend(train, "binary_label", self.loss)
         else:
             model = linear.fit_logistic_regression(
-                train, "binary_label", *self.solver_settings, intercept=self.reg_type == "elastic-net"
+                train,
+                "binary_label",
+                self.penalty,
+                strength=self.reg_param,
+                max_iterations=self.num_iterations,
+                intercept=self.reg_type == "elastic-net",
             )
         return lambda examples: examples.agg(_hits(model.label()))
 
@@ -171,8 +186,15 @@ class Trees(ExampleWorkload):
         self.learner()
 
     def learner(self) -> TreeLearner:
-        shape = (self.tree_depth, self.num_trees, self.max_bins, self.feature_subset_strategy)
-        return TreeLearner(self.ensemble_type, self.label_type, *shape, seed=self.random_seed)
+        return TreeLearner(
+            self.ensemble_type,
+            n_classes=self.label_type,
+            depth=self.tree_depth,
+            n_trees=self.num_trees,
+            max_bins=self.max_bins,
+            subset=self.feature_subset_strategy,
+            seed=self.random_seed,
+        )
 
     def examples(self, spark: SparkSession, n_rows: int, **common: int) -> DataFrame:
         generated = tree_points(
@@ -188,7 +210,8 @@ class Trees(ExampleWorkload):
         return generated.points.select("row_id", "label", inputs)
 
     def fit(self, train: DataFrame) -> Scorer:
-        model, metric = self.learner().fit(train, "label"), _hits if self.label_type else _error
+        model = self.learner().fit(train, "label")
+        metric = _hits if self.label_type else _error
         return lambda examples: model.transform(examples).agg(metric(F.col("prediction"), "label"))
 
 
@@ -217,11 +240,25 @@ class Factorization(ModelWorkload):
     implicit_prefs: bool = False
 
     def generate(self, spark: SparkSession, seed: int) -> DataFrame:
-        sizes = (self.num_ratings, self.num_users, self.num_products)
-        return pairs.ratings(spark, *sizes, self.implicit_prefs, seed, self.num_partitions)
+        return pairs.ratings(
+            spark,
+            self.num_ratings,
+            self.num_users,
+            self.num_products,
+            implicit=self.implicit_prefs,
+            seed=seed,
+            partitions=self.num_partitions,
+        )
 
     def fit(self, train: DataFrame) -> Scorer:
-        settings = (self.rank, self.num_iterations, self.reg_param, self.random_seed)
-        factors = factorize(train, "rating", self.implicit_prefs, *settings)
+        factors = factorize(
+            train,
+            "rating",
+            implicit=self.implicit_prefs,
+            rank=self.rank,
+            iterations=self.num_iterations,
+            strength=self.reg_param,
+            seed=self.random_seed,
+        )
         prediction = as_preference(F.col("prediction")) if self.implicit_prefs else F.col("prediction")
         return lambda ratings: factors.predict(ratings).agg(_error(prediction, "rating"))

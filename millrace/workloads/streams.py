@@ -43,10 +43,17 @@ class PairStreamWorkload(Workload):
         """The stateful operator under test."""
 
     def generate(self, spark: SparkSession, seed: int) -> DataFrame:
-        rows = self.records_per_sec * (1 if self.steady else self.batch_seconds)
-        sizes = (rows, self.unique_keys, self.unique_values)
         return union_all(
-            pair_stream(spark, *sizes, stream_no, seed, self.batch_seconds, self.steady)
+            pair_stream(
+                spark,
+                batch_rows=self.records_per_sec * (1 if self.steady else self.batch_seconds),
+                n_keys=self.unique_keys,
+                n_values=self.unique_values,
+                stream_no=stream_no,
+                seed=seed,
+                batch_seconds=self.batch_seconds,
+                steady=self.steady,
+            )
             for stream_no in range(1, self.num_streams + 1)
         )
 

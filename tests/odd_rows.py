@@ -64,7 +64,8 @@ CRAWL = {
 }
 
 IMPORTS = {
-    "rankings/a": ["a,2000,1", "", ",,", "\\N,\\N,+07", "b, 1,1.0,more", "c,2147483648,-2147483648", "d,12\n"],
+    "rankings/a": ["a,2000,1", "", ",,", "\\N,\\N,+07"],
+    "rankings/b": ["b, 1,1.0,more", "c,2147483648,-2147483648", "d,12\n"],
     "uservisits/a": [
         "1.1.1.1,a,1980-02-01, 1e1 ,agent,SE,sv,word,3",
         '1.1.1.2,a,,NaN,"x, y",SE,sv,word,3',
@@ -106,7 +107,7 @@ _PAIRS = [
     ("k", "1\n"),
     ("k\t", "1.0"),
     ("😀", "٣"),
-    ("￿", "ff"),
+    ("\uffff", "ff"),
     ("big", "9223372036854775807"),
     ("big", "1"),
     ("back", "9223372036854775807"),
@@ -217,7 +218,7 @@ def process(pid: int | str, name: str, heap: str = "512m") -> str:
 
 
 _WORKER_LOGS = {
-    "disk": ["xvdb 9", "Device: %util", "xvdb 1 40.0", "\txvdc  60 ", "xvdb1 5", "xvdb 1.", "Device", "Device"],
+    "disk": ["xvdb 9", "Device: x", "xvdb 1 40.0", "\txvdc  60 ", "xvdb1 5", "xvdb 1.", "Device", "Device"],
     "jvmtop": [
         process(42, "ExecutorBackend"),
         process(424, "ExecutorBackend", "1.5m") + " more",
@@ -249,12 +250,16 @@ LOGS = {
         "Finished task",
     ],
     "r1/w1/spark.log": [finished("2020-01-01 00:00:00", 1, "w1")],
-    **{f"{place}/{tool}-query-3a.log": log for tool, log in _WORKER_LOGS.items() for place in ("r1/w1", "r2/w1")},
+    **{f"{run}/w1/{tool}-query-3a.log": log for tool, log in _WORKER_LOGS.items() for run in ("r1", "r2")},
     "r1/w2/net-query-3a.log": _WORKER_LOGS["net"],
     "r1/w2/disk-query-a-query-b.log": ["Device", "xvdb 5"],
     "r1/w2/-query-a-query-b.log": ["no tool"],
     "r1/w2/disk-query-.log": ["Device"],
-    "r1/batches.txt": [f"(execution: {n % 7}.5 s)" for n in range(14)] + ["(execution: 1 s) cut", "(execution: . s)"],
+    "r1/batches.txt": [
+        *(f"(execution: {n % 7}.5 s)" for n in range(14)),
+        "(execution: 1 s) cut",
+        "(execution: . s)",
+    ],
     "r2/batches.txt": ["(execution: 1 s)"] * 10,
     "r1/timings-4.txt": [f"Time taken: {n} seconds" for n in (1, 2, 4, 8, 16)] + ["INFO Time: 3"],
     "r2/timings-4_b.txt": ["Time: 1", "Time: 2", "Time: 3"],

@@ -118,7 +118,8 @@ def test_words_that_share_lines_have_similar_vectors(spark, sample_dir):
 
 
 def test_a_single_word_gets_a_vector(spark, tmp_path):
-    (row,) = clustering.word_vectors(spark, write_tables(tmp_path, corpus_lines=[(1, 1, "a a a a a b")])).collect()
+    data_dir = write_tables(tmp_path, corpus_lines=[(1, 1, "a a a a a b")])
+    (row,) = clustering.word_vectors(spark, data_dir).collect()
     assert (row.word, row.occurrences) == ("a", 5) and 0 < np.linalg.norm(row.embedding) < np.inf
 
 
@@ -133,7 +134,8 @@ def test_vocabulary_beyond_the_model_size_loses_no_word(spark):
 
 
 def test_graph_clusters_follow_communities(spark, sample_dir):
-    edges = pd.DataFrame(table_rows(sample_dir, "similarity_edges")).dropna().query("src != dst and weight > 0")
+    edges = pd.DataFrame(table_rows(sample_dir, "similarity_edges"))
+    edges = edges.dropna().query("src != dst and weight > 0")
     clusters = dict(clustering.power_iteration_clusters(spark, sample_dir).collect())
     assert set(clusters) == {*edges.src, *edges.dst} and set(clusters.values()) <= set(range(40))
 

@@ -58,6 +58,7 @@ def test_test_fraction_is_checked(spark, odd_dir):
 @pytest.mark.parametrize(("implicit", "error"), [(False, 3.0), (True, 1.0)])
 def test_rating_error_counts_only_predicted_pairs(spark, implicit, error):
     pair = "user_id bigint, product_id bigint"
-    observed = small_table(spark, [(1, n // 2, 0.0, "test") for n in range(3)], f"{pair}, v double, fold string")
+    rows = [(1, product, 0.0, "test") for product in (0, 0, 1)]
+    observed = small_table(spark, rows, f"{pair}, v double, fold string")
     predicted = small_table(spark, [(1, 0, 3.0), (2, 0, 9.0)], f"{pair}, prediction double")
     assert_rows(ratings.rating_rmse(predicted, observed, "v", implicit), [("test", 2, error)])

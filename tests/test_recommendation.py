@@ -31,7 +31,13 @@ def test_liked_pairs_are_preferred(spark, sample_dir):
 
 
 def test_wide_ids_repeats_leaks_and_cold_starts(spark, odd_dir):
-    pairs = [(1, 10, "train"), (1, 11, "test"), (BIG, 11, "train"), (BIG, 10, "test"), (BIG + 1, -(2**35), "train")]
+    pairs = [
+        (1, 10, "train"),
+        (1, 11, "test"),
+        (BIG, 11, "train"),
+        (BIG, 10, "test"),
+        (BIG + 1, -(2**35), "train"),
+    ]
     explicit = recommendation.factorize_ratings(spark, odd_dir).where("NOT isnan(prediction)")
     assert_rows(explicit.drop("prediction"), [(*p, r) for p, r in zip(pairs, (3.0, 1.0, 3.0, 3.5, 0.0))])
     implicit = recommendation.factorize_implicit_feedback(spark, odd_dir)

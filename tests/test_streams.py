@@ -49,7 +49,8 @@ def test_lateness_closes_old_windows(spark, tmp_path):
 
 
 def test_operators_take_batch_frames(spark, odd_dir):
-    grouped = operators.window_group_by_key(read_table(spark, odd_dir, "kv_records"), operators.SlidingWindows())
+    records = read_table(spark, odd_dir, "kv_records")
+    grouped = operators.window_group_by_key(records, operators.SlidingWindows())
     assert_matches_sql(grouped, streams_sql.WINDOW_VALUES, odd_dir)
 
 

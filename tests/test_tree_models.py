@@ -3,7 +3,15 @@ import pytest
 
 from millrace.learning.trees import TreeLearner
 from millrace.plans import tree_models
-from tests.support import lines_of, read_report, rows_of, table_rows, write_tables, write_text_files
+from tests.support import (
+    assert_rows,
+    lines_of,
+    read_report,
+    rows_of,
+    table_rows,
+    write_tables,
+    write_text_files,
+)
 
 # Each job's label, and the most of a constant guess's test error that it may keep.
 ERROR_LIMITS = {
@@ -24,10 +32,12 @@ def test_held_out_error_beats_a_constant_guess(spark, sample_dir, tmp_path, job)
     train, test = (scored[scored.fold == fold] for fold in ("train", "test"))
     reported = read_report(tmp_path, f"{job.__name__}_quality")["test"]
     if label == "response":
-        error, guess = (np.sqrt(np.mean((p - test[label]) ** 2)) for p in (test.prediction, train[label].mean()))
+        error = np.sqrt(np.mean((test.prediction - test[label]) ** 2))
+        guess = np.sqrt(np.mean((train[label].mean() - test[label]) ** 2))
         assert reported["rmse"] == pytest.approx(error)
     else:
-        error, guess = (np.mean(p != test[label]) for p in (test.prediction, train[label].mode()[0]))
+        error = np.mean(test.prediction != test[label])
+        guess = np.mean(train[label].mode()[0] != test[label])
         assert reported["accuracy"] == pytest.approx(100 * (1 - error))
         assert set(scored.prediction) <= set(train[label])
     assert error <= limit * guess
@@ -48,12 +58,9 @@ def test_fewer_train_rows_than_codes_and_misfits_left_out(spark, odd_dir):
 def test_test_labels_influence_no_prediction(spark, sample_dir, tmp_path):
     points = table_rows(sample_dir, "points")[:400]
     changed = [{**point, "response": 0.0} if point["fold"] == "test" else point for point in points]
-    before, after = (
-        rows_of(tree_models.forest_regressor(spark, write_tables(tmp_path, points=rows), depth=3).drop("response"))
-        for rows in (points, changed[::-1])
-    )
-    assert [row[:2] for row in before] == [row[:2] for row in after]
-    assert [row[2] for row in before] == pytest.approx([row[2] for row in after])
+    before = tree_models.forest_regressor(spark, write_tables(tmp_path / "a", points=points), depth=3)
+    after = tree_models.forest_regressor(spark, write_tables(tmp_path / "b", points=changed[::-1]), depth=3)
+    assert_rows(after.drop("response"), rows_of(before.drop("response")))
 
 
 def test_trees_from_files_that_lie_anywhere(spark, tmp_path):
