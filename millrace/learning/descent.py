@@ -6,6 +6,7 @@ cached examples serves all penalties at once, and the squared loss needs only on
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ LOSSES = {
 # Beyond this width, the matrix of second moments costs more than the passes it saves.
 _MAX_MOMENT_WIDTH = 1024
 
+# From one column of weights per model to one column of mean gradients per model.
 Gradient = Callable[[np.ndarray], np.ndarray]
 
 
@@ -53,48 +55,52 @@ def _squared_loss_gradient(rows: DataFrame) -> Gradient:
     return lambda weights: products[:-1, :-1] @ weights - products[:-1, -1:]
 
 
-def fit_by_descent(
-    train: DataFrame,
-    label: str,
-    loss: str,
-    penalties: Sequence[str] = PENALTIES,
-    strength: float = 0.1,
-    step_size: float = 0.001,
-    steps: int = 20,
-    intercept: bool = False,
-) -> dict[str, LinearModel]:
-    """One model per penalty, or none without rows.
-
-    Step t has size ``step_size / sqrt(t)``. 'l2' shrinks the weights before a step, and 'l1' moves
-    them toward zero after it. An intercept starts at 1 and is penalized like the other weights.
+@dataclass(frozen=True)
+class Descent:
+    """Step t has size ``step_size / sqrt(t)``.
+
+    'l2' shrinks the weights before a step, and 'l1' moves them toward zero after it. An intercept
+    starts at 1 and is penalized like the other weights, which start at 0.
     """
-    require_choice("loss", loss, LOSSES)
-    for penalty in penalties:
-        require_choice("penalty", penalty, PENALTIES)
-    constant = "1D, " if intercept else ""
-    rows = train.selectExpr(f"features || array({constant}{label}) AS row")
-    first = rows.select(F.size("row")).first()
-    if first is None:
-        return {}
-
-    weights = np.zeros((first[0] - 1, len(penalties)))
-    if intercept:
-        weights[-1] = 1
-    l1, l2 = (strength * (np.array(penalties) == name) for name in ("l1", "l2"))
-
-    def descend(weights: np.ndarray, gradient: Gradient) -> np.ndarray:
-        for step in range(1, steps + 1):
-            size = step_size / math.sqrt(step)
+
+    loss: str
+    penalties: Sequence[str] = PENALTIES
+    strength: float = 0.1
+    step_size: float = 0.001
+    steps: int = 20
+    intercept: bool = False
+
+    def __post_init__(self) -> None:
+        require_choice("loss", self.loss, LOSSES)
+        for penalty in self.penalties:
+            require_choice("penalty", penalty, PENALTIES)
+
+    def fit(self, train: DataFrame, label: str) -> dict[str, LinearModel]:
+        """One model per penalty on the array column ``features``, or none without rows."""
+        constant = "1D, " if self.intercept else ""
+        rows = train.selectExpr(f"features || array({constant}{label}) AS row")
+        first = rows.select(F.size("row")).first()
+        if first is None:
+            return {}
+
+        width = first[0] - 1
+        if self.loss == "squared" and width <= _MAX_MOMENT_WIDTH:
+            weights = self._descend(_squared_loss_gradient(rows), width)
+        else:
+            with cached(rows):
+                weights = self._descend(_gradient_by_passes(rows, self.loss), width)
+        return {
+            penalty: LinearModel(column[:-1], column[-1]) if self.intercept else LinearModel(column)
+            for penalty, column in zip(self.penalties, weights.T)
+        }
+
+    def _descend(self, gradient: Gradient, width: int) -> np.ndarray:
+        weights = np.zeros((width, len(self.penalties)))
+        if self.intercept:
+            weights[-1] = 1
+        l1, l2 = (self.strength * (np.array(self.penalties) == name) for name in ("l1", "l2"))
+        for step in range(1, self.steps + 1):
+            size = self.step_size / math.sqrt(step)
             moved = weights * (1 - size * l2) - size * gradient(weights)
             weights = moved - np.clip(moved, -size * l1, size * l1)
         return weights
-
-    if loss == "squared" and len(weights) <= _MAX_MOMENT_WIDTH:
-        weights = descend(weights, _squared_loss_gradient(rows))
-    else:
-        with cached(rows):
-            weights = descend(weights, _gradient_by_passes(rows, loss))
-    return {
-        penalty: LinearModel(column[:-1], column[-1]) if intercept else LinearModel(column)
-        for penalty, column in zip(penalties, weights.T)
-    }

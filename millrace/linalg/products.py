@@ -16,7 +16,7 @@ _PLACE = ("block_row", "block_col")
 _TILES = "block_row bigint, block_col bigint, cells array<double>"
 
 # A hot inner index is joined in pieces whose product spans this many matrix rows and columns.
-_SLICE_SPAN = 4096
+_SLICE_SPAN = 2048
 _SLICE_ENTRIES = 1000
 
 
@@ -79,8 +79,9 @@ def multiply_blocks(left: DataFrame, right: DataFrame, tile: int) -> DataFrame:
     pairs = many_to_many_join(
         left.selectExpr("block_row", "block_col AS k", f"{_padded_sql(tile)} AS a"),
         right.selectExpr("block_row AS k", "block_col", f"{_padded_sql(tile)} AS b"),
-        "k",
-        *_PLACE,
+        key="k",
+        left_id="block_row",
+        right_id="block_col",
         slice_rows=max(1, _SLICE_SPAN // tile),
     )
     return (
@@ -106,9 +107,9 @@ def multiply_entries(
     pairs = many_to_many_join(
         left.selectExpr("i", "j AS k", "entry AS a"),
         right.selectExpr("i AS k", "j", "entry AS b"),
-        "k",
-        "i",
-        "j",
-        slice_entries,
+        key="k",
+        left_id="i",
+        right_id="j",
+        slice_rows=slice_entries,
     )
     return pairs.groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("entry"))

@@ -81,8 +81,9 @@ def many_to_many_join(
         .agg(slices("left"), slices("right"))
         .where("left_slices > 1 OR right_slices > 1")
     )
+    tasks = full_width(left.sparkSession)
     if hot_keys.isEmpty():
-        return left.join(right, key)
+        return left.repartition(tasks, key).join(right.repartition(tasks, key), key)
 
     cell = [key, "left_slice", "right_slice"]
 
@@ -94,7 +95,7 @@ def many_to_many_join(
             .withColumn(f"{own}_slice", own_slice)
             .withColumn(f"{other}_slice", F.explode(other_slices))
             .drop("left_slices", "right_slices")
-            .repartition(full_width(rows.sparkSession), *cell)
+            .repartition(tasks, *cell)
         )
 
     sliced_left = on_grid(left, left_id, "left", "right")

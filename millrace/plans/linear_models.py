@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numeric import array_of
 from millrace.learning import linear, metrics
 from millrace.learning.bayes import fit_naive_bayes
-from millrace.learning.descent import fit_by_descent
+from millrace.learning.descent import Descent
 from millrace.learning.labels import train_fold
 from millrace.learning.linear import PENALTIES, LinearModel
 from millrace.operators.caching import materialized
@@ -70,7 +70,7 @@ def linear_regression_descent(
 ) -> DataFrame:
     """Fit plain, lasso and ridge regression by 20 full-batch gradient steps."""
     examples = labeled_points(spark, data_dir, "response")
-    models = fit_by_descent(train_fold(examples), "response", "squared", penalties, intercept=True)
+    models = Descent("squared", penalties, intercept=True).fit(train_fold(examples), "response")
     warehouse = Warehouse(spark, output_dir)
     return _report_and_list(warehouse, "linear_regression_descent", examples, "response", models)
 
@@ -83,7 +83,7 @@ def logistic_regression_descent(
 ) -> DataFrame:
     """Fit logistic regression with no, lasso and ridge penalty by 20 full-batch gradient steps."""
     examples = labeled_points(spark, data_dir, "binary_label")
-    models = fit_by_descent(train_fold(examples), "binary_label", "logistic", penalties)
+    models = Descent("logistic", penalties).fit(train_fold(examples), "binary_label")
     warehouse = Warehouse(spark, output_dir)
     return _report_and_list(warehouse, "logistic_regression_descent", examples, "binary_label", models)
 
@@ -96,7 +96,7 @@ def linear_svm(
 ) -> DataFrame:
     """Fit linear support vector classifiers by 20 full-batch steps on the hinge loss."""
     examples = labeled_points(spark, data_dir, "binary_label")
-    models = fit_by_descent(train_fold(examples), "binary_label", "hinge", penalties)
+    models = Descent("hinge", penalties).fit(train_fold(examples), "binary_label")
     return _report_and_list(Warehouse(spark, output_dir), "linear_svm", examples, "binary_label", models)
 
 

@@ -13,7 +13,7 @@ from millrace.generators.tree_points import tree_points
 from millrace.learning import linear, metrics
 from millrace.learning.bayes import fit_naive_bayes
 from millrace.learning.centres import fit_kmeans, with_nearest_centre
-from millrace.learning.descent import fit_by_descent
+from millrace.learning.descent import Descent
 from millrace.learning.factorization import factorize
 from millrace.learning.labels import random_fold, train_fold
 from millrace.learning.ratings import as_preference
@@ -86,9 +86,7 @@ class LinearWorkload(ExampleWorkload):
         return self.elastic_net_param if self.reg_type == "elastic-net" else self.reg_type
 
     def descend(self, train: DataFrame, label: str, loss: str) -> linear.LinearModel:
-        models = fit_by_descent(
-            train,
-            label,
+        descent = Descent(
             loss,
             penalties=[self.penalty],
             strength=self.reg_param,
@@ -96,7 +94,7 @@ class LinearWorkload(ExampleWorkload):
             steps=self.num_iterations,
             intercept=loss == "squared",
         )
-        return models[self.penalty]
+        return descent.fit(train, label)[self.penalty]
 
 
 @dataclass(frozen=True)

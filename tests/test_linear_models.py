@@ -87,7 +87,7 @@ def test_unknown_loss_and_penalty_are_rejected(spark, odd_dir):
     with pytest.raises(ValueError, match="unknown penalty 'elastic-net'"):
         linear_models.linear_svm(spark, odd_dir, penalties=["elastic-net"])
     with pytest.raises(ValueError, match="unknown loss"):
-        descent.fit_by_descent(spark.range(1), "id", "absolute")
+        descent.Descent("absolute")
 
 
 def test_linear_elastic_net_reaches_its_optimum(spark, data_dir, tmp_path):
