@@ -8,6 +8,7 @@ that score (the length bound of Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +26,50 @@ from millrace.sources.tables import small_table
 # A block of candidates holds this many numbers, 4 MB, and a score matrix at most twice as many.
 BLOCK_VALUES = 1 << 19
 _MAX_SCORES = 1 << 20
+_PROBE_ROWS = 256
 _ROUNDING = 1e-12
 
 _RESULT = "query_id bigint, place int, match_id bigint, score double"
 _MATCHES = "query_id bigint, match_id array<bigint>, score array<double>"
 
 
-def _best_matches(queries: np.ndarray, block: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+class _Block(NamedTuple):
+    """Candidates by falling length."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    lengths: np.ndarray
+
+
+def _as_block(candidates: pa.Table) -> _Block:
+    vectors = as_matrix(candidates["vector"])
+    lengths = np.linalg.norm(vectors, axis=1)
+    order = np.argsort(-lengths)
+    return _Block(candidates["id"].to_numpy()[order], vectors[order], lengths[order])
+
+
+def _within_reach(queries: np.ndarray, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each query, how many of the falling ``lengths`` are long enough to match its score."""
+    own_lengths = np.linalg.norm(queries, axis=1)
+    needed = scores * (1 - _ROUNDING) / np.where(own_lengths > 0, own_lengths, 1)
+    return np.searchsorted(-lengths, -needed, side="right")
+
+
+def _kth_largest(scores: np.ndarray, k: int) -> np.ndarray:
+    return np.partition(scores, -k, axis=1)[:, -k]
+
+
+def _best_matches(queries: np.ndarray, block: _Block, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Each query's best ids and scores in one block: by falling score, ties to the smaller id."""
-    ids, vectors = block["id"].to_numpy(), as_matrix(block["vector"])
+    ids, vectors, lengths = block
     k = min(k, len(ids))
+    n_longest = max(k, _PROBE_ROWS)
     best_ids, best_scores = [], []
     for some in np.array_split(queries, math.ceil(len(queries) * len(ids) / _MAX_SCORES)):
-        rough = some @ vectors.T
-        cutoff = np.partition(rough, -k, axis=1)[:, [-k]]
+        # The length bound also works inside a block, once its longest vectors have set a score.
+        reach = _within_reach(some, _kth_largest(some @ vectors[:n_longest].T, k), lengths).max()
+        rough = some @ vectors[: max(reach, n_longest)].T
+        cutoff = _kth_largest(rough, k)[:, None]
         rows, columns = np.nonzero(rough >= cutoff - _ROUNDING * np.abs(cutoff))
         # BLAS may round equal vectors differently; rescoring pair by pair makes their ties exact.
         scores = (some[rows] * vectors[columns]).sum(axis=1)
@@ -54,13 +85,12 @@ def _search_first_block(queries: DataFrame, block: DataFrame, longest: list[floa
     shared = queries.sparkSession.sparkContext.broadcast((block.toArrow(), np.array(longest)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_block, lengths = shared.value
+        candidates, further_lengths = shared.value
+        first_block = _as_block(candidates)
         for batch in batches:
             vectors = as_matrix(batch["vector"])
             ids, scores = _best_matches(vectors, first_block, k)
-            own_lengths = np.linalg.norm(vectors, axis=1)
-            needed = scores[:, -1] * (1 - _ROUNDING) / np.where(own_lengths > 0, own_lengths, 1)
-            reach = np.searchsorted(-lengths, -needed, side="right")
+            reach = _within_reach(vectors, scores[:, -1], further_lengths)
             yield pa.record_batch(
                 [batch["id"], as_lists(ids), as_lists(scores), batch["vector"], reach],
                 ["query_id", "match_id", "score", "vector", "reach"],
@@ -79,12 +109,12 @@ def _search_further_blocks(searched: DataFrame, ranked: DataFrame, block_rows: i
         "query_id",
         "vector",
     )
-    wanted = checkpoint(visits.select("block", "shard").distinct()).toDF("block", "shard")
+    wanted = checkpoint(visits.select("block", "shard").distinct())
     members = ranked.select("block", "id", "vector")
     copies = many_to_many_join(wanted, members, "block", "shard", "id", slice_rows=2048)
 
     def search(some_queries: pa.Table, block: pa.Table) -> pa.Table:
-        ids, scores = _best_matches(as_matrix(some_queries["vector"]), block, k)
+        ids, scores = _best_matches(as_matrix(some_queries["vector"]), _as_block(block), k)
         columns = [some_queries["query_id"], as_lists(ids), as_lists(scores)]
         return pa.table(columns, ["query_id", "match_id", "score"])
 

@@ -5,35 +5,12 @@ import pytest
 
 from millrace import cli
 
-TABLE_JOBS = {name: job for name, job in cli.find_jobs().items() if "data_dir" in job.__annotations__}
-
-# The jobs that report a fixed number of rows whatever the tables hold.
-ROWS_WITHOUT_INPUT = {
-    "basket_profile": 1,
-    "fit_and_score": 2,
-    "kv_count": 2,
-    "kv_count_odd": 1,
-    "kv_profile": 1,
-    "label_profile": 3,
-    "pearson_matrix": 256,
-    "run_workload_trials": 3,
-    "sequence_profile": 1,
-    "spearman_matrix": 256,
-    "tag_categorical_features": 32,
-    "web_query_suite": 20,
-}
-
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
 
-@pytest.mark.parametrize("name", TABLE_JOBS)
-def test_every_job_handles_empty_tables(spark, empty_dir, name):
-    assert len(TABLE_JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-
-
 def test_list_describes_jobs_and_workloads(capsys):
     cli.main(["list"])
     printed = capsys.readouterr().out

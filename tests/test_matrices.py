@@ -2,8 +2,7 @@ import numpy as np
 import pytest
 
 from millrace.generators.matrices import block_matrix
-from millrace.linalg import products
-from millrace.linalg.top_products import top_dot_products
+from millrace.linalg import products, top_products
 from millrace.plans import matrices, matrices_sql
 from millrace.sources.tables import small_table
 from millrace.sources.warehouse import Warehouse
@@ -78,7 +77,8 @@ def test_dense_product_with_hot_indices_and_tiny_batches(spark, configure, monke
 
 
 @pytest.mark.parametrize("block_values", [30, 10_000])
-def test_top_dot_products_equal_brute_force(spark, block_values):
+def test_top_dot_products_equal_brute_force(spark, monkeypatch, block_values):
+    monkeypatch.setattr(top_products, "_PROBE_ROWS", 5)
     random = np.random.default_rng(4)
     queries = np.vstack([random.integers(-3, 4, (25, 3)), [0, 0, 0]]).astype(float)
     candidates = random.integers(0, 6, (60, 3)).astype(float)
@@ -89,4 +89,4 @@ def test_top_dot_products_equal_brute_force(spark, block_values):
     ]
     schema = "id bigint, vector array<double>"
     tables = (small_table(spark, enumerate(side.tolist()), schema) for side in (queries, candidates))
-    assert_rows(top_dot_products(*tables, 4, block_values), expected)
+    assert_rows(top_products.top_dot_products(*tables, 4, block_values), expected)
