@@ -37,6 +37,11 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
+def _options(job: Job) -> dict[str, inspect.Parameter]:
+    """A job's parameters after the session and the input folder."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -55,6 +60,8 @@ def _list(arguments: argparse.Namespace) -> None:
     print("Jobs:")
     for name, job in find_jobs().items():
         print(f"  {name}: {inspect.getdoc(job).splitlines()[0]}")
+        if options := _options(job):
+            print(f"      options: {', '.join(options)}")
     print("\nWorkloads:")
     for name, workload in WORKLOADS.items():
         defaults = (f"{field.name.replace('_', '-')}={field.default}" for field in fields(workload))
@@ -63,7 +70,7 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _run_job(arguments: argparse.Namespace) -> None:
     job = find_jobs()[arguments.name]
-    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
+    parameters = _options(job)
     settings = {}
     for name, text in arguments.settings:
         require_choice("option", name, parameters)

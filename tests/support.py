@@ -2,7 +2,9 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -10,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +46,24 @@ def write_text_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
     return str(folder)
 
 
+@cache
+def run_side_by_side(action: Callable, items: tuple, *arguments: object) -> dict[object, Future]:
+    """``action(item, *arguments)`` for all items at once, shared by the tests that each check one.
+
+    A job on a small table spends its time planning on one core, so this is several times faster.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {item: pool.submit(action, item, *arguments) for item in items}
+
+
+def _collect(job: Callable, spark: SparkSession, data_dir: str) -> pa.Table:
+    return job(spark, data_dir).toArrow()
+
+
+def result_of(spark: SparkSession, job: Callable, data_dir: str, among: Iterable[Callable]) -> pa.Table:
+    return run_side_by_side(_collect, tuple(among), spark, data_dir)[job].result()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")

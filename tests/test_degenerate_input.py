@@ -5,7 +5,7 @@ import math
 import pytest
 
 from millrace.cli import find_jobs
-from tests.support import write_tables
+from tests.support import result_of, rows_of, write_tables
 
 JOBS = {name: job for name, job in find_jobs().items() if "data_dir" in job.__annotations__}
 
@@ -46,20 +46,25 @@ ROWS_FROM_ONE_EXAMPLE = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-
-
-@pytest.mark.parametrize("name", ROWS_FROM_ONE_EXAMPLE)
-def test_single_example(spark, tmp_path, name):
-    data_dir = write_tables(
-        tmp_path,
+@pytest.fixture(scope="module")
+def single_dir(tmp_path_factory):
+    return write_tables(
+        tmp_path_factory.mktemp("single"),
         points=[(1, "train", 1.0, 3.0, 0.5, [1] * 16, [0.1] * 16)],
         ratings=[(1, 1, 3.0, 0.0, "train")],
         corpus_lines=[(1, 1, "word")],
         embeddings=[(1, [0.1] * 64)],
     )
-    rows = JOBS[name](spark, data_dir).collect()
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables(spark, empty_dir, name):
+    result = result_of(spark, JOBS[name], empty_dir, among=JOBS.values())
+    assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize("name", ROWS_FROM_ONE_EXAMPLE)
+def test_single_example(spark, single_dir, name):
+    rows = rows_of(result_of(spark, JOBS[name], single_dir, among=map(JOBS.get, ROWS_FROM_ONE_EXAMPLE)))
     assert len(rows) == ROWS_FROM_ONE_EXAMPLE[name]
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))

@@ -7,7 +7,7 @@ from millrace.operators.caching import STORAGE_LEVELS, materialized
 from millrace.operators.keyvalue import fold_by_key, sum_of_array
 from millrace.plans import keyvalue, keyvalue_sql
 from millrace.sources.tables import small_table
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, result_of, rows_of, run_sql
 
 JOBS = {
     keyvalue.kv_sum_by_key: keyvalue_sql.SUMS_BY_KEY,
@@ -27,7 +27,7 @@ SORTS = {
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+    assert_matches_sql(result_of(spark, job, data_dir, among=JOBS), JOBS[job], data_dir)
 
 
 @pytest.mark.parametrize("job", SORTS)

@@ -6,7 +6,7 @@ from millrace.plans import logs, logs_sql
 from millrace.sources.tables import small_table
 from millrace.stats.summaries import distribution
 from tests.odd_rows import LOGS, finished
-from tests.support import assert_matches_sql, assert_rows, lines_of, write_tables, write_text_files
+from tests.support import assert_matches_sql, assert_rows, lines_of, result_of, write_tables, write_text_files
 
 JOBS = {
     logs.tag_cluster_logs: logs_sql.TAGGED_LINES,
@@ -25,7 +25,7 @@ JOBS = {
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+    assert_matches_sql(result_of(spark, job, data_dir, among=JOBS), JOBS[job], data_dir)
 
 
 def test_timeline_is_the_same_when_files_are_cut_into_chunks(spark, sample_dir, monkeypatch):

@@ -6,7 +6,7 @@ from millrace.linalg import products, top_products
 from millrace.plans import matrices, matrices_sql
 from millrace.sources.tables import small_table
 from millrace.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, finite_examples, table_rows
+from tests.support import assert_matches_sql, assert_rows, finite_examples, result_of, table_rows
 
 JOBS = {
     matrices.block_matrix_product: matrices_sql.BLOCK_PRODUCT,
@@ -20,7 +20,7 @@ def with_positive_peaks(vectors):
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+    assert_matches_sql(result_of(spark, job, data_dir, among=JOBS), JOBS[job], data_dir)
 
 
 def test_svd_matches_numpy(spark, data_dir):

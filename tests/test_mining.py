@@ -5,7 +5,7 @@ import pytest
 from millrace.mining import itemsets, sequences
 from millrace.plans import mining, mining_sql
 from millrace.sources.tables import small_table
-from tests.support import assert_matches_sql, assert_rows, table_rows
+from tests.support import assert_matches_sql, assert_rows, result_of, table_rows
 
 JOBS = {
     mining.basket_profile: mining_sql.BASKET_PROFILE,
@@ -42,7 +42,7 @@ def brute_force_patterns(all_sequences, max_items=10) -> list[tuple[list, int]]:
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+    assert_matches_sql(result_of(spark, job, data_dir, among=JOBS), JOBS[job], data_dir)
 
 
 @pytest.mark.parametrize("max_candidates", [100, 4])

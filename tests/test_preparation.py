@@ -5,7 +5,15 @@ from millrace.learning.tagging import read_arities
 from millrace.plans import preparation, preparation_sql, tree_models, tree_models_sql
 from millrace.sources.tables import small_table
 from millrace.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, read_report, rows_of, table_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    read_report,
+    result_of,
+    rows_of,
+    table_rows,
+    write_tables,
+)
 
 JOBS = {
     preparation.load_sparse_points: preparation_sql.SPARSE_POINTS,
@@ -18,7 +26,7 @@ JOBS = {
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+    assert_matches_sql(result_of(spark, job, data_dir, among=JOBS), JOBS[job], data_dir)
 
 
 def test_rejected_lines_are_reported(spark, odd_dir, tmp_path):

@@ -6,7 +6,7 @@ from millrace.linalg.moments import moments
 from millrace.plans import statistics, statistics_sql
 from millrace.sources.tables import small_table
 from millrace.stats import chi_square, correlation
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, result_of
 
 JOBS = {
     statistics.column_summary: statistics_sql.COLUMN_SUMMARY,
@@ -24,7 +24,7 @@ def as_table(spark, matrix):
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+    assert_matches_sql(result_of(spark, job, data_dir, among=JOBS), JOBS[job], data_dir)
 
 
 def test_correlation_ignores_offset_and_scale(spark):

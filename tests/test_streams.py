@@ -8,7 +8,7 @@ from millrace.streaming import operators
 from millrace.streaming.sinks import CountLedger, UpsertTable, run_batches
 from millrace.streaming.sources import pair_stream
 from tests.odd_rows import RECORDS, at
-from tests.support import arrow_table, assert_matches_sql, assert_rows, rows_of, write_text_files
+from tests.support import arrow_table, assert_matches_sql, assert_rows, result_of, rows_of, write_text_files
 
 JOBS = {
     streams.stream_running_sum: streams_sql.RUNNING_SUMS,
@@ -29,7 +29,7 @@ def deliver(data_dir, records) -> str:
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_sql(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), JOBS[job], sample_dir)
+    assert_matches_sql(result_of(spark, job, sample_dir, among=JOBS), JOBS[job], sample_dir)
 
 
 @pytest.mark.parametrize("job", JOBS)

@@ -8,6 +8,7 @@ from tests.support import (
     lines_of,
     read_report,
     rows_of,
+    run_side_by_side,
     table_rows,
     write_tables,
     write_text_files,
@@ -25,12 +26,19 @@ ERROR_LIMITS = {
 }
 
 
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir, tmp_path_factory):
+    output = tmp_path_factory.mktemp("trees")
+    return output, run_side_by_side(lambda job: job(spark, sample_dir, str(output)), tuple(ERROR_LIMITS))
+
+
 @pytest.mark.parametrize("job", ERROR_LIMITS)
-def test_held_out_error_beats_a_constant_guess(spark, sample_dir, tmp_path, job):
+def test_held_out_error_beats_a_constant_guess(trained, job):
     label, limit = ERROR_LIMITS[job]
-    scored = job(spark, sample_dir, str(tmp_path)).toPandas()
+    output, runs = trained
+    scored = runs[job].result().toPandas()
     train, test = (scored[scored.fold == fold] for fold in ("train", "test"))
-    reported = read_report(tmp_path, f"{job.__name__}_quality")["test"]
+    reported = read_report(output, f"{job.__name__}_quality")["test"]
     if label == "response":
         error = np.sqrt(np.mean((test.prediction - test[label]) ** 2))
         guess = np.sqrt(np.mean((train[label].mean() - test[label]) ** 2))

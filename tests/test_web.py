@@ -11,7 +11,7 @@ from millrace.plans import web, web_sql
 from millrace.plans.web_suite import web_query_suite
 from millrace.sources.tables import LINES, read_table, small_table
 from millrace.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, executed_plan, lines_of, rows_of
+from tests.support import assert_matches_sql, assert_rows, executed_plan, lines_of, result_of, rows_of
 
 JOBS = {
     web.load_rankings: web_sql.TYPED_RANKINGS,
@@ -34,7 +34,7 @@ JOBS = {
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+    assert_matches_sql(result_of(spark, job, data_dir, among=JOBS), JOBS[job], data_dir)
 
 
 def test_one_variant_replaces_only_its_own_table(spark, odd_dir, empty_dir, tmp_path):

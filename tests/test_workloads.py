@@ -6,7 +6,7 @@ import pytest
 from millrace.plans.logs import trial_metrics
 from millrace.plans.trials import run_workload_trials
 from millrace.workloads.runner import WORKLOADS, run_workload
-from tests.support import lines_of, write_tables
+from tests.support import lines_of, run_side_by_side, write_tables
 
 SMALL = {
     **dict.fromkeys(("num_records", "num_examples", "num_rows", "num_ratings", "records_per_sec"), 400),
@@ -21,14 +21,14 @@ SMALL = {
 }
 
 
-def results_of(spark, name, **options) -> list[dict]:
+def results_of(name, spark, **options) -> list[dict]:
     small = {field.name: SMALL[field.name] for field in fields(WORKLOADS[name]) if field.name in SMALL}
-    return json.loads(run_workload(spark, name, {**small, "reduce-tasks": 2, **options}))["results"]
+    return json.loads(run_workload(spark, name, {**small, **options}))["results"]
 
 
 @pytest.mark.parametrize("name", WORKLOADS)
 def test_workload_runs_and_reports_numbers(spark, name):
-    (metrics,) = results_of(spark, name)
+    (metrics,) = run_side_by_side(results_of, tuple(WORKLOADS), spark)[name].result()
     assert metrics and all(value >= 0 for value in metrics.values())
     assert metrics.get("wordsSent") == metrics.get("wordsCounted")
 
@@ -37,14 +37,15 @@ def test_workload_runs_and_reports_numbers(spark, name):
     "options", [{"loss": "hinge"}, {"optimizer": "l-bfgs"}, {"optimizer": "auto", "reg_type": "elastic-net"}]
 )
 def test_classifiers_learn_the_planted_signal(spark, options):
-    (metrics,) = results_of(spark, "glm-classification", **options)
+    (metrics,) = results_of("glm-classification", spark, **options)
     assert metrics["testMetric"] > 75
 
 
 def test_pairs_can_be_kept_as_files(spark, tmp_path):
     options = {"persistent-type": "hdfs", "storage-location": tmp_path, "num_trials": "2"}
-    assert len(results_of(spark, "sort-by-key-int", **options)) == 2
+    assert len(results_of("sort-by-key-int", spark, reduce_tasks=3, **options)) == 2
     assert len(list(tmp_path.rglob("part-*.deflate"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_records_can_be_read_back_as_trial_metrics(spark, odd_dir, tmp_path):
