@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from millrace import plans
 from millrace.options import require_choice
 from millrace.session import build_session
-from millrace.sources.warehouse import Warehouse
+from millrace.storage.warehouse import Warehouse
 from millrace.workloads.runner import WORKLOADS, run_workload
 
 Job = Callable[..., DataFrame]

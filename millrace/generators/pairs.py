@@ -10,7 +10,7 @@ from millrace.functions.ids import hash_id, pad_id
 from millrace.generators.rows import row_ids
 from millrace.learning.ratings import distinct_pairs, drop_cold_starts
 from millrace.options import require_positive
-from millrace.sources.scratch import checkpoint
+from millrace.storage.scratch import checkpoint
 
 
 def key_value_pairs(

@@ -14,7 +14,7 @@ from millrace.linalg.top_products import BLOCK_VALUES, top_dot_products
 from millrace.operators.caching import materialized
 from millrace.operators.joins import lookup_join
 from millrace.operators.partitioning import spread
-from millrace.sources.tables import small_table
+from millrace.session import small_table
 
 CENTRES = "cluster_no int, centre array<double>"
 _MAX_DISTANCES = 1 << 20

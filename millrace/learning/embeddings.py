@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from millrace.learning.vocabulary import MAX_TERMS, build_vocabulary
 from millrace.operators.joins import lookup_join
 from millrace.operators.partitioning import task_count
-from millrace.sources.scratch import checkpoint
-from millrace.sources.tables import small_table
+from millrace.session import small_table
+from millrace.storage.scratch import checkpoint
 
 _MIN_TASK_WORDS = 250_000
 _MAX_TASK_WORDS = 100_000_000

@@ -13,7 +13,7 @@ from millrace.operators.joins import lookup_join
 from millrace.operators.ordering import with_position
 from millrace.operators.partitioning import spread, task_count
 from millrace.options import require_choice
-from millrace.sources.tables import small_table
+from millrace.session import small_table
 
 _MIN_BLOCK_RATINGS = 30_000
 _MAX_BLOCK_RATINGS = 5_000_000

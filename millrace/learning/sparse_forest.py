@@ -12,8 +12,8 @@ from millrace.learning.tagging import sparse_vector
 from millrace.learning.trees import TreeLearner
 from millrace.operators.joins import measured_lookup_join
 from millrace.operators.ordering import with_position
-from millrace.sources.scratch import checkpoint
 from millrace.sources.sparse_text import SparseExamples
+from millrace.storage.scratch import checkpoint
 
 _LINE = ["file_path", "line_no"]
 # Tree learners bin every input of every row, so wider index ranges are renumbered without gaps.

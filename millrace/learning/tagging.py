@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from millrace.functions.numeric import array_sql, is_finite
-from millrace.sources.tables import small_table
+from millrace.session import small_table
 
 
 def require_class_count(n_classes: int) -> None:

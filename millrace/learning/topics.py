@@ -13,7 +13,7 @@ from millrace.linalg.batches import as_lists
 from millrace.operators.joins import measured_lookup_join
 from millrace.operators.partitioning import full_width
 from millrace.options import require_choice
-from millrace.sources.scratch import checkpoint
+from millrace.storage.scratch import checkpoint
 
 
 class Topics(NamedTuple):

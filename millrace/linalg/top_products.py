@@ -20,8 +20,8 @@ from millrace.linalg.batches import as_lists, as_matrix
 from millrace.operators.joins import many_to_many_join
 from millrace.operators.ordering import first_per_group, with_position
 from millrace.options import require_positive
-from millrace.sources.scratch import checkpoint
-from millrace.sources.tables import small_table
+from millrace.session import small_table
+from millrace.storage.scratch import checkpoint
 
 # A block of candidates holds this many numbers, 4 MB, and a score matrix at most twice as many.
 BLOCK_VALUES = 1 << 19

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.parsing import PLAIN_NUMBER, extract_number, matches
 from millrace.logs.files import MONITOR_KEYS, ClusterLogs, monitor_keys
 from millrace.operators.joins import lookup_join, measured_lookup_join
-from millrace.sources.scratch import checkpoint
+from millrace.storage.scratch import checkpoint
 
 DATA_DISKS = ("xvdb", "xvdc")
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace.logs.files import MONITOR_KEYS, ClusterLogs
 from millrace.operators.partitioning import full_width
-from millrace.sources.scratch import checkpoint
-from millrace.sources.warehouse import Warehouse
+from millrace.storage.scratch import checkpoint
+from millrace.storage.warehouse import Warehouse
 
 # The series of more logs than this get a folder each only if the logs are long on average.
 MAX_SHORT_LOGS = 500

@@ -17,7 +17,7 @@ from millrace.operators.caching import materialized
 from millrace.operators.partitioning import spread
 from millrace.operators.projection import computed_once
 from millrace.options import require_fraction
-from millrace.sources.tables import small_table
+from millrace.session import small_table
 
 # The candidates of one size go to every task, and a count for each comes back.
 MAX_CANDIDATES = 1_000_000

@@ -15,7 +15,7 @@ from millrace.operators.joins import lookup_join, many_to_many_join, measured_lo
 from millrace.operators.ordering import with_position
 from millrace.operators.partitioning import full_width
 from millrace.options import require_positive
-from millrace.sources.scratch import checkpoint
+from millrace.storage.scratch import checkpoint
 
 MAX_SEQUENCE_ITEMS = 50_000
 MAX_LOCAL_ITEMS = 32_000_000

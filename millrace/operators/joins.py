@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from millrace.operators.partitioning import full_width
-from millrace.sources.scratch import checkpoint
+from millrace.storage.scratch import checkpoint
 
 BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 32

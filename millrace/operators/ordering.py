@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numeric import array_sql
 from millrace.operators.partitioning import salt
-from millrace.sources.scratch import checkpoint
+from millrace.storage.scratch import checkpoint
 
 CHUNK_LINES = 25_000
 

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.storage.scratch import checkpoint
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -54,11 +56,13 @@ def salt(*columns: str) -> Column:
 def spread(scan: DataFrame, *row_id: str) -> DataFrame:
     """Share a scan of only a few files among all cores, ahead of work that is heavy per row.
 
-    An input that already has more splits than there are cores is not shuffled. With a ``row_id``,
-    a row's task and place do not depend on the other rows, so neither do seeded draws per task.
+    An input that already has more splits than there are cores is left as it is. A smaller one is
+    shuffled and saved, because Spark cannot repeat a lost task that sampled rows straight from a
+    shuffle. With a ``row_id``, a row's task and place do not depend on the other rows, so neither
+    do the seeded draws that a learner makes per task.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() > cores:
         return scan
     shared = scan.repartition(cores, *row_id)
-    return shared.sortWithinPartitions(*row_id) if row_id else shared
+    return checkpoint(shared.sortWithinPartitions(*row_id) if row_id else shared)

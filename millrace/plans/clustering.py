@@ -12,8 +12,9 @@ from millrace.learning.mixture import fit_gaussian_mixture
 from millrace.learning.topics import fit_topics
 from millrace.operators.partitioning import spread
 from millrace.plans.examples import finite_points
-from millrace.sources.tables import read_table, small_table
-from millrace.sources.warehouse import Warehouse
+from millrace.session import small_table
+from millrace.sources.tables import read_table
+from millrace.storage.warehouse import Warehouse
 
 
 def kmeans_clusters(

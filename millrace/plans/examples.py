@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numeric import is_finite, is_finite_vector
 from millrace.learning import metrics
 from millrace.sources.tables import read_table
-from millrace.sources.warehouse import Warehouse
+from millrace.storage.warehouse import Warehouse
 
 N_FEATURES = 16
 # The number of codes at each position of ``categories``.

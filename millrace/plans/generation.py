@@ -7,7 +7,7 @@ from millrace.generators import lists, matrices, pairs, points
 from millrace.generators.tree_points import tree_points
 from millrace.operators.joins import union_all
 from millrace.sources.tables import read_table
-from millrace.sources.warehouse import Warehouse
+from millrace.storage.warehouse import Warehouse
 
 # Generated ratings have this many users, and products, per hundred ratings.
 _USERS_PER_HUNDRED = 12

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.sources.lines import read_lines
 from millrace.sources.part_files import file_sizes, import_data_sets
-from millrace.sources.warehouse import Warehouse
+from millrace.storage.warehouse import Warehouse
 
 
 def load_text_files(

@@ -7,9 +7,10 @@ from millrace.functions.ids import hash_id, pad_id
 from millrace.functions.parsing import to_int
 from millrace.operators import keyvalue
 from millrace.operators.caching import STORAGE_LEVELS, materialized
+from millrace.session import small_table
 from millrace.sources.pair_store import store_pairs
-from millrace.sources.tables import read_table, small_table
-from millrace.sources.warehouse import Warehouse
+from millrace.sources.tables import read_table
+from millrace.storage.warehouse import Warehouse
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:

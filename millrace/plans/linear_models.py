@@ -27,9 +27,9 @@ from millrace.plans.examples import (
     store_predictions,
     unscored,
 )
-from millrace.session import concurrently
-from millrace.sources.tables import read_table, small_table
-from millrace.sources.warehouse import Warehouse
+from millrace.session import concurrently, small_table
+from millrace.sources.tables import read_table
+from millrace.storage.warehouse import Warehouse
 
 _N_FLAGS = 8
 
@@ -123,16 +123,13 @@ def logistic_regression_elastic_net(
     penalties: Sequence[Penalty] = ("l1", "l2"),
     strength: float = 0.01,
     max_iterations: int = 20,
-    intercept: bool = True,
 ) -> DataFrame:
     """Fit logistic regression with an elastic-net penalty: 'l1', 'l2', or the share of 'l1'."""
     examples = labeled_points(spark, data_dir, "binary_label")
-    fit = partial(
-        linear.fit_logistic_regression, strength=strength, max_iterations=max_iterations, intercept=intercept
-    )
-    job = "logistic_regression_elastic_net" if intercept else "logistic_regression_ridge"
+    fit = partial(linear.fit_logistic_regression, strength=strength, max_iterations=max_iterations)
     models = _fit_each(fit, examples, "binary_label", penalties)
-    return _report_and_list(Warehouse(spark, output_dir), job, examples, "binary_label", models)
+    warehouse = Warehouse(spark, output_dir)
+    return _report_and_list(warehouse, "logistic_regression_elastic_net", examples, "binary_label", models)
 
 
 def logistic_regression_ridge(
@@ -144,9 +141,14 @@ def logistic_regression_ridge(
     max_iterations: int = 20,
 ) -> DataFrame:
     """Fit logistic regression without an intercept to its optimum, with a ridge, lasso or no penalty."""
-    return logistic_regression_elastic_net(
-        spark, data_dir, output_dir, [penalty], strength, max_iterations, intercept=False
-    ).drop("penalty")
+    examples = labeled_points(spark, data_dir, "binary_label")
+    fit = partial(
+        linear.fit_logistic_regression, strength=strength, max_iterations=max_iterations, intercept=False
+    )
+    models = _fit_each(fit, examples, "binary_label", [penalty])
+    warehouse = Warehouse(spark, output_dir)
+    weights = _report_and_list(warehouse, "logistic_regression_ridge", examples, "binary_label", models)
+    return weights.drop("penalty")
 
 
 def _flag_examples(spark: SparkSession, data_dir: str) -> DataFrame:

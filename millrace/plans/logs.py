@@ -14,9 +14,9 @@ from millrace.logs.files import ClusterLogs
 from millrace.logs.series import folder_writer, store_series, suits_folders
 from millrace.session import concurrently
 from millrace.sources.lines import read_lines
-from millrace.sources.scratch import checkpoint
 from millrace.sources.tables import read_table
-from millrace.sources.warehouse import Warehouse
+from millrace.storage.scratch import checkpoint
+from millrace.storage.warehouse import Warehouse
 
 SeriesBuilder = Callable[[ClusterLogs], DataFrame]
 

@@ -7,9 +7,10 @@ from millrace.functions.numeric import array_sql, is_finite, is_finite_vector
 from millrace.linalg import products
 from millrace.linalg.decomposition import principal_axes, project, singular_axes
 from millrace.plans.examples import finite_points
-from millrace.sources.scratch import checkpoint
-from millrace.sources.tables import read_table, small_table
-from millrace.sources.warehouse import Warehouse
+from millrace.session import small_table
+from millrace.sources.tables import read_table
+from millrace.storage.scratch import checkpoint
+from millrace.storage.warehouse import Warehouse
 
 EMBEDDING_WIDTH = 64
 TILE = 16

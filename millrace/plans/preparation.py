@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from millrace.learning import labels, ratings
 from millrace.plans.examples import LABEL_CLASSES
-from millrace.sources.scratch import checkpoint
 from millrace.sources.sparse_text import labeled_lines, parse_sparse_examples
 from millrace.sources.tables import read_table
-from millrace.sources.warehouse import Warehouse
+from millrace.storage.scratch import checkpoint
+from millrace.storage.warehouse import Warehouse
 
 
 def load_sparse_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

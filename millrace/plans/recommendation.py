@@ -10,9 +10,9 @@ from millrace.learning.labels import train_fold
 from millrace.learning.ratings import as_preference, distinct_pairs, usable_ratings
 from millrace.plans.examples import store_predictions
 from millrace.session import concurrently
-from millrace.sources.scratch import checkpoint
 from millrace.sources.tables import read_table
-from millrace.sources.warehouse import Warehouse
+from millrace.storage.scratch import checkpoint
+from millrace.storage.warehouse import Warehouse
 
 
 def _rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

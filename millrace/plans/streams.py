@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup_join, union_all
 from millrace.sources.tables import read_table
-from millrace.sources.warehouse import Warehouse
+from millrace.storage.warehouse import Warehouse
 from millrace.streaming import operators
 from millrace.streaming.operators import SlidingWindows
 from millrace.streaming.sinks import CountLedger, UpsertTable, run_batches
@@ -107,15 +107,21 @@ def stream_generate_pairs(
     n_batches: int = 30,
     stream_no: int = 1,
     seed: int = 5,
+    steady: bool = False,
 ) -> DataFrame:
-    """Stream about as many random pairs as there are records, in equal batches, into a table."""
+    """Stream about as many random pairs as there are records, in equal batches, into a table.
+
+    If ``steady``, the same pairs come at a fixed rate instead, a batch's worth in every second.
+    """
     batch_rows = math.ceil(read_table(spark, data_dir, "kv_records").count() / n_batches)
     pairs = (
-        pair_stream(spark, max(batch_rows, 1), stream_no=stream_no, seed=seed)
+        pair_stream(spark, max(batch_rows, 1), stream_no=stream_no, seed=seed, steady=steady)
         .where(F.col("record_id") < n_batches * batch_rows)
         .select("batch_no", "row_no", "rec_key", "rec_value")
     )
     warehouse = Warehouse(spark, output_dir)
     writer = pairs.writeStream.option("checkpointLocation", warehouse.path("load_pairs_checkpoint"))
-    run_batches(writer.format("parquet").start(warehouse.path("load_pairs")), n_batches)
+    query = writer.format("parquet").start(warehouse.path("load_pairs"))
+    # The clock's first micro-batch is empty, and each later one spans at least a second.
+    run_batches(query, n_batches + 1 if steady else n_batches)
     return warehouse.read("load_pairs", pairs.schema)

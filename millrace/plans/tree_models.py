@@ -20,7 +20,7 @@ from millrace.plans.examples import (
 )
 from millrace.sources.sparse_text import SparseExamples, parse_sparse_examples, read_sparse_examples
 from millrace.sources.tables import read_table
-from millrace.sources.warehouse import Warehouse
+from millrace.storage.warehouse import Warehouse
 
 # A model's inputs are the categories followed by the features.
 _INPUTS = "cast(categories AS array<double>) || features"

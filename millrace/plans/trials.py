@@ -4,7 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources.tables import read_table, small_table
+from millrace.session import small_table
+from millrace.sources.tables import read_table
 from millrace.workloads.runner import run_workload
 
 _STREAM_BATCHES = 3

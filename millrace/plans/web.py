@@ -13,9 +13,9 @@ from millrace.options import require_choice
 from millrace.session import concurrently
 from millrace.sources.delimited import parse_delimited
 from millrace.sources.lines import in_folder
-from millrace.sources.scratch import checkpoint
 from millrace.sources.tables import SCHEMAS, read_table
-from millrace.sources.warehouse import Warehouse
+from millrace.storage.scratch import checkpoint
+from millrace.storage.warehouse import Warehouse
 
 # The named variants of the scan, aggregation and join queries, and the name of the link query.
 RANK_THRESHOLDS = {"1a": 1000, "1b": 100, "1c": 10}

@@ -21,9 +21,9 @@ from millrace.plans.web import (
     load_table,
     store_link_tables,
 )
-from millrace.session import concurrently
-from millrace.sources.tables import SCHEMAS, read_table, small_table
-from millrace.sources.warehouse import Warehouse
+from millrace.session import concurrently, small_table
+from millrace.sources.tables import SCHEMAS, read_table
+from millrace.storage.warehouse import Warehouse
 
 MODES = ("stored", "in_memory")
 

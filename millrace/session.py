@@ -1,11 +1,14 @@
-"""Starting a Spark session, and running independent jobs side by side in it."""
+"""Starting a Spark session, handing it small tables, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -30,6 +33,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of model-sized rows, sent through Arrow so that no Python worker has to read it."""
+    struct = StructType.fromDDL(schema)
+    columns = list(zip(*rows)) or [()] * len(struct)
+    table = pa.table([list(column) for column in columns], schema=to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, and return their results in order.
 

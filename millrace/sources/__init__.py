@@ -1 +1 @@
-"""Reading input tables and raw files, and storing results."""
+"""Reading input tables and raw files."""

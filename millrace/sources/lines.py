@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import measured_lookup_join
 from millrace.options import require_choice
-from millrace.sources import filesystem
-from millrace.sources.scratch import checkpoint
+from millrace.storage import filesystem
+from millrace.storage.scratch import checkpoint
 
 _TASK_BYTES = 64 << 20
 

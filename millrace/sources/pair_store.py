@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.parsing import to_int
-from millrace.sources import filesystem
+from millrace.storage import filesystem
 
 log = logging.getLogger(__name__)
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.options import require_choice, require_positive
-from millrace.sources import filesystem
+from millrace.session import small_table
 from millrace.sources.lines import FORMATS, read_lines, top_folder
-from millrace.sources.tables import LINES, small_table
-from millrace.sources.warehouse import Warehouse
+from millrace.sources.tables import LINES
+from millrace.storage import filesystem
+from millrace.storage.warehouse import Warehouse
 
 _IMPORTED = f"{LINES}, data_set string"
 

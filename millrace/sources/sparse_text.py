@@ -15,7 +15,7 @@ from millrace.operators.joins import union_all
 from millrace.operators.partitioning import spread
 from millrace.operators.projection import computed_once
 from millrace.sources.lines import in_folder, read_lines, top_folder
-from millrace.sources.scratch import checkpoint
+from millrace.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

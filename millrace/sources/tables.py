@@ -1,11 +1,6 @@
 """The input tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from millrace.options import require_choice
 
@@ -45,11 +40,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which spares a job to infer one."""
     require_choice("table", name, SCHEMAS)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of model-sized rows, sent through Arrow so that no Python worker has to read it."""
-    struct = StructType.fromDDL(schema)
-    columns = list(zip(*rows)) or [()] * len(struct)
-    table = pa.table([list(column) for column in columns], schema=to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)

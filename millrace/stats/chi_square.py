@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup_join
-from millrace.sources.scratch import checkpoint
+from millrace.storage.scratch import checkpoint
 
 # Spark SQL has no gamma function, but it can call the one in the Commons Math that Spark ships.
 _UPPER_TAIL = (

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources import filesystem
+from millrace.storage import filesystem
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -9,9 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.sources import filesystem
-from millrace.sources.scratch import scratch_folder
-from millrace.sources.tables import small_table
+from millrace.session import small_table
+from millrace.storage import filesystem
+from millrace.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace.operators.partitioning import shuffle_width
-from millrace.sources import filesystem
-from millrace.sources.tables import small_table
+from millrace.session import small_table
+from millrace.storage import filesystem
 
 SNAPSHOT_EVERY = 50
 

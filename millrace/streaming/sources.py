@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from millrace.functions.draws import Draws
 from millrace.options import require_choice, require_positive
-from millrace.sources.filesystem import escape_glob
 from millrace.sources.tables import SCHEMAS
+from millrace.storage.filesystem import escape_glob
 
 # A large backlog is worked off in batches of this size, so a failure repeats only one of them.
 MAX_BATCH_BYTES = 64 << 30

@@ -14,7 +14,7 @@ from millrace.operators.caching import materialized
 from millrace.operators.joins import measured_lookup_join
 from millrace.operators.ordering import sort_globally
 from millrace.sources.pair_store import store_pairs
-from millrace.sources.scratch import scratch_folder
+from millrace.storage.scratch import scratch_folder
 from millrace.workloads.base import TimedWorkload
 
 

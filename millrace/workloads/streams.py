@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from millrace.generators.lists import sentences
 from millrace.logs.timings import LATENCY_PERCENTS, WARM_UP_BATCHES
 from millrace.operators.joins import union_all
-from millrace.sources.scratch import scratch_folder
-from millrace.sources.tables import small_table
+from millrace.session import small_table
 from millrace.stats.summaries import distribution
+from millrace.storage.scratch import scratch_folder
 from millrace.streaming import operators
 from millrace.streaming.sinks import UpsertTable, run_batches
 from millrace.streaming.sources import pair_stream, text_file_stream

@@ -10,7 +10,8 @@ from millrace.learning.graph import power_iteration_clusters
 from millrace.learning.topics import fit_topics
 from millrace.plans import clustering
 from millrace.plans.examples import finite_points
-from millrace.sources.tables import SCHEMAS, small_table
+from millrace.session import small_table
+from millrace.sources.tables import SCHEMAS
 from tests.support import finite_examples, read_report, table_rows, write_tables
 
 TOPIC_JOBS = {"em": clustering.topic_model_em, "online": clustering.topic_model_online}

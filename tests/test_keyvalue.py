@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.operators.caching import STORAGE_LEVELS, materialized
 from millrace.operators.keyvalue import fold_by_key, sum_of_array
 from millrace.plans import keyvalue, keyvalue_sql
-from millrace.sources.tables import small_table
+from millrace.session import small_table
 from tests.support import assert_matches_sql, assert_rows, result_of, rows_of, run_sql
 
 JOBS = {

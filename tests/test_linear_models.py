@@ -4,7 +4,7 @@ import pytest
 from millrace.learning import descent
 from millrace.learning.bayes import fit_naive_bayes
 from millrace.plans import linear_models, linear_models_sql
-from millrace.sources.tables import small_table
+from millrace.session import small_table
 from tests.support import assert_matches_sql, assert_rows, finite_examples, read_report, run_sql, write_tables
 
 USABLE = {"response": "isfinite(response)", "binary_label": "binary_label IN (0, 1)"}

@@ -3,7 +3,7 @@ import pytest
 from millrace.logs import series
 from millrace.operators import ordering
 from millrace.plans import logs, logs_sql
-from millrace.sources.tables import small_table
+from millrace.session import small_table
 from millrace.stats.summaries import distribution
 from tests.odd_rows import LOGS, finished
 from tests.support import assert_matches_sql, assert_rows, lines_of, result_of, write_tables, write_text_files

@@ -4,8 +4,8 @@ import pytest
 from millrace.generators.matrices import block_matrix
 from millrace.linalg import products, top_products
 from millrace.plans import matrices, matrices_sql
-from millrace.sources.tables import small_table
-from millrace.sources.warehouse import Warehouse
+from millrace.session import small_table
+from millrace.storage.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, finite_examples, result_of, table_rows
 
 JOBS = {

@@ -4,7 +4,7 @@ import pytest
 
 from millrace.mining import itemsets, sequences
 from millrace.plans import mining, mining_sql
-from millrace.sources.tables import small_table
+from millrace.session import small_table
 from tests.support import assert_matches_sql, assert_rows, result_of, table_rows
 
 JOBS = {

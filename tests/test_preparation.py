@@ -3,8 +3,8 @@ import pytest
 from millrace.learning import ratings
 from millrace.learning.tagging import read_arities
 from millrace.plans import preparation, preparation_sql, tree_models, tree_models_sql
-from millrace.sources.tables import small_table
-from millrace.sources.warehouse import Warehouse
+from millrace.session import small_table
+from millrace.storage.warehouse import Warehouse
 from tests.support import (
     assert_matches_sql,
     assert_rows,

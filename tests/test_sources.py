@@ -4,11 +4,11 @@ from pathlib import Path
 import pytest
 
 from millrace.plans.ingest import import_files, load_text_files
+from millrace.session import small_table
 from millrace.sources.delimited import read_delimited
 from millrace.sources.lines import read_lines
-from millrace.sources.scratch import scratch_folder
-from millrace.sources.tables import small_table
-from millrace.sources.warehouse import Warehouse
+from millrace.storage.scratch import scratch_folder
+from millrace.storage.warehouse import Warehouse
 from tests.support import assert_rows, lines_of, write_text_files
 
 FILES = {

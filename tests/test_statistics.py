@@ -4,7 +4,7 @@ import pytest
 from millrace.linalg import batches
 from millrace.linalg.moments import moments
 from millrace.plans import statistics, statistics_sql
-from millrace.sources.tables import small_table
+from millrace.session import small_table
 from millrace.stats import chi_square, correlation
 from tests.support import assert_matches_sql, assert_rows, result_of
 

@@ -3,10 +3,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from millrace.plans import streams, streams_sql
-from millrace.sources.tables import read_table, small_table
+from millrace.session import small_table
+from millrace.sources.tables import read_table
 from millrace.streaming import operators
-from millrace.streaming.sinks import CountLedger, UpsertTable, run_batches
-from millrace.streaming.sources import pair_stream
+from millrace.streaming.sinks import CountLedger, UpsertTable
+from millrace.streaming.sources import table_stream
 from tests.odd_rows import RECORDS, at
 from tests.support import arrow_table, assert_matches_sql, assert_rows, result_of, rows_of, write_text_files
 
@@ -41,6 +42,15 @@ def test_restart_with_late_records_equals_one_run(spark, tmp_path, job):
     assert_matches_sql(job(spark, data_dir, str(tmp_path / "out")), JOBS[job], data_dir)
 
 
+def test_backlog_is_worked_off_file_by_file(spark, tmp_path):
+    for start in range(3):
+        data_dir = deliver(tmp_path / "in", RECORDS[start::3])
+    sums = operators.running_sum_by_key(table_stream(spark, data_dir, "kv_records", files_per_batch=1))
+    table = UpsertTable(sums, str(tmp_path / "out"), ["rec_key"], snapshot_every=2)
+    assert_matches_sql(table.catch_up(), streams_sql.RUNNING_SUMS, data_dir)
+    assert len(list(tmp_path.glob("out/rows/batch_id=*"))) == 3
+
+
 def test_lateness_closes_old_windows(spark, tmp_path):
     for number, second in enumerate((0, 1000, 1001, 1)):
         data_dir = deliver(tmp_path / "in", [(number, 1, at(second), at(second), "k", "1")])
@@ -84,16 +94,4 @@ def test_load_stream_has_equal_batches_of_seeded_draws(spark, sample_dir):
     for column, bound in ((2, 100_000), (3, 1_000_000)):
         tenths = np.bincount([int(pair[column]) * 10 // bound for pair in pairs]) / len(pairs)
         assert tenths == pytest.approx([0.1] * 10, abs=0.02)
-    assert generate() == pairs != generate(stream_no=2)
-
-
-def test_steady_stream_brings_the_same_pairs_by_the_clock(spark, tmp_path):
-    def first_pairs(steady: bool, name: str):
-        pairs = pair_stream(spark, 5, steady=steady).where("record_id < 5").drop("arrived_at")
-        writer = pairs.writeStream.option("checkpointLocation", str(tmp_path / name))
-        run_batches(writer.format("memory").queryName(name).start(), 2)
-        return rows_of(spark.table(name))
-
-    fixed = first_pairs(False, "fixed_load")
-    assert len(fixed) == 5
-    assert first_pairs(True, "steady_load") == fixed
+    assert generate(steady=True) == pairs != generate(stream_no=2)

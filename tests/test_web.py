@@ -9,8 +9,9 @@ from millrace.operators.external import script_transform
 from millrace.operators.web import visits_between
 from millrace.plans import web, web_sql
 from millrace.plans.web_suite import web_query_suite
-from millrace.sources.tables import LINES, read_table, small_table
-from millrace.sources.warehouse import Warehouse
+from millrace.session import small_table
+from millrace.sources.tables import LINES, read_table
+from millrace.storage.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, executed_plan, lines_of, result_of, rows_of
 
 JOBS = {
