@@ -3,6 +3,7 @@
 from dataclasses import replace
 from typing import NamedTuple
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ class ScoredExamples(NamedTuple):
 
     rows: DataFrame
     classes: list[Row]
+    model: Model
 
 
 def _with_inputs(rows: DataFrame, width: int) -> DataFrame:
@@ -69,4 +71,4 @@ def train_and_score(
     model = learner.fit(labels.train_fold(prepared), "target")
     if model is None:
         return None
-    return ScoredExamples(model.transform(prepared).withColumn("prediction", prediction), classes)
+    return ScoredExamples(model.transform(prepared).withColumn("prediction", prediction), classes, model)

@@ -23,6 +23,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column of lists."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 

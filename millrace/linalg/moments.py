@@ -45,6 +45,7 @@ def _merge_moments(left: tuple, right: tuple) -> tuple:
 
 
 def moments(rows: DataFrame, vector: str | Column) -> Moments | None:
+    """The count, mean and scatter matrix of a column of equally long vectors. None without rows."""
     summary = reduce_batches(rows.select(vector).toDF("row"), _batch_moments, _merge_moments)
     return Moments(*summary) if summary else None
 

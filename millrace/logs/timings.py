@@ -76,6 +76,7 @@ def _result_record(text: Column) -> Column:
     marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
     wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":true}]'))
     schema = "array<struct<stestName: string, sresults: array<string>, end: boolean>>"
+    # Filtering a one-element array tests the parsed value without parsing it a second time.
     whole = F.filter(
         F.array(F.from_json(wrapped, schema, _STRICT_JSON)), lambda objects: F.get(objects, 1)["end"]
     )

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.session import is_local
 from millrace.storage.scratch import checkpoint
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -18,7 +19,7 @@ def full_width(spark: SparkSession) -> int:
     On a single machine, a width that nobody has set means the cores and not Spark's default 200.
     """
     context = spark.sparkContext
-    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         return context.defaultParallelism
     return max(context.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 

@@ -1,4 +1,4 @@
-"""Jobs that grow trees on the train fold, store a prediction per example and report its quality."""
+"""Jobs that grow trees on the train fold, store them and their predictions, and report their quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,8 @@ def _grow_and_score(
     inputs = tagged_inputs(F.expr(_INPUTS), _INPUT_ARITIES)
     with cached(spread(usable, "point_id").select("point_id", "fold", label, inputs)) as examples:
         model = learner.fit(train_fold(examples), label)
+        if model:
+            warehouse.keep_model(f"{job}_model", model)
         scored = model.transform(examples) if model else unscored(examples, "prediction")
         scored = scored.select("point_id", "fold", label, "prediction")
         return store_predictions(warehouse, job, scored, label, learner.n_classes > 0)
@@ -122,7 +124,9 @@ def _score_sparse_examples(
     warehouse: Warehouse, job: str, examples: SparseExamples, learner: TreeLearner, test_fraction: float
 ) -> DataFrame:
     result = train_and_score(examples, learner, test_fraction)
-    scored, classes = result or (unscored(examples.rows, "prediction"), [])
+    scored, classes, model = result or (unscored(examples.rows, "prediction"), [], None)
+    if model:
+        warehouse.keep_model(f"{job}_model", model)
     warehouse.report(
         f"{job}_input",
         {

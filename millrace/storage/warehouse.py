@@ -6,6 +6,7 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,8 +26,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or scratch_folder(spark)
+        self._outlasts_application = bool(root)
 
     def path(self, name: str) -> str:
+        """A table's own folder. No name can stand for the root or for anything outside it."""
         if not re.fullmatch(r"\w[\w-]*", name):
             raise ValueError(f"{name!r} is not a valid table name")
         return f"{self.root}/{name}"
@@ -66,6 +69,11 @@ class Warehouse:
         else:
             self.spark.catalog.createTable(table, self.path(name), "parquet")
 
+    def keep_model(self, name: str, model: MLWritable) -> None:
+        """Save an MLlib model for other applications to load. A scratch folder has no such readers."""
+        if self._outlasts_application:
+            model.write().overwrite().save(self.path(name))
+
     def report(self, name: str, figures: Mapping) -> None:
         """Log a few figures about a run, and save them beside its tables as ``<name>.json``."""
         text = json.dumps(figures)

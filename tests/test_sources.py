@@ -1,5 +1,6 @@
 import zlib
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -93,6 +94,12 @@ def test_table_name_cannot_leave_its_folder(spark, tmp_path, name):
         Warehouse(spark, str(tmp_path)).path(name)
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second

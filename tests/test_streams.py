@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from millrace.plans import streams, streams_sql
-from millrace.session import small_table
+from millrace.session import CLUSTER_SETTINGS, small_table
 from millrace.sources.tables import read_table
 from millrace.streaming import operators
 from millrace.streaming.sinks import CountLedger, UpsertTable
@@ -42,7 +42,8 @@ def test_restart_with_late_records_equals_one_run(spark, tmp_path, job):
     assert_matches_sql(job(spark, data_dir, str(tmp_path / "out")), JOBS[job], data_dir)
 
 
-def test_backlog_is_worked_off_file_by_file(spark, tmp_path):
+def test_backlog_is_worked_off_file_by_file_with_state_on_disk(spark, tmp_path, configure):
+    configure(CLUSTER_SETTINGS)
     for start in range(3):
         data_dir = deliver(tmp_path / "in", RECORDS[start::3])
     sums = operators.running_sum_by_key(table_stream(spark, data_dir, "kv_records", files_per_batch=1))

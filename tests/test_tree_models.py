@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 
 from millrace.learning.trees import TreeLearner
 from millrace.plans import tree_models
@@ -51,6 +52,14 @@ def test_held_out_error_beats_a_constant_guess(trained, job):
     assert error <= limit * guess
 
 
+def test_saved_forest_has_the_documented_shape(trained):
+    output, _ = trained
+    forest = RandomForestClassificationModel.load(str(output / "forest_classifier_model"))
+    assert (len(forest.trees), forest.numClasses, forest.numFeatures) == (10, 5, 32)
+    assert max(tree.depth for tree in forest.trees) <= 10
+    assert " in {" in forest.toDebugString
+
+
 def test_leaves_predict_their_train_mean(spark, data_dir):
     scored = tree_models.decision_tree_regressor(spark, data_dir).toPandas()
     means = scored[scored.fold == "train"].groupby("prediction").response.mean()
