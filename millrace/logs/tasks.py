@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.parsing import ISO_DATE
 from millrace.logs.files import ClusterLogs, run_id
-from millrace.operators.joins import lookup_join
+from millrace.operators.joins import measured_lookup_join
 from millrace.operators.partitioning import full_width
 
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -52,7 +52,7 @@ def task_intervals(logs: ClusterLogs) -> DataFrame:
     """Each finished task's start and finish, in whole seconds from the run's earliest start."""
     tasks = _finished_tasks(logs).withColumn("start", F.col("finish") - F.col("seconds"))
     origins = tasks.groupBy("run_id").agg(F.min("start").alias("origin"))
-    return lookup_join(tasks, origins, ["run_id"]).selectExpr(
+    return measured_lookup_join(tasks, origins, ["run_id"]).selectExpr(
         "run_id",
         "line_no",
         "host",

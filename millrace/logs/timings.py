@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.parsing import PLAIN_NUMBER, extract_number
 from millrace.logs.files import ClusterLogs, run_id
-from millrace.operators.joins import lookup_join
+from millrace.operators.joins import measured_lookup_join
 from millrace.operators.ordering import first_per_group
 from millrace.operators.projection import computed_once
 from millrace.stats.summaries import distribution
@@ -31,7 +31,7 @@ def batch_latency_summary(logs: ClusterLogs, warm_up: int = WARM_UP_BATCHES) ->
         .where(F.col("batch_no") > warm_up)
         .select("run_id", F.col("line_no").alias("first_line"))
     )
-    counted = lookup_join(batches, first_counted, ["run_id"]).where("line_no >= first_line")
+    counted = measured_lookup_join(batches, first_counted, ["run_id"]).where("line_no >= first_line")
     return distribution(counted, ["run_id"], "seconds", LATENCY_PERCENTS).withColumnsRenamed(
         {"n": "n_batches", **{name: f"{name}_seconds" for name in ("mean", "stddev", "min", "max")}}
     )

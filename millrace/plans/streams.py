@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import lookup_join, union_all
+from millrace.operators.joins import measured_lookup_join, union_all
 from millrace.sources.tables import read_table
 from millrace.storage.warehouse import Warehouse
 from millrace.streaming import operators
@@ -89,7 +89,7 @@ def stream_batch_counts(
     slots = _records(spark, data_dir).select(batch_start, "rec_key")
     ledger = CountLedger(slots, Warehouse(spark, output_dir).path("batch_counts")).catch_up()
     totals = ledger.groupBy("batch_start").agg(F.sum("n_rows").alias("batch_rows"))
-    return lookup_join(ledger.withColumnRenamed("n_rows", "key_rows"), totals, ["batch_start"])
+    return measured_lookup_join(ledger.withColumnRenamed("n_rows", "key_rows"), totals, ["batch_start"])
 
 
 def count_arriving_words(

@@ -60,10 +60,11 @@ FORMATS = {
 
 
 def _path_under(root: str, uri: Column) -> Column:
-    """A file's decoded path below ``root``, without the extension that compression added."""
+    """A file's path below ``root``, or its name if it is the root, less any '.deflate'."""
     path = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?|\.deflate\z", "")
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(root.rstrip("/")) + 2))
+    below = F.substr(decoded, F.lit(len(root.rstrip("/")) + 2))
+    return F.when(decoded == root, F.substring_index(decoded, "/", -1)).otherwise(below)
 
 
 def read_lines(

@@ -81,11 +81,11 @@ def test_test_labels_influence_no_prediction(spark, sample_dir, tmp_path):
 
 
 def test_trees_from_files_that_lie_anywhere(spark, tmp_path):
-    write_text_files(tmp_path, {"learn/a": ["-1 1:1", "4 2:1"] * 20, "check.txt": ["4 2:1", "4 3:1"]})
+    write_text_files(tmp_path, {"learn/a": ["-1 1:1", "4 2:1"] * 20, "b.txt": ["4 2:1", "4 3:1"]})
     scored = tree_models.trees_from_libsvm(
-        spark, str(tmp_path / "learn"), test_dir=str(tmp_path / "check.txt"), ensemble="tree"
+        spark, str(tmp_path / "learn"), test_dir=str(tmp_path / "b.txt"), ensemble="tree"
     )
-    assert rows_of(scored.where("fold = 'test'").select("line_no", "prediction")) == [(1, 4.0)]
+    assert rows_of(scored.where("fold = 'test'").select("file_path", "prediction")) == [("test/b.txt", 4.0)]
 
 
 def test_sparse_regression_with_a_huge_index_and_no_test_files(spark, tmp_path):
