@@ -1,6 +1,5 @@
 """Random feature vectors, with labels or clusters planted in them."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.draws import Draws
 from millrace.functions.numeric import array_of, array_sql, weighted_sum
-from millrace.generators.rows import row_ids
+from millrace.generators.rows import row_ids, with_features
+from millrace.operators.projection import computed_once
 from millrace.options import require_choice, require_fraction, require_positive
 
 VECTOR_KINDS = ("normal", "uniform")
@@ -29,11 +29,6 @@ class Mixture(NamedTuple):
     factors: np.ndarray
 
 
-def _with_features(rows: DataFrame, width: int, feature: Callable[[str], str]) -> DataFrame:
-    require_positive(width=width)
-    return rows.withColumn("features", F.expr(array_of(width, feature)))
-
-
 def _with_binary_label(rows: DataFrame, draws: Draws, zero_share: float) -> DataFrame:
     require_fraction(zero_share=zero_share)
     label = f"double({draws.uniform('label', 'row_id')} >= {zero_share!r}D)"
@@ -53,7 +48,7 @@ def vectors(
     draws = Draws(seed).child("vectors")
     draw = draws.normal if kind == "normal" else draws.uniform
     rows = row_ids(spark, n_rows, width, partitions)
-    return _with_features(rows, width, lambda i: draw(kind, "row_id", i))
+    return with_features(rows, width, lambda i: draw(kind, "row_id", i))
 
 
 def linear_points(
@@ -68,7 +63,7 @@ def linear_points(
     """Features on [-1, 1), a noisy linear ``response`` to them, and its sign as a label."""
     draws = Draws(seed).child("linear")
     rows = row_ids(spark, n_rows, width, partitions)
-    rows = _with_features(rows, width, lambda i: f"2 * {draws.uniform('feature', 'row_id', i)} - 1")
+    rows = with_features(rows, width, lambda i: f"2 * {draws.uniform('feature', 'row_id', i)} - 1")
     signal = weighted_sum("features", draws.once("weights").random(width)) + intercept
     return rows.withColumn(
         "response", signal + noise * F.expr(draws.normal("noise", "row_id"))
@@ -100,7 +95,7 @@ def class_points(
         return f"abs({shifted})" if kind == "absolute" else shifted
 
     rows = _with_binary_label(row_ids(spark, n_rows, width, partitions), draws, zero_share)
-    return _with_features(rows, width, feature)
+    return with_features(rows, width, feature)
 
 
 def binary_points(
@@ -114,7 +109,7 @@ def binary_points(
     """Independent 0-or-1 labels and features, so there is no signal to learn."""
     draws = Draws(seed).child("binary")
     rows = _with_binary_label(row_ids(spark, n_rows, width, partitions), draws, zero_share)
-    return _with_features(
+    return with_features(
         rows, width, lambda i: f"double({draws.uniform('feature', 'row_id', i)} >= {zero_share!r}D)"
     )
 
@@ -135,13 +130,12 @@ def cluster_points(
     shares = model.random(n_centres)
     shares /= shares.sum()
 
-    rows = (
-        row_ids(spark, n_rows, width, partitions)
-        .withColumn("centre_no", F.expr(draws.weighted(shares, "centre", "row_id")))
-        .withColumn("centre", F.expr(f"{array_sql(centres)}[centre_no]"))
-    )
-    rows = _with_features(rows, width, lambda i: f"centre[{i}] + {draws.normal('z', 'row_id', i)}")
-    return Clusters(rows.drop("centre"), centres, shares)
+    rows = row_ids(spark, n_rows, width, partitions)
+    rows = with_features(rows, width, lambda i: draws.normal("noise", "row_id", i))
+    rows = rows.withColumn("centre_no", F.expr(draws.weighted(shares, "centre", "row_id")))
+    rows = computed_once(rows, centre=F.expr(f"{array_sql(centres)}[centre_no]"))
+    moved = array_of(width, lambda i: f"centre[{i}] + features[{i}]")
+    return Clusters(rows.selectExpr("row_id", "centre_no", f"{moved} AS features"), centres, shares)
 
 
 def mixture_points(

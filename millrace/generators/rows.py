@@ -1,8 +1,15 @@
-"""The numbered rows that every generator starts from."""
+"""The numbered rows that every generator starts from, and vectors of draws for them."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.functions.numeric import MAX_UNROLLED_WIDTH, array_of
+from millrace.options import require_positive
 
 _DRAWS_PER_TASK = 20_000_000
+_PIECE_WIDTH = 12
 
 
 def row_ids(
@@ -14,3 +21,26 @@ def row_ids(
     by_size = max(spark.sparkContext.defaultParallelism, n_rows * draws_per_row // _DRAWS_PER_TASK)
     tasks = partitions or max(1, min(by_size, n_rows))
     return spark.range(0, n_rows, numPartitions=tasks).toDF("row_id")
+
+
+def with_features(rows: DataFrame, width: int, feature: Callable[[str], str]) -> DataFrame:
+    """Add an array ``features``, given the SQL for the value at a position.
+
+    Draws are several times faster compiled than interpreted, but the JVM will not compile one
+    method that holds more than about twenty of them. Both forms below keep the methods short.
+    """
+    require_positive(width=width)
+    if width <= MAX_UNROLLED_WIDTH:
+        # Given one higher-order function, Spark compiles a projection apart, in small methods.
+        last = f"transform(array({width - 1}), i -> {feature('i')})"
+        return rows.withColumn("features", F.expr(f"{array_of(width - 1, feature)} || {last}"))
+
+    # Rows come partitioned by their id, so gathering the pieces needs no shuffle.
+    piece = array_of(_PIECE_WIDTH, lambda i: feature(f"least(start + {i}, {width - 1})"))
+    joined = "flatten(sort_array(collect_list(struct(start, piece))).piece)"
+    return (
+        rows.withColumn("start", F.expr(f"explode(sequence(0, {width - 1}, {_PIECE_WIDTH}))"))
+        .withColumn("piece", F.expr(piece))
+        .groupBy(*rows.columns)
+        .agg(F.expr(f"slice({joined}, 1, {width})").alias("features"))
+    )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.draws import Draws
-from millrace.functions.numeric import array_of, array_sql
-from millrace.generators.rows import row_ids
+from millrace.functions.numeric import array_sql
+from millrace.generators.rows import row_ids, with_features
 from millrace.learning.tagging import require_class_count
 from millrace.options import require_fraction, require_positive
 
@@ -99,8 +99,7 @@ def tree_points(
         return f"if({i} < {n_categorical}, double({code}), {unit})"
 
     points = (
-        row_ids(spark, n_rows, width, partitions)
-        .withColumn("features", F.expr(array_of(width, feature)))
+        with_features(row_ids(spark, n_rows, width, partitions), width, feature)
         .withColumn("leaf_no", F.expr(_leaf_sql(splits, depth)))
         .selectExpr("row_id", "leaf_no", f"{array_sql(leaf_labels)}[leaf_no] AS label", "features")
     )

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns that a later filter will test, without computing them twice.
+    """Add new columns that are computed once per row, however they are used later.
 
-    Spark pushes a filter below a projection by copying the expressions into it, so a pattern would
-    run once in the filter and again in the projection. It does not push one through a generator.
+    Spark copies a projection's expressions into the filters and lambdas that use them, so a pattern
+    would run once in a filter and again in the projection. It copies nothing out of a generator.
     """
     named = (column.alias(name) for name, column in columns.items())
     return rows.select("*", F.inline_outer(F.array(F.struct(*named))))

@@ -8,7 +8,7 @@ import pytest
 from millrace.generators import pairs, points
 from millrace.generators.tree_points import tree_points
 from millrace.plans import generation, generation_sql
-from tests.support import assert_matches_sql, read_report, rows_of, table_rows
+from tests.support import assert_matches_sql, executed_plan, read_report, rows_of, table_rows
 
 SEEDED_JOBS = [
     job
@@ -53,8 +53,10 @@ def test_vectors(spark, sample_dir):
 
 
 def test_wide_vectors_continue_narrow_ones(spark):
-    narrow, wide = (points.vectors(spark, 1, width).first().features for width in (20, 500))
-    assert len(wide) == 500 and wide[:20] == pytest.approx(narrow)
+    single, narrow, wide = (points.vectors(spark, 1, width).first().features for width in (1, 20, 500))
+    assert len(set(wide)) == len(wide) == 500
+    assert wide[:20] == pytest.approx(narrow) and wide[:1] == pytest.approx(single)
+    assert "Exchange" not in executed_plan(points.class_points(spark, 9, 100, partitions=3))
 
 
 def test_linear_points(spark, sample_dir):
