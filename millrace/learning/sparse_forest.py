@@ -43,7 +43,7 @@ def _with_inputs(rows: DataFrame, width: int) -> DataFrame:
     )
     kept = F.coalesce("cells", F.array())
     inputs = sparse_vector(max(trained.count(), 1), kept["slot"], kept["values"])
-    return checkpoint(rows.join(renumbered, _LINE, "left").select(*rows.columns, inputs.alias("inputs")))
+    return rows.join(renumbered, _LINE, "left").withColumn("inputs", inputs)
 
 
 def train_and_score(
@@ -66,7 +66,11 @@ def train_and_score(
         target = (F.array_position(class_labels, target) - 1).cast("double")
         prediction = F.get(class_labels, prediction.cast("int"))
 
-    prepared = _with_inputs(rows, examples.width).withColumn("target", target)
+    prepared = checkpoint(
+        _with_inputs(rows, examples.width).select(
+            *_LINE, "fold", "label_value", "inputs", target.alias("target")
+        )
+    )
     learner = replace(learner, n_classes=max(len(classes), 2) if classes else 0)
     model = learner.fit(labels.train_fold(prepared), "target")
     if model is None:

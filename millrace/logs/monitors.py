@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.parsing import PLAIN_NUMBER, extract_number, matches
 from millrace.logs.files import MONITOR_KEYS, ClusterLogs, monitor_keys
-from millrace.operators.joins import lookup_join, measured_lookup_join
+from millrace.operators.joins import measured_lookup_join
 from millrace.storage.scratch import checkpoint
 
 DATA_DISKS = ("xvdb", "xvdc")
@@ -162,11 +162,14 @@ def resource_timeline(
 ) -> DataFrame:
     """The four series of each worker side by side, for as long as all of them last."""
     sample = [*MONITOR_KEYS, "tick"]
+    host = ["run_id", "host"]
     workers = roles.where(F.col("host_role") == "worker")
-    tasks_on_workers = lookup_join(concurrency, workers, ["run_id", "host"], "left_semi")
+    # A run can last far longer than its monitors, and the seconds beyond them need not be shuffled.
+    monitored = disk.groupBy(*host).agg(F.max("tick").alias("last_tick")).join(workers, host, "left_semi")
+    tasks_on_workers = measured_lookup_join(concurrency, monitored, host).where("tick <= last_tick")
     return (
         disk.join(jvm, sample)
         .join(network, sample)
-        .join(tasks_on_workers, ["run_id", "host", "tick"])
+        .join(tasks_on_workers, [*host, "tick"])
         .select(*sample, "disk_util", *JVM_MEASURES, *NETWORK_MEASURES, "running_tasks")
     )

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from millrace.operators.partitioning import full_width
 from millrace.storage.scratch import checkpoint
@@ -35,11 +35,14 @@ def lookup_join(
     return joined.drop("_key_hash")
 
 
-def _bytes_of(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return 8 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        fields = (_bytes_of(value[field.name], field.dataType) for field in data_type)
+        return sum(fields, F.lit(_ROW_OVERHEAD_BYTES))
+    if isinstance(data_type, (StringType, BinaryType)):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, ArrayType):
+        return 8 + 8 * F.coalesce(F.array_size(value), F.lit(0))
     return F.lit(8)
 
 
@@ -55,7 +58,7 @@ def measured_lookup_join(
     If it fits in ``broadcast_bytes`` it is broadcast, and ``rows`` are never shuffled.
     """
     lookup = checkpoint(lookup)
-    row_bytes = sum(map(_bytes_of, lookup.schema.fields), F.lit(_ROW_OVERHEAD_BYTES))
+    row_bytes = _bytes_of(F.struct(*lookup.columns), lookup.schema)
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
     return lookup_join(rows, lookup, on, how)
