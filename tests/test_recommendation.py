@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from millrace.plans import recommendation
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, table_rows, write_tables
 
 BIG = 2**40
 
@@ -22,6 +22,19 @@ def test_predictions_beat_the_mean_and_come_from_the_stored_factors(spark, sampl
     assert np.allclose(scored.prediction, (users * products).sum(axis=1))
 
 
+def test_test_ratings_influence_no_prediction(spark, sample_dir, tmp_path):
+    ratings = table_rows(sample_dir, "ratings")
+    for row in ratings:
+        if row["fold"] == "test" and row["rating"]:
+            row["rating"] *= -1
+    changed_dir = write_tables(tmp_path, ratings=ratings[::-1])
+    before, after = (
+        recommendation.factorize_ratings(spark, folder).orderBy("user_id", "product_id").toPandas()
+        for folder in (sample_dir, changed_dir)
+    )
+    assert np.allclose(before.prediction, after.prediction, rtol=0, atol=1e-6)
+
+
 def test_liked_pairs_are_preferred(spark, sample_dir):
     scored = recommendation.factorize_implicit_feedback(spark, sample_dir).toPandas()
     assert scored.prediction.between(0, 1).all()

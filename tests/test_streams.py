@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.plans import streams, streams_sql
 from millrace.session import CLUSTER_SETTINGS, small_table
@@ -65,6 +66,21 @@ def test_operators_take_batch_frames(spark, odd_dir):
     assert_matches_sql(grouped, streams_sql.WINDOW_VALUES, odd_dir)
 
 
+@pytest.mark.parametrize(("length", "slide"), [(7, 3), (0.5, 0.5)])
+def test_windows_cut_from_blocks_equal_plain_windows(spark, odd_dir, length, slide):
+    records = read_table(spark, odd_dir, "kv_records").dropna(subset="rec_value")
+    windows = operators.SlidingWindows("event_time", length, slide)
+    plain = windows.aggregate_by_key(records, n_values=F.count("*"))
+    assert_rows(operators.window_group_by_key(records, windows).drop("rec_values"), rows_of(plain))
+
+
+def test_ledger_counts_in_total_and_by_partition(spark, odd_dir, tmp_path):
+    records = table_stream(spark, odd_dir, "kv_records")
+    assert_rows(CountLedger(records.select(), str(tmp_path / "total")).catch_up(), [(len(RECORDS),)])
+    by_partition = records.select(F.spark_partition_id().alias("partition_no"))
+    assert_rows(CountLedger(by_partition, str(tmp_path / "parts")).catch_up(), [(0, len(RECORDS))])
+
+
 def test_word_counts_carry_across_restarts(spark, tmp_path):
     for times, total in ((1, 1), (2, 3), (3, 6)):
         inbox = write_text_files(tmp_path / "in", {f"file-{times}": ["word " * times, "", "a\tb"]})

@@ -1,3 +1,4 @@
+import math
 from datetime import date
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from millrace.operators import links, ordering
 from millrace.operators.external import script_transform
-from millrace.operators.web import visits_between
+from millrace.operators.web import top_revenue_visitors, visits_between
 from millrace.plans import web, web_sql
 from millrace.plans.web_suite import web_query_suite
 from millrace.session import small_table
@@ -60,6 +61,18 @@ def test_suite_can_keep_loaded_tables_and_publish_them(spark, odd_dir, empty_dir
     assert_rows(web_query_suite(spark, empty_dir, **options), [("1a", True, 0, None)])
 
 
+def test_top_visitors_rank_nan_first_and_break_ties_by_address(spark):
+    rankings = small_table(spark, [("a", 1)], "page_url string, page_rank int")
+    revenues = [("z", math.nan), (None, 5.0), ("b", 5.0), ("a", 5.0), ("c", None)]
+    visits = small_table(
+        spark,
+        [(address, "a", "2000-06-01", revenue) for address, revenue in revenues],
+        "source_ip string, dest_url string, visit_date string, ad_revenue double",
+    )
+    best = top_revenue_visitors(rankings, visits, {"2000": ("2000-01-01", "2001-01-01")}, k=3)
+    assert {row.source_ip for row in best.collect()} == {"z", "a", "b"}
+
+
 def test_date_range_and_columns_reach_the_scan(spark, odd_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     visits = visits_between(read_table(spark, odd_dir, "uservisits"), "1980-01-01", "1980-04-01", True)
