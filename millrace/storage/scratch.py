@@ -31,3 +31,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the rows now, save them in the shared folder and cut their lineage."""
     _shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, so that readers skip columns and know its true size."""
+    path = f"{scratch_folder(frame.sparkSession)}/rows"
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def release_shuffles(computed: DataFrame) -> None:
+    """Free the shuffle files behind a frame that has been collected or checkpointed.
+
+    Spark would otherwise keep them until the frame happens to be garbage collected.
+    """
+    computed.rdd.cleanShuffleDependencies(blocking=True)
