@@ -27,3 +27,16 @@ def unused_name(frame: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def document_key() -> Column:
+    """Tells documents apart even where ids repeat or are null. Only equal rows share a key."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """Give each document the list ``name`` from its row in ``findings``, keyed by ``doc``, or an empty list."""
+    key, found = unused_name(docs, "doc"), unused_name(docs, "found")
+    lists = findings.select(F.col("doc").alias(key), F.col(name).alias(found))
+    joined = docs.join(lists.hint("merge"), document_key() == F.col(key), "left")
+    return joined.withColumn(name, F.coalesce(found, F.array())).drop(key, found)

@@ -23,7 +23,7 @@ def _refine(rows: DataFrame, key: Column, sieve_words: int) -> DataFrame:
     """Group the surviving rows by a finer key; a row alone in its group survives no longer."""
     keyed = rows.withColumn("key", F.when(F.col("survives"), key))
     shared = keyed.where("survives").groupBy("key").count().where("count > 1").select("key")
-    return flag_members(keyed, F.col("key"), stored(shared), "survives", sieve_words)
+    return flag_members(keyed, stored(shared), "key", "survives", sieve_words)
 
 
 def fingerprint_survivors(rows: DataFrame, prefix_chars: int, sieve_words: int = SIEVE_WORDS) -> DataFrame:

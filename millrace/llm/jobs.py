@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from millrace.llm.bpe import encode_documents
 from millrace.llm.columns import in_fold, lower_ascii, or_empty
+from millrace.llm.decontamination import flag_contaminated
 from millrace.llm.exact_dedup import find_exact_duplicates
 from millrace.llm.language import fit_languages, identify_languages
+from millrace.llm.language_model import fit_language_model
+from millrace.llm.line_dedup import MIN_RUN_CHARS, remove_repeated_runs
+from millrace.llm.minhash import MinHash
+from millrace.llm.near_dedup import find_near_duplicates
 from millrace.llm.pii import find_personal_data
 from millrace.llm.tables import read_table
 from millrace.llm.token_counts import count_tokens
@@ -16,6 +21,12 @@ from millrace.llm.vocabulary import load_ranks
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def line_dedup(spark: SparkSession, data_dir: str, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+    """Every document without the runs of lines that it repeats, and where those came from."""
+    cleaned = remove_repeated_runs(read_table(spark, data_dir, "documents"), min_chars)
+    return cleaned.select("doc_id", "text", "n_lines_removed", "removed_runs")
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(5, 0))
@@ -69,3 +80,24 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = N
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The log10 probability of every document, under a model learned from six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = fit_language_model(docs.where(~held_out), model_dir)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark passages, and which."""
+    flagged = flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", F.size("overlaps").cast("long").alias("n_items"), "overlaps")
+
+
+def near_dedup(spark: SparkSession, data_dir: str, shingle_words: int = 2, percent: int = 80) -> DataFrame:
+    """For every document, its group of near duplicates and whether it is the one that stays."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words, percent))

@@ -1,33 +1,53 @@
-"""A membership test of bounded size, to spare work on wide rows without shuffling them."""
+"""A membership test of bounded size, to spare work on wide rows without shuffling them.
 
+Each member sets three bits in one of a fixed number of 64-bit words. Only those words are
+broadcast, however many members there are; more members just let more strangers through.
+"""
+
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIEVE_WORDS = 1 << 20
 
+_BIT_CHOICES = (46, 52, 58)
+
+
+def _word_and_bits(hashed: Column, words: int) -> tuple[Column, Column]:
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in _BIT_CHOICES)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.pmod(hashed, F.lit(words)), reduce(lambda left, right: left.bitwiseOR(right), bits)
 
-def flag_members(
-    rows: DataFrame, key: Column, members: DataFrame, name: str, words: int = SIEVE_WORDS
-) -> DataFrame:
-    """Add a flag that is true wherever ``key`` is in the one column of ``members``, and seldom elsewhere.
 
-    Each member sets three bits in one of ``words`` 64-bit words. Only those words are broadcast,
-    however many members there are; more members just make false flags more likely.
-    """
+def _sieve(members: DataFrame, hashed: Column, words: int) -> DataFrame:
+    word, bits = _word_and_bits(hashed, words)
+    return members.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
 
-    def word_and_bits(value: Column) -> tuple[Column, Column]:
-        draw = F.xxhash64(value)
-        first, second, third = (
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(draw, shift).cast("int"))
-            for shift in (46, 52, 58)
-        )
-        return F.pmod(draw, F.lit(words)), first.bitwiseOR(second).bitwiseOR(third)
 
-    word, bits = word_and_bits(F.col(members.columns[0]))
-    sieve = members.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
-    word, bits = word_and_bits(key)
+def flag_members(rows: DataFrame, members: DataFrame, key: str, name: str, words: int = SIEVE_WORDS) -> DataFrame:
+    """Add a flag that is true wherever a non-null ``key`` is also in ``members``, and seldom elsewhere."""
+    word, bits = _word_and_bits(F.xxhash64(key), words)
     return (
-        rows.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")
-        .withColumn(name, key.isNotNull() & F.col("sieve_bits").bitwiseAND(bits).eqNullSafe(bits))
+        rows.join(F.broadcast(_sieve(members, F.xxhash64(key), words)), word == F.col("sieve_word"), "left")
+        .withColumn(name, F.col(key).isNotNull() & F.col("sieve_bits").bitwiseAND(bits).eqNullSafe(bits))
         .drop("sieve_word", "sieve_bits")
     )
+
+
+def collect_sieve(members: DataFrame, hashed: str, words: int = SIEVE_WORDS) -> np.ndarray:
+    """The sieve of a column of 64-bit hashes, for ``passing``."""
+    filled = _sieve(members, F.col(hashed), words).toArrow()
+    sieve = np.zeros(words, np.int64)
+    sieve[filled["sieve_word"].to_numpy()] = filled["sieve_bits"].to_numpy()
+    return sieve
+
+
+def passing(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The indices of the hashes that may be members."""
+    indices, words = np.arange(len(hashes)), sieve[hashes % len(sieve)]
+    for shift in _BIT_CHOICES:
+        is_set = np.flatnonzero(words >> (hashes >> shift & 63) & 1)
+        indices, words, hashes = indices[is_set], words[is_set], hashes[is_set]
+    return indices
