@@ -32,6 +32,14 @@ class Draws:
         """A NumPy generator, for model parameters and other draws made outside SQL."""
         return np.random.default_rng([self._salt(name), *keys])
 
+    def table(self, name: str, rows: np.ndarray, width: int) -> np.ndarray:
+        """Some rows of an endless NumPy table that is uniform on [0, 1). A row does not depend on the others."""
+        bits = (rows[:, None] * width + np.arange(width) + self._salt(name)).astype(np.uint64)
+        for _ in range(3):
+            bits *= np.uint64(0x9E3779B97F4A7C15)
+            bits ^= bits >> np.uint64(29)
+        return (bits >> np.uint64(11)) * 2.0**-53
+
     def uniform(self, name: str, *keys: str) -> str:
         """Uniform on [0, 1)."""
         bits = f"shiftrightunsigned(xxhash64({self._salt(name)}L, {', '.join(keys)}), 11)"

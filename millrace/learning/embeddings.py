@@ -1,28 +1,89 @@
-"""Word vectors by skip-gram."""
+"""Word vectors by skip-gram with negative sampling (Mikolov and others, NIPS 2013).
+
+MLlib's version holds every word's vectors on the driver and in each task, which limits the
+vocabulary. Here a block of sentences trains copies of just its own words, and sends back the changes.
+"""
 
 import math
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.learning.vocabulary import MAX_TERMS, build_vocabulary
-from millrace.operators.joins import lookup_join
-from millrace.operators.partitioning import task_count
+from millrace.functions.draws import Draws
+from millrace.learning.vocabulary import build_vocabulary
+from millrace.linalg.model_table import SHARD_VALUES, Block, pack_blocks, start_model
+from millrace.operators.joins import measured_lookup_join
+from millrace.options import require_positive
 from millrace.session import small_table
-from millrace.storage.scratch import checkpoint
 
-_MIN_TASK_WORDS = 250_000
-_MAX_TASK_WORDS = 100_000_000
-# MLlib would cut longer sentences into pieces and lose the context across the cuts.
-_NO_LENGTH_LIMIT = 1 << 30
+_MIN_BLOCK_WORDS = 40_000
+_MAX_BLOCK_WORDS = 500_000
+# How often in a pass, at most, the blocks' changes are merged.
+_MERGES_PER_PASS = 4
+_STEP_WORDS = 64
+_NEGATIVES = 5
+_NOISE_WORDS_PER_STEP = 32
+_LEARNING_RATE = 0.05
+# After about this many occurrences, a block has moved a word as far as it is going to.
+_SETTLED_OCCURRENCES = 20
+
+
+def _pack(words: pa.Table) -> Block:
+    words = words.sort_by([("sentence", "ascending"), ("position", "ascending")])
+    rows, tokens, counts = np.unique(words["row"].to_numpy(), return_inverse=True, return_counts=True)
+    return {"rows": rows, "tokens": tokens.astype(np.int32), "counts": counts, "sentences": words["sentence"].to_numpy()}
+
+
+def _move(vectors: np.ndarray, words: np.ndarray, moves: np.ndarray) -> None:
+    """Add up the moves of each word, damped where a step holds it many times."""
+    same = (words[:, None] == words).astype(np.float32)
+    vectors[words] += same @ moves / np.sqrt(same.sum(axis=1, keepdims=True))
+
+
+@dataclass(frozen=True)
+class _SkipGram:
+    """A model row holds a word's own vector, then its vector as a context."""
 
+    size: int
+    window: int
+    draws: Draws
 
-def _as_tokens(sentences: DataFrame, sentence_id: str, tokens: DataFrame) -> DataFrame:
-    words = sentences.select(sentence_id, F.posexplode("words").alias("position", "word"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
-    return lookup_join(words, tokens, ["word"]).groupBy(sentence_id).agg(in_order.alias("words"))
+    def start(self, rows: np.ndarray) -> np.ndarray:
+        return ((self.draws.table("start", rows, 2 * self.size) - 0.5) / math.sqrt(self.size)).astype(np.float32)
+
+    def train(self, merge_no: int, n_merges: int, block: Block, values: np.ndarray) -> tuple[np.ndarray, float]:
+        """Each word's change, followed by the share of a full change that it stands for."""
+        own, context = (half.copy() for half in np.hsplit(values, 2))
+        tokens, sentences, odds = block["tokens"], block["sentences"], block["counts"] ** 0.75
+        starts = range(0, len(tokens), _STEP_WORDS)
+        random = self.draws.once("noise", merge_no, len(tokens))
+        noise = random.choice(len(odds), (len(starts), _NOISE_WORDS_PER_STEP), p=odds / odds.sum())
+        for start, noise_words in zip(starts, noise):
+            centres = np.arange(start, min(start + _STEP_WORDS, len(tokens)))
+            around = np.arange(max(start - self.window, 0), min(centres[-1] + self.window + 1, len(tokens)))
+            gaps = np.abs(centres[:, None] - around)
+            is_pair = (gaps > 0) & (gaps <= self.window) & (sentences[centres, None] == sentences[around])
+            nearness = (is_pair * (1 - (gaps - 1) / self.window)).astype(np.float32)
+
+            words, others = tokens[centres], np.concatenate([tokens[around], noise_words])
+            inputs, outputs = own[words], context[others]
+            pulls = -(1 + np.tanh(inputs @ outputs.T / 2)) / 2
+            pulls[:, : len(around)] = (1 + pulls[:, : len(around)]) * nearness
+            pulls[:, len(around) :] *= nearness.sum(axis=1, keepdims=True) * (_NEGATIVES / _NOISE_WORDS_PER_STEP)
+            pulls *= _LEARNING_RATE * (1 - (merge_no + start / len(tokens)) / n_merges)
+            _move(own, words, pulls @ outputs)
+            _move(context, others, pulls.T @ inputs)
+        shares = np.minimum(block["counts"] / _SETTLED_OCCURRENCES, 1).astype(np.float32)
+        return np.column_stack([np.hstack([own, context]) - values, shares]), 0.0
+
+
+def _merge(values: np.ndarray, sums: np.ndarray, _: float) -> np.ndarray:
+    """The changes to a rare word add up, and those to a common word are averaged."""
+    return values + sums[:, :-1] / np.maximum(sums[:, -1:], 1)
 
 
 def word_vectors(
@@ -33,37 +94,29 @@ def word_vectors(
     window: int = 5,
     passes: int = 3,
     seed: int = 0,
-    max_terms: int = MAX_TERMS,
+    shard_values: int = SHARD_VALUES,
 ) -> DataFrame:
     """``(word, occurrences, embedding)`` for each word that occurs at least ``min_count`` times.
 
-    Tasks train on their own sentences and are averaged after each pass. More tasks are faster and
-    fewer more accurate, so there are ``passes ** 1.5`` until the corpus needs more.
+    The blocks depend on the corpus and the seed alone, so the vectors do not depend on the cluster.
     """
-    vocabulary = build_vocabulary(sentences, min_count, max_terms)
+    require_positive(size=size, window=window, passes=passes)
+    spark, vocabulary = sentences.sparkSession, build_vocabulary(sentences, min_count)
     if not vocabulary.n_words:
-        schema = "word string, occurrences bigint, embedding array<double>"
-        return small_table(sentences.sparkSession, [], schema)
-
-    if vocabulary.n_words == vocabulary.n_terms:
-        tokens = vocabulary.words.withColumn("token", F.col("word"))
-    else:
-        tokens = vocabulary.words.withColumn("token", F.col("term").cast("string"))
-        sentences = checkpoint(_as_tokens(sentences, sentence_id, tokens))
-
-    n_occurrences = tokens.agg(F.sum("occurrences")).first()[0]
-    by_size = task_count(sentences.sparkSession, n_occurrences, _MIN_TASK_WORDS, _MAX_TASK_WORDS)
-    model = Word2Vec(
-        inputCol="words",
-        vectorSize=size,
-        minCount=min_count,
-        windowSize=window,
-        maxIter=passes,
-        numPartitions=max(math.ceil(passes**1.5), by_size),
-        maxSentenceLength=_NO_LENGTH_LIMIT,
-        seed=seed,
-    ).fit(sentences)
-    vectors = model.getVectors().withColumnRenamed("word", "token")
-    return tokens.join(vectors, "token").select(
-        "word", "occurrences", vector_to_array("vector").alias("embedding")
-    )
+        return small_table(spark, [], "word string, occurrences bigint, embedding array<double>")
+
+    n_small, n_large = (math.ceil(vocabulary.n_occurrences / words) for words in (_MIN_BLOCK_WORDS, _MAX_BLOCK_WORDS))
+    n_tasks = max(math.ceil(n_large / _MERGES_PER_PASS), math.isqrt(2 * n_small))
+    n_blocks = n_tasks * min(_MERGES_PER_PASS, math.ceil(n_small / n_tasks))
+    shuffled = F.xxhash64(F.lit(seed), sentence_id).alias("sentence")
+    words = sentences.select(shuffled, F.posexplode("words").alias("position", "word"))
+    words = measured_lookup_join(words, vocabulary.words.select("word", "row"), ["word"]).drop("word")
+    blocks = pack_blocks(words, F.pmod("sentence", F.lit(n_blocks)), n_tasks, _pack)
+
+    learner, turn = _SkipGram(size, window, Draws(seed).child("word vectors")), F.expr(f"key div {n_tasks}")
+    model = start_model(spark, vocabulary.n_words, 2 * size + 1, learner.start, shard_values)
+    turns = sorted(number for (number,) in blocks.select(turn).distinct().collect()) * passes
+    for merge_no, number in enumerate(turns):
+        model = model.updated(blocks.where(turn == number), partial(learner.train, merge_no, len(turns)), _merge)
+    embedding = F.slice("values", 1, size).alias("embedding")
+    return vocabulary.words.join(model.to_frame(), "row").select("word", "occurrences", embedding)

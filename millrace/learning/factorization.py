@@ -1,22 +1,35 @@
-"""Matrix factorization by alternating least squares, and recommendations from the factors."""
+"""Matrix factorization by alternating least squares, and recommendations from the factors.
 
+Ratings are divided by user. A block solves its own users, and sums their share of each product's
+normal equations. So a product that everyone has rated costs one small matrix per block, whereas
+MLlib gathers all its ratings in one task.
+"""
+
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.draws import Draws
 from millrace.functions.numeric import dot
 from millrace.learning.ratings import PAIR
+from millrace.linalg.batches import as_lists
+from millrace.linalg.model_table import SHARD_VALUES, Block, pack_blocks, start_model
 from millrace.linalg.top_products import top_dot_products
 from millrace.operators.joins import lookup_join
 from millrace.operators.ordering import with_position
 from millrace.operators.partitioning import spread, task_count
-from millrace.options import require_choice
+from millrace.options import require_choice, require_positive
 from millrace.session import small_table
 
-_MIN_BLOCK_RATINGS = 30_000
-_MAX_BLOCK_RATINGS = 5_000_000
+# A block has at most this many ratings, divided by the square of the rank.
+BLOCK_VALUES = 100_000_000
+
+_MIN_BLOCK_RATINGS = 20_000
 
 
 class Factors(NamedTuple):
@@ -41,33 +54,59 @@ class Factors(NamedTuple):
         return best.toDF(per, "place", candidates.columns[0], "score")
 
 
-def _solve(ratings: DataFrame, solver: ALS) -> list[DataFrame]:
-    """The user and the product factors. MLlib takes 32-bit ids, so wider ones are renumbered."""
-    n_ratings, *too_wide = ratings.agg(
-        F.count("*"), *(F.bool_or(F.col(side).try_cast("int").isNull()) for side in PAIR)
-    ).first()
-    if not n_ratings:
-        schemas = (f"{side} bigint, factors array<double>" for side in PAIR)
-        return [small_table(ratings.sparkSession, [], schema) for schema in schemas]
+def _pack(ratings: pa.Table) -> Block:
+    ratings = ratings.sort_by([("user_id", "ascending"), ("row", "ascending")])
+    ids, users = np.unique(ratings["user_id"].to_numpy(), return_inverse=True)
+    rows, products = np.unique(ratings["row"].to_numpy(), return_inverse=True)
+    sides = {"users": users.astype(np.int32), "products": products.astype(np.int32)}
+    return {"rows": rows, "ids": ids, "ratings": ratings["rating"].to_numpy(), **sides}
+
+
+def rating_blocks(train: DataFrame, value: str, products: DataFrame, n_blocks: int) -> DataFrame:
+    """The ratings in blocks of whole users. ``products`` gives the model ``row`` of each product."""
+    ratings = lookup_join(train, products.select("product_id", "row"), ["product_id"])
+    ratings = ratings.select(F.col("user_id").cast("long"), "row", F.col(value).cast("double").alias("rating"))
+    return pack_blocks(ratings, F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)), n_blocks, _pack)
+
+
+@dataclass(frozen=True)
+class _LeastSquares:
+    """A row of equations holds a normal matrix's upper triangle, its right side, and the number of ratings."""
 
-    numberings = {
-        side: with_position(ratings.select(side).distinct(), [side], "id")
-        for side, is_wide in zip(PAIR, too_wide)
-        if is_wide
-    }
-    for side, numbering in numberings.items():
-        ratings = lookup_join(ratings, numbering, [side]).drop(side).withColumnRenamed("id", side)
-    n_blocks = task_count(ratings.sparkSession, n_ratings, _MIN_BLOCK_RATINGS, _MAX_BLOCK_RATINGS)
-    model = solver.setNumBlocks(n_blocks).fit(ratings)
+    rank: int
+    strength: float
+    implicit: bool
+
+    def gram(self, factors: np.ndarray) -> np.ndarray:
+        """What these factors add to every normal matrix of the other side, rated or not."""
+        return factors.T @ factors * self.implicit
+
+    def _equations(self, owners: np.ndarray, others: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        counted = ratings > 0 if self.implicit else np.ones(len(ratings))
+        weighted = others * (ratings * counted) if self.implicit else others
+        targets = (1 + ratings) * counted if self.implicit else ratings
+        matrix = [np.bincount(owners, weighted[i] * others[j]) for i, j in zip(*np.triu_indices(self.rank))]
+        right_side = [np.bincount(owners, factor * targets) for factor in others]
+        return np.column_stack([*matrix, *right_side, np.bincount(owners, counted)])
 
-    def with_own_ids(side: str, factors: DataFrame) -> DataFrame:
-        if side in numberings:
-            factors = factors.join(numberings[side], "id").select(side, "features")
-        return factors.toDF(side, "factors").selectExpr(
-            f"bigint({side}) AS {side}", "cast(factors AS array<double>) AS factors"
-        )
+    def solve(self, equations: np.ndarray, gram: np.ndarray) -> np.ndarray:
+        i, j = np.triu_indices(self.rank)
+        matrices = np.empty((len(equations), self.rank, self.rank))
+        matrices[:, i, j] = matrices[:, j, i] = equations[:, : len(i)]
+        matrices += gram + np.eye(self.rank) * self.strength * np.maximum(equations[:, -1, None, None], 1)
+        return np.linalg.solve(matrices, equations[:, len(i) : -1, None])[:, :, 0]
 
-    return list(map(with_own_ids, PAIR, (model.userFactors, model.itemFactors)))
+    def _users(self, gram: np.ndarray, block: Block, products: np.ndarray) -> np.ndarray:
+        rated = products.T.take(block["products"], axis=1)
+        return self.solve(self._equations(block["users"], rated, block["ratings"]), gram)
+
+    def product_equations(self, gram: np.ndarray, block: Block, products: np.ndarray) -> tuple:
+        users = self._users(gram, block, products)
+        raters = users.T.take(block["users"], axis=1)
+        return self._equations(block["products"], raters, block["ratings"]), self.gram(users)
+
+    def user_factors(self, gram: np.ndarray, block: Block, products: np.ndarray) -> list[pa.RecordBatch]:
+        return [pa.record_batch({"user_id": block["ids"], "factors": as_lists(self._users(gram, block, products))})]
 
 
 def factorize(
@@ -78,31 +117,32 @@ def factorize(
     iterations: int = 10,
     strength: float = 0.1,
     seed: int = 17,
+    block_values: int = BLOCK_VALUES,
+    shard_values: int = SHARD_VALUES,
 ) -> Factors:
     """Learn factors for every user and product of ``train``, which has one row per pair.
 
     With ``implicit`` feedback, a pair with a positive value has target 1 and confidence 1 plus that
-    value, and every other combination has target 0 and confidence 1.
+    value, and every other combination has target 0 and confidence 1. The penalty on a factor is
+    ``strength`` for each of its ratings, or each of its positive values.
     """
-    solver = ALS(
-        userCol="user_id",
-        itemCol="product_id",
-        ratingCol=value,
-        rank=rank,
-        maxIter=iterations,
-        regParam=strength,
-        implicitPrefs=implicit,
-        seed=seed,
-    )
-    if not implicit:
-        return Factors(*_solve(train, solver), rank)
-
-    # A value of 0 says no more than an absent pair, and whoever has no other gets zero factors.
-    # Leaving them to the solver would cost time and could make its equations singular.
-    solved = _solve(train.where(F.col(value) > 0), solver)
-    or_zeros = F.coalesce("factors", F.array_repeat(F.lit(0.0), rank))
-    users, products = (
-        train.select(side).distinct().join(factors, side, "left").withColumn("factors", or_zeros)
-        for side, factors in zip(PAIR, solved)
+    require_positive(rank=rank, iterations=iterations, strength=strength)
+    spark = train.sparkSession
+    products = with_position(train.groupBy("product_id").count(), [F.desc("count"), "product_id"], "row")
+    n_products, n_ratings = products.agg(F.count("*"), F.sum("count")).first()
+    if not n_products:
+        return Factors(*(small_table(spark, [], f"{side} bigint, factors array<double>") for side in PAIR), rank)
+
+    blocks = rating_blocks(train, value, products, task_count(spark, n_ratings, _MIN_BLOCK_RATINGS, block_values // rank**2))
+    solver, start = _LeastSquares(rank, strength, implicit), partial(Draws(seed).table, "factors", width=rank)
+    model = start_model(spark, n_products, rank * (rank + 3) // 2 + 1, start, shard_values)
+    for _ in range(iterations):
+        equations = partial(solver.product_equations, model.total(solver.gram))
+        model = model.updated(blocks, equations, lambda _, sums, gram: solver.solve(sums, gram))
+
+    user_factors = partial(solver.user_factors, model.total(solver.gram))
+    return Factors(
+        model.map_blocks(blocks, user_factors, "user_id bigint, factors array<double>"),
+        products.join(model.to_frame(), "row").select(F.col("product_id").cast("long"), F.col("values").alias("factors")),
+        rank,
     )
-    return Factors(users, products, rank)

@@ -1,13 +1,16 @@
 """Latent Dirichlet allocation by variational inference (Hoffman, Blei and Bach, NIPS 2010).
 
-Documents are rows of ``(doc_id, terms, term_counts)``, none of them empty. An iteration sends the
-topics to the tasks and sums the expected counts that come back, so the documents never move.
-MLlib's full-corpus optimizer instead shuffles a vector per document and term in every iteration,
-and takes several times as long.
+The model has one row per term, with its smoothed count in each topic. An iteration sends blocks of
+documents the rows of their own terms and sums the expected counts that come back. MLlib's
+full-corpus optimizer instead shuffles a vector per document and term, and its online one holds the
+whole model on the driver.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.draws import Draws
-from millrace.linalg.batches import as_lists, reduce_batches
+from millrace.linalg.batches import as_lists
+from millrace.linalg.model_table import SHARD_VALUES, Block, ModelTable, pack_blocks, start_model
+from millrace.operators.partitioning import task_count
 from millrace.options import require_choice, require_positive
 
 OPTIMIZERS = ("em", "online")
-# The topics go to every task and their counts come back from each: at most 128 MB.
-MAX_TOPIC_VALUES = 1 << 24
 
 _MIN_BATCH_DOCUMENTS = 128
 _DOCUMENT_STEPS = 10
 _ENTRIES_PER_PIECE = 20_000
+_MAX_BLOCK_ENTRIES = 2_000_000
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
@@ -34,18 +38,22 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
     return far * np.exp(series - sum(1 / (x + step) for step in range(4)))
 
 
-def _term_weights(topics: np.ndarray) -> np.ndarray:
-    return _exp_digamma(topics) / _exp_digamma(topics.sum(axis=1, keepdims=True))
+def _pack(entries: pa.Table) -> Block:
+    entries = entries.sort_by([("doc_id", "ascending"), ("row", "ascending")])
+    rows, terms = np.unique(entries["row"].to_numpy(), return_inverse=True)
+    ids, lengths = entries["doc_id"].value_counts().flatten()
+    offsets = np.append(0, lengths.to_numpy().cumsum())
+    return {"rows": rows, "terms": terms.astype(np.int32), "counts": entries["count"].to_numpy(), "ids": ids, "offsets": offsets}
 
 
-def _infer(documents: pa.RecordBatch, term_weights: np.ndarray) -> Iterator[tuple]:
+def _infer(topic_sizes: np.ndarray, block: Block, values: np.ndarray) -> Iterator[tuple]:
     """For a few documents at a time: their topic mass, their terms, and each term's mass by topic."""
-    k = len(term_weights)
-    step = max(1, _ENTRIES_PER_PIECE * documents.num_rows // len(documents["terms"].values))
-    for start in range(0, documents.num_rows, step):
-        piece = documents.slice(start, step)
-        terms, counts = (piece[name].flatten().to_numpy() for name in ("terms", "term_counts"))
-        lengths = piece["terms"].value_lengths().to_numpy()
+    term_weights, k = (_exp_digamma(values) / _exp_digamma(topic_sizes)).T.copy(), len(topic_sizes)
+    offsets = block["offsets"]
+    cuts = np.unique(np.searchsorted(offsets, [*range(0, offsets[-1], _ENTRIES_PER_PIECE), offsets[-1]]))
+    for first, end in pairwise(cuts):
+        terms, counts = (block[name][offsets[first] : offsets[end]] for name in ("terms", "counts"))
+        lengths = np.diff(offsets[first : end + 1])
         weights, mass = term_weights.take(terms, axis=1), np.ones((k, len(lengths)))
         for _ in range(_DOCUMENT_STEPS):
             shares = _exp_digamma(mass).repeat(lengths, axis=1)
@@ -55,56 +63,67 @@ def _infer(documents: pa.RecordBatch, term_weights: np.ndarray) -> Iterator[tupl
         yield mass, terms, shares
 
 
-def _expected_counts(documents: DataFrame, topics: np.ndarray) -> np.ndarray | None:
-    shared = documents.sparkSession.sparkContext.broadcast(_term_weights(topics))
+def _expected_counts(topic_sizes: np.ndarray, block: Block, values: np.ndarray) -> tuple[np.ndarray, float]:
+    """The count of each term in each topic, and the number of documents."""
+    totals = np.zeros(values.T.shape)
+    for _, terms, shares in _infer(topic_sizes, block, values):
+        for total, share in zip(totals, shares):
+            np.add.at(total, terms, share)
+    return totals.T, len(block["ids"])
 
-    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        totals = np.zeros(shared.value.shape)
-        for _, terms, shares in _infer(batch, shared.value):
-            for total, share in zip(totals, shares):
-                np.add.at(total, terms, share)
-        return totals
 
-    counts = reduce_batches(documents.select("terms", "term_counts"), of_batch, np.add)
-    shared.unpersist()
-    return counts
+def _blend(pace: float, n_documents: int, values: np.ndarray, counts: np.ndarray, n_seen: float) -> np.ndarray:
+    return values + pace * (counts * (n_documents / n_seen) + 1 / values.shape[1] - values)
 
 
-def fit_term_topics(
-    documents: DataFrame, n_terms: int, optimizer: str, k: int = 20, iterations: int = 20, seed: int = 5
-) -> np.ndarray:
-    """Each topic's smoothed count of each term, with symmetric priors of ``1 / k``.
+def _mixtures(topic_sizes: np.ndarray, block: Block, values: np.ndarray) -> list[pa.RecordBatch]:
+    mass = np.hstack([mass for mass, _, _ in _infer(topic_sizes, block, values)])
+    return [pa.record_batch({"doc_id": block["ids"], "mixture": as_lists((mass / mass.sum(0)).T)})]
 
-    'em' recomputes the topics from all documents in each iteration. 'online' blends in the counts
-    of random mini-batches, which together are at least as large as the corpus.
-    """
-    require_choice("optimizer", optimizer, OPTIMIZERS)
-    require_positive(k=k, iterations=iterations)
-    if k * n_terms > MAX_TOPIC_VALUES:
-        raise ValueError(f"topics times terms must not exceed {MAX_TOPIC_VALUES}")
-    n_documents, n_entries = documents.agg(F.count("*"), F.sum(F.size("terms"))).first()
-    share = 1.0 if optimizer == "em" else min(1.0, max(1 / iterations, _MIN_BATCH_DOCUMENTS / n_documents))
-    # Every task returns counts for all terms, which only pays if it has more entries than that.
-    max_tasks = math.ceil(share * n_entries / max(n_terms, _ENTRIES_PER_PIECE))
-
-    draws = Draws(seed).child("topics")
-    topics = draws.once("start").gamma(100, 0.01, (k, n_terms))
-    for iteration in range(iterations):
-        batch = documents.where(f"{draws.uniform(f'batch {iteration}', 'doc_id')} < {share}")
-        counts = _expected_counts(batch.coalesce(max_tasks), topics)
-        if counts is not None:
-            pace = (iteration + 2) ** -0.51 if optimizer == "online" else 1.0
-            topics += pace * (counts / share + 1 / k - topics)
-    return topics
+
+def _topic_sizes(model: ModelTable) -> np.ndarray:
+    return model.total(partial(np.sum, axis=0))
 
 
-def document_mixtures(documents: DataFrame, topics: np.ndarray) -> DataFrame:
-    """``(doc_id, mixture)``: the share of each topic in each document."""
-    shared = documents.sparkSession.sparkContext.broadcast(_term_weights(topics))
+class TermTopics(NamedTuple):
+    """Tables of ``(row, topic_no, weight)`` and ``(doc_id, mixture)``."""
 
-    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            mass = np.hstack([mass for mass, _, _ in _infer(batch, shared.value)])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "mixture": as_lists((mass / mass.sum(0)).T)})
+    term_weights: DataFrame
+    document_mixtures: DataFrame
 
-    return documents.mapInArrow(mix, "doc_id bigint, mixture array<double>")
+
+def fit_term_topics(
+    entries: DataFrame,
+    n_terms: int,
+    optimizer: str,
+    k: int = 20,
+    iterations: int = 20,
+    seed: int = 5,
+    shard_values: int = SHARD_VALUES,
+) -> TermTopics:
+    """Learn from at least one ``(doc_id, row, count)``, with symmetric priors of ``1 / k``.
+
+    'em' recomputes the topics from all documents in each iteration. 'online' deals the documents
+    at random into mini-batches and blends in one after the other, so that each has its turn.
+    """
+    require_choice("optimizer", optimizer, OPTIMIZERS)
+    require_positive(k=k, iterations=iterations)
+    spark, draws = entries.sparkSession, Draws(seed).child("topics")
+    n_documents, n_entries = entries.agg(F.count_distinct(F.struct("doc_id")), F.count("*")).first()
+    n_batches = 1 if optimizer == "em" else min(iterations, math.ceil(n_documents / _MIN_BATCH_DOCUMENTS))
+    n_tasks = task_count(spark, math.ceil(n_entries / n_batches), _ENTRIES_PER_PIECE, _MAX_BLOCK_ENTRIES)
+    block = f"{draws.integer(n_batches, 'batch', 'doc_id')} * {n_tasks} + {draws.integer(n_tasks, 'task', 'doc_id')}"
+    blocks = pack_blocks(entries, F.expr(block), n_tasks, _pack)
+
+    model = start_model(spark, n_terms, k, lambda rows: 0.8 + 0.4 * draws.table("start", rows, k), shard_values)
+    for iteration in range(iterations):
+        batch = blocks.where(f"key div {n_tasks} = {iteration % n_batches}")
+        pace = (iteration + 2) ** -0.51 if optimizer == "online" else 1.0
+        model = model.updated(batch, partial(_expected_counts, _topic_sizes(model)), partial(_blend, pace, n_documents))
+
+    sizes = _topic_sizes(model)
+    counts = model.to_frame().select("row", F.posexplode("values").alias("topic_no", "count"))
+    return TermTopics(
+        counts.select("row", "topic_no", (F.col("count") / F.get(F.lit(sizes), "topic_no")).alias("weight")),
+        model.map_blocks(blocks, partial(_mixtures, sizes), "doc_id bigint, mixture array<double>"),
+    )

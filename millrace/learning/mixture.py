@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.learning.centres import fit_kmeans, with_nearest_centre
 from millrace.linalg.batches import add_pairwise, as_matrix, reduce_batches
 from millrace.operators.caching import cached
 from millrace.operators.partitioning import spread
@@ -19,8 +20,7 @@ from millrace.options import require_positive
 VARIANCE_FLOOR = 1e-6
 # The covariances go to every task and come back from each: at most 32 MB.
 MAX_COVARIANCE_VALUES = 1 << 22
-_SEED_POINTS_PER_COMPONENT = 100
-_SEED_TRIALS = 8
+_SEED_ITERATIONS = 5
 
 
 class GaussianMixture(NamedTuple):
@@ -29,20 +29,15 @@ class GaussianMixture(NamedTuple):
     covariances: np.ndarray
 
 
-def _starting_mixture(sample: np.ndarray, k: int, seed: int) -> GaussianMixture:
-    """Equal spheres around points that greedy k-means++ picks."""
-    random = np.random.default_rng(seed)
-    means = [sample[0]]
-    gaps = ((sample - sample[0]) ** 2).sum(axis=1)
-    for _ in range(k - 1):
-        trials = random.choice(sample, _SEED_TRIALS, p=gaps / gaps.sum() if gaps.any() else None)
-        narrowed = np.minimum(gaps, ((sample - trials[:, None]) ** 2).sum(axis=2))
-        best = narrowed.sum(axis=1).argmin()
-        means.append(trials[best])
-        gaps = narrowed[best]
-    width = sample.shape[1]
-    spheres = np.tile(np.eye(width) * gaps.mean() / width, (k, 1, 1))
-    return GaussianMixture(np.full(k, 1 / k), np.array(means), spheres)
+def _starting_mixture(points: DataFrame, point_id: str, k: int, seed: int) -> GaussianMixture:
+    """Equal spheres around the k-means centres of all points. Where there are too few, centres repeat."""
+    centres = fit_kmeans(points, k, _SEED_ITERATIONS, seed)
+    distance = F.col("centre_distance")
+    spread_around = with_nearest_centre(points, point_id, centres).agg(F.avg(distance * distance)).first()[0]
+    means = as_matrix(centres.toArrow()["centre"])
+    width = means.shape[1]
+    spheres = np.tile(np.eye(width) * spread_around / width, (k, 1, 1))
+    return GaussianMixture(np.full(k, 1 / k), np.resize(means, (k, width)), spheres)
 
 
 def _weighted_moments(
@@ -92,22 +87,21 @@ def fit_gaussian_mixture(
     max_iterations: int = 20,
     tolerance: float = 1e-3,
     seed: int = 5,
+    max_covariance_values: int = MAX_COVARIANCE_VALUES,
 ) -> GaussianMixture | None:
     """Fit ``k`` Gaussians to all ``features``, or return None for fewer than ``k`` points.
 
-    A bounded random sample only places the starting means. The fit ends early once the mean
-    log-likelihood gains less than ``tolerance``.
+    The fit ends early once the mean log-likelihood gains less than ``tolerance``. Raise
+    ``max_covariance_values`` if the driver and the tasks have memory for a larger model.
     """
     require_positive(k=k, max_iterations=max_iterations)
-    shuffled = points.orderBy(F.xxhash64(F.lit(seed), point_id))
-    sample = shuffled.select("features").limit(k * _SEED_POINTS_PER_COMPONENT).toArrow()["features"]
-    if len(sample) < k:
-        return None
-    if k * len(sample[0]) ** 2 > MAX_COVARIANCE_VALUES:
-        raise ValueError(f"the covariances must not exceed {MAX_COVARIANCE_VALUES} values in all")
-
-    mixture, previous = _starting_mixture(as_matrix(sample), k, seed), -np.inf
-    with cached(spread(points.select("features"))) as vectors:
+    with cached(spread(points.select("features", point_id))) as vectors:
+        n_points, width = vectors.agg(F.count("*"), F.max(F.size("features"))).first()
+        if n_points < k:
+            return None
+        if k * width**2 > max_covariance_values:
+            raise ValueError(f"{k * width**2} covariances exceed max_covariance_values")
+        mixture, previous = _starting_mixture(vectors, point_id, k, seed), -np.inf
         for _ in range(max_iterations):
             mixture, likelihood = _improve(vectors, mixture)
             if likelihood - previous < tolerance:

@@ -1,17 +1,14 @@
-"""Topic models of texts: from words to model terms, and from term counts back to word weights."""
+"""Topic models of texts, with a weight of its own for every word."""
 
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.learning import lda
-from millrace.learning.vocabulary import MAX_TERMS, Vocabulary, build_vocabulary
-from millrace.linalg.batches import as_lists
+from millrace.learning.vocabulary import build_vocabulary
+from millrace.linalg.model_table import SHARD_VALUES
 from millrace.operators.joins import measured_lookup_join
-from millrace.operators.partitioning import full_width
 from millrace.options import require_choice
 from millrace.storage.scratch import checkpoint
 
@@ -23,48 +20,20 @@ class Topics(NamedTuple):
     document_mixtures: DataFrame
 
 
-def _documents(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Words are counted before a document is gathered, so its row has at most one entry per term."""
-    occurrences = texts.select("doc_id", F.explode("words").alias("word"))
-    return (
-        measured_lookup_join(occurrences, vocabulary.words.select("word", "term"), ["word"])
-        .groupBy("doc_id", "term")
-        .count()
-        .repartition(full_width(texts.sparkSession), "doc_id")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "count"))).alias("entries"))
-        .selectExpr("doc_id", "entries.term AS terms", "entries.count AS term_counts")
-    )
-
-
-def _word_weights(topics: np.ndarray, vocabulary: Vocabulary) -> DataFrame:
-    """Words that share a term divide its weight by their counts. All terms have about as many."""
-    terms = {
-        "term": np.arange(vocabulary.n_terms, dtype=np.int32),
-        "weights": as_lists(topics.T / topics.sum(axis=1)),
-    }
-    share = F.col("occurrences") / F.sum("occurrences").over(Window.partitionBy("term"))
-    return (
-        vocabulary.words.withColumn("share", share)
-        .join(vocabulary.words.sparkSession.createDataFrame(pa.table(terms)), "term")
-        .select("word", "share", F.posexplode("weights").alias("topic_no", "weight"))
-        .selectExpr("topic_no", "word", "weight * share AS weight")
-    )
-
-
 def fit_topics(
     texts: DataFrame,
     optimizer: str,
     k: int = 20,
     iterations: int = 20,
     seed: int = 5,
-    max_terms: int = MAX_TERMS,
+    shard_values: int = SHARD_VALUES,
 ) -> Topics | None:
     """Learn topics from rows of ``(doc_id, words)``, any number per document. None without words."""
     require_choice("optimizer", optimizer, lda.OPTIMIZERS)
-    vocabulary = build_vocabulary(texts, max_terms=min(max_terms, lda.MAX_TOPIC_VALUES // k))
+    vocabulary = build_vocabulary(texts)
     if not vocabulary.n_words:
         return None
-    documents = checkpoint(_documents(texts, vocabulary))
-    topics = lda.fit_term_topics(documents, vocabulary.n_terms, optimizer, k, iterations, seed)
-    return Topics(_word_weights(topics, vocabulary), lda.document_mixtures(documents, topics))
+    words, occurrences = vocabulary.words.select("word", "row"), texts.select("doc_id", F.explode("words").alias("word"))
+    entries = checkpoint(measured_lookup_join(occurrences, words, ["word"]).groupBy("doc_id", "row").count())
+    topics = lda.fit_term_topics(entries, vocabulary.n_words, optimizer, k, iterations, seed, shard_values)
+    return Topics(topics.term_weights.join(words, "row").select("topic_no", "word", "weight"), topics.document_mixtures)

@@ -1,4 +1,4 @@
-"""A vocabulary of any size, mapped onto a model of bounded size."""
+"""The words of a corpus, each with a model row of its own."""
 
 from typing import NamedTuple
 
@@ -7,31 +7,23 @@ from pyspark.sql import functions as F
 
 from millrace.operators.ordering import with_position
 
-MAX_TERMS = 1 << 19
-
 
 class Vocabulary(NamedTuple):
-    """``words`` has one row of ``(word, occurrences, term)``, with ``term`` below ``n_terms``."""
+    """``words`` has ``(word, occurrences, row)``. Rows count from 0, commonest word first."""
 
     words: DataFrame
     n_words: int
-    n_terms: int
-
+    n_occurrences: int
 
-def build_vocabulary(texts: DataFrame, min_count: int = 1, max_terms: int = MAX_TERMS) -> Vocabulary:
-    """Count the entries of the array column ``words``, and give each word a model term.
 
-    A text model holds a row of numbers per term, and goes to every task. Up to ``max_terms`` words,
-    each has a term of its own. Beyond that the commonest keep half the terms and the rarer ones
-    share the other half, so the model stays bounded and no word is dropped.
-    """
+def build_vocabulary(texts: DataFrame, min_count: int = 1) -> Vocabulary:
+    """Count the entries of the array column ``words``."""
     counts = (
         texts.select(F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("occurrences"))
         .where(F.col("occurrences") >= min_count)
     )
-    ranked = with_position(counts, [F.desc("occurrences"), "word"], "rank")
-    n_words, own = ranked.count(), max_terms // 2
-    term = f"int(if(rank < {own}, rank, {own} + (rank - {own}) % {max_terms - own})) AS term"
-    return Vocabulary(ranked.selectExpr("word", "occurrences", term), n_words, min(n_words, max_terms))
+    words = with_position(counts, [F.desc("occurrences"), "word"], "row")
+    n_words, n_occurrences = words.agg(F.count("*"), F.sum("occurrences")).first()
+    return Vocabulary(words, n_words, n_occurrences or 0)

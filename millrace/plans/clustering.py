@@ -11,18 +11,23 @@ from millrace.learning.labels import train_fold
 from millrace.learning.mixture import fit_gaussian_mixture
 from millrace.learning.topics import fit_topics
 from millrace.operators.partitioning import spread
-from millrace.plans.examples import finite_points
+from millrace.plans.examples import N_FEATURES, finite_points
 from millrace.session import small_table
 from millrace.sources.tables import read_table
 from millrace.storage.warehouse import Warehouse
 
 
 def kmeans_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 20,
+    max_iterations: int = 20,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Learn and store k-means centres on the train fold, and assign every point to its nearest."""
-    warehouse, points = Warehouse(spark, output_dir), finite_points(spark, data_dir)
-    centres = fit_kmeans(train_fold(points), k)
+    warehouse, points = Warehouse(spark, output_dir), finite_points(spark, data_dir, n_features)
+    centres = fit_kmeans(train_fold(points), k, max_iterations)
     warehouse.replace("kmeans_centres", centres.coalesce(1))
     assigned = with_nearest_centre(points, "point_id", centres)
     stored = warehouse.replace(
@@ -33,9 +38,11 @@ def kmeans_clusters(
     return stored
 
 
-def gaussian_mixture(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def gaussian_mixture(
+    spark: SparkSession, data_dir: str, k: int = 20, max_iterations: int = 20, n_features: int = N_FEATURES
+) -> DataFrame:
     """Fit full-covariance Gaussians to all points: one row per component and pair of features."""
-    mixture = fit_gaussian_mixture(finite_points(spark, data_dir), "point_id", k)
+    mixture = fit_gaussian_mixture(finite_points(spark, data_dir, n_features), "point_id", k, max_iterations)
     entries = np.ndenumerate(mixture.covariances) if mixture else ()
     return small_table(
         spark,
@@ -48,8 +55,8 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "corpus_lines")).withColumn("words", words(F.col("line")))
 
 
-def _topic_model(warehouse: Warehouse, data_dir: str, optimizer: str, k: int) -> DataFrame:
-    topics = fit_topics(_corpus(warehouse.spark, data_dir), optimizer, k)
+def _topic_model(warehouse: Warehouse, data_dir: str, optimizer: str, k: int, iterations: int) -> DataFrame:
+    topics = fit_topics(_corpus(warehouse.spark, data_dir), optimizer, k, iterations)
     if topics is None:
         return small_table(warehouse.spark, [], "topic_no int, word string, weight double")
     warehouse.replace(f"document_topics_{optimizer}", topics.document_mixtures)
@@ -57,22 +64,24 @@ def _topic_model(warehouse: Warehouse, data_dir: str, optimizer: str, k: int) ->
 
 
 def topic_model_em(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 20
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 20, iterations: int = 20
 ) -> DataFrame:
     """Learn topics from the whole corpus in each iteration, and store each document's mixture."""
-    return _topic_model(Warehouse(spark, output_dir), data_dir, "em", k)
+    return _topic_model(Warehouse(spark, output_dir), data_dir, "em", k, iterations)
 
 
 def topic_model_online(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 20
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 20, iterations: int = 20
 ) -> DataFrame:
     """Learn topics from random mini-batches, and store each document's mixture."""
-    return _topic_model(Warehouse(spark, output_dir), data_dir, "online", k)
+    return _topic_model(Warehouse(spark, output_dir), data_dir, "online", k, iterations)
 
 
-def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_vectors(
+    spark: SparkSession, data_dir: str, size: int = 100, min_count: int = 5, window: int = 5, passes: int = 3
+) -> DataFrame:
     """Learn a vector for every word that occurs five times or more, from the words around it."""
-    return embeddings.word_vectors(_corpus(spark, data_dir), "line_id")
+    return embeddings.word_vectors(_corpus(spark, data_dir), "line_id", size, min_count, window, passes)
 
 
 def power_iteration_clusters(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:

@@ -26,13 +26,13 @@ def has_valid_codes(n_positions: int) -> Column:
     return F.expr(" AND ".join(f"get(categories, {i}) BETWEEN 0 AND {n - 1}" for i, n in arities))
 
 
-def finite_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points with a complete, finite feature vector."""
-    return read_table(spark, data_dir, "points").where(is_finite_vector(F.col("features"), N_FEATURES))
+def finite_points(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
+    """The points with exactly ``n_features`` features, all finite."""
+    return read_table(spark, data_dir, "points").where(is_finite_vector(F.col("features"), n_features))
 
 
-def labeled_points(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    return finite_points(spark, data_dir).where(has_label(label))
+def labeled_points(spark: SparkSession, data_dir: str, label: str, n_features: int = N_FEATURES) -> DataFrame:
+    return finite_points(spark, data_dir, n_features).where(has_label(label))
 
 
 def quality(prediction: Column, label: str, is_class: bool, prefix: str = "") -> dict[str, Column]:

@@ -20,8 +20,8 @@ def _rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(distinct_pairs(usable, rating=F.avg))
 
 
-def _stored_factors(warehouse: Warehouse, pairs: DataFrame, value: str, implicit: bool = False) -> Factors:
-    learned = factorize(train_fold(pairs), value, implicit)
+def _stored_factors(warehouse: Warehouse, pairs: DataFrame, value: str, **settings: float) -> Factors:
+    learned = factorize(train_fold(pairs), value, **settings)
     users, products = concurrently(
         warehouse.spark,
         [
@@ -32,35 +32,63 @@ def _stored_factors(warehouse: Warehouse, pairs: DataFrame, value: str, implicit
     return Factors(users, products, learned.rank)
 
 
-def factorize_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def factorize_ratings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rank: int = 10,
+    iterations: int = 10,
+    strength: float = 0.1,
+) -> DataFrame:
     """Learn factors from explicit ratings, and predict every pair that is not a cold start."""
     warehouse, pairs = Warehouse(spark, output_dir), _rated_pairs(spark, data_dir)
-    scored = _stored_factors(warehouse, pairs, "rating").predict(pairs)
-    return store_predictions(warehouse, "factorize_ratings", scored, "rating", is_class=False)
+    factors = _stored_factors(warehouse, pairs, "rating", rank=rank, iterations=iterations, strength=strength)
+    return store_predictions(warehouse, "factorize_ratings", factors.predict(pairs), "rating", is_class=False)
 
 
 def factorize_implicit_feedback(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rank: int = 10,
+    iterations: int = 10,
+    strength: float = 0.1,
 ) -> DataFrame:
     """Learn factors from yes-or-no feedback, and predict each pair's preference from 0 to 1."""
     usable = usable_ratings(read_table(spark, data_dir, "ratings"), "liked").where("liked IN (0, 1)")
     warehouse, pairs = Warehouse(spark, output_dir), checkpoint(distinct_pairs(usable, liked=F.max))
-    scored = _stored_factors(warehouse, pairs, "liked", implicit=True).predict(pairs)
-    scored = scored.withColumn("prediction", as_preference(F.col("prediction")))
+    factors = _stored_factors(
+        warehouse, pairs, "liked", implicit=True, rank=rank, iterations=iterations, strength=strength
+    )
+    scored = factors.predict(pairs).withColumn("prediction", as_preference(F.col("prediction")))
     return store_predictions(warehouse, "factorize_implicit_feedback", scored, "liked", is_class=False)
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    rank: int = 10,
+    iterations: int = 10,
+    strength: float = 0.1,
 ) -> DataFrame:
     """Recommend the ten highest-scoring products to every user, rated before or not."""
-    factors = _stored_factors(Warehouse(spark, output_dir), _rated_pairs(spark, data_dir), "rating")
+    warehouse, pairs = Warehouse(spark, output_dir), _rated_pairs(spark, data_dir)
+    factors = _stored_factors(warehouse, pairs, "rating", rank=rank, iterations=iterations, strength=strength)
     return factors.recommend("user_id", k)
 
 
 def recommend_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    rank: int = 10,
+    iterations: int = 10,
+    strength: float = 0.1,
 ) -> DataFrame:
     """Find the ten highest-scoring users for every product."""
-    factors = _stored_factors(Warehouse(spark, output_dir), _rated_pairs(spark, data_dir), "rating")
+    warehouse, pairs = Warehouse(spark, output_dir), _rated_pairs(spark, data_dir)
+    factors = _stored_factors(warehouse, pairs, "rating", rank=rank, iterations=iterations, strength=strength)
     return factors.recommend("product_id", k)

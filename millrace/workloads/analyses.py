@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 from typing import Literal
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,12 +152,12 @@ class TopicModel(TimedWorkload):
     def generate(self, spark: SparkSession, seed: int) -> DataFrame:
         return lists.term_counts(
             spark, self.num_documents, self.num_vocab, self.document_length, seed, self.num_partitions
-        ).withColumnRenamed("doc_no", "doc_id")
+        ).selectExpr("doc_no AS doc_id", "inline(arrays_zip(terms, term_counts)) AS (row, count)")
 
-    def compute(self, data: DataFrame) -> np.ndarray:
+    def compute(self, data: DataFrame) -> DataFrame:
         return lda.fit_term_topics(
             data, self.num_vocab, self.optimizer, self.num_topics, self.num_iterations, self.random_seed
-        )
+        ).term_weights
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from millrace.plans import clustering
 from millrace.plans.examples import finite_points
 from millrace.session import small_table
 from millrace.sources.tables import SCHEMAS
-from tests.support import finite_examples, read_report, table_rows, write_tables
+from tests.support import assert_rows, finite_examples, read_report, rows_of, table_rows, write_tables
 
 TOPIC_JOBS = {"em": clustering.topic_model_em, "online": clustering.topic_model_online}
 
@@ -124,14 +124,43 @@ def test_a_single_word_gets_a_vector(spark, tmp_path):
     assert (row.word, row.occurrences) == ("a", 5) and 0 < np.linalg.norm(row.embedding) < np.inf
 
 
-def test_vocabulary_beyond_the_model_size_loses_no_word(spark):
-    rows = [(n, ["common", f"rare{n % 9}", "usual"]) for n in range(45)]
-    texts = small_table(spark, rows, "doc_id bigint, words array<string>")
-    weights = fit_topics(texts, "online", k=2, iterations=2, max_terms=4).word_weights.toPandas()
-    assert weights.word.nunique() == 11
-    assert weights.groupby("topic_no").weight.sum().values == pytest.approx([1, 1])
-    vectors = [tuple(row.embedding) for row in word_vectors(texts, "doc_id", size=4, max_terms=4).collect()]
-    assert (len(vectors), len(set(vectors))) == (11, 4)
+@pytest.fixture
+def eleven_words(spark):
+    rows = [(n, ["common", f"rare{n % 9}", "usual"]) for n in range(300)]
+    return small_table(spark, rows, "doc_id bigint, words array<string>")
+
+
+@pytest.mark.parametrize("optimizer", TOPIC_JOBS)
+def test_topics_in_several_shards_match_one_shard(eleven_words, optimizer):
+    whole, sharded = (fit_topics(eleven_words, optimizer, 2, 3, shard_values=values) for values in (100, 4))
+    assert len(rows_of(whole.word_weights)) == 2 * 11
+    assert_rows(sharded.word_weights, rows_of(whole.word_weights))
+    first_topic = ("doc_id", "mixture[0]")
+    assert_rows(sharded.document_mixtures.selectExpr(*first_topic), rows_of(whole.document_mixtures.selectExpr(*first_topic)))
+
+
+def test_every_document_is_in_a_mini_batch(spark):
+    texts = spark.range(3000).selectExpr("id AS doc_id", "array(string(id)) AS words")
+    weights = fit_topics(texts, "online", k=1).word_weights.toPandas().weight
+    # Each word's weight tells which batch held its document. One in no batch would add a 21st level.
+    assert 1 + (np.diff(np.sort(weights)) > 0.001 * weights.min()).sum() == 20
+
+
+def test_every_word_has_its_own_vector_however_the_model_is_sharded(eleven_words):
+    whole, sharded = (
+        np.array([row.embedding for row in word_vectors(texts, "doc_id", 4, shard_values=values).orderBy("word").collect()])
+        for texts, values in ((eleven_words, 100), (eleven_words.repartition(13), 20))
+    )
+    assert len(np.unique(whole, axis=0)) == 11
+    assert np.allclose(whole, sharded, atol=1e-5)
+
+
+def test_settings_reach_the_models(spark, tmp_path):
+    points = [{"point_id": n, "fold": "train", "features": [n % 3 * 5.0, n / 100]} for n in range(30)]
+    data_dir = write_tables(tmp_path, points=points, corpus_lines=[(1, 1, "a b a b c")])
+    assert clustering.kmeans_clusters(spark, data_dir, k=3, n_features=2).toPandas().cluster_no.nunique() == 3
+    vectors = clustering.word_vectors(spark, data_dir, size=7, min_count=2).collect()
+    assert {(row.word, len(row.embedding)) for row in vectors} == {("a", 7), ("b", 7)}
 
 
 def test_graph_clusters_follow_communities(spark, sample_dir):

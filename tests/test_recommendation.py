@@ -1,9 +1,12 @@
+import pickle
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from millrace.learning.factorization import factorize, rating_blocks
 from millrace.plans import recommendation
-from tests.support import assert_rows, table_rows, write_tables
+from tests.support import assert_rows, rows_of, table_rows, write_tables
 
 BIG = 2**40
 
@@ -69,3 +72,40 @@ def test_recommendations_are_the_exact_top_ten(spark, sample_dir, tmp_path, job)
 
     held_out = pd.DataFrame(table_rows(sample_dir, "ratings")).query("fold == 'test'")
     assert held_out.merge(best).rating.mean() > held_out.rating.mean()
+
+
+@pytest.fixture
+def bestseller(spark):
+    """Every user rates product 0, and two others."""
+    pairs = spark.range(600).selectExpr("id AS user_id", "explode(array(0, 1 + id % 7, 8 + id % 11)) AS product_id")
+    return pairs.selectExpr("*", "double(pmod(user_id * 3 + product_id, 5)) AS rating")
+
+
+def test_no_task_receives_all_ratings_of_a_product(spark, bestseller):
+    products = spark.range(19).selectExpr("id AS product_id", "id AS row")
+    rows = rating_blocks(bestseller, "rating", products, 6).selectExpr("spark_partition_id()", "parcel").collect()
+    by_task = {task: np.sum(pickle.loads(parcel)["products"] == 0) for task, parcel in rows}
+    assert sum(by_task.values()) == 600 and max(by_task.values()) < 150
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_user_factors_solve_their_equations_in_any_blocks_and_shards(bestseller, implicit):
+    whole, divided = (
+        factorize(bestseller, "rating", implicit, rank=3, iterations=2, **sizes)
+        for sizes in ({}, {"block_values": 3000, "shard_values": 50})
+    )
+    assert_rows(divided.predict(bestseller), rows_of(whole.predict(bestseller)))
+
+    products = np.array([factors for _, factors in sorted(whole.products.collect())])
+    ratings, rated = np.zeros(19), np.zeros(19)
+    for _, product, rating in bestseller.where("user_id = 1").collect():
+        ratings[product], rated[product] = rating, rating > 0 or not implicit
+    weights, targets = (1 + ratings, rated) if implicit else (rated, ratings)
+    matrix = (products.T * weights) @ products + 0.1 * rated.sum() * np.eye(3)
+    expected = np.linalg.solve(matrix, products.T @ (weights * targets))
+    assert whole.users.where("user_id = 1").first().factors == pytest.approx(expected)
+
+
+def test_rank_is_a_setting_of_the_job(spark, odd_dir, tmp_path):
+    recommendation.factorize_ratings(spark, odd_dir, str(tmp_path), rank=3, iterations=2)
+    assert np.stack(stored_factors(tmp_path, "user_id")).shape == (3, 3)
