@@ -1,6 +1,7 @@
 """The layout of a log folder, and the run, host and job that each file stands for."""
 
 import re
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from millrace.functions.parsing import matches
 from millrace.operators.joins import measured_lookup_join
 from millrace.operators.ordering import LineOrder
+from millrace.operators.projection import computed_once
+from millrace.storage.warehouse import Warehouse
 
 # In '<run_id>/hosts', one line names the master and all from another line onward name workers.
 MASTER_LINE = 2
@@ -40,6 +43,17 @@ def monitor_keys() -> list[Column]:
     return [run_id(), _host(), _job()]
 
 
+def _is_run_file(name: str) -> Column:
+    path, parts = F.col("file_path"), name.split("*")
+    # The plain test reaches the scan, and spares most rows the pattern.
+    return path.contains(f"/{parts[0]}") & matches(path, "[^/]+/" + "[^/]+".join(map(re.escape, parts)))
+
+
+def _is_monitor_log(tool: str) -> Column:
+    path = F.col("file_path")
+    return path.contains(f"/{tool}-query-") & matches(path, rf"[^/]+/[^/]+/{re.escape(tool)}-query-[^/]+\.log")
+
+
 class ClusterLogs:
     """The logs of any number of runs, with paths relative to the folder that holds the runs."""
 
@@ -50,18 +64,23 @@ class ClusterLogs:
     def order(self) -> LineOrder:
         return LineOrder.of(self.lines)
 
+    def _of_kind(self, kind: str, test: Column) -> DataFrame:
+        return self.lines.where(F.col("kind") == kind if "kind" in self.lines.columns else test).drop("kind")
+
     def run_files(self, name: str) -> DataFrame:
         """The lines of the files ``<run_id>/<name>``. A ``*`` in the name stands for any text."""
-        path, parts = F.col("file_path"), name.split("*")
-        pattern = "[^/]+/" + "[^/]+".join(map(re.escape, parts))
-        # The plain test reaches the scan, and spares most rows the pattern.
-        return self.lines.where(path.contains(f"/{parts[0]}") & matches(path, pattern))
+        return self._of_kind(name, _is_run_file(name))
 
     def monitor(self, tool: str) -> DataFrame:
         """The lines of one tool's logs, for all runs, hosts and jobs."""
-        path = F.col("file_path")
-        pattern = rf"[^/]+/[^/]+/{re.escape(tool)}-query-[^/]+\.log"
-        return self.lines.where(path.contains(f"/{tool}-query-") & matches(path, pattern))
+        return self._of_kind(tool, _is_monitor_log(tool))
+
+    def sorted_out(self, run_files: Sequence[str], tools: Sequence[str]) -> "ClusterLogs":
+        """Just these logs, copied in one scan to a folder per kind, so that each parser reads only its own."""
+        tests = {name: _is_run_file(name) for name in run_files} | {tool: _is_monitor_log(tool) for tool in tools}
+        kind = F.coalesce(*(F.when(test, name) for name, test in tests.items()))
+        wanted = computed_once(self.lines, kind=kind).dropna(subset="kind")
+        return ClusterLogs(Warehouse(self.lines.sparkSession).replace("logs", wanted, ["kind"]))
 
 
 def host_roles(logs: ClusterLogs) -> DataFrame:

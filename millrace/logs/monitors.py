@@ -115,21 +115,23 @@ def jvm_metrics(logs: ClusterLogs) -> DataFrame:
     return numbered.select(*monitor_keys(), (F.col("sample") - 1).alias("tick"), *columns)
 
 
-def network_metrics(logs: ClusterLogs) -> DataFrame:
+def _last_pids(logs: ClusterLogs, jvm: DataFrame | None) -> DataFrame:
+    pids = [f"{name}_pid" for name in _PROCESSES]
+    if jvm is None:
+        return _process_readings(logs).groupBy("file_path").agg(*map(_last_reading, pids)).select(*monitor_keys(), *pids)
+    return jvm.groupBy(*MONITOR_KEYS).agg(*(F.max_by(pid, F.when(F.isnotnull(pid), F.col("tick"))).alias(pid) for pid in pids))
+
+
+def network_metrics(logs: ClusterLogs, jvm: DataFrame | None = None) -> DataFrame:
     """The traffic of the executor and the data node, in each sample that a blank line closes.
 
     The processes are known by their last pids in the process log of the same run, host and job; a
     log for which either is unknown has no rows. A pid matches only as a whole, between two slashes.
+    Given the stored ``jvm`` series, the process logs are not parsed again.
     """
-    pids = (
-        _process_readings(logs)
-        .groupBy("file_path")
-        .agg(*(_last_reading(f"{name}_pid") for name in _PROCESSES))
-        .dropna()
-        .select(
-            F.format_string("%s/%s/net-query-%s.log", *monitor_keys()).alias("file_path"),
-            *(F.format_string("/%d/", f"{name}_pid").alias(f"{name}_mark") for name in _PROCESSES),
-        )
+    pids = _last_pids(logs, jvm).dropna().select(
+        F.format_string("%s/%s/net-query-%s.log", *MONITOR_KEYS).alias("file_path"),
+        *(F.format_string("/%d/", f"{name}_pid").alias(f"{name}_mark") for name in _PROCESSES),
     )
     line = F.col("line")
     sent, received = (F.try_element_at("tokens", F.lit(position)) for position in (-2, -1))

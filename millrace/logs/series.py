@@ -3,61 +3,46 @@
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from millrace.logs.files import MONITOR_KEYS, ClusterLogs
+from millrace.logs.files import MONITOR_KEYS
 from millrace.operators.partitioning import full_width
 from millrace.storage.scratch import checkpoint
 from millrace.storage.warehouse import Warehouse
 
-# The series of more logs than this get a folder each only if the logs are long on average.
-MAX_SHORT_LOGS = 500
-LONG_LOG_LINES = 100_000
-
 _ROWS_PER_FILE = 100_000
 # Escaping can triple a name, and most file systems allow 255 bytes.
 _MAX_LABEL_BYTES = 80
 
 
-def suits_folders(logs: ClusterLogs) -> bool:
-    """Whether a folder per series would avoid making a great many tiny files."""
-    n_logs, n_lines = logs.lines.agg(F.count_if(F.col("line_no") == 1), F.count("*")).first()
-    return n_logs <= MAX_SHORT_LOGS or n_lines >= n_logs * LONG_LOG_LINES
-
-
-def _keys_and_position(series: DataFrame) -> tuple[list[str], str]:
-    keys = [key for key in MONITOR_KEYS if key in series.columns]
-    return keys, "tick" if "tick" in series.columns else "line_no"
+def series_order(series: DataFrame) -> list[str]:
+    """The columns that name a series, and then the one that orders its rows."""
+    keys = (key for key in MONITOR_KEYS if key in series.columns)
+    return [*keys, "tick" if "tick" in series.columns else "line_no"]
 
 
 def _folder_label(name: str) -> Column:
-    """The name itself, or for a garbled one that is too long for a folder, its digest."""
+    """The name itself, or its digest where no file system would take it as a folder's name."""
     return F.when(F.octet_length(name) <= _MAX_LABEL_BYTES, F.col(name)).otherwise(F.sha1(name))
 
 
 def folder_writer(series: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its target with one partition folder per series.
+    """A writer that replaces its target with one folder per series, such as ``host_label=w1``.
 
-    A series is one ordered file unless it is very long; then several tasks each write a stretch.
+    The files keep the run, host and job as columns, so they read back exactly. A series is one
+    ordered file unless it is very long; then several tasks each write a stretch.
     """
-    keys, position = _keys_and_position(series)
-    stretch = F.expr(f"{position} div {_ROWS_PER_FILE}")
+    *keys, position = series_order(series)
+    labels = {f"{key}_label": _folder_label(key) for key in keys}
     return (
-        series.withColumns({key: _folder_label(key) for key in keys})
-        .repartition(full_width(series.sparkSession), *keys, stretch)
-        .sortWithinPartitions(*keys, position)
+        series.repartition(full_width(series.sparkSession), *keys, F.expr(f"{position} div {_ROWS_PER_FILE}"))
+        .withColumns(labels)
+        .sortWithinPartitions(*labels, position)
         .write.mode("overwrite")
-        .partitionBy(*keys)
+        .partitionBy(*labels)
     )
 
 
-def store_series(warehouse: Warehouse, name: str, series: DataFrame, folders: bool) -> DataFrame:
-    """Replace a table of series, and return its rows without computing them again.
-
-    With ``folders`` each series has a folder of its own. Without, series follow one another in
-    shared files, where Parquet's statistics find them. Spark reads both as the same table.
-    """
-    if not folders:
-        keys, position = _keys_and_position(series)
-        return warehouse.replace(name, series.sortWithinPartitions(*keys, position))
+def store_series(warehouse: Warehouse, name: str, series: DataFrame) -> DataFrame:
+    """Replace a table with one folder per series, and return its rows without listing those again."""
     series = checkpoint(series)
     folder_writer(series).parquet(warehouse.path(name))
     return series

@@ -7,6 +7,7 @@ from millrace.functions.parsing import ISO_DATE
 from millrace.logs.files import ClusterLogs, run_id
 from millrace.operators.joins import measured_lookup_join
 from millrace.operators.partitioning import full_width
+from millrace.storage.scratch import checkpoint
 
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _ATTEMPT = r"[0-9]{1,9}(?:\.[0-9]+)?"
@@ -50,7 +51,7 @@ def _finished_tasks(logs: ClusterLogs) -> DataFrame:
 
 def task_intervals(logs: ClusterLogs) -> DataFrame:
     """Each finished task's start and finish, in whole seconds from the run's earliest start."""
-    tasks = _finished_tasks(logs).withColumn("start", F.col("finish") - F.col("seconds"))
+    tasks = checkpoint(_finished_tasks(logs).withColumn("start", F.col("finish") - F.col("seconds")))
     origins = tasks.groupBy("run_id").agg(F.min("start").alias("origin"))
     return measured_lookup_join(tasks, origins, ["run_id"]).selectExpr(
         "run_id",

@@ -1,25 +1,18 @@
-"""Jobs that turn the raw logs of benchmark runs into series, timelines and summaries.
+"""Jobs that turn the raw logs of benchmark runs into series, timelines and summaries."""
 
-``folders`` says whether each series is written to a folder of its own. By default it is, unless that
-would make a great many tiny files.
-"""
-
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.logs import files, monitors, tasks, timings
 from millrace.logs.files import ClusterLogs
-from millrace.logs.series import folder_writer, store_series, suits_folders
+from millrace.logs.series import folder_writer, series_order, store_series
 from millrace.session import concurrently
 from millrace.sources.lines import read_lines
 from millrace.sources.tables import read_table
 from millrace.storage.scratch import checkpoint
 from millrace.storage.warehouse import Warehouse
 
-SeriesBuilder = Callable[[ClusterLogs], DataFrame]
-
 
 def _logs(spark: SparkSession, data_dir: str) -> ClusterLogs:
     return ClusterLogs(read_table(spark, data_dir, "cluster_logs"))
@@ -29,74 +22,65 @@ def _concurrency(logs: ClusterLogs) -> DataFrame:
     return tasks.task_concurrency(tasks.task_intervals(logs))
 
 
-def _series_job(
-    warehouse: Warehouse, data_dir: str, name: str, build: SeriesBuilder, folders: bool | None
-) -> DataFrame:
-    logs = _logs(warehouse.spark, data_dir)
-    return store_series(warehouse, name, build(logs), suits_folders(logs) if folders is None else folders)
-
-
 def tag_cluster_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every monitor line with its run, host, tool, job and the host's role."""
     return files.tag_monitor_lines(_logs(spark, data_dir))
 
 
-def task_intervals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: bool | None = None
-) -> DataFrame:
+def task_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the start and finish of every finished task, and write them per run and host."""
-    warehouse = Warehouse(spark, output_dir)
-    return _series_job(warehouse, data_dir, "task_intervals", tasks.task_intervals, folders)
+    intervals = tasks.task_intervals(_logs(spark, data_dir))
+    return store_series(Warehouse(spark, output_dir), "task_intervals", intervals)
 
 
-def task_concurrency(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: bool | None = None
-) -> DataFrame:
+def task_concurrency(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the tasks running on each host in every second, and write them per run and host."""
-    return _series_job(Warehouse(spark, output_dir), data_dir, "task_concurrency", _concurrency, folders)
+    return store_series(Warehouse(spark, output_dir), "task_concurrency", _concurrency(_logs(spark, data_dir)))
 
 
 def disk_utilization(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    folders: bool | None = None,
     devices: Sequence[str] = monitors.DATA_DISKS,
 ) -> DataFrame:
     """Write the mean utilization of the data disks as a series per run, host and job."""
-    build = partial(monitors.disk_utilization, devices=devices)
-    return _series_job(Warehouse(spark, output_dir), data_dir, "disk_utilization", build, folders)
+    series = monitors.disk_utilization(_logs(spark, data_dir), devices)
+    return store_series(Warehouse(spark, output_dir), "disk_utilization", series)
 
 
-def jvm_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: bool | None = None
-) -> DataFrame:
+def jvm_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the executor's and data node's heap, processor and collection use per run, host and job."""
-    return _series_job(Warehouse(spark, output_dir), data_dir, "jvm_metrics", monitors.jvm_metrics, folders)
+    series = monitors.jvm_metrics(_logs(spark, data_dir))
+    return store_series(Warehouse(spark, output_dir), "jvm_metrics", series)
 
 
-def network_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: bool | None = None
-) -> DataFrame:
+def network_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the traffic of the executor and the data node as a series per run, host and job."""
-    warehouse = Warehouse(spark, output_dir)
-    return _series_job(warehouse, data_dir, "network_metrics", monitors.network_metrics, folders)
+    series = monitors.network_metrics(_logs(spark, data_dir))
+    return store_series(Warehouse(spark, output_dir), "network_metrics", series)
 
 
 def store_timelines(warehouse: Warehouse, logs: ClusterLogs) -> DataFrame:
-    """Replace the four series tables, and the timelines as one text file per run, worker and job."""
-    builders = {
-        "disk_utilization": monitors.disk_utilization,
-        "jvm_metrics": monitors.jvm_metrics,
-        "network_metrics": monitors.network_metrics,
-        "task_concurrency": _concurrency,
-    }
-
-    def store(name: str) -> DataFrame:
-        return store_series(warehouse, name, builders[name](logs), folders=False)
-
-    stored = concurrently(warehouse.spark, (partial(store, name) for name in builders))
-    timelines = checkpoint(monitors.resource_timeline(files.host_roles(logs), *stored))
+    """Replace the four series as sorted tables, and the timelines as one text file per run, worker and job."""
+    logs = logs.sorted_out(run_files=("hosts", "spark.log"), tools=("disk", "jvmtop", "net"))
+
+    def store(name: str, series: DataFrame) -> DataFrame:
+        return warehouse.replace(f"timeline_{name}", series.sortWithinPartitions(*series_order(series)))
+
+    def processes_and_network() -> tuple[DataFrame, DataFrame]:
+        jvm = store("jvm", monitors.jvm_metrics(logs))
+        return jvm, store("network", monitors.network_metrics(logs, jvm))
+
+    (jvm, network), concurrency, disk = concurrently(
+        warehouse.spark,
+        [
+            processes_and_network,
+            lambda: store("tasks", _concurrency(logs)),
+            lambda: store("disk", monitors.disk_utilization(logs)),
+        ],
+    )
+    timelines = checkpoint(monitors.resource_timeline(files.host_roles(logs), disk, jvm, network, concurrency))
     folder_writer(timelines).csv(warehouse.path("timelines"), header=True)
     return timelines
 

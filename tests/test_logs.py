@@ -1,10 +1,12 @@
 import pytest
 
-from millrace.logs import series
+from millrace.logs.files import ClusterLogs
 from millrace.operators import ordering
 from millrace.plans import logs, logs_sql
 from millrace.session import small_table
+from millrace.sources.tables import read_table
 from millrace.stats.summaries import distribution
+from millrace.storage.warehouse import Warehouse
 from tests.odd_rows import LOGS, finished
 from tests.support import assert_matches_sql, assert_rows, lines_of, result_of, write_tables, write_text_files
 
@@ -35,23 +37,35 @@ def test_timeline_is_the_same_when_files_are_cut_into_chunks(spark, sample_dir,
 
 def test_timelines_from_files_replace_earlier_output(spark, odd_dir, tmp_path):
     output = tmp_path / "out"
-    write_text_files(output, {"timelines/run_id=old/host=w/job=1/part-0.csv": ["from an earlier run"]})
+    write_text_files(output, {"timelines/run_id_label=old/host_label=w/job_label=1/part-0.csv": ["from an earlier run"]})
     timeline = logs.timeline_from_log_files(spark, write_text_files(tmp_path / "in", LOGS), str(output))
     assert_matches_sql(timeline, logs_sql.RESOURCE_TIMELINE, odd_dir)
 
     (written,) = output.glob("timelines/*/*/*/*.csv")
-    assert written.parent == output / "timelines/run_id=r1/host=w1/job=3a"
-    assert written.read_text().splitlines()[1] == "0,50.0,1.5,85.5,1.0,,,,1.5,2.0,1.0,1.0,2"
-    assert spark.read.parquet(str(output / "network_metrics")).count() == 6
+    assert written.parent == output / "timelines/run_id_label=r1/host_label=w1/job_label=3a"
+    assert written.read_text().splitlines()[1] == "r1,w1,3a,0,50.0,1.5,85.5,1.0,,,,1.5,2.0,1.0,1.0,2"
+    assert spark.read.parquet(str(output / "timeline_network")).count() == 6
 
 
-@pytest.mark.parametrize(("max_logs", "n_folders"), [(100, 3), (2, 0)])
-def test_many_short_series_share_files(spark, odd_dir, tmp_path, monkeypatch, max_logs, n_folders):
-    monkeypatch.setattr(series, "MAX_SHORT_LOGS", max_logs)
-    result = logs.disk_utilization(spark, odd_dir, str(tmp_path))
-    assert len(list(tmp_path.glob("disk_utilization/run_id=*/host=*/job=*"))) == n_folders
+def test_timeline_reads_each_line_once(spark, odd_dir):
+    lines, n_read = read_table(spark, odd_dir, "cluster_logs"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    logs.store_timelines(Warehouse(spark), ClusterLogs(lines.mapInArrow(counted, lines.schema))).collect()
+    assert n_read.value == lines.count()
+
+
+def test_every_series_has_a_folder_and_keeps_its_names(spark, tmp_path):
+    hosts = ["h" * 200, *(f"w{n}" for n in range(510))]
+    files = {f"0017/{host}/disk-query-1.log": ["Device:", "xvdb 5"] for host in hosts}
+    result = logs.disk_utilization(spark, write_tables(tmp_path / "in", cluster_logs=lines_of(files)), str(tmp_path))
+    assert len(list(tmp_path.glob("disk_utilization/run_id_label=*/host_label=*/job_label=*"))) == len(hosts)
     stored = spark.read.parquet(str(tmp_path / "disk_utilization")).select(result.columns)
-    assert_matches_sql(stored, logs_sql.DISK_UTILIZATION, odd_dir)
+    assert_rows(stored, [("0017", host, "1", 0, 5.0) for host in hosts])
 
 
 def test_concurrency_covers_long_idle_stretches(spark, tmp_path):
