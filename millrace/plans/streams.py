@@ -1,10 +1,11 @@
 """Streaming jobs. Each works off the input that has arrived and returns its result table.
 
 Run one again with the same ``output_dir`` and it resumes from its checkpoint, reading only the
-files that are new.
+files that are new. Windows are ``length`` seconds long and start every ``slide`` seconds.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from millrace.streaming.operators import SlidingWindows
 from millrace.streaming.sinks import CountLedger, UpsertTable, run_batches
 from millrace.streaming.sources import pair_stream, table_stream, text_file_stream
 
-INPUT_STREAMS = (1, 2, 3, 4)
 _WINDOW_KEYS = ("window_start", "window_end", "rec_key")
 
 
@@ -29,53 +29,75 @@ def stream_running_sum(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    stream_numbers: tuple[int, ...] = INPUT_STREAMS,
+    more_data_dirs: Sequence[str] = (),
 ) -> DataFrame:
     """Merge the input streams and keep a sum per key that never expires.
 
-    A checkpoint fixes the number of sources, so they are declared, not discovered; one more source
-    carries the records of any other ``stream_no``.
+    Streams that arrive in one table are read together, whatever their ``stream_no``, so each file is
+    read once. Those that arrive elsewhere are named in ``more_data_dirs``.
     """
-    stream_no = F.col("stream_no")
-    feeds = [stream_no == number for number in stream_numbers] + [~stream_no.isin(*stream_numbers)]
-    merged = union_all(_records(spark, data_dir).where(feed) for feed in feeds)
+    merged = union_all(_records(spark, folder) for folder in (data_dir, *more_data_dirs))
     folder = Warehouse(spark, output_dir).path("running_sum")
     return UpsertTable(operators.running_sum_by_key(merged), folder, ["rec_key"]).catch_up()
 
 
+def _window_values(spark: SparkSession, data_dir: str, folder: str, windows: SlidingWindows) -> DataFrame:
+    """The stream keeps a table of panes up to date. Windows are put together from it when they are read."""
+    panes = UpsertTable(operators.gather_panes(_records(spark, data_dir), windows), folder, operators.PANE_KEYS)
+    return operators.window_values(panes.catch_up(), windows)
+
+
 def stream_window_concat(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness: str | None = None,
+    length: float = 10,
+    slide: float = 2,
 ) -> DataFrame:
-    """Join each key's values end to end, over ten-second windows of arrival time."""
-    windows = SlidingWindows(lateness=lateness)
-    joined = operators.window_concat_by_key(_records(spark, data_dir), windows)
+    """Join each key's values end to end, over sliding windows of arrival time."""
+    windows = SlidingWindows("arrived_at", length, slide, lateness)
     folder = Warehouse(spark, output_dir).path("window_concat")
-    return UpsertTable(joined, folder, _WINDOW_KEYS).catch_up()
+    return operators.joined_values(_window_values(spark, data_dir, folder, windows))
 
 
 def stream_window_group(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness: str | None = None,
+    length: float = 10,
+    slide: float = 2,
 ) -> DataFrame:
-    """Gather each key's values, over ten-second windows of arrival time."""
-    windows = SlidingWindows(lateness=lateness)
-    grouped = operators.window_group_by_key(_records(spark, data_dir), windows)
-    folder = Warehouse(spark, output_dir).path("window_group")
-    return UpsertTable(grouped, folder, _WINDOW_KEYS).catch_up()
+    """Gather each key's values, over sliding windows of arrival time."""
+    windows = SlidingWindows("arrived_at", length, slide, lateness)
+    return _window_values(spark, data_dir, Warehouse(spark, output_dir).path("window_group"), windows)
 
 
 def stream_window_sum(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness: str | None = None,
+    length: float = 10,
+    slide: float = 2,
 ) -> DataFrame:
-    """Sum each key's integer values, over ten-second windows of arrival time."""
-    sums = operators.window_sum_by_key(_records(spark, data_dir), SlidingWindows(lateness=lateness))
+    """Sum each key's integer values, over sliding windows of arrival time."""
+    windows = SlidingWindows("arrived_at", length, slide, lateness)
+    sums = operators.window_sum_by_key(_records(spark, data_dir), windows)
     return UpsertTable(sums, Warehouse(spark, output_dir).path("window_sum"), _WINDOW_KEYS).catch_up()
 
 
 def stream_window_sum_event_time(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness: str | None = None,
+    length: float = 10,
+    slide: float = 2,
 ) -> DataFrame:
     """Keep sliding sums per key by the sender's time; late records correct earlier windows."""
-    windows = SlidingWindows("event_time", lateness=lateness)
+    windows = SlidingWindows("event_time", length, slide, lateness)
     sums = operators.window_sum_by_key(_records(spark, data_dir), windows)
     folder = Warehouse(spark, output_dir).path("window_sum_event_time")
     return UpsertTable(sums, folder, _WINDOW_KEYS).catch_up()

@@ -1,5 +1,6 @@
-"""Running and sliding-window aggregations. Each takes a streaming or a batch DataFrame."""
+"""Running and sliding-window aggregations. They take streaming and batch DataFrames alike."""
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,13 @@ from pyspark.sql import functions as F
 
 from millrace.functions.parsing import to_int, to_long, words
 from millrace.operators.projection import computed_once
+from millrace.options import require_positive
+
+PANE_KEYS = ("pane_start", "rec_key", "salt")
+PANE_SALTS = 64
 
-_WINDOWS_PER_BLOCK = 10
 _MICROS = 1_000_000
+_WINDOW_BOUNDS = ("window.start AS window_start", "window.end AS window_end")
 
 
 @dataclass(frozen=True)
@@ -25,19 +30,24 @@ class SlidingWindows:
     slide: float = 2
     lateness: str | None = None
 
-    def aggregate_by_key(self, records: DataFrame, **aggregates: Column) -> DataFrame:
+    def __post_init__(self) -> None:
+        require_positive(length=self.length, slide=self.slide)
+
+    def panes(self) -> "SlidingWindows":
+        """The longest windows without overlap that these are all made of."""
+        seconds = math.gcd(round(self.length * _MICROS), round(self.slide * _MICROS)) / _MICROS
+        return replace(self, length=seconds, slide=seconds)
+
+    def around(self, time: str) -> Column:
+        return F.window(time, f"{self.length:f} seconds", f"{self.slide:f} seconds")
+
+    def aggregate_by_key(self, records: DataFrame, *more_keys: str, **aggregates: Column) -> DataFrame:
         if self.lateness:
             records = records.withWatermark(self.time, self.lateness)
-        window = F.window(self.time, f"{self.length:f} seconds", f"{self.slide:f} seconds")
         return (
-            records.groupBy(window, "rec_key")
+            records.groupBy(self.around(self.time), "rec_key", *more_keys)
             .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-            .select(
-                F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"),
-                "rec_key",
-                *aggregates,
-            )
+            .selectExpr(*_WINDOW_BOUNDS, "rec_key", *more_keys, *aggregates)
         )
 
 
@@ -60,43 +70,32 @@ def window_sum_by_key(records: DataFrame, windows: SlidingWindows) -> DataFrame:
     return windows.aggregate_by_key(values, n_values=F.count("*"), total=F.sum("value"))
 
 
-def window_group_by_key(records: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """The non-null values of each key in each window, ordered by time and then ``record_id``.
+def gather_panes(records: DataFrame, windows: SlidingWindows, salts: int = PANE_SALTS) -> DataFrame:
+    """The non-null values of each key in each pane, in up to ``salts`` rows.
 
-    Grouping by window would shuffle and store each value once for every window that holds it.
-    The state holds blocks of consecutive windows instead, and the windows are cut from their block.
+    Each value is in the stream's state once, not once per window, and a hot key's values are
+    spread over many tasks. A new record rewrites only its own row.
     """
-    stride = _WINDOWS_PER_BLOCK * windows.slide
+    salted = records.dropna(subset="rec_value").withColumn("salt", F.pmod(F.hash("record_id"), F.lit(salts)))
     entry = F.struct(F.unix_micros(windows.time).alias("micros"), "record_id", "rec_value")
-    blocks = replace(windows, length=stride - windows.slide + windows.length, slide=stride).aggregate_by_key(
-        records.dropna(subset="rec_value"), entries=F.sort_array(F.collect_list(entry))
-    )
-    length, slide = (round(seconds * _MICROS) for seconds in (windows.length, windows.slide))
+    panes = windows.panes().aggregate_by_key(salted, "salt", entries=F.collect_list(entry))
+    return panes.withColumnRenamed("window_start", "pane_start").drop("window_end")
 
-    def window_at(start: Column) -> Column:
-        inside = F.filter("entries", lambda held: (held.micros >= start) & (held.micros < start + length))
-        return F.struct(start.alias("start"), inside["rec_value"].alias("rec_values"))
 
-    first = F.unix_micros("window_start")
-    starts = F.sequence(first, first + (_WINDOWS_PER_BLOCK - 1) * slide, F.lit(slide))
+def window_values(panes: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """From a batch of panes, the values of each key in each window, ordered by time and then ``record_id``."""
+    values = F.sort_array(F.flatten(F.collect_list("entries")))["rec_value"]
     return (
-        blocks.select("rec_key", F.inline(F.transform(starts, window_at)))
-        .where(F.size("rec_values") > 0)
-        .selectExpr(
-            "timestamp_micros(start) AS window_start",
-            f"timestamp_micros(start + {length}) AS window_end",
-            "rec_key",
-            "bigint(size(rec_values)) AS n_values",
-            "rec_values",
-        )
+        panes.select(windows.around("pane_start"), "rec_key", "entries")
+        .selectExpr(*_WINDOW_BOUNDS, "rec_key", "entries")
+        .groupBy("window_start", "window_end", "rec_key")
+        .agg(F.sum(F.size("entries")).alias("n_values"), values.alias("rec_values"))
     )
 
 
-def window_concat_by_key(records: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """The values of ``window_group_by_key``, joined end to end."""
-    return window_group_by_key(records, windows).select(
-        "window_start", "window_end", "rec_key", F.array_join("rec_values", "").alias("joined_values")
-    )
+def joined_values(windows: DataFrame) -> DataFrame:
+    """The lists of ``window_values``, each joined end to end."""
+    return windows.select("window_start", "window_end", "rec_key", F.array_join("rec_values", "").alias("joined_values"))
 
 
 def running_word_count(lines: DataFrame) -> DataFrame:

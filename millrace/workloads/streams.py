@@ -90,12 +90,13 @@ class WindowGroup(PairStreamWorkload):
         return operators.SlidingWindows("arrived_at", self.window_seconds, self.batch_seconds, "0 seconds")
 
     def aggregate(self, records: DataFrame) -> DataFrame:
-        return operators.window_group_by_key(records, self.windows)
+        entries = F.sort_array(F.collect_list(F.struct("record_id", "rec_value")))
+        return self.windows.aggregate_by_key(records, rec_values=entries["rec_value"])
 
 
 class WindowConcat(WindowGroup):
     def aggregate(self, records: DataFrame) -> DataFrame:
-        return operators.window_concat_by_key(records, self.windows)
+        return operators.joined_values(super().aggregate(records))
 
 
 @dataclass(frozen=True)

@@ -62,16 +62,32 @@ def test_lateness_closes_old_windows(spark, tmp_path):
 
 def test_operators_take_batch_frames(spark, odd_dir):
     records = read_table(spark, odd_dir, "kv_records")
-    grouped = operators.window_group_by_key(records, operators.SlidingWindows())
+    windows = operators.SlidingWindows()
+    grouped = operators.window_values(operators.gather_panes(records, windows), windows)
     assert_matches_sql(grouped, streams_sql.WINDOW_VALUES, odd_dir)
 
 
 @pytest.mark.parametrize(("length", "slide"), [(7, 3), (0.5, 0.5)])
-def test_windows_cut_from_blocks_equal_plain_windows(spark, odd_dir, length, slide):
+def test_windows_made_of_panes_equal_plain_windows(spark, odd_dir, length, slide):
     records = read_table(spark, odd_dir, "kv_records").dropna(subset="rec_value")
-    windows = operators.SlidingWindows("event_time", length, slide)
-    plain = windows.aggregate_by_key(records, n_values=F.count("*"))
-    assert_rows(operators.window_group_by_key(records, windows).drop("rec_values"), rows_of(plain))
+    plain = operators.SlidingWindows("arrived_at", length, slide).aggregate_by_key(records, n_values=F.count("*"))
+    grouped = streams.stream_window_group(spark, odd_dir, length=length, slide=slide)
+    assert_rows(grouped.drop("rec_values"), rows_of(plain))
+
+
+def test_no_state_row_holds_more_than_a_salted_pane(spark):
+    records = spark.range(20_000).selectExpr(
+        "id AS record_id", "timestamp_millis(id) AS arrived_at", "'hot' AS rec_key", "'v' AS rec_value"
+    )
+    panes = operators.gather_panes(records, operators.SlidingWindows())
+    assert panes.selectExpr("max(size(entries)) < 100", "sum(size(entries))").first() == (True, 20_000)
+
+
+def test_separate_inputs_are_merged_with_one_source_each(spark, tmp_path, odd_dir):
+    first, second = (deliver(tmp_path / str(start), RECORDS[start::2]) for start in range(2))
+    sums = streams.stream_running_sum(spark, first, str(tmp_path), [second])
+    assert_matches_sql(sums, streams_sql.RUNNING_SUMS, odd_dir)
+    assert len(list(tmp_path.glob("running_sum/checkpoint/sources/*"))) == 2
 
 
 def test_ledger_counts_in_total_and_by_partition(spark, odd_dir, tmp_path):
