@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, UserDefinedType
 
 from millrace.operators.partitioning import full_width
 from millrace.storage.scratch import checkpoint
@@ -42,7 +42,13 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, (StringType, BinaryType)):
         return 8 + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(data_type, ArrayType):
-        return 8 + 8 * F.coalesce(F.array_size(value), F.lit(0))
+        elements = F.transform(value, lambda element: _bytes_of(element, data_type.elementType))
+        return 16 + F.coalesce(F.aggregate(elements, F.lit(0).cast("long"), lambda total, size: total + size), F.lit(0))
+    if isinstance(data_type, MapType):
+        keys, values = ArrayType(data_type.keyType), ArrayType(data_type.valueType)
+        return _bytes_of(F.map_keys(value), keys) + _bytes_of(F.map_values(value), values)
+    if isinstance(data_type, UserDefinedType):
+        return _bytes_of(F.unwrap_udt(value), data_type.sqlType())
     return F.lit(8)
 
 

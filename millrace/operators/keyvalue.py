@@ -4,10 +4,13 @@ Text pairs have the columns ``rec_key`` and ``rec_value``, integer pairs ``int_k
 ``int_value``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from millrace.functions.parsing import to_int
 from millrace.operators.joins import measured_lookup_join
@@ -15,9 +18,8 @@ from millrace.operators.ordering import with_position
 from millrace.operators.partitioning import salt
 from millrace.operators.projection import computed_once
 
-# The most values that one task gathers for a key, if the fold can be merged and if it cannot.
+# About the most values of one key that a task gathers.
 MAX_SLICE_VALUES = 50_000
-MAX_GROUP_VALUES = 20_000_000
 # 2^15 sketch registers give a standard error of 0.6%.
 _SKETCH_BITS = 15
 
@@ -38,17 +40,16 @@ def fold_by_key(
     key: str,
     value: Column,
     fold: Callable[[Column], Column],
-    merge: Callable[[Column], Column] | None = None,
-    max_group_values: int | None = None,
+    merge: Callable[[Column], Column],
+    max_group_values: int = MAX_SLICE_VALUES,
 ) -> DataFrame:
     """Gather the non-null values of each key and fold them, into ``n_values`` and ``folded``.
 
     ``fold`` gets one array with all values of a key, in no particular order. A key with more than
     ``max_group_values`` would not fit in one task: its values are dealt into slices, each slice is
-    folded, and ``merge`` gets the array of those results. Without a ``merge`` such a key fails the
-    job, since a group is never cut short.
+    folded, and ``merge`` gets the array of those results. For a fold that has no merge, there is
+    ``fold_whole_groups``.
     """
-    max_group_values = max_group_values or (MAX_SLICE_VALUES if merge else MAX_GROUP_VALUES)
     # The struct lets a null key find its own count in the join.
     keyed = computed_once(pairs, _value=value).select(F.struct(key), "_value")
     values = keyed.toDF("group", "value").dropna()
@@ -57,8 +58,6 @@ def fold_by_key(
         .agg(F.ceil(F.count("*") / max_group_values).alias("n_slices"))
         .where("n_slices > 1")
     )
-    if merge is None and not hot_keys.isEmpty():
-        raise ValueError(f"a key has over {max_group_values} values; give a merge or a higher limit")
 
     salted = values.withColumn("salt", salt("value"))
     slices = (
@@ -69,11 +68,37 @@ def fold_by_key(
         .agg(F.count("*").alias("n_values"), fold(F.collect_list("value")).alias("folded"))
     )
     results = F.collect_list("folded")
-    whole = F.get(results, 0)
-    folded = F.when(F.count("*") > 1, merge(results)).otherwise(whole) if merge else whole
+    folded = F.when(F.count("*") > 1, merge(results)).otherwise(F.get(results, 0))
     return slices.groupBy(key).agg(F.sum("n_values").alias("n_values"), folded.alias("folded"))
 
 
+def fold_whole_groups(
+    pairs: DataFrame, key: str, value: Column, fold: Callable[[Iterator[pa.Array]], object], folded_type: str
+) -> DataFrame:
+    """Like ``fold_by_key``, for a fold that must see all values of a key itself.
+
+    It gets them as a stream of Arrow arrays, so a group of any size fits. One task reads the whole
+    group, though, so prefer a merge where there is one.
+    """
+    values = computed_once(pairs, _value=value).select(key, "_value").dropna(subset="_value")
+    schema = StructType([values.schema[key], *StructType.fromDDL(f"n_values bigint, folded {folded_type}")])
+    columns = to_arrow_schema(schema)
+
+    def fold_group(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_values = 0
+
+        def counted(batch: pa.RecordBatch) -> pa.Array:
+            nonlocal n_values
+            n_values += batch.num_rows
+            return batch["_value"]
+
+        folded = fold(map(counted, batches))
+        n_unread = sum(batch.num_rows for batch in batches)
+        yield pa.record_batch([[group[0].as_py()], [n_values + n_unread], [folded]], schema=columns)
+
+    return values.groupBy(key).applyInArrow(fold_group, schema)
+
+
 def sum_of_array(values: Column) -> Column:
     """A fold to a 64-bit sum, which is also its own merge."""
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)

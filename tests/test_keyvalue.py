@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.caching import STORAGE_LEVELS, materialized
-from millrace.operators.keyvalue import fold_by_key, sum_of_array
+from millrace.operators.keyvalue import fold_by_key, fold_whole_groups, sum_of_array
 from millrace.plans import keyvalue, keyvalue_sql
 from millrace.session import small_table
 from tests.support import assert_matches_sql, assert_rows, result_of, rows_of, run_sql
@@ -54,7 +54,7 @@ def skewed_pairs(spark):
 
 
 def test_fold_sees_the_whole_group(skewed_pairs):
-    folded = fold_by_key(skewed_pairs, "k", F.col("v"), F.sort_array)
+    folded = fold_by_key(skewed_pairs, "k", F.col("v"), F.sort_array, F.flatten)
     assert_rows(folded, [(None, 100, list(range(100))), ("a", 2, [1, 2])])
 
 
@@ -65,9 +65,14 @@ def test_hot_group_is_folded_in_slices(skewed_pairs):
     assert largest.where("k IS NULL").first().folded < 25
 
 
-def test_hot_group_without_a_merge_is_refused_not_cut(skewed_pairs):
-    with pytest.raises(ValueError, match="give a merge"):
-        fold_by_key(skewed_pairs, "k", F.col("v"), F.sort_array, max_group_values=10)
+def test_fold_without_a_merge_is_streamed_every_value_of_a_hot_group(spark):
+    def total_and_longest_batch(arrays):
+        batches = [(array.sum().as_py(), len(array)) for array in arrays]
+        return [sum(total for total, _ in batches), max(size for _, size in batches)]
+
+    pairs = spark.range(120_002).selectExpr("if(id < 2, 'a', null) AS k", "id AS v")
+    folded = fold_whole_groups(pairs, "k", F.col("v"), total_and_longest_batch, "array<bigint>")
+    assert_rows(folded, [(None, 120_000, [sum(range(2, 120_002)), 10_000]), ("a", 2, [1, 2])])
 
 
 def test_store_is_deflated_text_and_is_reused(spark, odd_dir, sample_dir, tmp_path, caplog):

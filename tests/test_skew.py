@@ -45,6 +45,14 @@ def test_lookup_is_broadcast_only_while_it_is_small(rows, how):
     assert rows_of(small) == rows_of(large) == expected
 
 
+@pytest.mark.parametrize("payload", ["array(text)", "map(1, text)", "array(struct(map(text, array(1))))"])
+def test_nested_payloads_count_toward_the_broadcast_limit(rows, payload):
+    for length, is_small in ((1, True), (5000, False)):
+        texts = rows.where("id < 10").selectExpr("id AS key", f"repeat('x', {length}) AS text")
+        joined = measured_lookup_join(rows.limit(5), texts.selectExpr("key", f"{payload} AS payload"), ["key"], "left", 10_000)
+        assert ("Broadcast" in executed_plan(joined)) == is_small
+
+
 def test_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(rows):
     left, right = (rows.where("id < 300").withColumnRenamed("id", name) for name in "ab")
     joined = many_to_many_join(left, right, "key", "a", "b", slice_rows=20)
