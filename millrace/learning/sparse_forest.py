@@ -13,27 +13,23 @@ from millrace.learning.tagging import sparse_vector
 from millrace.learning.trees import TreeLearner
 from millrace.operators.joins import measured_lookup_join
 from millrace.operators.ordering import with_position
+from millrace.operators.partitioning import place_by_id
 from millrace.sources.sparse_text import SparseExamples
-from millrace.storage.scratch import checkpoint
 
 _LINE = ["file_path", "line_no"]
-# Tree learners bin every input of every row, so wider index ranges are renumbered without gaps.
-_MAX_DIRECT_WIDTH = 2048
 
 
 class ScoredExamples(NamedTuple):
-    """``classes`` holds the rows of the class distribution, and is empty for a regression."""
+    """``classes`` is the class distribution, empty for a regression. ``slots`` maps indices to model inputs."""
 
     rows: DataFrame
     classes: list[Row]
     model: Model
+    slots: DataFrame
 
 
-def _with_inputs(rows: DataFrame, width: int) -> DataFrame:
-    if width <= _MAX_DIRECT_WIDTH:
-        from_zero = F.transform("indices", lambda index: index - 1)
-        return rows.withColumn("inputs", sparse_vector(max(width, 1), from_zero, F.col("values")))
-
+def _with_inputs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the indices seen in training without gaps, so that no split is tried on an empty input."""
     cells = rows.select(*_LINE, "fold", F.inline(F.arrays_zip("indices", "values")))
     trained = with_position(labels.train_fold(cells).select("indices").distinct(), ["indices"], "slot")
     renumbered = (
@@ -43,7 +39,7 @@ def _with_inputs(rows: DataFrame, width: int) -> DataFrame:
     )
     kept = F.coalesce("cells", F.array())
     inputs = sparse_vector(max(trained.count(), 1), kept["slot"], kept["values"])
-    return rows.join(renumbered, _LINE, "left").withColumn("inputs", inputs)
+    return rows.join(renumbered, _LINE, "left").withColumn("inputs", inputs), trained.toDF("index", "slot")
 
 
 def train_and_score(
@@ -66,13 +62,11 @@ def train_and_score(
         target = (F.array_position(class_labels, target) - 1).cast("double")
         prediction = F.get(class_labels, prediction.cast("int"))
 
-    prepared = checkpoint(
-        _with_inputs(rows, examples.width).select(
-            *_LINE, "fold", "label_value", "inputs", target.alias("target")
-        )
-    )
+    with_inputs, slots = _with_inputs(rows)
+    prepared = with_inputs.select(*_LINE, "fold", "label_value", "inputs", target.alias("target"))
+    prepared = place_by_id(prepared, _LINE, labels.train_fold(rows).count())
     learner = replace(learner, n_classes=max(len(classes), 2) if classes else 0)
     model = learner.fit(labels.train_fold(prepared), "target")
     if model is None:
         return None
-    return ScoredExamples(model.transform(prepared).withColumn("prediction", prediction), classes, model)
+    return ScoredExamples(model.transform(prepared).withColumn("prediction", prediction), classes, model, slots)

@@ -1,7 +1,8 @@
 """Dividing work among tasks where Spark's own choice would leave it in too few."""
 
 import math
-from collections.abc import Iterator
+import threading
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,14 @@ from millrace.storage.scratch import checkpoint
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_MIN_PLACED_ROWS = 1000
+_MAX_PLACED_ROWS = 250_000
+_FEW_TASKS = 8
+
+# Per session, its own setting followed by the widths of the blocks that are open.
+_widths: dict[SparkSession, list[int | str | None]] = {}
+_widths_lock = threading.Lock()
+
 
 def full_width(spark: SparkSession) -> int:
     """The session's shuffle width, but at least one task per core.
@@ -26,17 +35,26 @@ def full_width(spark: SparkSession) -> int:
 
 @contextmanager
 def shuffle_width(spark: SparkSession, tasks: int | None = None) -> Iterator[int]:
-    """Set the session's shuffle width for a block: as given, else as configured, else ``full_width``."""
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS, None)
-    width = int(tasks or configured or full_width(spark))
-    spark.conf.set(_SHUFFLE_PARTITIONS, width)
+    """Set the session's shuffle width for a block: as given, else as configured, else ``full_width``.
+
+    Blocks of concurrent jobs may end in any order. The last one puts the session's own setting back.
+    """
+    with _widths_lock:
+        widths = _widths.setdefault(spark, [spark.conf.get(_SHUFFLE_PARTITIONS, None)])
+        width = int(tasks or widths[-1] or full_width(spark))
+        widths.append(width)
+        spark.conf.set(_SHUFFLE_PARTITIONS, width)
     try:
         yield width
     finally:
-        if configured is None:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
-        else:
-            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+        with _widths_lock:
+            del widths[widths.index(width, 1)]
+            if widths[-1] is None:
+                spark.conf.unset(_SHUFFLE_PARTITIONS)
+            else:
+                spark.conf.set(_SHUFFLE_PARTITIONS, widths[-1])
+            if len(widths) == 1:
+                del _widths[spark]
 
 
 def task_count(spark: SparkSession, n_items: int, min_task_items: int, max_task_items: int) -> int:
@@ -54,16 +72,21 @@ def salt(*columns: str) -> Column:
     return F.xxhash64(F.spark_partition_id(), *columns)
 
 
-def spread(scan: DataFrame, *row_id: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of only a few files among all cores, ahead of work that is heavy per row.
 
     An input that already has more splits than there are cores is left as it is. A smaller one is
     shuffled and saved, because Spark cannot repeat a lost task that sampled rows straight from a
-    shuffle. With a ``row_id``, a row's task and place do not depend on the other rows, so neither
-    do the seeded draws that a learner makes per task.
+    shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > cores:
-        return scan
-    shared = scan.repartition(cores, *row_id)
-    return checkpoint(shared.sortWithinPartitions(*row_id) if row_id else shared)
+    return scan if scan.rdd.getNumPartitions() > cores else checkpoint(scan.repartition(cores))
+
+
+def place_by_id(rows: DataFrame, row_id: Sequence[str], n_rows: int) -> DataFrame:
+    """Save the rows so that each one's task and place depend only on its id and on ``n_rows``.
+
+    The seeded draws that a learner makes per task are then the same for any files and any cluster.
+    """
+    tasks = max(math.ceil(n_rows / _MAX_PLACED_ROWS), min(_FEW_TASKS, 1 + n_rows // _MIN_PLACED_ROWS))
+    return checkpoint(rows.repartition(tasks, *row_id).sortWithinPartitions(*row_id))

@@ -1,5 +1,8 @@
 """Jobs that grow trees on the train fold, store them and their predictions, and report their quality."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from millrace.learning.sparse_forest import train_and_score
 from millrace.learning.tagging import check_against_tags, read_arities, tag_label, tagged_inputs
 from millrace.learning.trees import TreeLearner
 from millrace.operators.caching import cached
-from millrace.operators.partitioning import spread
+from millrace.operators.partitioning import place_by_id
 from millrace.plans.examples import (
     CATEGORY_ARITIES,
     LABEL_CLASSES,
@@ -24,38 +27,47 @@ from millrace.storage.warehouse import Warehouse
 
 # A model's inputs are the categories followed by the features.
 _INPUTS = "cast(categories AS array<double>) || features"
-_INPUT_ARITIES = CATEGORY_ARITIES + (0,) * N_FEATURES
+
+
+def _arities(n_features: int) -> tuple[int, ...]:
+    return CATEGORY_ARITIES + (0,) * n_features
 
 
 def tag_categorical_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_features: int = N_FEATURES
 ) -> DataFrame:
     """Store the examples with each input tagged nominal or numeric, and count misfit values.
 
     A vector cannot hold a null, so a missing value is stored as NaN.
     """
     points = read_table(spark, data_dir, "points").where(
-        (F.size("categories") == len(CATEGORY_ARITIES)) & (F.size("features") == N_FEATURES)
+        (F.size("categories") == len(CATEGORY_ARITIES)) & (F.size("features") == n_features)
     )
     values = F.expr(f"transform({_INPUTS}, value -> coalesce(value, double('NaN')))")
-    examples = points.select("point_id", "fold", "class_label", tagged_inputs(values, _INPUT_ARITIES))
+    examples = points.select("point_id", "fold", "class_label", tagged_inputs(values, _arities(n_features)))
     examples = tag_label(examples, "class_label", LABEL_CLASSES["class_label"])
     stored = Warehouse(spark, output_dir).replace("tagged_examples", examples)
     return check_against_tags(stored, F.unwrap_udt("inputs")["values"], read_arities(stored))
 
 
 def _grow_and_score(
-    warehouse: Warehouse, data_dir: str, job: str, label: str, ensemble: str, **settings: int | str
+    warehouse: Warehouse,
+    data_dir: str,
+    job: str,
+    label: str,
+    learner_for_classes: Callable[[int], TreeLearner],
+    n_features: int,
 ) -> DataFrame:
-    learner = TreeLearner(ensemble, LABEL_CLASSES[label], **settings)
+    learner = learner_for_classes(LABEL_CLASSES[label])
     n_codes = len(CATEGORY_ARITIES)
     usable = (
-        labeled_points(warehouse.spark, data_dir, label)
+        labeled_points(warehouse.spark, data_dir, label, n_features)
         .where((F.size("categories") == n_codes) & has_valid_codes(n_codes))
         .select("point_id", "fold", label, "categories", "features")
     )
-    inputs = tagged_inputs(F.expr(_INPUTS), _INPUT_ARITIES)
-    with cached(spread(usable, "point_id").select("point_id", "fold", label, inputs)) as examples:
+    inputs = tagged_inputs(F.expr(_INPUTS), _arities(n_features))
+    placed = place_by_id(usable, ["point_id"], train_fold(usable).count())
+    with cached(placed.select("point_id", "fold", label, inputs)) as examples:
         model = learner.fit(train_fold(examples), label)
         if model:
             warehouse.keep_model(f"{job}_model", model)
@@ -65,19 +77,31 @@ def _grow_and_score(
 
 
 def decision_tree_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depth: int = 5,
+    max_bins: int = 32,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Grow one tree by Gini impurity for the five classes, and score every point."""
-    warehouse, job = Warehouse(spark, output_dir), "decision_tree_classifier"
-    return _grow_and_score(warehouse, data_dir, job, "class_label", "tree", depth=depth)
+    learner = partial(TreeLearner, "tree", depth=depth, max_bins=max_bins)
+    warehouse = Warehouse(spark, output_dir)
+    return _grow_and_score(warehouse, data_dir, "decision_tree_classifier", "class_label", learner, n_features)
 
 
 def decision_tree_regressor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depth: int = 5,
+    max_bins: int = 32,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Grow one tree by variance reduction for the response, and score every point."""
-    warehouse, job = Warehouse(spark, output_dir), "decision_tree_regressor"
-    return _grow_and_score(warehouse, data_dir, job, "response", "tree", depth=depth)
+    learner = partial(TreeLearner, "tree", depth=depth, max_bins=max_bins)
+    warehouse = Warehouse(spark, output_dir)
+    return _grow_and_score(warehouse, data_dir, "decision_tree_regressor", "response", learner, n_features)
 
 
 def forest_classifier(
@@ -86,10 +110,14 @@ def forest_classifier(
     output_dir: str | None = None,
     depth: int = 10,
     subset: str = "sqrt",
+    n_trees: int = 10,
+    max_bins: int = 32,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """Grow a random forest of ten trees for the five classes, and score every point."""
-    warehouse, job = Warehouse(spark, output_dir), "forest_classifier"
-    return _grow_and_score(warehouse, data_dir, job, "class_label", "forest", depth=depth, subset=subset)
+    """Grow a random forest for the five classes, and score every point."""
+    learner = partial(TreeLearner, "forest", depth=depth, subset=subset, n_trees=n_trees, max_bins=max_bins)
+    warehouse = Warehouse(spark, output_dir)
+    return _grow_and_score(warehouse, data_dir, "forest_classifier", "class_label", learner, n_features)
 
 
 def forest_regressor(
@@ -98,34 +126,53 @@ def forest_regressor(
     output_dir: str | None = None,
     depth: int = 10,
     subset: str = "onethird",
+    n_trees: int = 10,
+    max_bins: int = 32,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """Grow a random forest of ten trees for the response, and score every point."""
-    warehouse, job = Warehouse(spark, output_dir), "forest_regressor"
-    return _grow_and_score(warehouse, data_dir, job, "response", "forest", depth=depth, subset=subset)
+    """Grow a random forest for the response, and score every point."""
+    learner = partial(TreeLearner, "forest", depth=depth, subset=subset, n_trees=n_trees, max_bins=max_bins)
+    warehouse = Warehouse(spark, output_dir)
+    return _grow_and_score(warehouse, data_dir, "forest_regressor", "response", learner, n_features)
 
 
 def boosted_trees_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depth: int = 5,
+    n_trees: int = 10,
+    max_bins: int = 32,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """Boost ten trees on log loss for the binary label, and score every point."""
-    warehouse, job = Warehouse(spark, output_dir), "boosted_trees_classifier"
-    return _grow_and_score(warehouse, data_dir, job, "binary_label", "boosted", depth=depth)
+    """Boost trees on log loss for the binary label, and score every point."""
+    learner = partial(TreeLearner, "boosted", depth=depth, n_trees=n_trees, max_bins=max_bins)
+    warehouse = Warehouse(spark, output_dir)
+    return _grow_and_score(warehouse, data_dir, "boosted_trees_classifier", "binary_label", learner, n_features)
 
 
 def boosted_trees_regressor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depth: int = 5,
+    n_trees: int = 10,
+    max_bins: int = 32,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """Boost ten trees on squared loss for the response, and score every point."""
-    warehouse, job = Warehouse(spark, output_dir), "boosted_trees_regressor"
-    return _grow_and_score(warehouse, data_dir, job, "response", "boosted", depth=depth)
+    """Boost trees on squared loss for the response, and score every point."""
+    learner = partial(TreeLearner, "boosted", depth=depth, n_trees=n_trees, max_bins=max_bins)
+    warehouse = Warehouse(spark, output_dir)
+    return _grow_and_score(warehouse, data_dir, "boosted_trees_regressor", "response", learner, n_features)
 
 
 def _score_sparse_examples(
     warehouse: Warehouse, job: str, examples: SparseExamples, learner: TreeLearner, test_fraction: float
 ) -> DataFrame:
     result = train_and_score(examples, learner, test_fraction)
-    scored, classes, model = result or (unscored(examples.rows, "prediction"), [], None)
+    scored, classes, model, slots = result or (unscored(examples.rows, "prediction"), [], None, None)
     if model:
+        warehouse.replace(f"{job}_slots", slots)
         warehouse.keep_model(f"{job}_model", model)
     warehouse.report(
         f"{job}_input",
@@ -141,14 +188,20 @@ def _score_sparse_examples(
 
 
 def forest_from_sparse_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_fraction: float = 0.2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_fraction: float = 0.2,
+    n_trees: int = 10,
+    depth: int = 5,
+    max_bins: int = 32,
 ) -> DataFrame:
     """From the imported sparse train and test files to predictions: infer the task, grow a forest, score.
 
     Without test files, ``test_fraction`` of the train lines are held out.
     """
     examples = parse_sparse_examples(read_table(spark, data_dir, "import_lines"))
-    warehouse, learner = Warehouse(spark, output_dir), TreeLearner("forest", n_classes=0)
+    warehouse, learner = Warehouse(spark, output_dir), TreeLearner("forest", 0, depth, n_trees, max_bins)
     return _score_sparse_examples(warehouse, "forest_from_sparse_files", examples, learner, test_fraction)
 
 
@@ -161,8 +214,9 @@ def trees_from_libsvm(
     ensemble: str = "forest",
     n_trees: int = 10,
     depth: int = 5,
+    max_bins: int = 32,
 ) -> DataFrame:
     """Grow a tree, a forest or boosted trees on LibSVM files of your own, and score every line."""
-    learner = TreeLearner(ensemble, n_classes=0, depth=depth, n_trees=n_trees)
+    learner = TreeLearner(ensemble, n_classes=0, depth=depth, n_trees=n_trees, max_bins=max_bins)
     warehouse, examples = Warehouse(spark, output_dir), read_sparse_examples(spark, train_dir, test_dir)
     return _score_sparse_examples(warehouse, "trees_from_libsvm", examples, learner, test_fraction)

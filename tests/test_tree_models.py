@@ -80,6 +80,30 @@ def test_test_labels_influence_no_prediction(spark, sample_dir, tmp_path):
     assert_rows(after.drop("response"), rows_of(before.drop("response")))
 
 
+def test_forest_is_the_same_from_more_splits_than_cores(spark, sample_dir, tmp_path):
+    points = spark.read.parquet(f"{sample_dir}/points.parquet")
+    n_files = 2 * spark.sparkContext.defaultParallelism
+    points.repartition(n_files).write.parquet(str(tmp_path / "points.parquet"))
+    in_many_splits = spark.newSession()
+    in_many_splits.conf.set("spark.sql.files.minPartitionNum", n_files)
+    assert in_many_splits.read.parquet(str(tmp_path / "points.parquet")).rdd.getNumPartitions() == n_files
+
+    settings = {"depth": 4, "n_trees": 3, "max_bins": 24}
+    scattered = tree_models.forest_classifier(in_many_splits, str(tmp_path), str(tmp_path / "out"), **settings)
+    assert_rows(scattered, rows_of(tree_models.forest_classifier(spark, sample_dir, **settings)))
+    forest = RandomForestClassificationModel.load(str(tmp_path / "out/forest_classifier_model"))
+    assert (len(forest.trees), forest.getMaxBins()) == (3, 24)
+
+
+@pytest.mark.parametrize("index", [2048, 2049])
+def test_sparse_forest_finds_the_signal_at_any_index(spark, tmp_path, index):
+    lines = [f"{n % 2} 1:{n % 7} {index}:{n % 2 + 1}" for n in range(1000)]
+    data_dir = write_tables(tmp_path, import_lines=lines_of({"train/a": lines[:800], "test/a": lines[800:]}))
+    scored = tree_models.forest_from_sparse_files(spark, data_dir, str(tmp_path))
+    assert scored.where("prediction != label_value").count() == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "forest_from_sparse_files_slots")), [(1, 0), (index, 1)])
+
+
 def test_trees_from_files_that_lie_anywhere(spark, tmp_path):
     write_text_files(tmp_path, {"learn/a": ["-1 1:1", "4 2:1"] * 20, "b.txt": ["4 2:1", "4 3:1"]})
     scored = tree_models.trees_from_libsvm(
