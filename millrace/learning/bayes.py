@@ -41,7 +41,11 @@ class NaiveBayes(NamedTuple):
 
 
 def fit_naive_bayes(
-    train: DataFrame, label: str, model_type: str = "multinomial", smoothing: float = 1.0
+    train: DataFrame,
+    label: str,
+    model_type: str = "multinomial",
+    smoothing: float = 1.0,
+    max_parameters: int = MAX_PARAMETERS,
 ) -> NaiveBayes | None:
     """Train on non-negative ``features``, or for 'bernoulli' on 0 and 1. None without rows."""
     require_choice("model type", model_type, MODEL_TYPES)
@@ -52,12 +56,12 @@ def fit_naive_bayes(
         train.select(label, F.posexplode("features").alias("position", "value"))
         .groupBy(label, "position")
         .agg(F.count("*"), F.sum(value), F.count_if(~fits))
-        .take(MAX_PARAMETERS + 1)
+        .take(max_parameters + 1)
     )
     if not cells:
         return None
-    if len(cells) > MAX_PARAMETERS:
-        raise ValueError(f"classes times features must not exceed {MAX_PARAMETERS}")
+    if len(cells) > max_parameters:
+        raise ValueError(f"classes times features exceed max_parameters, which is {max_parameters}")
     width = cells[-1].position + 1
     labels, _, rows, sums, misfits = np.array(cells, float).T.reshape(5, -1, width)
     if misfits.any():

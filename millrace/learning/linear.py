@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import array_of, array_sql, weighted_sum
-from millrace.linalg.moments import triangular_factor
+from millrace.linalg.moments import MAX_SQUARE_WIDTH, triangular_factor
 from millrace.options import require_choice, require_fraction
 
 PENALTIES = ("none", "l1", "l2")
@@ -84,9 +84,9 @@ def fit_logistic_regression(
     return LinearModel(fitted.coefficients.toArray(), fitted.intercept if intercept else None)
 
 
-def fit_least_squares(train: DataFrame, label: str) -> LinearModel | None:
+def fit_least_squares(train: DataFrame, label: str, max_width: int = MAX_SQUARE_WIDTH) -> LinearModel | None:
     """Unpenalized least squares with an intercept, in one pass; the smallest weights that fit."""
-    factor = triangular_factor(train, F.expr(f"array(1D) || features || array({label})"))
+    factor = triangular_factor(train, F.expr(f"array(1D) || features || array({label})"), max_width)
     if factor is None:
         return None
     # With the constant column first, the top row holds the means and the rest is centred.

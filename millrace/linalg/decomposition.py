@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.linalg.batches import as_lists, as_matrix
-from millrace.linalg.moments import moments, triangular_factor
+from millrace.linalg.moments import MAX_SQUARE_WIDTH, moments, triangular_factor
 from millrace.options import require_positive
 
 NEGLIGIBLE_SINGULAR_VALUE = 1e-6
@@ -28,13 +28,13 @@ def _with_fixed_signs(vectors: np.ndarray) -> np.ndarray:
     return vectors * np.sign(np.take_along_axis(vectors, leading[:, None], axis=1))
 
 
-def singular_axes(rows: DataFrame, vector: str, k: int) -> Axes | None:
+def singular_axes(rows: DataFrame, vector: str, k: int, max_width: int = MAX_SQUARE_WIDTH) -> Axes | None:
     """The ``k`` largest singular values that are not negligible, with their right vectors.
 
     The left vectors are ``project(rows, vector, axes.vectors / axes.values[:, None], name)``.
     """
     require_positive(k=k)
-    factor = triangular_factor(rows, vector)
+    factor = triangular_factor(rows, vector, max_width)
     if factor is None or not factor.any():
         return None
     _, values, vectors = np.linalg.svd(factor, full_matrices=False)
@@ -42,10 +42,10 @@ def singular_axes(rows: DataFrame, vector: str, k: int) -> Axes | None:
     return Axes(values[:kept], _with_fixed_signs(vectors[:kept]))
 
 
-def principal_axes(rows: DataFrame, vector: str, k: int) -> Axes | None:
+def principal_axes(rows: DataFrame, vector: str, k: int, max_width: int = MAX_SQUARE_WIDTH) -> Axes | None:
     """The top ``k`` principal components, each valued by its share of the total variance."""
     require_positive(k=k)
-    summary = moments(rows, vector)
+    summary = moments(rows, vector, max_width)
     if summary is None or not summary.scatter.any():
         return None
     variances, vectors = np.linalg.eigh(summary.scatter)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from millrace.linalg.batches import as_matrix, reduce_batches
 
-# A square summary of this width takes 128 MB.
+# A square summary of this width takes 128 MB. Raise ``max_width`` where tasks have memory for more.
 MAX_SQUARE_WIDTH = 4096
 
 
@@ -20,15 +20,14 @@ class Moments(NamedTuple):
     scatter: np.ndarray
 
 
-def _narrow_matrix(batch: pa.RecordBatch) -> np.ndarray:
+def _narrow_matrix(batch: pa.RecordBatch, max_width: int) -> np.ndarray:
     matrix = as_matrix(batch[0])
-    if matrix.shape[1] > MAX_SQUARE_WIDTH:
-        raise ValueError(f"at most {MAX_SQUARE_WIDTH} columns are supported, not {matrix.shape[1]}")
+    if matrix.shape[1] > max_width:
+        raise ValueError(f"{matrix.shape[1]} columns exceed max_width, which is {max_width}")
     return matrix
 
 
-def _batch_moments(batch: pa.RecordBatch) -> tuple:
-    matrix = _narrow_matrix(batch)
+def _batch_moments(matrix: np.ndarray) -> tuple:
     # Measuring from the first row makes a constant column's scatter exactly 0.
     deviations = matrix - matrix[0]
     offset = deviations.mean(axis=0)
@@ -44,13 +43,19 @@ def _merge_moments(left: tuple, right: tuple) -> tuple:
     return n_rows, mean_left + gap * (n_right / n_rows), scatter_left + scatter_right + between
 
 
-def moments(rows: DataFrame, vector: str | Column) -> Moments | None:
+def moments(rows: DataFrame, vector: str | Column, max_width: int = MAX_SQUARE_WIDTH) -> Moments | None:
     """The count, mean and scatter matrix of a column of equally long vectors. None without rows."""
-    summary = reduce_batches(rows.select(vector).toDF("row"), _batch_moments, _merge_moments)
+    summary = reduce_batches(
+        rows.select(vector).toDF("row"),
+        lambda batch: _batch_moments(_narrow_matrix(batch, max_width)),
+        _merge_moments,
+    )
     return Moments(*summary) if summary else None
 
 
-def triangular_factor(rows: DataFrame, vector: str | Column) -> np.ndarray | None:
+def triangular_factor(
+    rows: DataFrame, vector: str | Column, max_width: int = MAX_SQUARE_WIDTH
+) -> np.ndarray | None:
     """R of the matrix's QR decomposition, by stacking and refactoring the R of each batch.
 
     R has the matrix's singular values and right vectors. Unlike the Gram matrix, it does not
@@ -58,6 +63,6 @@ def triangular_factor(rows: DataFrame, vector: str | Column) -> np.ndarray | Non
     """
     return reduce_batches(
         rows.select(vector).toDF("row"),
-        lambda batch: np.linalg.qr(_narrow_matrix(batch), mode="r"),
+        lambda batch: np.linalg.qr(_narrow_matrix(batch, max_width), mode="r"),
         lambda left, right: np.linalg.qr(np.vstack([left, right]), mode="r"),
     )

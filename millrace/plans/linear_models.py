@@ -67,10 +67,15 @@ def linear_regression_descent(
     data_dir: str,
     output_dir: str | None = None,
     penalties: Sequence[str] = PENALTIES,
+    strength: float = 0.1,
+    step_size: float = 0.001,
+    steps: int = 20,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """Fit plain, lasso and ridge regression by 20 full-batch gradient steps."""
-    examples = labeled_points(spark, data_dir, "response")
-    models = Descent("squared", penalties, intercept=True).fit(train_fold(examples), "response")
+    """Fit plain, lasso and ridge regression by full-batch gradient steps."""
+    examples = labeled_points(spark, data_dir, "response", n_features)
+    descent = Descent("squared", penalties, strength, step_size, steps, intercept=True)
+    models = descent.fit(train_fold(examples), "response")
     warehouse = Warehouse(spark, output_dir)
     return _report_and_list(warehouse, "linear_regression_descent", examples, "response", models)
 
@@ -80,10 +85,15 @@ def logistic_regression_descent(
     data_dir: str,
     output_dir: str | None = None,
     penalties: Sequence[str] = PENALTIES,
+    strength: float = 0.1,
+    step_size: float = 0.001,
+    steps: int = 20,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """Fit logistic regression with no, lasso and ridge penalty by 20 full-batch gradient steps."""
-    examples = labeled_points(spark, data_dir, "binary_label")
-    models = Descent("logistic", penalties).fit(train_fold(examples), "binary_label")
+    """Fit logistic regression with no, lasso and ridge penalty by full-batch gradient steps."""
+    examples = labeled_points(spark, data_dir, "binary_label", n_features)
+    descent = Descent("logistic", penalties, strength, step_size, steps)
+    models = descent.fit(train_fold(examples), "binary_label")
     warehouse = Warehouse(spark, output_dir)
     return _report_and_list(warehouse, "logistic_regression_descent", examples, "binary_label", models)
 
@@ -93,10 +103,15 @@ def linear_svm(
     data_dir: str,
     output_dir: str | None = None,
     penalties: Sequence[str] = PENALTIES,
+    strength: float = 0.1,
+    step_size: float = 0.001,
+    steps: int = 20,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """Fit linear support vector classifiers by 20 full-batch steps on the hinge loss."""
-    examples = labeled_points(spark, data_dir, "binary_label")
-    models = Descent("hinge", penalties).fit(train_fold(examples), "binary_label")
+    """Fit linear support vector classifiers by full-batch steps on the hinge loss."""
+    examples = labeled_points(spark, data_dir, "binary_label", n_features)
+    descent = Descent("hinge", penalties, strength, step_size, steps)
+    models = descent.fit(train_fold(examples), "binary_label")
     return _report_and_list(Warehouse(spark, output_dir), "linear_svm", examples, "binary_label", models)
 
 
@@ -107,9 +122,10 @@ def linear_regression_elastic_net(
     penalties: Sequence[Penalty] = ("l1", "l2"),
     strength: float = 0.01,
     max_iterations: int = 20,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Fit linear regression with an elastic-net penalty: 'l1', 'l2', or the share of 'l1'."""
-    examples = labeled_points(spark, data_dir, "response")
+    examples = labeled_points(spark, data_dir, "response", n_features)
     fit = partial(linear.fit_linear_regression, strength=strength, max_iterations=max_iterations)
     models = _fit_each(fit, examples, "response", penalties)
     warehouse = Warehouse(spark, output_dir)
@@ -123,9 +139,10 @@ def logistic_regression_elastic_net(
     penalties: Sequence[Penalty] = ("l1", "l2"),
     strength: float = 0.01,
     max_iterations: int = 20,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Fit logistic regression with an elastic-net penalty: 'l1', 'l2', or the share of 'l1'."""
-    examples = labeled_points(spark, data_dir, "binary_label")
+    examples = labeled_points(spark, data_dir, "binary_label", n_features)
     fit = partial(linear.fit_logistic_regression, strength=strength, max_iterations=max_iterations)
     models = _fit_each(fit, examples, "binary_label", penalties)
     warehouse = Warehouse(spark, output_dir)
@@ -139,9 +156,10 @@ def logistic_regression_ridge(
     penalty: str = "l2",
     strength: float = 0.1,
     max_iterations: int = 20,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Fit logistic regression without an intercept to its optimum, with a ridge, lasso or no penalty."""
-    examples = labeled_points(spark, data_dir, "binary_label")
+    examples = labeled_points(spark, data_dir, "binary_label", n_features)
     fit = partial(
         linear.fit_logistic_regression, strength=strength, max_iterations=max_iterations, intercept=False
     )
@@ -160,30 +178,34 @@ def _flag_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _naive_bayes(warehouse: Warehouse, examples: DataFrame, model_type: str) -> DataFrame:
-    model = fit_naive_bayes(train_fold(examples), "binary_label", model_type)
+def _naive_bayes(warehouse: Warehouse, examples: DataFrame, model_type: str, smoothing: float) -> DataFrame:
+    model = fit_naive_bayes(train_fold(examples), "binary_label", model_type, smoothing)
     scored = model.score(examples) if model else unscored(examples, "prediction", "probability")
     scored = scored.select("point_id", "fold", "binary_label", "prediction", "probability")
     return store_predictions(warehouse, f"naive_bayes_{model_type}", scored, "binary_label", True)
 
 
 def naive_bayes_multinomial(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    smoothing: float = 1.0,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Train multinomial naive Bayes on the magnitudes of the features, and score every point."""
-    magnitudes = F.expr(array_of(N_FEATURES, lambda i: f"abs(features[{i}])"))
-    examples = labeled_points(spark, data_dir, "binary_label").withColumn("features", magnitudes)
-    return _naive_bayes(Warehouse(spark, output_dir), examples, "multinomial")
+    magnitudes = F.expr(array_of(n_features, lambda i: f"abs(features[{i}])"))
+    examples = labeled_points(spark, data_dir, "binary_label", n_features).withColumn("features", magnitudes)
+    return _naive_bayes(Warehouse(spark, output_dir), examples, "multinomial", smoothing)
 
 
 def naive_bayes_bernoulli(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, smoothing: float = 1.0
 ) -> DataFrame:
     """Train Bernoulli naive Bayes on the eight yes-or-no codes, and score every point."""
-    return _naive_bayes(Warehouse(spark, output_dir), _flag_examples(spark, data_dir), "bernoulli")
+    return _naive_bayes(Warehouse(spark, output_dir), _flag_examples(spark, data_dir), "bernoulli", smoothing)
 
 
-def fit_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_and_score(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """Fit least squares and naive Bayes, and give their error and accuracy on both folds."""
 
     def summary(name: str, examples: DataFrame, metric: Column) -> tuple:
@@ -192,7 +214,7 @@ def fit_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
         return name, train["n_rows"], test["n_rows"], train["metric"], test["metric"]
 
     def regression() -> tuple:
-        examples = labeled_points(spark, data_dir, "response")
+        examples = labeled_points(spark, data_dir, "response", n_features)
         model = linear.fit_least_squares(train_fold(examples), "response")
         error = metrics.rmse(model.margin(), F.col("response")) if model else F.lit(None)
         return summary("least_squares", examples, error)

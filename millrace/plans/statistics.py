@@ -9,19 +9,19 @@ from millrace.sources.tables import read_table
 from millrace.stats import chi_square, correlation, summaries
 
 
-def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_summary(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """Summarize every feature: count, mean, variance, range, non-zeros and norms."""
-    return summaries.column_summary(finite_points(spark, data_dir), "features")
+    return summaries.column_summary(finite_points(spark, data_dir, n_features), "features")
 
 
-def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def pearson_matrix(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """Compute the Pearson correlation of every pair of features."""
-    return correlation.pearson(finite_points(spark, data_dir), "features", N_FEATURES)
+    return correlation.pearson(finite_points(spark, data_dir, n_features), "features", n_features)
 
 
-def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def spearman_matrix(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """Compute the Spearman correlation of every pair of features, from exact ranks."""
-    return correlation.spearman(finite_points(spark, data_dir), "point_id", "features", N_FEATURES)
+    return correlation.spearman(finite_points(spark, data_dir, n_features), "point_id", "features", n_features)
 
 
 def chi_square_features(spark: SparkSession, data_dir: str) -> DataFrame:

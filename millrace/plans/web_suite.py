@@ -22,6 +22,7 @@ from millrace.plans.web import (
     store_link_tables,
 )
 from millrace.session import concurrently, small_table
+from millrace.sources.lines import in_folder, read_lines
 from millrace.sources.tables import SCHEMAS, read_table
 from millrace.storage.warehouse import Warehouse
 
@@ -48,7 +49,11 @@ _QUERIED_COLUMNS = {
 
 
 def load_tables(
-    warehouse: Warehouse, delimited_lines: DataFrame, crawl: DataFrame, skip_existing: bool = False
+    warehouse: Warehouse,
+    delimited_lines: DataFrame,
+    crawl: DataFrame,
+    skip_existing: bool = False,
+    names: Sequence[str] = tuple(_QUERIED_COLUMNS),
 ) -> None:
     """Store the page, visit and crawl tables. With ``skip_existing``, complete ones are kept."""
     loads = {
@@ -56,7 +61,7 @@ def load_tables(
         "uservisits": partial(load_table, warehouse, delimited_lines, "uservisits"),
         "crawl": partial(warehouse.replace, "crawl", crawl),
     }
-    due = (load for name, load in loads.items() if not (skip_existing and warehouse.has(name)))
+    due = (loads[name] for name in names if not (skip_existing and warehouse.has(name)))
     concurrently(warehouse.spark, due)
 
 
@@ -146,3 +151,23 @@ def web_query_suite(
         for variant, rows in run_queries(warehouse, chosen, in_memory).items()
     }
     return measure_results(spark, results)
+
+
+def web_queries_from_files(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    variants: str | Sequence[str] | None = None,
+    source_format: str = "text",
+    in_memory: bool = False,
+) -> DataFrame:
+    """Load raw files under ``rankings/``, ``uservisits/`` and ``crawl/``, run queries, and size the results.
+
+    Only the folders that the chosen queries read have to exist.
+    """
+    chosen = chosen_variants(variants, QUERIES)
+    needed = sorted({name for variant in chosen for name in QUERIES[variant].inputs})
+    warehouse, lines = Warehouse(spark, output_dir), read_lines(spark, source_dir, source_format, needed)
+    load_tables(warehouse, lines, lines.where(in_folder("crawl")), names=needed)
+    results = run_queries(warehouse, chosen, in_memory)
+    return measure_results(spark, {(variant, in_memory): rows for variant, rows in results.items()})

@@ -13,7 +13,7 @@ from millrace.operators.ordering import with_running_total
 
 def pearson(rows: DataFrame, vector: str, width: int) -> DataFrame:
     """Pearson's correlation, in one pass. It is null where either position is constant."""
-    summary = moments(rows, vector)
+    summary = moments(rows, vector, max_width=width)
     scatter = summary.scatter if summary else np.zeros((width, width))
     spread = np.sqrt(scatter.diagonal())
     defined = np.outer(spread > 0, spread > 0)

@@ -9,11 +9,19 @@ from millrace.operators import links, ordering
 from millrace.operators.external import script_transform
 from millrace.operators.web import top_revenue_visitors, visits_between
 from millrace.plans import web, web_sql
-from millrace.plans.web_suite import web_query_suite
+from millrace.plans.web_suite import web_queries_from_files, web_query_suite
 from millrace.session import small_table
 from millrace.sources.tables import LINES, read_table
 from millrace.storage.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, executed_plan, lines_of, result_of, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    lines_of,
+    result_of,
+    rows_of,
+    write_text_files,
+)
 
 JOBS = {
     web.load_rankings: web_sql.TYPED_RANKINGS,
@@ -113,3 +121,11 @@ def test_script_exchanges_tab_separated_rows(spark):
 def test_failing_script_fails_the_job(spark):
     with pytest.raises((Py4JJavaError, PySparkException), match="exited with status 3"):
         script_transform(spark.range(1, numPartitions=1), "cat; exit 3", ["id"]).collect()
+
+
+def test_join_query_runs_from_a_folder_of_text_files(spark, tmp_path):
+    # Made-up visits: only the first two lie in the period of query 3a.
+    visits = ["10.0.0.1,a,1980-02-01,1.5", "10.0.0.1,b,1980-03-01,2", "10.0.0.2,a,1999-01-01,9"]
+    folder = write_text_files(tmp_path / "in", {"rankings/part-0": ["a,10,1", "b,30,1"], "uservisits/part-0": visits})
+    assert_rows(web_queries_from_files(spark, folder, str(tmp_path), "3a"), [("3a", False, 1, 3.5)])
+    assert_rows(spark.read.parquet(str(tmp_path / "result_3a")), [("10.0.0.1", 3.5, 20.0)])
