@@ -35,7 +35,8 @@ _SETTLED_OCCURRENCES = 20
 def _pack(words: pa.Table) -> Block:
     words = words.sort_by([("sentence", "ascending"), ("position", "ascending")])
     rows, tokens, counts = np.unique(words["row"].to_numpy(), return_inverse=True, return_counts=True)
-    return {"rows": rows, "tokens": tokens.astype(np.int32), "counts": counts, "sentences": words["sentence"].to_numpy()}
+    sentences = words["sentence"].to_numpy()
+    return {"rows": rows, "tokens": tokens.astype(np.int32), "counts": counts, "sentences": sentences}
 
 
 def _move(vectors: np.ndarray, words: np.ndarray, moves: np.ndarray) -> None:

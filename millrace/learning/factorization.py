@@ -133,7 +133,8 @@ def factorize(
     if not n_products:
         return Factors(*(small_table(spark, [], f"{side} bigint, factors array<double>") for side in PAIR), rank)
 
-    blocks = rating_blocks(train, value, products, task_count(spark, n_ratings, _MIN_BLOCK_RATINGS, block_values // rank**2))
+    n_blocks = task_count(spark, n_ratings, _MIN_BLOCK_RATINGS, block_values // rank**2)
+    blocks = rating_blocks(train, value, products, n_blocks)
     solver, start = _LeastSquares(rank, strength, implicit), partial(Draws(seed).table, "factors", width=rank)
     model = start_model(spark, n_products, rank * (rank + 3) // 2 + 1, start, shard_values)
     for _ in range(iterations):
@@ -143,6 +144,6 @@ def factorize(
     user_factors = partial(solver.user_factors, model.total(solver.gram))
     return Factors(
         model.map_blocks(blocks, user_factors, "user_id bigint, factors array<double>"),
-        products.join(model.to_frame(), "row").select(F.col("product_id").cast("long"), F.col("values").alias("factors")),
+        products.join(model.to_frame(), "row").selectExpr("bigint(product_id) AS product_id", "values AS factors"),
         rank,
     )

@@ -42,8 +42,8 @@ def _pack(entries: pa.Table) -> Block:
     entries = entries.sort_by([("doc_id", "ascending"), ("row", "ascending")])
     rows, terms = np.unique(entries["row"].to_numpy(), return_inverse=True)
     ids, lengths = entries["doc_id"].value_counts().flatten()
-    offsets = np.append(0, lengths.to_numpy().cumsum())
-    return {"rows": rows, "terms": terms.astype(np.int32), "counts": entries["count"].to_numpy(), "ids": ids, "offsets": offsets}
+    counts, offsets = entries["count"].to_numpy(), np.append(0, lengths.to_numpy().cumsum())
+    return {"rows": rows, "terms": terms.astype(np.int32), "counts": counts, "ids": ids, "offsets": offsets}
 
 
 def _infer(topic_sizes: np.ndarray, block: Block, values: np.ndarray) -> Iterator[tuple]:

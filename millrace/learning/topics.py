@@ -33,7 +33,8 @@ def fit_topics(
     vocabulary = build_vocabulary(texts)
     if not vocabulary.n_words:
         return None
-    words, occurrences = vocabulary.words.select("word", "row"), texts.select("doc_id", F.explode("words").alias("word"))
+    words = vocabulary.words.select("word", "row")
+    occurrences = texts.select("doc_id", F.explode("words").alias("word"))
     entries = checkpoint(measured_lookup_join(occurrences, words, ["word"]).groupBy("doc_id", "row").count())
     topics = lda.fit_term_topics(entries, vocabulary.n_words, optimizer, k, iterations, seed, shard_values)
     return Topics(topics.term_weights.join(words, "row").select("topic_no", "word", "weight"), topics.document_mixtures)

@@ -104,8 +104,8 @@ class _Broadcast(ModelTable):
         shared = self._spark.sparkContext.broadcast(self._values)
 
         def summarize(batch: pa.RecordBatch) -> tuple:
-            entries = ((block["rows"], *contribute(block, shared.value[block["rows"]])) for _, block in _opened([batch]))
-            return _sums(len(shared.value), entries)
+            values, own = shared.value, map(itemgetter(1), _opened([batch]))
+            return _sums(len(values), ((block["rows"], *contribute(block, values[block["rows"]])) for block in own))
 
         sums = reduce_batches(blocks, summarize, add_pairwise)
         shared.unpersist()

@@ -118,8 +118,10 @@ def jvm_metrics(logs: ClusterLogs) -> DataFrame:
 def _last_pids(logs: ClusterLogs, jvm: DataFrame | None) -> DataFrame:
     pids = [f"{name}_pid" for name in _PROCESSES]
     if jvm is None:
-        return _process_readings(logs).groupBy("file_path").agg(*map(_last_reading, pids)).select(*monitor_keys(), *pids)
-    return jvm.groupBy(*MONITOR_KEYS).agg(*(F.max_by(pid, F.when(F.isnotnull(pid), F.col("tick"))).alias(pid) for pid in pids))
+        by_file = _process_readings(logs).groupBy("file_path").agg(*map(_last_reading, pids))
+        return by_file.select(*monitor_keys(), *pids)
+    latest = (F.max_by(pid, F.when(F.isnotnull(pid), F.col("tick"))).alias(pid) for pid in pids)
+    return jvm.groupBy(*MONITOR_KEYS).agg(*latest)
 
 
 def network_metrics(logs: ClusterLogs, jvm: DataFrame | None = None) -> DataFrame:

@@ -95,7 +95,8 @@ def window_values(panes: DataFrame, windows: SlidingWindows) -> DataFrame:
 
 def joined_values(windows: DataFrame) -> DataFrame:
     """The lists of ``window_values``, each joined end to end."""
-    return windows.select("window_start", "window_end", "rec_key", F.array_join("rec_values", "").alias("joined_values"))
+    joined = F.array_join("rec_values", "").alias("joined_values")
+    return windows.select("window_start", "window_end", "rec_key", joined)
 
 
 def running_word_count(lines: DataFrame) -> DataFrame:

@@ -135,8 +135,8 @@ def test_topics_in_several_shards_match_one_shard(eleven_words, optimizer):
     whole, sharded = (fit_topics(eleven_words, optimizer, 2, 3, shard_values=values) for values in (100, 4))
     assert len(rows_of(whole.word_weights)) == 2 * 11
     assert_rows(sharded.word_weights, rows_of(whole.word_weights))
-    first_topic = ("doc_id", "mixture[0]")
-    assert_rows(sharded.document_mixtures.selectExpr(*first_topic), rows_of(whole.document_mixtures.selectExpr(*first_topic)))
+    first_shares = [topics.document_mixtures.selectExpr("doc_id", "mixture[0]") for topics in (sharded, whole)]
+    assert_rows(first_shares[0], rows_of(first_shares[1]))
 
 
 def test_every_document_is_in_a_mini_batch(spark):
@@ -147,10 +147,11 @@ def test_every_document_is_in_a_mini_batch(spark):
 
 
 def test_every_word_has_its_own_vector_however_the_model_is_sharded(eleven_words):
-    whole, sharded = (
-        np.array([row.embedding for row in word_vectors(texts, "doc_id", 4, shard_values=values).orderBy("word").collect()])
-        for texts, values in ((eleven_words, 100), (eleven_words.repartition(13), 20))
-    )
+    def vectors(texts, shard_values):
+        learned = word_vectors(texts, "doc_id", size=4, shard_values=shard_values)
+        return np.array([row.embedding for row in learned.orderBy("word").collect()])
+
+    whole, sharded = vectors(eleven_words, 100), vectors(eleven_words.repartition(13), 20)
     assert len(np.unique(whole, axis=0)) == 11
     assert np.allclose(whole, sharded, atol=1e-5)
 

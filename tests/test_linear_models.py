@@ -151,7 +151,8 @@ def test_fit_and_score_matches_closed_forms(spark, data_dir):
 def test_settings_reach_the_models(spark, tmp_path):
     rows = [(n, "train", n % 2 * 1.0, None, 3.0 * (n % 2), None, [n % 2 * 1.0, 0.0]) for n in range(8)]
     data_dir = write_tables(tmp_path, points=rows)
-    weights = linear_models.linear_regression_descent(spark, data_dir, None, ["none"], step_size=1, steps=3000, n_features=2)
+    settings = {"penalties": ["none"], "step_size": 1, "steps": 3000, "n_features": 2}
+    weights = linear_models.linear_regression_descent(spark, data_dir, **settings)
     assert [row.weight for row in weights.collect()] == pytest.approx([0, 3, 0], abs=1e-6)
 
     def confidence(smoothing):

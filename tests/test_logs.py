@@ -37,7 +37,7 @@ def test_timeline_is_the_same_when_files_are_cut_into_chunks(spark, sample_dir,
 
 def test_timelines_from_files_replace_earlier_output(spark, odd_dir, tmp_path):
     output = tmp_path / "out"
-    write_text_files(output, {"timelines/run_id_label=old/host_label=w/job_label=1/part-0.csv": ["from an earlier run"]})
+    write_text_files(output, {"timelines/run_id_label=old/host_label=w/job_label=1/part-0.csv": ["an earlier run"]})
     timeline = logs.timeline_from_log_files(spark, write_text_files(tmp_path / "in", LOGS), str(output))
     assert_matches_sql(timeline, logs_sql.RESOURCE_TIMELINE, odd_dir)
 

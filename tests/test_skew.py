@@ -49,7 +49,8 @@ def test_lookup_is_broadcast_only_while_it_is_small(rows, how):
 def test_nested_payloads_count_toward_the_broadcast_limit(rows, payload):
     for length, is_small in ((1, True), (5000, False)):
         texts = rows.where("id < 10").selectExpr("id AS key", f"repeat('x', {length}) AS text")
-        joined = measured_lookup_join(rows.limit(5), texts.selectExpr("key", f"{payload} AS payload"), ["key"], "left", 10_000)
+        lookup = texts.selectExpr("key", f"{payload} AS payload")
+        joined = measured_lookup_join(rows.limit(5), lookup, ["key"], "left", 10_000)
         assert ("Broadcast" in executed_plan(joined)) == is_small
 
 
