@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,9 +27,9 @@ def _is_job(name: str, function: Callable) -> bool:
     return False
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Job]:
     """The public functions of the job modules that take a session and a folder."""
-    modules = [import_module(f"{plans.__name__}.{name}") for name in plans.JOB_MODULES]
+    modules = modules or [import_module(f"{plans.__name__}.{name}") for name in plans.JOB_MODULES]
     return {
         name: function
         for module in modules
@@ -58,7 +59,7 @@ def _job_argument(parameter: inspect.Parameter, text: str) -> object:
 
 def _list(arguments: argparse.Namespace) -> None:
     print("Jobs:")
-    for name, job in find_jobs().items():
+    for name, job in arguments.jobs.items():
         print(f"  {name}: {inspect.getdoc(job).splitlines()[0]}")
         if options := _options(job):
             print(f"      options: {', '.join(options)}")
@@ -69,7 +70,7 @@ def _list(arguments: argparse.Namespace) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    job = find_jobs()[arguments.name]
+    job = arguments.jobs[arguments.name]
     parameters = _options(job)
     settings = {}
     for name, text in arguments.settings:
@@ -90,14 +91,15 @@ def _run_workload(arguments: argparse.Namespace) -> None:
     print(f"results: {run_workload(spark, arguments.name, dict(arguments.settings))}")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Analytics jobs on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit supplies one")
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="describe all jobs and workloads").set_defaults(run=_list)
 
     job = commands.add_parser("job", help="run a job on a folder of tables or files")
-    job.add_argument("name", choices=find_jobs(), metavar="name")
+    job.add_argument("name", choices=jobs, metavar="name")
     job.add_argument("input_dir")
     job.add_argument("settings", nargs="*", type=_setting, metavar="NAME=VALUE")
     job.add_argument("--output", help="folder that keeps the result and the job's other tables")
@@ -111,8 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, job_modules: Sequence[ModuleType] = ()) -> None:
+    """Run the command line, over the built-in jobs or those of other ``job_modules``."""
+    parser = _parser(find_jobs(job_modules))
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
