@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from millrace.llm.batches import map_texts
 from millrace.llm.components import connected_components
 from millrace.llm.minhash import SIGNED, MinHash
-from millrace.llm.sieve import flag_members
+from millrace.llm.sieve import flag_members, without_members
 from millrace.operators.joins import lookup_join
 from millrace.operators.partitioning import full_width
 from millrace.storage.scratch import checkpoint, release_shuffles, stored
@@ -30,33 +30,27 @@ _POSTINGS_PER_BUCKET = 100_000
 _DOCUMENT_BYTES = 2048
 
 
+def _saved(frame: DataFrame) -> DataFrame:
+    """A checkpoint that leaves no shuffle files behind."""
+    saved = checkpoint(frame)
+    release_shuffles(frame)
+    return saved
+
+
 def _prefixes(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Per set, the lists that it shares with others, less the longest ``min_collisions - 1``."""
-    postings = sets.select("doc_id", F.posexplode_outer("signature").alias("coordinate", "key"))
-    lengths = postings.groupBy("key", "coordinate").count().where("count > 1")
-    lengths = lengths.select("key", (F.col("count") * minhash.coordinates + F.col("coordinate")).alias("order"))
-    n_kept = F.size("orders") - minhash.min_collisions + 1
-
-    def entry(order: Column) -> Column:
-        key = F.get("signature", (order % minhash.coordinates).cast("int"))
-        return F.struct(key.alias("key"), F.floor(order / minhash.coordinates).alias("length"))
-
-    counted = checkpoint(lengths)
-    release_shuffles(lengths)
-    prefixes = (
-        postings.drop("coordinate")
-        .join(counted, "key")
-        .select("doc_id", "order")
+    postings = sets.select("doc_id", F.explode_outer("signature").alias("key"))
+    lengths = _saved(postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1"))
+    n_kept = F.size("lists") - minhash.min_collisions + 1
+    return _saved(
+        postings.join(lengths, "key")
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("order")).alias("orders"))
+        .agg(F.sort_array(F.collect_list(F.struct("length", "key"))).alias("lists"))
         .where(n_kept > 0)
-        .join(sets, "doc_id")
-        .select("doc_id", "n_shingles", "sketch", F.transform(F.slice("orders", 1, n_kept), entry).alias("lists"))
+        .withColumn("lists", F.slice("lists", 1, n_kept))
+        .join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
     )
-    saved = checkpoint(prefixes)
-    release_shuffles(prefixes)
-    return saved
 
 
 def _pools(prefixes: DataFrame, minhash: MinHash, long_list: int) -> DataFrame:
@@ -70,8 +64,9 @@ def _pools(prefixes: DataFrame, minhash: MinHash, long_list: int) -> DataFrame:
     postings = prefixes.select("doc_id", "n_shingles", "sketch", F.inline("lists"))
     merged = (
         postings.where(F.col("length") <= long_list)
-        .drop("length")
-        .groupBy(F.pmod("key", F.lit(n_buckets)))
+        .select("doc_id", "n_shingles", "sketch", "key", F.pmod("key", F.lit(n_buckets)).cast("int").alias("bucket"))
+        .repartitionById(full_width(prefixes.sparkSession), "bucket")
+        .groupBy("bucket")
         .applyInArrow(lambda bucket: minhash.merge_lists(bucket), "pool long, doc_id long")
     )
     crowded = postings.where(F.col("length") > long_list).select("key", "doc_id")
@@ -165,17 +160,16 @@ def find_near_duplicates(
     chosen = chosen.select("doc_id", "chosen.set_hash", "chosen.row")
     firsts = chosen.groupBy("set_hash").agg(F.min("doc_id").alias("set_id"))
     set_ids = stored(lookup_join(chosen, firsts, ["set_hash"]).drop("set_hash"))
-    distinct = signed.join(set_ids.where("doc_id = set_id"), "row", "left_semi").drop("row", "set_hash")
-    sets = checkpoint(distinct)
-    release_shuffles(distinct)
+    copies = stored(linkable.select("row").join(set_ids.where("doc_id = set_id"), "row", "left_anti"))
+    sets = without_members(linkable, copies, "row").drop("row", "set_hash")
 
     pools = _pools(_prefixes(sets, minhash), minhash, long_list)
     components = _components(pools, _candidates(docs, sets, pools), minhash, block_bytes)
-    component = F.coalesce("component", "doc_id")
     return (
         signed.select("doc_id", "n_shingles")
         .join(_labelled(set_ids, components, "set_id"), "doc_id", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        .withColumn("kept", F.expr("component_id <=> doc_id"))
     )
 
 

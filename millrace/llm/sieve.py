@@ -36,6 +36,13 @@ def flag_members(rows: DataFrame, members: DataFrame, key: str, name: str, words
     )
 
 
+def without_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """An exact anti-join that shuffles only the rows that the sieve flags. Both inputs are read twice."""
+    flagged = flag_members(rows, members, key, "flagged")
+    cleared = flagged.where("flagged").join(members, key, "left_anti")
+    return flagged.where("NOT flagged").unionByName(cleared).drop("flagged")
+
+
 def collect_sieve(members: DataFrame, hashed: str, words: int = SIEVE_WORDS) -> np.ndarray:
     """The sieve of a column of 64-bit hashes, for ``passing``."""
     filled = _sieve(members, F.col(hashed), words).toArrow()
