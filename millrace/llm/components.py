@@ -9,8 +9,9 @@ from millrace.storage.scratch import stored
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a parent has no other edge."""
-    ends = edges.select(F.inline(F.expr("array(struct(node, true), struct(parent AS node, false))")).alias("node", "is_child"))
-    return ends.groupBy("node").agg(F.expr("bool_or(is_child) AND count(*) > 1").alias("open")).where("open").isEmpty()
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
+    unsettled = F.expr("bool_or(is_child) AND count(*) > 1").alias("unsettled")
+    return ends.groupBy("node").agg(unsettled).where("unsettled").isEmpty()
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def _contract(edges: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for the two columns of ``links``. A component's least node names it and has no row.
 
-    Each round is a few aggregations and joins, so no task holds a component or a node's neighbours.
+    Each step is a few aggregations and joins, so no task holds a component or a node's neighbours.
     """
     left, right = links.columns
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))

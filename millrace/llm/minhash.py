@@ -12,7 +12,10 @@ from millrace.llm.batches import bytes_of, list_array, offsets_of, places_in_run
 from millrace.llm.words import hash_together, split_words
 from millrace.options import require_positive
 
-SIGNED = "doc_id long, text_hash long, n_bytes long, n_shingles long, set_hash binary, signature array<long>, sketch binary"
+SIGNED = (
+    "doc_id long, text_hash long, n_bytes long, "
+    "n_shingles long, set_hash binary, signature array<long>, sketch binary"
+)
 
 # A posting key holds the coordinate above this many bits of its value.
 _VALUE_BITS = 40

@@ -2,6 +2,7 @@
 
 import random
 from hashlib import sha256
+from itertools import starmap
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from millrace.session import small_table
 from tests.llm.corpora import LONG_TEXT
 from tests.support import assert_rows, executed_plan
 
-FRAGMENTS = ["</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "[TURN]", "[/TURN]", "<|end|>", "/s>", *"<[\\\n$ a😀"]
+MARKERS = ["</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "[TURN]", "[/TURN]", "<|end|>"]
+FRAGMENTS = [*MARKERS, "/s>", *"<[\\\n$ a😀"]
 ROLES = ["user", "assistant", "system", "tool", "odd\nrole </s> 100%", ""]
 PIPES = Template({"user": ("<|user|>", "<|end|>"), "assistant": ("<|bot|>", "<|end|>")}, ("<|other|>", "<|end|>"))
 
@@ -30,13 +32,14 @@ def audit(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
 @pytest.mark.parametrize("template", [Template(), PIPES])
 def test_any_turns_are_read_back_unchanged(spark, template):
     draw = random.Random(6)
-    conversations = [
-        [(draw.choice(ROLES), "".join(draw.choices(FRAGMENTS, k=draw.randint(0, 7)))) for _ in range(draw.randint(1, 6))]
-        for _ in range(800)
-    ]
+
+    def any_turn() -> tuple[str, str]:
+        return draw.choice(ROLES), "".join(draw.choices(FRAGMENTS, k=draw.randint(0, 7)))
+
+    conversations = [[any_turn() for _ in range(draw.randint(1, 6))] for _ in range(800)]
     rows = [(conv_id, at, *turn) for conv_id, turns in enumerate(conversations) for at, turn in enumerate(turns)]
     result = audit_conversations(format_conversations(turns_table(spark, rows[::-1]), template), template)
-    assert_rows(result.drop("formatted_chars", "n_escaped"), [audit(*numbered) for numbered in enumerate(conversations)])
+    assert_rows(result.drop("formatted_chars", "n_escaped"), starmap(audit, enumerate(conversations)))
 
 
 def test_each_text_is_escaped_no_more_than_it_needs(spark):

@@ -14,9 +14,9 @@ ITEMS = "item_id long, text string"
 
 def overlaps(text: str, item: str) -> bool:
     """Whether 11 of some 13 aligned words agree."""
-    words, item_words = text.split(), item.split()
+    words, item_words = dict(enumerate(text.split())), item.split()
     for shift in range(-len(item_words), len(words)):
-        agreeing = [at for at, word in enumerate(item_words) if 0 <= at + shift < len(words) and words[at + shift] == word]
+        agreeing = [at for at, word in enumerate(item_words) if words.get(at + shift) == word]
         if any(last - first < 13 for first, last in zip(agreeing, agreeing[10:])):
             return True
     return False
@@ -57,7 +57,7 @@ def test_spans_typography_short_items_and_odd_rows(spark):
 
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), small_table(spark, [(1, prose(20, 1))], ITEMS)).collect() == []
-    assert flag_contaminated(documents(spark, [(1, "a")]), small_table(spark, [], ITEMS)).collect() == [(1, "a", [], False)]
+    assert_rows(flag_contaminated(documents(spark, [(1, "a")]), small_table(spark, [], ITEMS)), [(1, "a", [], False)])
 
 
 def test_masks_must_be_lossless():

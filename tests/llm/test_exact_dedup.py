@@ -5,7 +5,8 @@ from millrace.llm.exact_dedup import find_exact_duplicates, fingerprint_survivor
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, documents, write_corpus
 from tests.support import assert_matches_sql, assert_rows, executed_plan
 
-CLOSE_TEXTS = ["Straße É", "STRAßE É", "straße é", "abc", "ABC", "abd", "abc ", LONG_TEXT.upper(), LONG_TEXT[:-1] + "?"]
+CLOSE_TEXTS = ["Straße É", "STRAßE É", "straße é", "abc", "ABC", "abd", "abc "]
+CLOSE_TEXTS += [LONG_TEXT.upper(), LONG_TEXT[:-1] + "?"]
 
 
 def test_job_matches_sql(spark, sample_dir):
@@ -21,14 +22,16 @@ def test_odd_rows_match_sql_without_python(spark, tmp_path):
 
 def test_only_texts_that_share_length_and_prefix_are_hashed(spark):
     docs = documents(spark, enumerate(["a length of its own", "same start 1", "SAME start 2", "other length"]))
-    assert_rows(fingerprint_survivors(docs, prefix_chars=6).where("fingerprint IS NOT NULL").select("doc_id"), [(1,), (2,)])
+    hashed = fingerprint_survivors(docs, prefix_chars=6).where("fingerprint IS NOT NULL")
+    assert_rows(hashed.select("doc_id"), [(1,), (2,)])
 
 
 @pytest.mark.parametrize("settings", [{}, {"prefix_chars": 1, "sieve_words": 1}])
 def test_hot_group_and_clashing_columns(spark, settings):
     rows = [(n, "copy" if n % 3 == 0 else f"text {n}") for n in range(3000)]
     result = find_exact_duplicates(documents(spark, rows, "key", "kept", "row"), ["key", "kept"], **settings)
-    assert_rows(result, [(n, 2997, 1000, n == 2997, "extra") if n % 3 == 0 else (n, n, 1, True, "extra") for n in range(3000)])
+    verdicts = [(n, 2997, 1000, n == 2997) if n % 3 == 0 else (n, n, 1, True) for n in range(3000)]
+    assert_rows(result, [(*verdict, "extra") for verdict in verdicts])
 
 
 def test_empty_table(spark):

@@ -75,7 +75,8 @@ def test_sequences_are_compact():
 def test_counting_model_is_normalised():
     model = CountingModel(["a b a b c", "", "b b b"])
     for context in [(END,), *product([END, "a", "b", "z"], "abz")]:
-        assert sum(model.probability((*context, token)) for token in ("a", "b", "c", END, "unknown")) == pytest.approx(1)
+        total = sum(model.probability((*context, token)) for token in ("a", "b", "c", END, "unknown"))
+        assert total == pytest.approx(1)
 
 
 @pytest.mark.parametrize("sizes", [{}, {"shard_tokens": 300, "common_words": 6}, {"common_words": 0}])
@@ -91,7 +92,8 @@ def test_scores_match_counting_however_the_model_is_divided(spark, sizes):
 def test_saved_model_prefers_the_learned_order(spark, tmp_path):
     fit_language_model(documents(spark, [(1, "the cat sat down")] * 200), str(tmp_path / "a model"))
     model = LanguageModel.load(spark, str(tmp_path / "a model"))
-    learned, shuffled = sorted(model.score(documents(spark, [(1, "The cat sat down"), (2, "sat the down cat")])).collect())
+    docs = documents(spark, [(1, "The cat sat down"), (2, "sat the down cat")])
+    learned, shuffled = sorted(model.score(docs).collect())
     assert learned.base_score == pytest.approx(shuffled.base_score)
     assert learned.score > learned.base_score > shuffled.score
 

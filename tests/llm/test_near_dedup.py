@@ -58,7 +58,8 @@ def test_job_matches_all_pairs(spark, sample_dir):
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*ODD_DOCS, (950, LONG_TEXT + " more"), (None, "A text without an id of its own.")]
     docs = documents(spark, rows, "kept", "component", "count", "text_hash", "a.b")
-    expected = [(doc_id, len(shingles(text, 5)), 904 if doc_id == 950 else doc_id, doc_id != 950) for doc_id, text in rows]
+    sizes = [(doc_id, len(shingles(text, 5))) for doc_id, text in rows]
+    expected = [(doc_id, size, 904 if doc_id == 950 else doc_id, doc_id != 950) for doc_id, size in sizes]
     assert_rows(find_near_duplicates(docs), expected)
 
     kept = drop_near_duplicates(docs)

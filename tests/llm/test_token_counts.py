@@ -11,7 +11,8 @@ from millrace.storage.scratch import stored
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, documents
 from tests.support import assert_rows
 
-SNIPPETS = st.lists(st.sampled_from(["a", "ll", "l", "'", " ", "  ", "\n", "7", "é", " word", "!"]), max_size=30).map("".join)
+FRAGMENTS = ["a", "ll", "l", "'", " ", "  ", "\n", "7", "é", " word", "!"]
+SNIPPETS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
 @settings(deadline=None, max_examples=500)
