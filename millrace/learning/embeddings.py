@@ -1,6 +1,6 @@
 """Word vectors by skip-gram with negative sampling (Mikolov and others, NIPS 2013).
 
-MLlib's version holds every word's vectors on the driver and in each task, which limits the
+MLlib's version holds every word's vectors in each task, which limits the
 vocabulary. Here a block of sentences trains copies of just its own words, and sends back the changes.
 """
 

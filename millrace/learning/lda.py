@@ -3,7 +3,7 @@
 The model has one row per term, with its smoothed count in each topic. An iteration sends blocks of
 documents the rows of their own terms and sums the expected counts that come back. MLlib's
 full-corpus optimizer instead shuffles a vector per document and term, and its online one holds the
-whole model on the driver.
+whole model in one process.
 """
 
 import math

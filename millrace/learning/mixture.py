@@ -92,7 +92,7 @@ def fit_gaussian_mixture(
     """Fit ``k`` Gaussians to all ``features``, or return None for fewer than ``k`` points.
 
     The fit ends early once the mean log-likelihood gains less than ``tolerance``. Raise
-    ``max_covariance_values`` if the driver and the tasks have memory for a larger model.
+    ``max_covariance_values`` where there is memory for a larger model.
     """
     require_positive(k=k, max_iterations=max_iterations)
     with cached(spread(points.select("features", point_id))) as vectors:
