@@ -1,10 +1,13 @@
 """Starting a Spark session, handing it small tables, and running independent jobs side by side."""
 
+import gc
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -67,3 +70,22 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(in_callers_job_group(action)) for action in actions]
         return [job.result() for job in running]
+
+
+def release_finished_work(spark: SparkSession) -> None:
+    """Free what earlier steps of a long job have left behind.
+
+    Spark drops their shuffle files, broadcasts and plans only after a garbage collection. And the
+    JVM keeps the native memory that compiling them took, unless it is asked to return it.
+    """
+    jvm = spark._jvm
+    gc.collect()
+    jvm.System.gc()
+    # The server's own class is not public, so the call has to go through its interface.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[:2] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand"), "systemTrimNativeHeap"
+    # Only HotSpot on Linux has this command.
+    with suppress(Py4JJavaError):
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
