@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import list_array, map_texts, offsets_of, run_starts
 from millrace.llm.ngram_trie import SHORT_CODES, Trie, is_long, sorting_order, word_ids, write_trie
-from millrace.llm.trigrams import END, PARCELS, Dictionary, Router, open_parcels, split_tokens
+from millrace.llm.parcels import open_parcels, pack_parcels
+from millrace.llm.trigrams import END, PARCELS, Dictionary, Router, split_tokens
+from millrace.llm.words import hash_together
 from millrace.operators.partitioning import full_width, task_count
 from millrace.options import require_positive
 from millrace.session import small_table
@@ -37,9 +39,13 @@ Counts = TypeVar("Counts", np.ndarray, Column)
 SHARD_TOKENS = 1_000_000
 
 _SLICE_BYTES = 8 << 20
-_OPEN_PARCEL_BYTES = 4 << 20
+# Parcels hold small positive numbers best.
+_STEP_BIAS = 1 << 15
 _NO_ID = -(1 << 63)
-_SETTINGS = "n_tokens long, n_words long, n_shards int, min_common long, word_prior double, pair_prior double, step double"
+_SETTINGS = (
+    "n_tokens long, n_words long, n_shards int, min_common long, "
+    "word_prior double, pair_prior double, step double, n_bytes long"
+)
 
 
 @dataclass(frozen=True)
@@ -61,22 +67,21 @@ class Smoothing:
         return self.prior_after(count) / (count + self.prior_after(count))
 
 
-def _lots(parcels: Iterable[bytes]) -> Iterator[list[bytes]]:
-    lot, size = [], 0
-    for parcel in parcels:
-        if size > _OPEN_PARCEL_BYTES:
-            yield lot
-            lot, size = [], 0
-        lot.append(parcel)
-        size += len(parcel)
-    yield lot
+def _sum_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros((2, 0), np.int64)
+    for lot in open_parcels((reply.as_py() for batch in batches for reply in batch["reply"]), 2, rising=True):
+        both = np.hstack([totals, lot - [[_STEP_BIAS], [0]]])
+        steps, ids = both.take(np.argsort(both[1]), axis=1)
+        starts = run_starts(ids)
+        totals = np.stack([np.add.reduceat(steps, starts), ids[starts]])
+    yield pa.record_batch({"doc_id": totals[1], "steps": totals[0]})
 
 
 def _merge_counts(parcels: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct trigrams in trie order, their counts, and the long codes among them."""
-    grams, counts = open_parcels([])
-    for lot in _lots(parcels):
-        grams, counts = (np.concatenate(both, axis=-1) for both in zip((grams, counts), open_parcels(lot)))
+    grams, counts, long_codes = np.zeros((3, 0), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for lot in open_parcels(parcels, 4):
+        grams, counts = np.hstack([grams, lot[:3]]), np.append(counts, lot[3])
         long_codes = np.unique(grams[is_long(grams)])
         order = sorting_order(word_ids(grams, long_codes))
         grams = grams.take(order, axis=1)
@@ -160,7 +165,7 @@ class LanguageModel:
         (n_bytes,) = built.collect()[0]
         release_shuffles(built)
         settings = (self.n_tokens, self.n_words, self.n_shards, self.min_common, *astuple(self.smoothing), n_bytes)
-        small_table(spark, [settings], f"{_SETTINGS}, n_bytes long").write.parquet(f"{self.folder}/settings")
+        small_table(spark, [settings], _SETTINGS).write.parquet(f"{self.folder}/settings")
 
     def _word_scores(self, docs: DataFrame, dictionary: Dictionary, uncommon: DataFrame) -> DataFrame:
         """What single words contribute. Common ones are looked up in the task, and the others joined."""
@@ -181,20 +186,31 @@ class LanguageModel:
         return common.drop("others").union(others.select("doc_id", *terms))
 
     def _trie_scores(self, docs: DataFrame, router: Router) -> DataFrame:
-        """What the tries contribute, in steps. Adaptive execution shares a hot shard's parcels among tasks."""
+        """What the tries contribute. Adaptive execution shares a hot shard's parcels among tasks.
+
+        A document meets more shards the larger the model is, so the replies travel in parcels too.
+        """
+        n_buckets = full_width(docs.sparkSession)
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["parcel"]))
             for shard, own in groupby(rows, itemgetter(0)):
                 trie = Trie(self._shard_path(shard))
-                for lot in _lots(parcel.as_py() for _, parcel in own):
-                    grams, ids = open_parcels(lot, running=True)
-                    starts = run_starts(ids)
-                    yield pa.record_batch({"doc_id": ids[starts], "steps": np.add.reduceat(trie.path_sums(grams), starts)})
-
-        parcels = map_texts(docs, router.addressed_parcels, PARCELS, "doc_id", slice_bytes=_SLICE_BYTES)
-        found = parcels.hint("rebalance", "shard").sortWithinPartitions("shard").mapInArrow(look_up, "doc_id long, steps long")
-        return found.groupBy("doc_id").agg((F.sum("steps") * self.smoothing.step).alias("context"))
+                for lot in open_parcels((parcel.as_py() for _, parcel in own), 4, rising=True):
+                    starts = run_starts(lot[3])
+                    steps, ids = np.add.reduceat(trie.path_sums(lot[:3]), starts), lot[3, starts]
+                    replies = pack_parcels(hash_together([ids]) % n_buckets, [steps + _STEP_BIAS, ids], True)
+                    yield pa.record_batch(list(replies), ["bucket", "reply"])
+
+        return (
+            map_texts(docs, router.addressed_parcels, PARCELS, "doc_id", slice_bytes=_SLICE_BYTES)
+            .hint("rebalance", "shard")
+            .sortWithinPartitions("shard")
+            .mapInArrow(look_up, "bucket long, reply binary")
+            .groupBy("bucket")
+            .applyInArrow(_sum_by_document, "doc_id long, steps long")
+            .select("doc_id", (F.col("steps") * self.smoothing.step).alias("context"))
+        )
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.

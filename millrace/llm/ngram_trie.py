@@ -5,15 +5,14 @@ holds the children's word ids, each added to the last entry of the context befor
 whole level increasing. ``values`` holds one small integer per node.
 """
 
-import uuid
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from millrace.llm.batches import bytes_of, offsets_of, run_starts
 from millrace.llm.elias_fano import EliasFano, PackedInts
+from millrace.storage.task_files import create_file, open_file
 
 # Word codes from 0 to below this are their own ids. A trie numbers the other codes that it holds after them.
 SHORT_CODES = 1 << 20
@@ -39,17 +38,10 @@ def word_ids(codes: np.ndarray, long_codes: np.ndarray) -> np.ndarray:
     return ids
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)
-
-
 def write_trie(path: str, ids: np.ndarray, values: Sequence[np.ndarray], long_codes: np.ndarray) -> int:
     """Save distinct, sorted n-grams, and return the file's size.
 
-    ``values`` has, per level, the value of each n-gram's node there. The file appears whole or not
-    at all, so a task can be repeated.
+    ``values`` has, per level, the value of each n-gram's node there.
     """
     parts, parents = {"long_codes": long_codes.view(np.uint8)}, np.zeros(1, np.int64)
     for level in range(len(ids)):
@@ -63,11 +55,8 @@ def write_trie(path: str, ids: np.ndarray, values: Sequence[np.ndarray], long_co
         parents = nodes
 
     batch = pa.record_batch({name: pa.array([data.tobytes()], pa.large_binary()) for name, data in parts.items()})
-    filesystem, target = _locate(path)
-    draft = f"{target}.{uuid.uuid4().hex}.draft"
-    with filesystem.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
+    with create_file(path) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
         writer.write_batch(batch)
-    filesystem.move(draft, target)
     return batch.nbytes
 
 
@@ -75,8 +64,7 @@ class Trie:
     """A saved trie. The file is memory-mapped from a mounted folder, and read from any other store."""
 
     def __init__(self, path: str):
-        filesystem, source = _locate(path)
-        with filesystem.open_input_file(source) as file:
+        with open_file(path) as file:
             batch = pa.ipc.open_file(file).get_batch(0)
         parts = {name: bytes_of(batch[name])[0] for name in batch.schema.names}
         self._long_codes = parts.pop("long_codes").view(np.int64)

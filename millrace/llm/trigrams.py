@@ -1,20 +1,18 @@
-"""Cutting texts into trigrams, and sending those to their shards in compressed parcels.
+"""Cutting texts into trigrams, and sending those to their shards.
 
 A trigram is written backwards: the token, the one before it, and the one before that. Its first two
-tokens choose the shard. A parcel holds what one slice of texts has for one shard, at a few bytes per
-trigram, where a Spark row would take forty.
+tokens choose the shard.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 
 from millrace.llm.batches import offsets_of, run_starts
 from millrace.llm.ngram_trie import is_long, sorting_order
+from millrace.llm.parcels import pack_parcels
 from millrace.llm.words import Words, hash_together, split_words
 
 PARCELS = "shard int, parcel binary"
@@ -22,10 +20,6 @@ PARCELS = "shard int, parcel binary"
 # The hash of the token that ends every text. It is also the context of a text's first token.
 END = -1
 
-_FIELDS = 4
-_BYTE_PLANES = 3
-_ESCAPE = (1 << 8 * _BYTE_PLANES) - 1
-
 
 def split_tokens(texts: pa.Array) -> Words:
     """The words of each text, then ``END``."""
@@ -51,7 +45,9 @@ class Dictionary:
         known, codes, _ = self.arrays.value
         if not len(known):
             return hashes
-        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        # Searching in order stays in the processor's cache.
+        order, place = np.argsort(hashes), np.empty(len(hashes), np.intp)
+        place[order] = np.minimum(np.searchsorted(known, hashes[order]), len(known) - 1)
         return np.where(known[place] == hashes, codes[place], hashes)
 
     def counts(self, codes: np.ndarray) -> np.ndarray:
@@ -61,34 +57,10 @@ class Dictionary:
         return counts
 
 
-def _pack(fields: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Each byte of each field is compressed apart from the others. Large values follow in full."""
-    small = np.minimum(fields.view(np.uint64), _ESCAPE).astype("<u4", order="C")
-    planes = small.view(np.uint8).reshape(_FIELDS, -1, 4)
-    stream, parts = compressor.compressobj(), [fields.shape[1].to_bytes(4)]
-    for field in planes:
-        for plane in field.T[:_BYTE_PLANES]:
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*parts, stream.compress(fields[small == _ESCAPE].tobytes()), stream.flush()])
-
-
-def _unpack(parcel: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    size = int.from_bytes(parcel[:4])
-    data = np.frombuffer(decompressor.decompressobj().decompress(parcel[4:]), np.uint8)
-    planes, large = np.split(data, [_FIELDS * _BYTE_PLANES * size])
-    fields = np.zeros((_FIELDS, size), "<i8")
-    for place, plane in enumerate(planes.reshape(_FIELDS, _BYTE_PLANES, size).swapaxes(0, 1)):
-        fields.view(np.uint8)[:, place::8] = plane
-    fields[fields == _ESCAPE] = large.view("<i8")
-    return fields
-
-
-def open_parcels(parcels: Iterable[bytes], running: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram codes in some parcels, and the number sent with each. ``running`` adds up differences."""
-    decompressor = zstandard.ZstdDecompressor()
-    opened = [np.zeros((_FIELDS, 0), np.int64), *(_unpack(parcel, decompressor) for parcel in parcels)]
-    numbers = [fields[3].cumsum() if running else fields[3] for fields in opened]
-    return np.concatenate([fields[:3] for fields in opened], axis=1), np.concatenate(numbers)
+def _trigrams(tokens: np.ndarray) -> list[np.ndarray]:
+    """The three fields of each token's trigram, for texts laid end to end in any coding."""
+    previous, end = np.roll(tokens, 1), tokens[-1]
+    return [tokens, previous, np.where(previous == end, end, np.roll(previous, 1))]
 
 
 @dataclass(frozen=True)
@@ -96,45 +68,31 @@ class Router:
     dictionary: Dictionary
     n_shards: int
 
-    def _trigrams(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
-        """The tokens, and their trigrams as indices of distinct tokens."""
-        tokens = split_tokens(texts)
-        end = len(tokens.distinct) - 1
-        previous = np.roll(tokens.index, 1)
-        return tokens, np.stack([tokens.index, previous, np.where(previous == end, end, np.roll(previous, 1))])
-
-    def _by_shard(self, tokens: Words, grams: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The shards that get any of the trigrams, and which ones each gets, in their order."""
-        hashed = hash_together(tokens.distinct[level] for level in grams[:2])
-        shards = (hashed % self.n_shards).astype(np.min_scalar_type(self.n_shards))
-        order = np.argsort(shards, kind="stable")
-        starts = run_starts(shards[order])
-        return shards[order[starts]].astype(np.int32), np.split(order, starts[1:])
+    def _shards(self, tokens: Words) -> np.ndarray:
+        hashes = tokens.hashes()
+        return hash_together([hashes, np.roll(hashes, 1)]) % self.n_shards
 
     def counted_parcels(self, texts: pa.Array) -> tuple:
         """``PARCELS`` of distinct trigrams with their counts."""
-        tokens, grams = self._trigrams(texts)
-        grams = grams.take(sorting_order(grams), axis=1)
+        tokens = split_tokens(texts)
+        grams = np.stack(_trigrams(tokens.index))
+        order = sorting_order(grams)
+        grams = grams.take(order, axis=1)
         distinct = run_starts(*grams)
-        grams, counts = grams.take(distinct, axis=1), np.diff(distinct, append=grams.shape[1])
-        codes, compressor = self.dictionary.encode(tokens.distinct), zstandard.ZstdCompressor(1)
-        shards, shares = self._by_shard(tokens, grams)
-        return shards, [_pack(np.vstack([codes[grams.take(rows, 1)], counts[rows]]), compressor) for rows in shares]
+        codes = self.dictionary.encode(tokens.distinct).take(grams.take(distinct, axis=1))
+        counts = np.diff(distinct, append=len(order))
+        return pack_parcels(self._shards(tokens)[order[distinct]], [*codes, counts])
 
     def addressed_parcels(self, texts: pa.Array, ids: pa.Array) -> tuple:
-        """``PARCELS`` of all trigrams, each with the difference of its document's id to the one before."""
-        tokens, grams = self._trigrams(texts)
-        owners = ids.to_numpy()[tokens.owners()]
-        codes, compressor = self.dictionary.encode(tokens.distinct), zstandard.ZstdCompressor(1)
-        shards, shares = self._by_shard(tokens, grams)
-        fields = (np.vstack([codes[grams.take(rows, 1)], np.diff(owners[rows], prepend=0)]) for rows in shares)
-        return shards, [_pack(parcel, compressor) for parcel in fields]
+        """``PARCELS`` of all trigrams, each with its document's id."""
+        tokens = split_tokens(texts)
+        grams = _trigrams(self.dictionary.encode(tokens.distinct).take(tokens.index))
+        owners = np.repeat(ids.to_numpy(), np.diff(tokens.offsets))
+        return pack_parcels(self._shards(tokens), [*grams, owners], rising=True)
 
     def uncommon_words(self, texts: pa.Array) -> tuple:
-        """``(shard, word)`` for the words outside the dictionary whose counts a shard needs."""
-        tokens, grams = self._trigrams(texts)
-        uncommon = is_long(self.dictionary.encode(tokens.distinct))[grams[:2]]
-        rows = np.flatnonzero(uncommon.any(axis=0))
-        pairs = tokens.distinct[grams[:2].take(rows, axis=1)]
-        shards = np.broadcast_to(hash_together(pairs) % self.n_shards, pairs.shape)
-        return shards[uncommon[:, rows]], pairs[uncommon[:, rows]]
+        """``(shard, word)`` for each word outside the dictionary, and both shards that need its count."""
+        tokens = split_tokens(texts)
+        places = np.flatnonzero(is_long(self.dictionary.encode(tokens.distinct)).take(tokens.index))
+        shards = self._shards(tokens).take(np.concatenate([places, places + 1]), mode="wrap")
+        return shards, np.tile(tokens.distinct[tokens.index[places]], 2)
