@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numeric import array_sql, is_finite, is_finite_vector
 from millrace.linalg import products
 from millrace.linalg.decomposition import principal_axes, project, singular_axes
-from millrace.plans.examples import finite_points
+from millrace.plans.examples import N_FEATURES, finite_points
 from millrace.session import small_table
 from millrace.sources.tables import read_table
 from millrace.storage.scratch import checkpoint
@@ -16,10 +16,10 @@ EMBEDDING_WIDTH = 64
 TILE = 16
 
 
-def truncated_svd(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def truncated_svd(spark: SparkSession, data_dir: str, k: int = 10, n_features: int = N_FEATURES) -> DataFrame:
     """Compute the feature matrix's largest singular values 's' and their vectors 'u' and 'v'."""
     schema = "factor string, component_no int, row_id bigint, entry double"
-    points = finite_points(spark, data_dir)
+    points = finite_points(spark, data_dir, n_features)
     axes = singular_axes(points, "features", k)
     if axes is None:
         return small_table(spark, [], schema)
@@ -39,11 +39,11 @@ def truncated_svd(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def pca_projection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 50
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 50, width: int = EMBEDDING_WIDTH
 ) -> DataFrame:
     """Store the embeddings' top principal components, and project every row onto them."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    embeddings = embeddings.where(is_finite_vector(F.col("embedding"), EMBEDDING_WIDTH))
+    embeddings = embeddings.where(is_finite_vector(F.col("embedding"), width))
     axes = principal_axes(embeddings, "embedding", k)
     components = zip(range(1, k + 1), axes.values, axes.vectors.tolist()) if axes else ()
     schema = "component_no int, explained_share double, component array<double>"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup_join, many_to_many_join, measured_lookup_join
 from millrace.operators.ordering import first_per_group, with_position, with_running_total
+from millrace.operators.partitioning import shuffle_width
 from tests.support import assert_rows, executed_plan, rows_of
 
 N_ROWS = 30_000
@@ -76,3 +77,12 @@ def test_group_limit_applies_before_the_shuffle(rows):
     first = first_per_group(rows, ["key"], ["id"], 2, "place").where("key = 0")
     assert_rows(first, [(0, 0, 1), (1, 0, 2)])
     assert "row_number(), 2, Partial" in executed_plan(first)
+
+
+def test_overlapping_width_blocks_restore_the_sessions_own_setting(spark):
+    first, second = shuffle_width(spark, 3), shuffle_width(spark, 5)
+    first.__enter__()
+    second.__enter__()
+    for block, width in ((first, "5"), (second, "8")):
+        block.__exit__(None, None, None)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == width
