@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import attach, document_key, unused_name
-from millrace.llm.suffix_array import SLICE_ROWS, later_copies
+from millrace.llm.suffix_array import later_copies
 from millrace.operators.joins import lookup_join
 from millrace.operators.ordering import with_position
 from millrace.options import require_positive
@@ -52,7 +52,7 @@ def _line_sequences(docs: DataFrame, min_chars: int) -> DataFrame:
     return stored(lookup_join(lines, line_ids, ["digest"]).drop("digest"))
 
 
-def find_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def find_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
     """Maximal later copies: ``doc``, ``start_line``, ``end_line``, ``first_doc_id`` and ``first_line``.
 
     A copy begins with the fewest lines that make ``min_chars`` characters, line ends included, and
@@ -66,7 +66,7 @@ def find_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, slice_ro
     )
     earlier = Window.partitionBy("doc").orderBy("start_line").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        later_copies(lines, slice_rows)
+        later_copies(lines)
         .join(lines.select("at", "doc", F.col("line_no").alias("start_line")), "at")
         .withColumn("end_line", (F.col("start_line") + F.col("shared")).cast("int"))
         .withColumn("covered", F.max("end_line").over(earlier))
@@ -76,7 +76,7 @@ def find_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, slice_ro
     )
 
 
-def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
     """Delete the copies of ``find_repeated_runs`` from ``text``; add ``removed_runs`` and ``n_lines_removed``.
 
     Lines end at a line feed and are compared exactly. Earlier means a smaller ``doc_id``, then a
@@ -85,7 +85,7 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, slice_
     and one that loses all its lines becomes empty. Every row is returned with its other columns;
     those with the two new names are replaced.
     """
-    runs = find_repeated_runs(docs, min_chars, slice_rows)
+    runs = find_repeated_runs(docs, min_chars)
     listed = F.sort_array(F.collect_list(F.struct(*runs.columns[1:])))
     docs = attach(docs, stored(runs.groupBy("doc").agg(listed.alias("removed_runs"))), "removed_runs")
 

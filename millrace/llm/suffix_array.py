@@ -6,15 +6,20 @@ symbols are ``remaining`` from it on. No suffix reaches beyond its sequence.
 """
 
 from collections.abc import Callable, Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup_join, union_all
 from millrace.operators.ordering import with_position
+from millrace.session import release_finished_work
 from millrace.storage.scratch import stored
 
-SLICE_ROWS = 1 << 18
+
+def _slice_rows(symbols: DataFrame) -> int:
+    """The size at which a slice has no more rows than a group can have slices."""
+    return isqrt(symbols.count()) + 1
 
 
 def _accumulate(
@@ -40,31 +45,34 @@ def _accumulate(
     )
 
 
-def _split_buckets(suffixes: DataFrame, depth: int, slice_rows: int) -> DataFrame:
+def _split_buckets(suffixes: DataFrame, slice_rows: int) -> DataFrame:
     """Order the suffixes of equal ``rank`` by ``next``.
 
     A rank is the number of smaller suffixes, so a split changes no rank outside its bucket.
-    ``parted`` notes how many symbols the suffixes on both sides of the new border were known to share.
+    ``parted`` notes the ``depth`` to which the suffixes on both sides of the new border were equal.
     """
     parts = suffixes.groupBy("rank", "next").agg(F.count("*").alias("size")).withColumn("until", F.col("size"))
     parts = _accumulate(parts, ["rank"], "next", "until", F.sum, slice_rows)
     moves = parts.where("until > size").select("rank", "next", F.expr("until - size").alias("move"))
-    moved = {"rank": F.expr("rank + coalesce(move, 0)"), "parted": F.expr(f"if(move IS NULL, parted, {depth})")}
+    moved = {"rank": F.expr("rank + coalesce(move, 0)"), "parted": F.expr("if(move IS NULL, parted, depth)")}
     return stored(lookup_join(suffixes, moves, ["rank", "next"], "left").withColumns(moved).drop("next", "move"))
 
 
 def _rank_suffixes(symbols: DataFrame, slice_rows: int) -> DataFrame:
-    """Prefix doubling. A sequence drops out as soon as all its suffixes have been compared in full."""
-    longest = symbols.agg(F.max("length")).first()[0] or 0
-    unsorted = symbols.withColumns({"rank": F.lit(0).cast("long"), "parted": F.lit(0), "next": F.col("symbol")})
-    ranked, finished, depth = _split_buckets(unsorted, 0, slice_rows), [], 1
-    while depth < longest:
-        finished.append(ranked.where(F.col("length") < depth))
-        ranked = ranked.where(F.col("length") >= depth)
-        ahead = ranked.where(F.col("length") - F.col("remaining") >= depth)
-        ahead = ahead.select((F.col("at") - depth).alias("at"), F.col("rank").alias("next"))
-        ranked = _split_buckets(ranked.join(ahead, "at", "left").fillna({"next": -1}), depth, slice_rows)
-        depth *= 2
+    """Prefix doubling. A sequence drops out as soon as all its suffixes have been compared in full.
+
+    The depth is a column, not a constant, so that every step runs the same compiled code.
+    """
+    longest = symbols.agg(F.max("length")).first()[0] or 1
+    unsorted = symbols.selectExpr("*", "0L AS rank", "0 AS parted", "0 AS depth", "symbol AS next")
+    ranked, finished = _split_buckets(unsorted, slice_rows), []
+    for _ in range((longest - 1).bit_length()):
+        ranked = ranked.withColumn("depth", F.expr("greatest(2 * depth, 1)"))
+        finished.append(ranked.where("length < depth"))
+        ahead = ranked.where("length - remaining >= depth").selectExpr("at - depth AS at", "rank AS next")
+        paired = ranked.where("length >= depth").join(ahead, "at", "left").fillna({"next": -1})
+        ranked = _split_buckets(paired, slice_rows)
+        release_finished_work(symbols.sparkSession)
     return union_all([*finished, ranked])
 
 
@@ -77,17 +85,17 @@ def _first_differences(pairs: DataFrame, symbols: DataFrame) -> DataFrame:
     return probes.where("at_symbol != neighbour_symbol").groupBy("at").agg(F.min("offset").alias("difference"))
 
 
-def suffix_array(symbols: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def suffix_array(symbols: DataFrame) -> DataFrame:
     """Per suffix ``at``: its ``slot`` in sorted order, the ``neighbour`` in the slot before, and their ``lcp``.
 
     Equal suffixes are in order of position. Where a suffix and its neighbour follow the same symbol,
     their common prefix ends where the previous suffix's did. Only the other pairs are compared,
     which takes O(n log n) symbols in all (Kärkkäinen, Manzini and Puglisi, 2009).
     """
-    symbols = symbols.select("at", "symbol", "length", "remaining")
+    symbols, slice_rows = symbols.select("at", "symbol", "length", "remaining"), _slice_rows(symbols)
     previous = symbols.where("remaining > 1").select((F.col("at") + 1).alias("at"), F.col("symbol").alias("follows"))
     slots = with_position(_rank_suffixes(symbols, slice_rows).join(previous, "at", "left"), ["rank", "at"], "slot")
-    above = slots.select((F.col("slot") + 1).alias("slot"), F.struct("at", "rank", "remaining", "follows").alias("above"))
+    above = slots.selectExpr("slot + 1 AS slot", "struct(at, rank, remaining, follows) AS above")
     shorter = F.least("remaining", "above.remaining")
     equal = F.col("rank") == F.col("above.rank")
     pairs = stored(
@@ -108,14 +116,15 @@ def suffix_array(symbols: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     return ends.select("at", "slot", "neighbour", (F.col("prefix_end") - F.col("at")).alias("lcp"))
 
 
-def later_copies(symbols: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def later_copies(symbols: DataFrame) -> DataFrame:
     """The suffixes ``at`` whose first ``need`` symbols occur earlier: where ``first``, and how many are ``shared``.
 
     ``need`` is a column of the input. It must depend on those symbols alone; null means too many.
     Suffixes with the same beginning fill an interval of the array in which no ``lcp`` is below
     ``need``. A suffix shares with the interval's earliest as many as the least ``lcp`` between them.
     """
-    entries = stored(suffix_array(symbols, slice_rows).join(symbols.select("at", "symbol", "need"), "at"))
+    slice_rows = _slice_rows(symbols)
+    entries = stored(suffix_array(symbols).join(symbols.select("at", "symbol", "need"), "at"))
     entries = entries.withColumn("interval", F.expr("if(lcp >= need, 0, slot)"))
     entries = stored(_accumulate(entries, ["symbol"], "slot", "interval", F.max, slice_rows))
     earliest = entries.groupBy("interval").agg(F.min("at").alias("first"), F.min_by("slot", "at").alias("origin"))
@@ -126,4 +135,5 @@ def later_copies(symbols: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
         F.expr("if(slot > origin, at, neighbour)").alias("at"),
         F.col("lcp").alias("shared"),
     )
-    return _accumulate(outward, ["first", "below"], "distance", "shared", F.min, slice_rows).select("at", "first", "shared")
+    copies = _accumulate(stored(outward), ["first", "below"], "distance", "shared", F.min, slice_rows)
+    return copies.select("at", "first", "shared")

@@ -40,7 +40,7 @@ def test_suffix_array_and_common_prefixes_match_sorting(spark):
         (at, slot, above, len(commonprefix([suffixes[at], suffixes[above]])))
         for slot, (above, at) in enumerate(pairwise(order), 1)
     ]
-    assert_rows(suffix_array(symbols, slice_rows=7), expected)
+    assert_rows(suffix_array(symbols), expected)
 
 
 def test_matches_brute_force_when_hot_lines_are_sliced(spark):
@@ -50,7 +50,7 @@ def test_matches_brute_force_when_hot_lines_are_sliced(spark):
     texts += [*texts[:10], "\n".join(["end"] * 16), texts[3] + "\nits own line\n" + texts[4]]
     rows = list(enumerate(texts))
     draw.shuffle(rows)
-    result = remove_repeated_runs(documents(spark, rows), min_chars=12, slice_rows=16)
+    result = remove_repeated_runs(documents(spark, rows), min_chars=12)
     assert_rows(result.select("doc_id", "text"), enumerate(without_copies(texts, 12)))
 
 
