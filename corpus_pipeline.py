@@ -5,6 +5,9 @@ Every stage takes the documents that the one before it kept. All but the last re
 results that the stage's operator states.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +20,32 @@ from millrace.llm.minhash import MinHash
 from millrace.llm.near_dedup import drop_near_duplicates
 from millrace.llm.tables import read_table
 from millrace.llm.vocabulary import load_ranks
+from millrace.session import release_finished_work
 from millrace.storage.scratch import stored
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 # The best language must be at least as likely as all other explanations together.
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def _stage(function: Stage) -> Stage:
+    """A stage starts without the shuffle files and the memory of those before it."""
+
+    @wraps(function)
+    def start(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_finished_work(spark)
+        return function(spark, docs, sf_dir)
+
+    return start
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """An operator's input, with the whole row where the operator's results cannot replace its columns."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
+@_stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop those that are in none of their languages.
 
@@ -39,6 +57,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return judged.select(labelled.alias("row")).select("row.*")
 
 
+@_stage
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and the documents that this leaves blank."""
     cleaned = remove_repeated_runs(_boxed(docs))
@@ -47,17 +66,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cleaned.select(shortened.alias("row")).select("row.*")
 
 
+@_stage
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates."""
     return drop_near_duplicates(docs, MinHash(shingle_words=5, percent=80))
 
 
+@_stage
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the ``benchmark`` table."""
     flagged = flag_contaminated(_boxed(docs), read_table(spark, sf_dir, "benchmark"))
     return flagged.where("NOT contaminated").select("row.*")
 
 
+@_stage
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and whether the ids decode to the text again (``round_trip``)."""
     encoded = encode_documents(_boxed(docs), load_ranks(), decode=True)
