@@ -76,12 +76,14 @@ class EliasFano:
         high, low = np.minimum(values >> self._low_bits, self._n_zeros - 1), values & (1 << self._low_bits) - 1
         end = self._zeros(high) - high
         first = np.where(high > 0, self._zeros(np.maximum(high - 1, 0)) - high + 1, 0)
-        equal, rows = np.zeros(len(values), bool), np.flatnonzero(first < end)
-        while len(rows):
-            middle = first[rows] + end[rows] >> 1
+        equal, rows = np.zeros(len(values), bool), np.arange(len(values))
+        start = first
+        while len(searching := np.flatnonzero(start < end)):
+            rows, start, end = rows[searching], start[searching], end[searching]
+            middle = start + end >> 1
             difference = self._lows[middle] - low[rows]
-            first[rows] = np.where(difference < 0, middle + 1, first[rows])
-            end[rows] = np.where(difference < 0, end[rows], middle)
+            below = difference < 0
+            start, end = start + below * (middle + 1 - start), middle + below * (end - middle)
+            first[rows] = start
             equal[rows] |= difference == 0
-            rows = rows[first[rows] < end[rows]]
         return first, equal

@@ -17,6 +17,9 @@ from millrace.storage.task_files import create_file, open_file
 # Word codes from 0 to below this are their own ids. A trie numbers the other codes that it holds after them.
 SHORT_CODES = 1 << 20
 
+# Few enough for the processor's cache.
+_QUERIES_AT_ONCE = 1 << 14
+
 
 def sorting_order(ids: np.ndarray) -> np.ndarray:
     """The order of n-grams of small non-negative ids, given one row per level."""
@@ -73,21 +76,26 @@ class Trie:
             for n in range(len(parts) // 3)
         ]
 
-    def path_sums(self, codes: np.ndarray) -> np.ndarray:
-        """For n-grams with one row of word codes per level, the sum of the values as far as each is in the trie.
-
-        The n-grams are sorted first, so that each distinct beginning is searched once.
-        """
-        ids = word_ids(codes, self._long_codes)
-        rows = sorting_order(ids)
-        sums, nodes = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+    def _descend(self, ids: np.ndarray) -> np.ndarray:
+        """``path_sums`` for sorted n-grams of ids. Each distinct beginning is searched once."""
+        rows = np.arange(ids.shape[1])
+        sums, nodes = np.zeros_like(rows), np.zeros_like(rows)
         for level_ids, (pointers, words, values) in zip(ids, self._levels):
             wanted = level_ids[rows]
             distinct = run_starts(nodes, wanted)
-            first, end = pointers[nodes[distinct]], pointers[nodes[distinct] + 1]
-            successor, equal = words.successor(words[first] + wanted[distinct] + 1)
+            contexts = run_starts(nodes[distinct])
+            parents, n_wanted = nodes[distinct[contexts]], np.diff(contexts, append=len(distinct))
+            base, end = np.repeat(words[pointers[parents]], n_wanted), np.repeat(pointers[parents + 1], n_wanted)
+            successor, equal = words.successor(base + wanted[distinct] + 1)
             found, repeats = equal & (successor <= end), np.diff(distinct, append=len(rows))
-            children = successor[found] - 1
-            rows, nodes = rows[np.repeat(found, repeats)], np.repeat(children, repeats[found])
-            sums[rows] += np.repeat(values[children], repeats[found])
+            rows, nodes = rows[np.repeat(found, repeats)], np.repeat(successor - 1, repeats * found)
+            sums[rows] += values[nodes]
+        return sums
+
+    def path_sums(self, codes: np.ndarray) -> np.ndarray:
+        """For n-grams with one row of word codes per level, the sum of the values as far as each is in the trie."""
+        ids = word_ids(codes, self._long_codes)
+        sums = np.empty(ids.shape[1], np.int64)
+        for rows in np.array_split(sorting_order(ids), 1 + len(sums) // _QUERIES_AT_ONCE):
+            sums[rows] = self._descend(ids.take(rows, axis=1))
         return sums

@@ -8,7 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from millrace.llm.batches import bytes_of
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Few enough for the processor's cache.
+_WORDS_AT_ONCE = 1 << 14
+_SHORT_WORD_BYTES = 64
 
 
 class Words(NamedTuple):
@@ -26,24 +32,43 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
-def _hashed(lists: pa.Array, ignored: str | None = None) -> Words:
-    coded = lists.flatten().dictionary_encode()
-    spellings = pc.replace_substring_regex(coded.dictionary, ignored, "") if ignored else coded.dictionary
-    raw = spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw)).view(np.int64)
-    index, offsets = coded.indices.to_numpy(), lists.offsets.to_numpy()
-    empty = np.flatnonzero((pc.binary_length(spellings).to_numpy() == 0)[index])
-    return Words(distinct, np.delete(index, empty), offsets - np.searchsorted(empty, offsets))
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each span of bytes. Short ones are read side by side, eight bytes at a time."""
+    octets = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    hashes = (ends - starts).astype(np.uint64) * _ODD_MULTIPLIER
+    for first in range(0, len(starts), _WORDS_AT_ONCE):
+        spans = np.arange(first, min(first + _WORDS_AT_ONCE, len(starts)))
+        at = starts[spans]
+        for _ in range(_SHORT_WORD_BYTES // 8):
+            left = ends[spans] - at
+            mixed = hashes[spans] + (octets[at] & _FIRST_BYTES[np.minimum(left, 8)])
+            hashes[spans] = hash_together([hash_together([mixed])]).view(np.uint64)
+            longer = np.flatnonzero(left > 8)
+            spans, at = spans[longer], at[longer] + 8
+        for span in spans:
+            hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : ends[span]])
+    return hashes.view(np.int64)
 
 
 def split_words(texts: pa.Array) -> Words:
     """Runs of anything but ASCII white space, with A-Z in lower case."""
-    return _hashed(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
+    space, nothing = (pa.scalar(text, texts.type) for text in (" ", ""))
+    data, offsets = bytes_of(pc.binary_join_element_wise(pc.ascii_lower(texts), nothing, space))
+    is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
+    coded = pa.array(_hash_spans(data, starts, ends)).dictionary_encode()
+    return Words(coded.dictionary.to_numpy(), coded.indices.to_numpy(), np.searchsorted(starts, offsets))
 
 
 def split_bare_words(texts: pa.Array) -> Words:
     """Words in lower case with only their letters and digits, so that typography does not matter."""
-    return _hashed(pc.utf8_split_whitespace(pc.utf8_lower(texts)), ignored=r"[^\p{L}\p{M}\p{N}]+")
+    lists = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    coded = lists.flatten().dictionary_encode()
+    data, bounds = bytes_of(pc.replace_substring_regex(coded.dictionary, r"[^\p{L}\p{M}\p{N}]+", ""))
+    index, offsets = coded.indices.to_numpy(), lists.offsets.to_numpy()
+    empty = np.flatnonzero((np.diff(bounds) == 0)[index])
+    distinct = _hash_spans(data, bounds[:-1], bounds[1:])
+    return Words(distinct, np.delete(index, empty), offsets - np.searchsorted(empty, offsets))
 
 
 def hash_together(columns: Iterable[np.ndarray]) -> np.ndarray:
