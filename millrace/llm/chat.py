@@ -58,16 +58,17 @@ class Template:
         return f"(?:{'|'.join(map(re.escape, self._controls))})"
 
     @property
-    def _lead_pattern(self) -> str:
-        return f"([{re.escape(''.join(sorted({marker[0] for marker in self._controls})))}])"
+    def _leads(self) -> str:
+        """The first characters of the markers, for a character class."""
+        return re.escape("".join(sorted({marker[0] for marker in self._controls})))
 
-    def escapes(self, text: Column) -> list[Column]:
-        """The text with its markers escaped, and with everything escaped that could start one."""
-        patterns = (f"(?={self._control_pattern}){self._lead_pattern}", self._lead_pattern)
-        return [F.regexp_replace(text, pattern, r"$1\\") for pattern in patterns]
+    def spellings(self, text: Column) -> list[Column]:
+        """The text as it is, with its markers escaped, and with everything escaped that could start one."""
+        patterns = (f"(?={self._control_pattern}).", f"[{self._leads}]")
+        return [text, *(F.regexp_replace(text, pattern, r"$0\\") for pattern in patterns)]
 
     def unescape(self, body: Column) -> Column:
-        return F.regexp_replace(body, rf"{self._lead_pattern}\\", "$1")
+        return F.when(body.contains("\\"), F.regexp_replace(body, rf"([{self._leads}])\\", "$1")).otherwise(body)
 
     def frame(self, role: Column) -> tuple[Column, Column]:
         """What comes before and after the text of a turn."""
@@ -97,7 +98,8 @@ class Template:
         A piece runs from one marker to the next, so the parser never has a choice.
         """
         control = self._control_pattern
-        pieces = F.regexp_extract_all(formatted, F.lit(rf"(?s)(?:{control}|.).*?(?:{control}\n?|\z)"), 0)
+        piece = rf"(?s)(?:{control}|.)(?:[^{self._leads}]++|(?!{control}).)*+(?:{control}\n?)?"
+        pieces = F.regexp_extract_all(formatted, F.lit(piece), 0)
         return F.transform(pieces, self._parse_turn).cast(_TURNS)
 
     def loss_text(self, formatted: Column, loss_spans: Column) -> Column:
@@ -113,12 +115,13 @@ def render_turns(turns: DataFrame, template: Template) -> DataFrame:
     """Each turn with the ``head``, ``body`` and ``tail`` that parse back to it. Nothing is shuffled."""
     rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty().alias("text"))
     head, tail = template.frame(F.col("role"))
-    rows = rows.withColumns({"head": head, "body": F.col("text"), "tail": tail})
-    recovered = template.parse(F.concat("head", "body", "tail"))
-    survives = recovered.eqNullSafe(F.array(F.struct("role", "text")))
-    for escaped in template.escapes(F.col("text")):
-        rows = rows.withColumn("body", F.when(survives, F.col("body")).otherwise(escaped))
-    return rows
+
+    def if_it_survives(body: Column) -> Column:
+        recovered = template.parse(F.concat("head", body, "tail"))
+        return F.when(recovered == F.array(F.struct("role", "text")), body)
+
+    first_to_survive = F.coalesce(*map(if_it_survives, template.spellings(F.col("text"))))
+    return rows.withColumns({"head": head, "tail": tail}).withColumn("body", first_to_survive)
 
 
 def format_conversations(
