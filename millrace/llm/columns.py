@@ -36,7 +36,8 @@ def document_key() -> Column:
 
 def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Give each document the list ``name`` from its row in ``findings``, keyed by ``doc``, or an empty list."""
-    key, found = unused_name(docs, "doc"), unused_name(docs, "found")
-    lists = findings.select(F.col("doc").alias(key), F.col(name).alias(found))
-    joined = docs.join(lists.hint("merge"), document_key() == F.col(key), "left")
-    return joined.withColumn(name, F.coalesce(found, F.array())).drop(key, found)
+    key, owner, found = (unused_name(docs, stem) for stem in ("doc", "owner", "found"))
+    lists = findings.select(F.col("doc").alias(owner), F.col(name).alias(found))
+    # With the key computed before the join, texts are shuffled only if the caller goes on to use them.
+    joined = docs.withColumn(key, document_key()).join(lists.hint("merge"), F.col(key) == F.col(owner), "left")
+    return joined.withColumn(name, F.coalesce(found, F.array())).drop(key, owner, found)
