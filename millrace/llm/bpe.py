@@ -6,7 +6,7 @@ looks for it depth first, longest token first, and never returns to a position t
 """
 
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import pairwise
 from math import inf
@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import Kernel, annotate, list_array, offsets_of
+from millrace.llm.batches import Kernel, annotate, bytes_of, list_array, offsets_of
 from millrace.llm.vocabulary import PRE_TOKEN, Memo
 
-_MEMO_ENTRIES = 340_000
+_MEMO_ENTRIES = 680_000
 
 
 def _compatible(ranks: Mapping[str, int], pair: tuple[str, str]) -> bool:
@@ -83,6 +83,27 @@ class Encoder:
         return array("i", map(self._ranks.get, tokens)).tobytes()
 
 
+def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut before each space that follows visible ASCII, and where each text's chunks start.
+
+    A pre-token always ends there, whatever follows, so each distinct chunk need be split only once.
+    """
+    data, offsets = bytes_of(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return chunks.dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
+def _encode(texts: pa.Array, ids_of: Callable[[str], bytes]) -> pa.Array:
+    chunks, starts = _chunks(texts)
+    packed = [b"".join(map(ids_of, PRE_TOKEN.findall(chunk))) for chunk in chunks.dictionary.to_numpy(False)]
+    data, offsets = bytes_of(pa.array(packed, pa.large_binary()).take(chunks.indices))
+    return list_array(data.view(np.int32), offsets[starts] // 4)
+
+
 def _token_table(ranks: Mapping[bytes, int]) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
@@ -108,9 +129,7 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], decode: bool =
         tokens = _token_table(vocabulary.value)
 
         def encode(texts: pa.Array) -> list[pa.Array]:
-            packed = [b"".join(map(ids_of, PRE_TOKEN.findall(text))) for text in texts.to_pylist()]
-            offsets = offsets_of([len(ids) // 4 for ids in packed])
-            ids = list_array(np.frombuffer(b"".join(packed), np.int32), offsets)
+            ids = _encode(texts, ids_of)
             return [ids, _decode(ids, tokens)] if decode else [ids]
 
         return encode
