@@ -5,7 +5,8 @@ phrase takes about log2 of the reference's length in bits, so the number of phra
 that, estimates the cross-entropy. The language that needs the fewest bits wins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +54,13 @@ def _learn_language(passages: pa.Table) -> pa.Table:
     return pa.table({"lang": passages["lang"][:1], "size": [len(reference)], "cells": [cells.tobytes()]})
 
 
+def _lowest_draws(draws: DataFrame, n_texts: Mapping[str, int], sample_rows: int) -> DataFrame:
+    """Only about twice the sample is ranked, so a language with most of the texts is no hot key."""
+    shares = ((F.lit(lang), F.lit((2 * sample_rows + 20) / count)) for lang, count in n_texts.items())
+    share = F.create_map(*chain.from_iterable(shares))[F.col("lang")]
+    return first_per_group(draws.where(F.col("draw") <= share * 2.0**63), ["lang"], ["draw"], sample_rows, "place")
+
+
 def fit_languages(
     labelled: DataFrame, sample_rows: int = 400, passage_chars: int = 500, max_languages: int = 256
 ) -> list[Language]:
@@ -65,19 +73,21 @@ def fit_languages(
     """
     require_positive(sample_rows=sample_rows, passage_chars=passage_chars)
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    draws = usable.select("lang", "draw").distinct()
-    chosen = checkpoint(first_per_group(draws, ["lang"], ["draw"], sample_rows, "place"))
-    n_languages = chosen.where("place = 1").count()
-    if n_languages > max_languages:
-        raise ValueError(f"found {n_languages} languages, but max_languages is {max_languages}")
-
+    usable = usable.select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"))
+    draws = checkpoint(usable.select("lang", "draw").distinct())
+    n_texts = dict(draws.groupBy("lang").count().take(max_languages + 1))
+    if len(n_texts) > max_languages:
+        raise ValueError(f"there are more languages than max_languages, which is {max_languages}")
+    if not n_texts:
+        return []
+
+    chosen = _lowest_draws(draws, n_texts, sample_rows)
     start = F.pmod("draw", F.greatest(F.length("text") - passage_chars + 1, F.lit(1))) + 1
     learned = (
         usable.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
         .select("lang", F.substring("text", start.cast("int"), passage_chars).alias("passage"))
         .distinct()
-        .repartition(4 * max(n_languages, 1), "lang")
+        .repartition(4 * len(n_texts), "lang")
         .groupBy("lang")
         .applyInArrow(_learn_language, "lang string, size long, cells binary")
     )
