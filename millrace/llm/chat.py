@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import or_empty
+from millrace.llm.sieve import flag_members
+
+TURNS_PER_PART = 256
 
 _TURNS = "array<struct<role: string, text: string>>"
 
@@ -125,18 +128,18 @@ def render_turns(turns: DataFrame, template: Template) -> DataFrame:
 
 
 def format_conversations(
-    turns: DataFrame, template: Template | None = None, turns_per_part: int | None = None
+    turns: DataFrame, template: Template | None = None, turns_per_part: int | None = TURNS_PER_PART
 ) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``part``, ``formatted``, ``loss_spans``, ``n_escaped``.
+    """One row per part of a conversation: ``conv_id``, ``part``, ``formatted``, ``loss_spans``, ``n_escaped``.
 
     ``loss_spans`` are the code points, from 0 and end exclusive, of the trained role's texts. The
     whole text is parsed once more, and the job fails rather than give one that differs from its turns.
-    ``turns_per_part`` cuts conversations by turn number into parts that different tasks put
-    together, for those too long to be one value; the parts' texts join up to the whole.
+    A part spans ``turns_per_part`` turn numbers, so many tasks share a long conversation; the parts'
+    texts join up to the whole. With ``None``, every conversation is one part.
 
-    A null text or role is empty. Turns without a number come last, ties go by role and text, and a
-    repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation. Other columns
-    are ignored whatever their names, and no rows give no rows.
+    A null text or role is empty. Turns without a number come last, in a null part. Ties go by role
+    and text, and a repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation.
+    Other columns are ignored whatever their names, and no rows give no rows.
     """
     template = template or Template()
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
@@ -164,22 +167,48 @@ def format_conversations(
     )
 
 
-def audit_conversations(conversations: DataFrame, template: Template | None = None) -> DataFrame:
-    """Sizes and digests of the turns and of the trained text, read back from formatted conversations."""
-    template = template or Template()
-    read_back = conversations.withColumns(
-        {
-            "turns": template.parse(F.col("formatted")),
-            "loss_text": template.loss_text(F.col("formatted"), F.col("loss_spans")),
-        }
-    )
+def _read_back(parts: DataFrame, template: Template) -> DataFrame:
+    """Per part, its turns as ``listed`` roles and texts, its ``trained`` text, and their sizes."""
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+    return parts.withColumn("turns", template.parse(F.col("formatted"))).select(
+        F.struct("conv_id").alias("conversation"),
+        "part",
+        F.array_join(lines, "").alias("listed"),
+        template.loss_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+        F.size("turns").alias("n_turns"),
+        F.length("formatted").alias("formatted_chars"),
         "n_escaped",
     )
+
+
+def audit_conversations(parts: DataFrame, template: Template | None = None) -> DataFrame:
+    """Per conversation, sizes and digests of its turns and its trained text, read back from its parts.
+
+    A conversation of one part is digested where it is. Only the texts of the others are shuffled,
+    since a SHA-256 cannot be put together from those of its pieces.
+    """
+    read_back = _read_back(parts, template or Template())
+    cut = read_back.groupBy("conversation").count().where("count > 1")
+
+    def sent(name: str) -> Column:
+        return F.when(F.col("is_cut"), F.col(name)).otherwise(F.sha2(name, 256))
+
+    def digest(name: str) -> Column:
+        whole = F.array_join(F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", name)))[name], "")
+        return F.when(F.col("is_cut"), F.sha2(whole, 256)).otherwise(whole)
+
+    return (
+        flag_members(read_back, cut, "conversation", "is_cut")
+        .withColumns({"loss_chars": F.length("trained"), "listed": sent("listed"), "trained": sent("trained")})
+        .groupBy("conversation", "is_cut")
+        .agg(
+            F.col("conversation.conv_id"),
+            F.sum("n_turns").alias("n_turns"),
+            digest("listed").alias("turns_sha256"),
+            F.sum("loss_chars").alias("loss_chars"),
+            digest("trained").alias("loss_sha256"),
+            F.sum("formatted_chars").alias("formatted_chars"),
+            F.sum("n_escaped").alias("n_escaped"),
+        )
+        .drop("conversation", "is_cut")
+    )

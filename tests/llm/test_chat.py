@@ -60,6 +60,23 @@ def test_parts_join_up_to_the_whole(spark):
     assert "".join(part.formatted for part in parts) == format_conversations(turns).first().formatted
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 7, None])
+def test_audit_is_the_same_however_conversations_are_cut(spark, turns_per_part):
+    long = [(ROLES[at % 3], f"é {at} {MARKERS[at % 9]}") for at in range(40)]
+    rows = [(conv_id, at, *turn) for conv_id in (1, None) for at, turn in zip([*range(-9, 30), None], long)]
+    parts = format_conversations(turns_table(spark, [*rows, (2, 0, *long[1])]), turns_per_part=turns_per_part)
+    result = audit_conversations(parts).drop("formatted_chars", "n_escaped")
+    assert_rows(result, [audit(1, long), audit(None, long), audit(2, long[1:2])])
+
+
+def test_long_conversation_is_formatted_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    turns = turns_table(spark, [(1, at, ROLES[at % 2], "same text") for at in range(20_000)])
+    per_task = format_conversations(turns).groupBy(F.spark_partition_id()).agg(F.sum(F.length("formatted")))
+    sizes = [size for _, size in per_task.collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_parser_marks_what_is_no_turn(spark):
     texts = small_table(spark, [("stray [INST]a[/INST]\n",), ("[INST]a</s>\n",), ("<s>cut",)], "formatted string")
     assert all(None in row[0] for row in texts.select(Template().parse(F.col("formatted"))).collect())
