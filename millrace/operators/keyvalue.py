@@ -17,9 +17,12 @@ from millrace.operators.joins import measured_lookup_join
 from millrace.operators.ordering import with_position
 from millrace.operators.partitioning import salt
 from millrace.operators.projection import computed_once
+from millrace.storage.scratch import checkpoint
 
 # About the most values of one key that a task gathers.
 MAX_SLICE_VALUES = 50_000
+# Enough for chance to even out the sizes of slices.
+_RUNS_PER_SLICE = 100
 # 2^15 sketch registers give a standard error of 0.6%.
 _SKETCH_BITS = 15
 
@@ -35,6 +38,25 @@ def sum_by_key(pairs: DataFrame, key: str, value: Column) -> DataFrame:
     return pairs.groupBy(key).agg(F.sum(value).alias("total"))
 
 
+def _sliced(values: DataFrame, hot_keys: DataFrame, run_values: int) -> DataFrame:
+    """Each value with its ``slice``, which is null unless its key is hot.
+
+    Equal values are counted and dealt in runs, so they spread without any regard to row order.
+    """
+    values = measured_lookup_join(values, hot_keys, ["group"], "left")
+    runs = (
+        values.where("n_slices IS NOT NULL")
+        .withColumn("salt", salt("value"))
+        .groupBy("group", "n_slices", "value", "salt")
+        .count()
+        .withColumn("start", F.expr(f"explode(sequence(0, count - 1, {run_values}))"))
+    )
+    run = F.array_repeat("value", F.expr(f"int(least(count - start, {run_values}))"))
+    own_slice = F.pmod(F.xxhash64("salt", "start"), "n_slices")
+    dealt = runs.select("group", own_slice.alias("slice"), F.explode(run).alias("value"))
+    return dealt.unionByName(values.where("n_slices IS NULL").drop("n_slices"), allowMissingColumns=True)
+
+
 def fold_by_key(
     pairs: DataFrame,
     key: str,
@@ -53,20 +75,19 @@ def fold_by_key(
     # The struct lets a null key find its own count in the join.
     keyed = computed_once(pairs, _value=value).select(F.struct(key), "_value")
     values = keyed.toDF("group", "value").dropna()
-    hot_keys = (
+    hot_keys = checkpoint(
         values.groupBy("group")
         .agg(F.ceil(F.count("*") / max_group_values).alias("n_slices"))
         .where("n_slices > 1")
     )
 
-    salted = values.withColumn("salt", salt("value"))
-    slices = (
-        measured_lookup_join(salted, hot_keys, ["group"], "left")
-        .select(f"group.{key}", F.pmod("salt", "n_slices").alias("slice"), "value")
-        .repartition(key, "slice")
-        .groupBy(key, "slice")
-        .agg(F.count("*").alias("n_values"), fold(F.collect_list("value")).alias("folded"))
-    )
+    def fold_each(rows: DataFrame, *by: str) -> DataFrame:
+        groups = rows.select(f"group.{key}", *by, "value").repartition(key, *by).groupBy(key, *by)
+        return groups.agg(F.count("*").alias("n_values"), fold(F.collect_list("value")).alias("folded"))
+
+    if hot_keys.isEmpty():
+        return fold_each(values)
+    slices = fold_each(_sliced(values, hot_keys, max(1, max_group_values // _RUNS_PER_SLICE)), "slice")
     results = F.collect_list("folded")
     folded = F.when(F.count("*") > 1, merge(results)).otherwise(F.get(results, 0))
     return slices.groupBy(key).agg(F.sum("n_values").alias("n_values"), folded.alias("folded"))

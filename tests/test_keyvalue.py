@@ -65,6 +65,12 @@ def test_hot_group_is_folded_in_slices(skewed_pairs):
     assert largest.where("k IS NULL").first().folded < 25
 
 
+def test_equal_values_of_one_input_partition_are_sliced_too(spark):
+    pairs = spark.range(12_345, numPartitions=1).selectExpr("'a' AS k", "7 AS v")
+    largest = fold_by_key(pairs, "k", F.col("v"), F.size, F.array_max, max_group_values=1000).first()
+    assert largest.n_values == 12_345 and largest.folded < 1500
+
+
 def test_fold_without_a_merge_is_streamed_every_value_of_a_hot_group(spark):
     def total_and_longest_batch(arrays):
         batches = [(array.sum().as_py(), len(array)) for array in arrays]
