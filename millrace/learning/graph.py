@@ -14,7 +14,7 @@ from millrace.functions.numeric import is_finite
 from millrace.learning.centres import fit_kmeans, with_nearest_centre
 from millrace.operators.caching import materialized
 from millrace.operators.joins import measured_lookup_join
-from millrace.operators.partitioning import full_width, salt, shuffle_width
+from millrace.operators.partitioning import full_width, salt
 from millrace.options import require_positive
 from millrace.session import small_table
 from millrace.storage.scratch import checkpoint
@@ -49,10 +49,9 @@ def _smoothed_values(links: DataFrame, iterations: int, seed: int, slice_links:
     senders = ["vertex_id", "explode(sequence(0, n_slices - 1)) AS slice", *_VALUES]
     receiver = F.col("receiver").alias("vertex_id")
     means = [F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in _VALUES]
-    width = full_width(links.sparkSession)
-    arranged = links.repartition(width, *key).sortWithinPartitions(*key)
-    # At the links' own width, each step's aggregation leaves the values where the next join needs them.
-    with materialized(arranged), shuffle_width(links.sparkSession, width):
+    # At the session's own width, each step's aggregation leaves the values where the next join needs them.
+    arranged = links.repartition(full_width(links.sparkSession), *key).sortWithinPartitions(*key)
+    with materialized(arranged):
         for step in range(1, iterations + 1):
             messages = arranged.join(vertices.selectExpr(*senders).hint("merge"), key)
             vertices = messages.groupBy(receiver).agg(n_slices, *means)
