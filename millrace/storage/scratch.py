@@ -1,5 +1,7 @@
 """Intermediate data in the cluster's shared folder, where it survives the loss of executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -9,6 +11,13 @@ from millrace.session import is_local
 from millrace.storage import filesystem
 
 
+def _own_folder() -> str:
+    """A new folder on this machine, which is removed when the program ends."""
+    folder = tempfile.mkdtemp(prefix="millrace-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -16,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="millrace-"))
+        context.setCheckpointDir(configured or _own_folder())
     return context.getCheckpointDir()
 
 
