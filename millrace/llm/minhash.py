@@ -3,19 +3,24 @@
 from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
 from math import comb
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
 
 from millrace.llm.batches import bytes_of, list_array, offsets_of, places_in_runs, run_starts
 from millrace.llm.words import hash_together, split_words
 from millrace.options import require_positive
 
+Counts = TypeVar("Counts", int, np.ndarray, Column)
+
 SIGNED = (
     "doc_id long, text_hash long, n_bytes long, "
     "n_shingles long, set_hash binary, signature array<long>, sketch binary"
 )
+SHINGLES = "pool long, doc_id long, n_shingles long, shingle long"
 
 # A posting key holds the coordinate above this many bits of its value.
 _VALUE_BITS = 40
@@ -97,6 +102,16 @@ class MinHash:
         signatures = list_array(keys.ravel(), np.arange(len(texts) + 1) * self.coordinates)
         return [*carried, np.diff(offsets), set_hashes, signatures, list(map(bytes, sketches))]
 
+    def list_shingles(self, texts: pa.Array, pools: pa.Array, ids: pa.Array) -> list:
+        """Rows of ``SHINGLES``, one for each member of each text's set."""
+        shingles, offsets = shingle_sets(texts, self.shingle_words)
+        sizes = np.diff(offsets)
+        return [*(np.repeat(column, sizes) for column in (pools.to_numpy(), ids.to_numpy(), sizes)), shingles]
+
+    def is_similar(self, common: Counts, total: Counts) -> Counts:
+        """Whether two sets are similar, given the size of their intersection and the sum of their own sizes."""
+        return 100 * common >= self.percent * (total - common)
+
     def _collisions(
         self, sketches: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray | int
     ) -> np.ndarray:
@@ -127,24 +142,27 @@ class MinHash:
         """Merge the components of a tile's documents wherever full sets confirm a match.
 
         The best match is tried first, and a component that has been joined is skipped, so a group
-        of near copies takes about one comparison per document.
+        of near copies takes about one comparison per document. Two sets have no more in common than
+        either shares with the whole tile, which rules out most pairs that only fill in the same form.
         """
         shingles, offsets = shingle_sets(tile["text"].combine_chunks(), self.shingle_words)
         coded = pa.array(shingles).dictionary_encode()
         sets = np.split(coded.indices.to_numpy().astype(np.intp), offsets[1:-1])
         sketches, sizes, marked = _sketches(tile), np.diff(offsets), np.zeros(len(coded.dictionary), bool)
+        is_shared = np.bincount(coded.indices.to_numpy()) > 1
+        shared = np.array([np.count_nonzero(is_shared[own]) for own in sets])
         before = tile["component"].to_numpy()
         labels = before.copy()
         for row, own in enumerate(sets):
-            others = np.flatnonzero(labels[:row] != labels[row])
+            in_reach = self.is_similar(np.minimum(shared[:row], shared[row]), sizes[:row] + sizes[row])
+            others = np.flatnonzero(in_reach & (labels[:row] != labels[row]))
             collisions = self._collisions(sketches, sizes, others, row)
             matching = collisions >= self.min_collisions
             others = others[matching][np.argsort(-collisions[matching])]
             marked[own] = True
             while len(others):
                 other, others = others[0], others[1:]
-                common = np.count_nonzero(marked[sets[other]])
-                if 100 * common >= self.percent * (len(own) + len(sets[other]) - common):
+                if self.is_similar(np.count_nonzero(marked[sets[other]]), len(own) + len(sets[other])):
                     low, high = sorted((labels[row], labels[other]))
                     labels[labels == high] = low
                     others = others[labels[others] != low]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import map_texts
 from millrace.llm.components import connected_components
-from millrace.llm.minhash import SIGNED, MinHash
+from millrace.llm.minhash import SHINGLES, SIGNED, MinHash
 from millrace.llm.sieve import flag_members, without_members
 from millrace.operators.joins import lookup_join
 from millrace.operators.partitioning import full_width
@@ -28,6 +28,8 @@ BLOCK_BYTES = 4 << 20
 _POSTINGS_PER_BUCKET = 100_000
 # What a document weighs in a block besides its text. It bounds the number of documents there.
 _DOCUMENT_BYTES = 2048
+# The bits of a member's kind: it is in its pool's largest component, and it is one of the pool's loners.
+_INNER, _LONER = 1, 2
 
 
 def _saved(frame: DataFrame) -> DataFrame:
@@ -99,26 +101,69 @@ def _block(n_blocks: str, deal: int = 0) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(deal)), F.col(n_blocks))
 
 
-def _tiles_across_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles in which every document outside its pool's largest component meets all others of the pool."""
+def _loners(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members with so many shingles of their own in their pool that no two of them can be linked.
+
+    Even a twin that had all its other shingles would not be similar to such a document.
+    """
+    texts = members.select("pool", "doc_id").join(candidates, "doc_id")
+    own = (
+        map_texts(texts, minhash.list_shingles, SHINGLES, "pool", "doc_id")
+        .groupBy("pool", "shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc_id", "n_shingles")))
+        .where("holders = 1")
+        .groupBy("pool", "doc_id", "n_shingles")
+        .count()
+    )
+    size = F.col("n_shingles")
+    return own.where(~minhash.is_similar(size - F.col("count"), 2 * size)).select("pool", "doc_id")
+
+
+def _undecided(members: DataFrame, candidates: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
+    """The members of the pools that still have several components, each with its ``kind``."""
     weights = members.groupBy("pool", "component").agg(F.sum("weight").alias("weight"))
-    undecided = weights.groupBy("pool").agg(
+    pools = weights.groupBy("pool").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        F.ceil(F.max("weight") / block_bytes).alias("n_inner"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("n_outer"),
+        (F.sum("weight") - F.max("weight")).alias("outside"),
+    )
+    kind = F.when(F.col("component") == F.col("largest"), _INNER).otherwise(0)
+    members = stored(lookup_join(members, pools.where("outside > 0"), ["pool"]).withColumn("kind", kind))
+    crowded = members.where(F.col("outside") > block_bytes)
+    if crowded.isEmpty():
+        return members
+    loners = _loners(crowded, candidates, minhash).withColumn("loner", F.lit(_LONER))
+    members = members.join(loners, ["pool", "doc_id"], "left")
+    return stored(members.withColumn("kind", F.expr("kind | coalesce(loner, 0)")))
+
+
+def _tiles_across_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Tiles in which any two documents of a pool meet, unless both are inner or both are loners."""
+    sizes = members.groupBy("pool", "kind").agg(F.ceil(F.sum("weight") / block_bytes).alias("n_blocks"))
+    sizes = sizes.groupBy("pool").agg(F.map_from_entries(F.collect_list(F.struct("kind", "n_blocks"))).alias("sizes"))
+    kind, n_blocks = F.col("kind"), F.col("sizes")
+    own = F.struct(kind, _block("n_blocks").alias("block"))
+
+    def tiles_with(other_kind: Column) -> Column:
+        def tile(block: Column) -> Column:
+            other = F.struct(other_kind.alias("kind"), block.alias("block"))
+            return F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+
+        return F.transform(F.sequence(F.lit(0).cast("long"), n_blocks[other_kind] - 1), tile)
+
+    kinds_to_meet = F.filter(F.map_keys(n_blocks), lambda other: other.bitwiseAND(kind) == 0)
+    return (
+        lookup_join(members, sizes, ["pool"])
+        .withColumn("n_blocks", n_blocks[kind])
+        .withColumn("tiles", F.flatten(F.transform(kinds_to_meet, tiles_with)))
     )
-    inner, n_outer = F.col("component") == F.col("largest"), F.col("n_outer")
-    own = F.when(inner, n_outer + _block("n_inner")).otherwise(_block("n_outer"))
-    partners = F.sequence(F.lit(0).cast("long"), n_outer + F.when(inner, 0).otherwise(F.col("n_inner")) - 1)
-    tiles = F.transform(partners, lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
-    return lookup_join(members, undecided.where("n_outer > 0"), ["pool"]).withColumn("tiles", tiles)
 
 
 def _components(pools: DataFrame, candidates: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
     """Components of the confirmed links in all pools.
 
     A large pool is dealt into blocks in two independent ways, which connects a group of near copies
-    at linear cost. Whatever that leaves apart is then compared block against block.
+    at linear cost. Whatever that leaves apart is then compared block against block. Documents that
+    only fill in the same form are loners and need not meet, so they cost linear time as well.
     """
     members = pools.join(candidates.select("doc_id", "weight"), "doc_id")
     sizes = members.groupBy("pool").agg(F.ceil(F.sum("weight") / block_bytes).alias("n_blocks"))
@@ -131,8 +176,8 @@ def _components(pools: DataFrame, candidates: DataFrame, minhash: MinHash, block
     large = members.where("n_blocks > 1")
     if large.isEmpty():
         return components
-    placed = _tiles_across_blocks(stored(_labelled(large, components, "doc_id")), block_bytes)
-    merges = stored(_link_tiles(placed, candidates, minhash))
+    undecided = _undecided(stored(_labelled(large, components, "doc_id")), candidates, minhash, block_bytes)
+    merges = stored(_link_tiles(_tiles_across_blocks(undecided, block_bytes), candidates, minhash))
     return components if merges.isEmpty() else connected_components(components.union(merges))
 
 

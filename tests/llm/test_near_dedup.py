@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
-from millrace.llm import jobs
+from millrace.llm import jobs, near_dedup
 from millrace.llm.components import connected_components
 from millrace.llm.minhash import MinHash
 from millrace.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -50,6 +50,27 @@ def test_components_match_all_pairs(spark, width, limits):
     assert_rows(find_near_duplicates(documents(spark, rows), MinHash(width), **limits), by_all_pairs(rows, width))
 
 
+def filled_forms(count: int) -> list[str]:
+    """Texts that are 73% like each other, and 85% like the blank form."""
+    return [" ".join([prose(85, 7), *(f"own{n}x{at}" for at in range(15))]) for n in range(count)]
+
+
+@pytest.mark.parametrize("blank_forms", [[], [prose(85, 7)]])
+def test_filled_forms_keep_their_links_without_all_meeting(spark, monkeypatch, blank_forms):
+    placements, link_tiles = [], near_dedup._link_tiles
+
+    def counting(placed, *others):
+        placements.append(placed.selectExpr("sum(size(tiles)) / count(*)").first()[0])
+        return link_tiles(placed, *others)
+
+    monkeypatch.setattr(near_dedup, "_link_tiles", counting)
+    forms = filled_forms(400)
+    rows = list(enumerate([*forms, changed(forms[9], [40]), changed(forms[300], [95]), *blank_forms]))
+    result = find_near_duplicates(documents(spark, rows), MinHash(2), long_list=8, block_bytes=30_000)
+    assert_rows(result, by_all_pairs(rows, 2))
+    assert len(placements) == 2 and max(placements) < 4
+
+
 def test_job_matches_all_pairs(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
     assert_rows(jobs.near_dedup(spark, sample_dir), by_all_pairs(rows, 2))
