@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import list_array, map_texts
 from millrace.llm.columns import attach, document_key
-from millrace.llm.sieve import SIEVE_WORDS, collect_sieve, passing
+from millrace.llm.sieve import SIEVE_WORDS, collect_sieve, passing, without_members
 from millrace.llm.words import hash_together, split_bare_words
 from millrace.storage.scratch import stored
 
@@ -116,6 +116,20 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
+def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, sieve_words: int) -> DataFrame:
+    """The key ``doc`` of each contaminated document, with its ``overlaps``."""
+    required = F.least("n_words", F.lit(seeds.window - seeds.substitutions)).alias("required")
+    item_seeds = stored(
+        _seed_rows(benchmark, F.col("item_id"), seeds)
+        .groupBy("seed", F.col("context").alias("item_context"), required)
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    sieve = docs.sparkSession.sparkContext.broadcast(collect_sieve(item_seeds, "seed", sieve_words))
+    hits = _seed_rows(docs, document_key().alias("doc"), seeds, sieve).join(item_seeds, "seed")
+    listed = F.sort_array(F.collect_list(F.struct("item_id", "start_word", "end_word")))
+    return stored(_verified(hits, seeds).groupBy("doc").agg(listed.alias("overlaps")))
+
+
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None, sieve_words: int = SIEVE_WORDS
 ) -> DataFrame:
@@ -131,15 +145,15 @@ def flag_contaminated(
     or repeated; each row is judged by its own text and keeps its other columns. Columns with the two
     new names are replaced.
     """
-    seeds = seeds or SpacedSeeds()
-    required = F.least("n_words", F.lit(seeds.window - seeds.substitutions)).alias("required")
-    item_seeds = stored(
-        _seed_rows(benchmark, F.col("item_id"), seeds)
-        .groupBy("seed", F.col("context").alias("item_context"), required)
-        .agg(F.min("item_id").alias("item_id"))
-    )
-    sieve = docs.sparkSession.sparkContext.broadcast(collect_sieve(item_seeds, "seed", sieve_words))
-    hits = _seed_rows(docs, document_key().alias("doc"), seeds, sieve).join(item_seeds, "seed")
-    listed = F.sort_array(F.collect_list(F.struct("item_id", "start_word", "end_word")))
-    overlaps = stored(_verified(hits, seeds).groupBy("doc").agg(listed.alias("overlaps")))
+    overlaps = _overlaps(docs, benchmark, seeds or SpacedSeeds(), sieve_words)
     return attach(docs, overlaps, "overlaps").withColumn("contaminated", F.size("overlaps") > 0)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None) -> DataFrame:
+    """The rows that ``flag_contaminated`` finds clean, with all their columns whatever their names.
+
+    The keys of the others reach the scan as a sieve, so only the few texts that pass it are shuffled.
+    """
+    contaminated = _overlaps(docs, benchmark, seeds or SpacedSeeds(), SIEVE_WORDS).select("doc")
+    rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+    return without_members(rows, contaminated, "doc").select("row.*")

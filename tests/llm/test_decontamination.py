@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from millrace.llm import jobs
-from millrace.llm.decontamination import SpacedSeeds, flag_contaminated
+from millrace.llm.decontamination import SpacedSeeds, drop_contaminated, flag_contaminated
 from millrace.session import small_table
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, changed, documents, prose
 from tests.support import assert_rows, table_rows
@@ -55,6 +55,15 @@ def test_spans_typography_short_items_and_odd_rows(spark):
     assert (found[1], found[2], found[904][0].end_word) == ([(1, 3, 33)], [(3, 0, 8)], 300_000)
 
 
+def test_dropping_keeps_exactly_the_clean_rows(spark):
+    passage = prose(30, 6)
+    leaks = [(906, passage), (None, passage), *[(1, changed(passage, [9, 20]))] * 2]
+    extras = "doc", "row", "flagged", "sieve_word", "a.b"
+    kept = drop_contaminated(documents(spark, leaks + ODD_DOCS, *extras), small_table(spark, [(1, passage)], ITEMS))
+    assert kept.columns == ["doc_id", "text", *extras]
+    assert_rows(kept, [(*row, *["extra"] * len(extras)) for row in ODD_DOCS])
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), small_table(spark, [(1, prose(20, 1))], ITEMS)).collect() == []
     assert_rows(flag_contaminated(documents(spark, [(1, "a")]), small_table(spark, [], ITEMS)), [(1, "a", [], False)])
