@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.bpe import encode_documents
 from millrace.llm.columns import or_empty
-from millrace.llm.decontamination import flag_contaminated
+from millrace.llm.decontamination import drop_contaminated
 from millrace.llm.language import fit_languages, identify_languages
 from millrace.llm.line_dedup import remove_repeated_runs
 from millrace.llm.minhash import MinHash
@@ -75,8 +75,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 @_stage
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the ``benchmark`` table."""
-    flagged = flag_contaminated(_boxed(docs), read_table(spark, sf_dir, "benchmark"))
-    return flagged.where("NOT contaminated").select("row.*")
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 @_stage
