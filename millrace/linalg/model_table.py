@@ -2,15 +2,16 @@
 
 The examples never move. In a pass, each block gets the model rows that it uses and sums what it
 contributes to each of them, so a row that every example uses costs one entry per block. A small
-model is broadcast. A larger one is a table of shards that is joined with the blocks, and then no
-process holds all of it. Both give the same numbers.
+model is broadcast, and one total per row is collected. A larger one is a table of shards that is
+joined with the blocks, and then no process holds all of it. Both give the same numbers.
 """
 
 import math
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from functools import reduce
+from itertools import groupby, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -25,6 +26,8 @@ from millrace.storage.scratch import checkpoint
 # The most numbers in a shard, or in a model that is broadcast: 32 MB.
 SHARD_VALUES = 1 << 22
 
+# If the sums of all tasks have more numbers than this (4 MB), they are added up before they are collected.
+_COLLECTED_VALUES = 1 << 19
 _PARCELS = "key long, parcel binary"
 
 # Named arrays. Under 'rows' are the distinct model rows that the block uses.
@@ -93,23 +96,28 @@ class ModelTable(ABC):
 
 
 class _Broadcast(ModelTable):
-    def __init__(self, spark: SparkSession, values: np.ndarray):
-        self._spark, self._values = spark, values
+    def __init__(self, spark: SparkSession, values: np.ndarray, row_values: int):
+        self._spark, self._values, self._row_values = spark, values, row_values
 
     def map_blocks(self, blocks: DataFrame, emit: Emit, schema: str) -> DataFrame:
         shared = self._spark.sparkContext.broadcast(self._values)
         return _flat_map(blocks, lambda _, block: emit(block, shared.value[block["rows"]]), schema)
 
     def updated(self, blocks: DataFrame, contribute: Contribute, update: Update) -> ModelTable:
-        shared = self._spark.sparkContext.broadcast(self._values)
-
-        def summarize(batch: pa.RecordBatch) -> tuple:
-            values, own = shared.value, map(itemgetter(1), _opened([batch]))
-            return _sums(len(values), ((block["rows"], *contribute(block, values[block["rows"]])) for block in own))
-
-        sums = reduce_batches(blocks, summarize, add_pairwise)
+        shared, n_rows = self._spark.sparkContext.broadcast(self._values), len(self._values)
+        n_tasks = blocks.rdd.getNumPartitions()
+        n_ranges = min(n_rows, n_tasks, math.ceil(n_tasks * n_rows * self._row_values / _COLLECTED_VALUES))
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            values, own = shared.value, map(itemgetter(1), _opened(batches))
+            entries = ((block["rows"], *contribute(block, values[block["rows"]])) for block in own)
+            by_row, for_all = _sums(n_rows, entries)
+            if by_row is not None:
+                yield from (_parcel(key, (part, for_all)) for key, part in enumerate(np.array_split(by_row, n_ranges)))
+
+        by_range, for_all = zip(*_collect_totals(blocks.mapInArrow(send, _PARCELS), n_ranges))
         shared.unpersist()
-        return _Broadcast(self._spark, update(self._values, *sums))
+        return _Broadcast(self._spark, update(self._values, np.concatenate(by_range), for_all[0]), self._row_values)
 
     def total(self, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         return summarize(self._values)
@@ -128,6 +136,20 @@ def _sums(n_rows: int, entries: Iterable[tuple]) -> tuple:
     return by_row, for_all
 
 
+def _totals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
+    for key, entries in groupby(_opened(batches), itemgetter(0)):
+        yield key, reduce(add_pairwise, map(itemgetter(1), entries))
+
+
+def _collect_totals(sums: DataFrame, n_keys: int) -> list[tuple]:
+    """The total of each key's parcels. They are added in the order of their tasks, so rounding is repeatable."""
+    if n_keys > 1:
+        dealt = sums.withColumn("task", F.spark_partition_id()).repartitionById(n_keys, F.col("key").cast("int"))
+        arranged = dealt.sortWithinPartitions("key", "task")
+        sums = arranged.mapInArrow(lambda batches: starmap(_parcel, _totals(batches)), _PARCELS)
+    return [total for _, total in _totals(sums.toArrow().to_batches())]
+
+
 def _by_shard(rows: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard, and the places in ``rows`` of those that it holds."""
     order = np.argsort(rows % n_shards, kind="stable")
@@ -192,7 +214,7 @@ def start_model(
 ) -> ModelTable:
     """A model with the values ``start(rows)``. A row, or a block's contribution to it, has ``row_values``."""
     if n_rows * row_values <= shard_values:
-        return _Broadcast(spark, start(np.arange(n_rows)))
+        return _Broadcast(spark, start(np.arange(n_rows)), row_values)
     n_shards = min(n_rows, max(math.ceil(n_rows * row_values / shard_values), full_width(spark)))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
