@@ -16,11 +16,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.linalg.batches import add_pairwise, as_lists, reduce_batches
-from millrace.operators.partitioning import full_width
+from millrace.operators.partitioning import full_width, task_count
 from millrace.storage.scratch import checkpoint
 
 # The most numbers in a shard, or in a model that is broadcast: 32 MB.
@@ -28,6 +29,10 @@ SHARD_VALUES = 1 << 22
 
 # If the sums of all tasks have more numbers than this (4 MB), they are added up before they are collected.
 _COLLECTED_VALUES = 1 << 19
+# Up to this many partitions of blocks each send a sum of their own.
+_FEW_PARTITIONS = 32
+# Beyond that, those that would wait for the same core send one sum, for up to this many.
+_MAX_TASK_PARTITIONS = 8
 _PARCELS = "key long, parcel binary"
 
 # Named arrays. Under 'rows' are the distinct model rows that the block uses.
@@ -105,17 +110,21 @@ class _Broadcast(ModelTable):
 
     def updated(self, blocks: DataFrame, contribute: Contribute, update: Update) -> ModelTable:
         shared, n_rows = self._spark.sparkContext.broadcast(self._values), len(self._values)
-        n_tasks = blocks.rdd.getNumPartitions()
+        n_tasks, precision = blocks.rdd.getNumPartitions(), self._values.dtype
+        if n_tasks > _FEW_PARTITIONS:
+            # Single-precision numbers are added as doubles, or their rounding would depend on the number of cores.
+            n_tasks, precision = task_count(self._spark, n_tasks, 1, _MAX_TASK_PARTITIONS), np.float64
+            blocks = blocks.coalesce(n_tasks)
         n_ranges = min(n_rows, n_tasks, math.ceil(n_tasks * n_rows * self._row_values / _COLLECTED_VALUES))
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values, own = shared.value, map(itemgetter(1), _opened(batches))
             entries = ((block["rows"], *contribute(block, values[block["rows"]])) for block in own)
-            by_row, for_all = _sums(n_rows, entries)
+            by_row, for_all = _sums(n_rows, entries, precision)
             if by_row is not None:
                 yield from (_parcel(key, (part, for_all)) for key, part in enumerate(np.array_split(by_row, n_ranges)))
 
-        by_range, for_all = zip(*_collect_totals(blocks.mapInArrow(send, _PARCELS), n_ranges))
+        by_range, for_all = zip(*_collect_totals(blocks.mapInArrow(send, _PARCELS), n_ranges, self._values.dtype))
         shared.unpersist()
         return _Broadcast(self._spark, update(self._values, np.concatenate(by_range), for_all[0]), self._row_values)
 
@@ -127,27 +136,28 @@ class _Broadcast(ModelTable):
         return self._spark.createDataFrame(pa.table(columns))
 
 
-def _sums(n_rows: int, entries: Iterable[tuple]) -> tuple:
+def _sums(n_rows: int, entries: Iterable[tuple], precision: DTypeLike) -> tuple:
     by_row, for_all = None, 0
     for rows, own, common in entries:
-        by_row = np.zeros((n_rows, own.shape[1]), own.dtype) if by_row is None else by_row
+        by_row = np.zeros((n_rows, own.shape[1]), precision) if by_row is None else by_row
         by_row[rows] += own
         for_all = for_all + common
     return by_row, for_all
 
 
-def _totals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
+def _totals(batches: Iterable[pa.RecordBatch], precision: DTypeLike) -> Iterator[tuple[int, tuple]]:
     for key, entries in groupby(_opened(batches), itemgetter(0)):
-        yield key, reduce(add_pairwise, map(itemgetter(1), entries))
+        by_row, for_all = reduce(add_pairwise, map(itemgetter(1), entries))
+        yield key, (by_row.astype(precision, copy=False), for_all)
 
 
-def _collect_totals(sums: DataFrame, n_keys: int) -> list[tuple]:
+def _collect_totals(sums: DataFrame, n_keys: int, precision: DTypeLike) -> list[tuple]:
     """The total of each key's parcels. They are added in the order of their tasks, so rounding is repeatable."""
     if n_keys > 1:
         dealt = sums.withColumn("task", F.spark_partition_id()).repartitionById(n_keys, F.col("key").cast("int"))
         arranged = dealt.sortWithinPartitions("key", "task")
-        sums = arranged.mapInArrow(lambda batches: starmap(_parcel, _totals(batches)), _PARCELS)
-    return [total for _, total in _totals(sums.toArrow().to_batches())]
+        sums = arranged.mapInArrow(lambda batches: starmap(_parcel, _totals(batches, precision)), _PARCELS)
+    return [total for _, total in _totals(sums.toArrow().to_batches(), precision)]
 
 
 def _by_shard(rows: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -188,7 +198,7 @@ class _Sharded(ModelTable):
                 yield _parcel(shard, (block["rows"][places] // n_shards, own[places], common))
 
         def receive(shard: int, values: np.ndarray, entries: Iterator[tuple]) -> list[pa.RecordBatch]:
-            return [_parcel(shard, update(values, *_sums(len(values), entries)))]
+            return [_parcel(shard, update(values, *_sums(len(values), entries, values.dtype)))]
 
         return _Sharded(_deliver(self._shards, self.map_blocks(blocks, send, _PARCELS), receive), n_shards)
 

@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from millrace.linalg.model_table import pack_blocks, start_model
@@ -32,3 +33,20 @@ def test_a_pass_collects_one_total_per_row_however_many_blocks_use_it(spark, mon
     assert 1 <= sum(table.nbytes for table in collected) / (8 * N_ROWS * WIDTH) < 1.1
     expected = {row: [row * min(12, N_ROWS - row) + 12] * WIDTH for row in range(N_ROWS)}
     assert dict(model.to_frame().collect()) == expected
+
+
+def test_blocks_that_share_a_core_send_one_sum_without_rounding_it(spark):
+    cores = spark.sparkContext.defaultParallelism
+    n_blocks = max(40, 2 * cores)
+
+    def contribute(block, values):
+        # In single precision, adding 1 to either of the large changes would leave it as it is.
+        change = {0: 2.0**25, n_blocks - 1: -(2.0**25)}.get(N_ROWS - len(block["rows"]), 1)
+        return np.full_like(values, change), np.eye(n_blocks)[TaskContext.get().partitionId()]
+
+    def update(values, sums, blocks_by_task):
+        return np.tile([sums[0, 0], blocks_by_task.sum(), np.count_nonzero(blocks_by_task)], (len(values), 1))
+
+    model = start_model(spark, N_ROWS, 3, lambda rows: np.zeros((len(rows), 3), np.float32))
+    model = model.updated(prefix_blocks(spark, n_blocks), contribute, update)
+    assert model.to_frame().first()["values"] == [n_blocks - 2, n_blocks, max(5, cores)]
