@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.draws import Draws
 from millrace.functions.numeric import is_finite
 from millrace.learning.centres import fit_kmeans, with_nearest_centre
+from millrace.linalg.neighbour_means import neighbour_means
 from millrace.operators.caching import materialized
 from millrace.operators.joins import measured_lookup_join
 from millrace.operators.partitioning import full_width, salt
@@ -20,6 +21,8 @@ from millrace.session import small_table
 from millrace.storage.scratch import checkpoint
 
 SLICE_LINKS = 50_000
+# Up to this many links are joined row by row. For more, it pays to pack them into tiles first.
+JOINED_LINKS = 500_000
 _VALUES = [f"value_{number}" for number in range(6)]
 _STEPS_PER_CHECKPOINT = 5
 
@@ -31,13 +34,12 @@ def _links(edges: DataFrame) -> DataFrame:
     return usable.selectExpr("stack(2, src, dst, dst, src) AS (vertex_id, receiver)", "weight")
 
 
-def _smoothed_values(links: DataFrame, iterations: int, seed: int, slice_links: int) -> DataFrame:
+def _smoothed_values(links: DataFrame, starts: dict[str, Column], iterations: int, slice_links: int) -> DataFrame:
     """The links are partitioned and sorted once, and only vertex values move in an iteration.
 
     The links of a hub are cut into slices, each of which gets its own copy of the hub's values.
     """
     n_slices = F.ceil(F.count("*") / slice_links).alias("n_slices")
-    starts = {name: F.expr(Draws(seed).uniform(name, "vertex_id")) for name in _VALUES}
     vertices = checkpoint(links.groupBy("vertex_id").agg(n_slices).withColumns(starts))
 
     hubs, key = vertices.where("n_slices > 1").select("vertex_id", "n_slices"), ["vertex_id"]
@@ -68,14 +70,23 @@ def _direction_from(middle: list[float]) -> Column:
 
 
 def power_iteration_clusters(
-    edges: DataFrame, k: int = 40, iterations: int = 20, seed: int = 5, slice_links: int = SLICE_LINKS
+    edges: DataFrame,
+    k: int = 40,
+    iterations: int = 20,
+    seed: int = 5,
+    slice_links: int = SLICE_LINKS,
+    joined_links: int = JOINED_LINKS,
 ) -> DataFrame:
     """``(vertex_id, cluster_no)`` for both ends of every usable ``(src, dst, weight)``.
 
     Direction does not matter, and the weights of repeated pairs add up.
     """
     require_positive(k=k, iterations=iterations)
-    vertices = _smoothed_values(_links(edges), iterations, seed, slice_links)
+    links, starts = _links(edges), {name: F.expr(Draws(seed).uniform(name, "vertex_id")) for name in _VALUES}
+    if links.count() <= joined_links:
+        vertices = _smoothed_values(links, starts, iterations, slice_links)
+    else:
+        vertices = neighbour_means(links, starts, iterations)
     middle = list(vertices.agg(*(F.percentile_approx(name, 0.5, 1000) for name in _VALUES)).first())
     if middle[0] is None:
         return small_table(edges.sparkSession, [], "vertex_id bigint, cluster_no int")
