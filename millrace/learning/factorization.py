@@ -5,8 +5,10 @@ normal equations. So a product that everyone has rated costs one small matrix pe
 MLlib gathers all its ratings in one task.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +32,9 @@ from millrace.session import small_table
 BLOCK_VALUES = 100_000_000
 
 _MIN_BLOCK_RATINGS = 20_000
+# A task sums this many ratings at a time, and solves users' normal matrices of this many numbers at a time.
+_PIECE_RATINGS = 20_000
+_PIECE_VALUES = 200_000
 
 
 class Factors(NamedTuple):
@@ -54,12 +59,17 @@ class Factors(NamedTuple):
         return best.toDF(per, "place", candidates.columns[0], "score")
 
 
+def _numbered(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and each entry's place among them, without a sorted copy of the column."""
+    distinct = np.sort(column.unique())
+    return distinct, np.concatenate([np.searchsorted(distinct, chunk).astype(np.int32) for chunk in column.chunks])
+
+
 def _pack(ratings: pa.Table) -> Block:
-    ratings = ratings.sort_by([("user_id", "ascending"), ("row", "ascending")])
-    ids, users = np.unique(ratings["user_id"].to_numpy(), return_inverse=True)
-    rows, products = np.unique(ratings["row"].to_numpy(), return_inverse=True)
-    sides = {"users": users.astype(np.int32), "products": products.astype(np.int32)}
-    return {"rows": rows, "ids": ids, "ratings": ratings["rating"].to_numpy(), **sides}
+    (ids, users), (rows, products) = (_numbered(ratings[name]) for name in ("user_id", "row"))
+    order = np.lexsort((products, users))
+    sides = {"users": users[order], "products": products[order]}
+    return {"rows": rows, "ids": ids, "ratings": np.concatenate(ratings["rating"].chunks)[order], **sides}
 
 
 def rating_blocks(train: DataFrame, value: str, products: DataFrame, n_blocks: int) -> DataFrame:
@@ -77,17 +87,35 @@ class _LeastSquares:
     strength: float
     implicit: bool
 
+    @property
+    def width(self) -> int:
+        return self.rank * (self.rank + 3) // 2 + 1
+
     def gram(self, factors: np.ndarray) -> np.ndarray:
         """What these factors add to every normal matrix of the other side, rated or not."""
         return factors.T @ factors * self.implicit
 
-    def _equations(self, owners: np.ndarray, others: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        counted = ratings > 0 if self.implicit else np.ones(len(ratings))
+    def _terms(self, others: np.ndarray, ratings: np.ndarray) -> Iterator[np.ndarray]:
+        """For each column of the equations, what each rating adds to it."""
+        counted = (ratings > 0).astype(float) if self.implicit else np.ones(len(ratings))
         weighted = others * (ratings * counted) if self.implicit else others
         targets = (1 + ratings) * counted if self.implicit else ratings
-        matrix = [np.bincount(owners, weighted[i] * others[j]) for i, j in zip(*np.triu_indices(self.rank))]
-        right_side = [np.bincount(owners, factor * targets) for factor in others]
-        return np.column_stack([*matrix, *right_side, np.bincount(owners, counted)])
+        yield from (weighted[i] * others[j] for i, j in zip(*np.triu_indices(self.rank)))
+        yield from (factor * targets for factor in others)
+        yield counted
+
+    def _equations(
+        self, owners: np.ndarray, others: np.ndarray, factors: np.ndarray, ratings: np.ndarray
+    ) -> np.ndarray:
+        """A row per owner. ``others`` has each rating's row in ``factors``, which are those of the other side."""
+        sums = np.zeros((self.width, owners.max() + 1))
+        for first in range(0, len(ratings), _PIECE_RATINGS):
+            piece = slice(first, first + _PIECE_RATINGS)
+            places = owners[piece].astype(np.intp)
+            for total, term in zip(sums, self._terms(factors[others[piece]].T.copy(), ratings[piece])):
+                # Arrays that were pickled carry a copy of their type, with which add.at is many times slower.
+                np.add.at(total, places, term.view(np.float64))
+        return sums.T
 
     def solve(self, equations: np.ndarray, gram: np.ndarray) -> np.ndarray:
         i, j = np.triu_indices(self.rank)
@@ -97,13 +125,17 @@ class _LeastSquares:
         return np.linalg.solve(matrices, equations[:, len(i) : -1, None])[:, :, 0]
 
     def _users(self, gram: np.ndarray, block: Block, products: np.ndarray) -> np.ndarray:
-        rated = products.T.take(block["products"], axis=1)
-        return self.solve(self._equations(block["users"], rated, block["ratings"]), gram)
+        users = np.empty((len(block["ids"]), self.rank))
+        firsts = range(0, len(users), max(_PIECE_VALUES // self.rank**2, 1))
+        cuts = np.searchsorted(block["users"], np.array([*firsts, len(users)], np.int32))
+        for first, (start, end) in zip(firsts, pairwise(cuts)):
+            owners, rated, ratings = (block[name][start:end] for name in ("users", "products", "ratings"))
+            users[first : owners[-1] + 1] = self.solve(self._equations(owners - first, rated, products, ratings), gram)
+        return users
 
     def product_equations(self, gram: np.ndarray, block: Block, products: np.ndarray) -> tuple:
         users = self._users(gram, block, products)
-        raters = users.T.take(block["users"], axis=1)
-        return self._equations(block["products"], raters, block["ratings"]), self.gram(users)
+        return self._equations(block["products"], block["users"], users, block["ratings"]), self.gram(users)
 
     def user_factors(self, gram: np.ndarray, block: Block, products: np.ndarray) -> list[pa.RecordBatch]:
         return [pa.record_batch({"user_id": block["ids"], "factors": as_lists(self._users(gram, block, products))})]
@@ -136,7 +168,7 @@ def factorize(
     n_blocks = task_count(spark, n_ratings, _MIN_BLOCK_RATINGS, block_values // rank**2)
     blocks = rating_blocks(train, value, products, n_blocks)
     solver, start = _LeastSquares(rank, strength, implicit), partial(Draws(seed).table, "factors", width=rank)
-    model = start_model(spark, n_products, rank * (rank + 3) // 2 + 1, start, shard_values)
+    model = start_model(spark, n_products, solver.width, start, shard_values)
     for _ in range(iterations):
         equations = partial(solver.product_equations, model.total(solver.gram))
         model = model.updated(blocks, equations, lambda _, sums, gram: solver.solve(sums, gram))

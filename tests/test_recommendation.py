@@ -1,10 +1,12 @@
 import pickle
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from millrace.learning.factorization import factorize, rating_blocks
+from millrace.learning.factorization import _LeastSquares, _pack, factorize, rating_blocks
 from millrace.plans import recommendation
 from tests.support import assert_rows, rows_of, table_rows, write_tables
 
@@ -106,6 +108,23 @@ def test_user_factors_solve_their_equations_in_any_blocks_and_shards(bestseller,
     assert whole.users.where("user_id = 1").first().factors == pytest.approx(expected)
 
 
+def test_a_large_block_is_solved_exactly_in_little_memory():
+    random, n_users, n_products = np.random.default_rng(0), 25_000, 20
+    ratings, products = random.random((n_users, n_products)), random.random((n_products, 10))
+    user_ids, rows = np.divmod(random.permutation(ratings.size), n_products)
+    block = _pack(pa.table({"user_id": user_ids, "row": rows, "rating": ratings[user_ids, rows]}))
+
+    tracemalloc.start()
+    equations, _ = _LeastSquares(10, 0.1, False).product_equations(np.zeros((10, 10)), block, products)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 16 << 20
+
+    users = np.linalg.solve(products.T @ products + 0.1 * n_products * np.eye(10), products.T @ ratings.T).T
+    matrices = np.tile((users.T @ users)[np.triu_indices(10)], (n_products, 1))
+    assert equations == pytest.approx(np.column_stack([matrices, ratings.T @ users, [n_users] * n_products]))
+
+
 def test_rank_is_a_setting_of_the_job(spark, odd_dir, tmp_path):
     recommendation.factorize_ratings(spark, odd_dir, str(tmp_path), rank=3, iterations=2)
     assert np.stack(stored_factors(tmp_path, "user_id")).shape == (3, 3)
